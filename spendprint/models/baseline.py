@@ -1,6 +1,6 @@
 """The simplest model worth beating: the mean target of the cards that share one code."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, FOLD, TARGET
@@ -8,15 +8,22 @@ from spendprint.models.scoring import PREDICTION, combine_folds
 from spendprint.operators.encode import with_label_totals
 
 
-def level_mean_predictions(cards: DataFrame, column: str, folds: int) -> DataFrame:
+def level_mean_predictions(
+    cards: DataFrame, column: str, folds: int, refit: bool = False
+) -> DataFrame:
     """Cross-validated predictions for cards that have a ``fold`` column.
 
     A fold's model predicts the mean target outside that fold at the card's level of ``column``, or
-    0 if it has seen none.
+    0 if it has seen none. Unlabelled cards get the mean of the fold models or, with ``refit``, the
+    prediction of one model of all folds.
     """
-    sums, counts = F.col(f"{column}_sums"), F.col(f"{column}_counts")
-    means = (F.try_divide(sums[fold], counts[fold]) for fold in range(1, folds + 1))
-    by_fold = F.array(*(F.coalesce(mean, F.lit(0.0)) for mean in means))
-    return with_label_totals(cards, [column], TARGET, folds).select(
-        CARD, TARGET, FOLD, combine_folds(by_fold).alias(PREDICTION)
-    )
+
+    def mean_without(fold: int) -> Column:
+        total, count = (F.col(f"{column}_{part}")[fold] for part in ("sums", "counts"))
+        return F.coalesce(F.try_divide(total, count), F.lit(0.0))
+
+    prediction = combine_folds(F.array(*map(mean_without, range(1, folds + 1))))
+    if refit:
+        prediction = F.when(F.isnull(FOLD), mean_without(0)).otherwise(prediction)
+    totals = with_label_totals(cards, [column], TARGET, folds)
+    return totals.select(CARD, TARGET, FOLD, prediction.alias(PREDICTION))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier
@@ -20,6 +21,13 @@ from spendprint.session import in_parallel, small_table
 SCORE = "score"
 
 
+class Embeddings(NamedTuple):
+    """A factorization machine for how far ``num`` lies from its ``mean``."""
+
+    model: PipelineModel
+    mean: float
+
+
 def fit_embeddings(
     grid: DataFrame,
     columns: Sequence[str],
@@ -27,20 +35,24 @@ def fit_embeddings(
     passes: int = 50,
     rate: float = 0.1,
     seed: int = 18,
-) -> PipelineModel:
+) -> Embeddings:
     """Fit ``num`` of a `cooccurrence_grid` with a bias and some factors for each level."""
-    learner = FMRegressor(
-        labelCol="num", factorSize=factors, maxIter=passes, stepSize=rate, initStd=0.1, seed=seed
-    )
-    return _pipeline(columns, learner, unseen="error").fit(grid)
+    # Logarithmic counts rise with the size of the data. Left in, that offset is soaked up by the
+    # factors, which then take hundreds of passes to let go of it.
+    mean = grid.agg(F.avg("num")).first()[0]
+    if mean is None:
+        raise ValueError("there are no cells to learn from")
+    learner = FMRegressor(factorSize=factors, maxIter=passes, stepSize=rate, seed=seed)
+    centred = grid.withColumn("label", F.col("num") - mean)
+    return Embeddings(_pipeline(columns, learner, unseen="error").fit(centred), mean)
 
 
-def with_embeddings(df: DataFrame, model: PipelineModel) -> DataFrame:
+def with_embeddings(df: DataFrame, embeddings: Embeddings) -> DataFrame:
     """Add each level's ``{column}_fm_factor_{i}`` and ``{column}_fm_bias``, and ``fitted``.
 
-    ``fitted`` is the intercept, plus the biases, plus the dot product of each two levels' factors.
+    ``fitted`` is a constant, plus the biases, plus the dot product of each two levels' factors.
     """
-    indexer, machine = model.stages[0], model.stages[-1]
+    indexer, *_, machine = embeddings.model.stages
     columns, size = indexer.getInputCols(), machine.getFactorSize()
     weights = iter(zip(machine.linear.toArray(), machine.factors.toArray(), strict=True))
     factors = {name: [f"{name}_fm_factor_{i}" for i in range(size)] for name in columns}
@@ -59,7 +71,7 @@ def with_embeddings(df: DataFrame, model: PipelineModel) -> DataFrame:
         for left, right in combinations(factors.values(), 2)
         for a, b in zip(left, right, strict=True)
     ]
-    fitted = F.lit(machine.intercept) + F.expr(" + ".join([*biases, *products]))
+    fitted = F.lit(embeddings.mean + machine.intercept) + F.expr(" + ".join([*biases, *products]))
     flat = [each for names in factors.values() for each in names]
     return embedded.select(*df.columns, *flat, *biases, fitted.alias("fitted"))
 

@@ -81,12 +81,13 @@ def fm_outlier_score(
 
 def _embed(grid: DataFrame, columns: Sequence[str], output: Store, name: str) -> DataFrame:
     cells = materialize(grid.select(*columns, "num"))
-    model = factorization.fit_embeddings(cells, columns)
-    _save(model, output, name)
-    return factorization.with_embeddings(cells, model)
+    embeddings = factorization.fit_embeddings(cells, columns)
+    _save(embeddings.model, output, name, mean=embeddings.mean)
+    return factorization.with_embeddings(cells, embeddings)
 
 
-def _save(model: PipelineModel, output: Store, name: str) -> str:
+def _save(model: PipelineModel, output: Store, name: str, **notes: float) -> str:
     with output.section("models").replacing(name) as version:
+        version.notes.update(notes)
         model.save(version.path())
     return version.path()

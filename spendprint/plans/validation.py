@@ -74,7 +74,7 @@ def stacking_store(
     cards = _cards_in_hashed_folds(spark, input_dir)
     store = StackingStore(Store(spark, output_dir))
     for name, code in (run.split(":") for run in runs):
-        store.save(name, level_mean_predictions(cards, code, _FOLDS))
+        store.save(name, level_mean_predictions(cards, code, _FOLDS, refit=True))
     return store.read()
 
 
