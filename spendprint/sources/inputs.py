@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendprint.session import in_parallel
+from spendprint.sources.filesystem import FileSystem
 from spendprint.sources.schemas import TABLES, require_schema
 
 
@@ -19,6 +20,11 @@ class Inputs:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def present(self) -> list[str]:
+        """The tables that the folder has. A job needs only those it reads."""
+        files = FileSystem(self.spark, self.folder)
+        return [table for table in TABLES if files.exists(self.path(table))]
+
     def read(self, table: str) -> DataFrame:
         """A raw table with its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))

@@ -26,6 +26,8 @@ from spendprint.sources.filesystem import FileSystem
 from spendprint.sources.scratch import fresh_folder
 
 ROWS = "rows"
+# The note on a version that adds to the earlier ones instead of replacing them.
+BUILDS_ON_EARLIER = "builds_on_earlier"
 
 _MARKER = "_COMPLETE"
 _PART = "part"
@@ -131,9 +133,11 @@ class Store:
         return dict(zip(parts, written, strict=True))
 
     def superseded(self, name: str) -> list[str]:
-        """The folders, finished or abandoned, that are older than the current version."""
-        current = self.current(name).folder
-        return [folder for folder in self._folders(name) if folder < current]
+        """The folders, finished or abandoned, that the current version has made needless."""
+        current = self.current(name)
+        if current.notes.get(BUILDS_ON_EARLIER):
+            return []
+        return [folder for folder in self._folders(name) if folder < current.folder]
 
     def _folders(self, name: str) -> list[str]:
         parent = f"{self.root}/{_checked(name)}"
