@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from spendprint.domain import CARD, CARD_CODES, PERIODS, TARGET
+from spendprint.domain import CARD, CARD_CODES, FOLD, PERIODS, TARGET
 from spendprint.features import cards as card_features
 from spendprint.features import compact, cross_period, profiles
 from spendprint.features.catalog import BLOCKS
@@ -93,7 +93,7 @@ def compact_model_matrix(inputs: Inputs) -> DataFrame:
 
 def numeric_features(matrix: DataFrame) -> list[str]:
     """The columns of a matrix that a model may learn from."""
-    return column_names(matrix, exclude=NOT_FEATURES, kind=NumericType)
+    return column_names(matrix, exclude=(*NOT_FEATURES, FOLD), kind=NumericType)
 
 
 def _card_columns(inputs: Inputs, needed: set[str]) -> DataFrame:

@@ -38,10 +38,10 @@ def statistic(name: str, value: str, flat_below: float = NOISE, bias: bool = Fal
 
     if name == "skew":
         needed, shape = 3, f"skewness({value})"
-        corrected = f"{shape} * sqrt({n} * ({n} - 1)) / nullif({n} - 2, 0)"
+        corrected = f"{shape} * sqrt({n} * ({n} - 1)) / ({n} - 2)"
     elif name == "kurt":
         needed, shape = 4, f"kurtosis({value})"
-        corrected = f"(({n} + 1) * {shape} + 6) * ({n} - 1) / nullif(({n} - 2) * ({n} - 3), 0)"
+        corrected = f"(({n} + 1) * {shape} + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
     else:
         raise ValueError(f"unknown statistic {name!r}")
     return (

@@ -20,6 +20,8 @@ from spendprint.session import in_parallel, small_table
 
 SCORE = "score"
 
+_MIN_ROWS_PER_TASK = 20_000
+
 
 class Embeddings(NamedTuple):
     """A factorization machine for how far ``num`` lies from its ``mean``."""
@@ -39,11 +41,11 @@ def fit_embeddings(
     """Fit ``num`` of a `cooccurrence_grid` with a bias and some factors for each level."""
     # Logarithmic counts rise with the size of the data. Left in, that offset is soaked up by the
     # factors, which then take hundreds of passes to let go of it.
-    mean = grid.agg(F.avg("num")).first()[0]
-    if mean is None:
+    mean, cells = grid.agg(F.avg("num"), F.count("*")).first()
+    if not cells:
         raise ValueError("there are no cells to learn from")
     learner = FMRegressor(factorSize=factors, maxIter=passes, stepSize=rate, seed=seed)
-    centred = grid.withColumn("label", F.col("num") - mean)
+    centred = _spread(grid, cells).withColumn("label", F.col("num") - mean)
     return Embeddings(_pipeline(columns, learner, unseen="error").fit(centred), mean)
 
 
@@ -95,10 +97,11 @@ def fit_classifier(
         regParam=penalty,
         seed=seed,
     )
-    labelled = df.dropna(subset=[label])
-    if labelled.isEmpty():
+    labelled = df.select(*columns, label).dropna(subset=[label])
+    rows = labelled.count()
+    if not rows:
         raise ValueError(f"no row has a value for {label}")
-    return _pipeline(columns, learner, unseen="keep").fit(labelled)
+    return _pipeline(columns, learner, unseen="keep").fit(_spread(labelled, rows))
 
 
 def with_score(df: DataFrame, model: PipelineModel) -> DataFrame:
@@ -135,6 +138,12 @@ def cross_validated_auc(
     return fmean(defined) if defined else None
 
 
+def _spread(df: DataFrame, rows: int) -> DataFrame:
+    """Codes compress so well that their files would give the many passes far too few tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(min(cores, rows // _MIN_ROWS_PER_TASK + 1))
+
+
 def _pipeline(columns: Sequence[str], learner: Estimator, unseen: str) -> Pipeline:
     indexes, vectors = ([f"_{name}_{form}" for name in columns] for form in ("index", "vector"))
     indexer = StringIndexer(

@@ -6,28 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, FOLD, TARGET
+from spendprint.functions.codes import outlier_flag
 from spendprint.operators.ordering import with_position
 
 
 def with_folds(
-    df: DataFrame,
-    folds: int,
-    seed: int,
-    strata: Sequence[str] = (),
-    key: str = CARD,
-    label: str = TARGET,
+    df: DataFrame, folds: int, seed: int, strata: Sequence[str] = (), key: str = CARD
 ) -> DataFrame:
-    """Add ``fold``, from 1 to ``folds`` for labelled rows and null for the others.
+    """Add ``fold``, from 1 to ``folds``.
 
     The rows are shuffled within each stratum and dealt out in turn, so the folds differ in size by
     at most one, both overall and within every stratum.
     """
-    shuffled = df.withColumns(
-        {"_unlabelled": F.isnull(label), "_draw": F.xxhash64(F.lit(seed), key)}
-    )
-    lined_up = with_position(shuffled, ["_unlabelled", *strata, "_draw", key], "_turn")
-    fold = F.when(~F.col("_unlabelled"), F.col("_turn") % folds + 1).cast("int")
-    return lined_up.withColumn(FOLD, fold).drop("_unlabelled", "_draw", "_turn")
+    shuffled = df.withColumn("_draw", F.xxhash64(F.lit(seed), key))
+    lined_up = with_position(shuffled, [*strata, "_draw", key], "_turn")
+    fold = (F.col("_turn") % folds + 1).cast("int")
+    return lined_up.withColumn(FOLD, fold).drop("_draw", "_turn")
+
+
+def card_folds(cards: DataFrame, folds: int, seed: int, stratified: bool = False) -> DataFrame:
+    """``card_id``, ``outliers`` and ``fold`` of the labelled cards.
+
+    ``stratified`` gives every fold the same number of outliers.
+    """
+    labelled = cards.dropna(subset=[TARGET]).select(CARD, outlier_flag().alias("outliers"))
+    return with_folds(labelled, folds, seed, ["outliers"] if stratified else [])
 
 
 def hashed_fold(folds: int, seed: int, key: str = CARD, label: str = TARGET) -> Column:

@@ -13,6 +13,7 @@ from spendprint.operators.skew import crowded_groups, fingerprint
 from spendprint.session import BROADCAST_BYTES, GROUP_ROWS, limit, small_table
 
 _ROW_OVERHEAD_BYTES = 16
+_FEW_TABLES = 3
 
 
 def lookup(
@@ -58,7 +59,22 @@ def assemble(base: DataFrame, blocks: Iterable[DataFrame], key: str, how: str =
     clashes = sorted(name for name, count in uses.items() if count > 1)
     if clashes:
         raise ValueError(f"columns occur in more than one block: {', '.join(clashes)}")
-    return reduce(lambda left, right: left.join(right, key, how), tables)
+    if len(tables) <= _FEW_TABLES:
+        return reduce(lambda left, right: left.join(right, key, how), tables)
+
+    # Each join copies every column gathered so far. Packed into a struct, a block is one copy.
+    packed = [
+        table.selectExpr(
+            quoted(key),
+            f"struct({', '.join(quoted(name) for name in table.columns if name != key)}) AS _{index}",
+        )
+        for index, table in enumerate(tables)
+    ]
+    # The base is narrow, so its files would give the wide rows far too few tasks.
+    tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed[0] = packed[0].repartition(tasks, key)
+    joined = reduce(lambda left, right: left.join(right, key, how), packed)
+    return joined.select(key, *(f"_{index}.*" for index in range(len(tables))))
 
 
 def require_unique_key(tables: Mapping[str, DataFrame], key: str) -> None:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendprint.functions.naming import quoted
+from spendprint.functions.naming import literal, quoted
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -18,23 +18,21 @@ _MERGE_TASKS = 64
 
 def approx_profile(df: DataFrame) -> DataFrame:
     """Exact ``row_count`` and ``null_count`` and an ``approx_distinct`` for every column."""
-    partial = df.groupBy(_merge_task()).agg(
-        F.count("*").alias("_rows"),
-        *(
-            F.struct(F.count(name).alias("values"), _sketch(name).alias("sketch")).alias(name)
-            for name in df.columns
-        ),
-    )
+    columns = {name: quoted(name) for name in df.columns}
+    sketches = [f"struct(count({x}) AS n, {_sketch(x)} AS sketch) AS {x}" for x in columns.values()]
     reports = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.sum("_rows").alias("row_count"),
-            F.sum(F.col("_rows") - F.col(name)["values"]).alias("null_count"),
-            _estimate(F.col(name)["sketch"]).alias("approx_distinct"),
-        )
-        for name in df.columns
+        f"""struct({literal(name)} AS column_name, sum(_rows) AS row_count,
+                   sum(_rows - {x}.n) AS null_count, {_estimate(f"{x}.sketch")} AS approx_distinct)"""
+        for name, x in columns.items()
     ]
-    return partial.agg(F.array(*reports).alias("reports")).select(F.inline("reports")).fillna(0)
+    return (
+        df.selectExpr(*(f"{_hashed(x)} AS {x}" for x in columns.values()))
+        .groupBy(_merge_task())
+        .agg(F.count("*").alias("_rows"), *map(F.expr, sketches))
+        .agg(F.expr(f"array({', '.join(reports)}) AS reports"))
+        .select(F.inline("reports"))
+        .fillna(0)
+    )
 
 
 def approx_reach(df: DataFrame, segments: Sequence[str], detail: str, key: str) -> DataFrame:
@@ -42,11 +40,13 @@ def approx_reach(df: DataFrame, segments: Sequence[str], detail: str, key: str)
 
     A further row per segment, with null for ``detail``, covers all values together.
     """
-    partial = df.groupBy(*segments, detail, _merge_task()).agg(
-        F.count("*").alias("_rows"), _sketch(key).alias("_sketch")
+    partial = (
+        df.withColumn("_hash", F.expr(_hashed(quoted(key))))
+        .groupBy(*segments, detail, _merge_task())
+        .agg(F.count("*").alias("_rows"), F.expr(_sketch("_hash")).alias("_sketch"))
     )
     return partial.groupingSets([[*segments, detail], segments], *segments, detail).agg(
-        F.sum("_rows").alias("row_count"), _estimate(F.col("_sketch")).alias("approx_distinct")
+        F.sum("_rows").alias("row_count"), F.expr(_estimate("_sketch")).alias("approx_distinct")
     )
 
 
@@ -112,13 +112,17 @@ def _merge_task() -> Column:
     return (F.spark_partition_id() % _MERGE_TASKS).alias("_task")
 
 
-def _sketch(column: str) -> Column:
+def _hashed(value: str) -> str:
     # The sketch takes few types and ignores empty text, so it is fed hashes.
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+    return f"if({value} IS NULL, NULL, xxhash64({value}))"
+
+
+def _sketch(hashes: str) -> str:
+    return f"hll_sketch_agg({hashes}, {_REGISTER_BITS})"
 
 
-def _estimate(sketch: Column) -> Column:
-    merged = F.hll_union_agg(sketch)
+def _estimate(sketches: str) -> str:
+    merged = f"hll_union_agg({sketches})"
     # A sketch that was never merged estimates from the order of arrival. After a union with itself
     # the estimate depends on the set of values alone.
-    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+    return f"hll_sketch_estimate(hll_union({merged}, {merged}))"

@@ -74,7 +74,7 @@ def fm_outlier_score(
 
     areas = {"auc": factorization.area_under_roc(scored, "outliers")}
     if cross_validate:
-        table = with_folds(cards, _AUC_FOLDS, _AUC_SEED, strata=["outliers"])
+        table = with_folds(cards.dropna(subset=["outliers"]), _AUC_FOLDS, _AUC_SEED, strata=["outliers"])
         areas["cv_auc"] = factorization.cross_validated_auc(table, CARD_CODES, "outliers", _AUC_FOLDS)
     return scored.withColumns({key: F.lit(area).cast("double") for key, area in areas.items()})
 

@@ -8,7 +8,9 @@ scores and prediction file under ``runs/<run name>``.
 early stopping.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +19,20 @@ from spendprint.domain import CARD, FOLD, TARGET
 from spendprint.features import matrix
 from spendprint.features.catalog import TRAINING_BLOCKS
 from spendprint.features.store import FeatureStore
-from spendprint.functions.codes import outlier_flag, raw_target
+from spendprint.functions.codes import raw_target
 from spendprint.models.boosting import DEEP, STANDARD, Boosting, cross_validate
-from spendprint.models.folds import with_folds
+from spendprint.models.folds import card_folds
 from spendprint.models.importance import feature_usage, rank_features, save_models, top_features
 from spendprint.models.runs import ModelRun
 from spendprint.models.scoring import PREDICTION, fold_scores
 from spendprint.plans.matrix import manifest_features
-from spendprint.session import wide_aggregates
+from spendprint.session import in_parallel, wide_aggregates
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.schemas import TYPED_TABLES
 from spendprint.sources.scratch import materialize
 from spendprint.sources.store import Store
 
-QUICK_TREES = 10
+QUICK_TREES = 5
 
 _MODELS = "models"
 
@@ -76,10 +78,10 @@ def variance_model_cv(
     ``stratified`` gives every fold the same number of outliers. Importance is reported by gain.
     """
     settings = STANDARD.changed(folds=11, seed=326, max_trees=max_trees)
-    wide = matrix.variance_model_matrix(Inputs(spark, input_dir))
-    table = training_table(wide, settings, stratified)
+    inputs = Inputs(spark, input_dir)
+    (table,) = training_tables(inputs, matrix.variance_model_matrix, [settings], stratified)
     run = ModelRun(Store(spark, output_dir), "variance")
-    predictions = train(run, table, matrix.numeric_features(wide), settings)
+    predictions = train(run, table, matrix.numeric_features(table), settings)
     _report_importance(run, "gain", divisor=1, top=40)
     return predictions
 
@@ -96,12 +98,13 @@ def compact_model_cv(
     The runs are ``compact`` and ``compact_raw``.
     """
     settings = STANDARD.changed(folds=11, max_trees=max_trees)
-    wide = matrix.compact_model_matrix(Inputs(spark, input_dir))
-    features, output = matrix.numeric_features(wide), Store(spark, output_dir)
-    table = training_table(wide, settings).withColumn("target_raw", raw_target())
-
-    scores = train(ModelRun(output, "compact"), table, features, settings)
-    ratios = train(ModelRun(output, "compact_raw"), table, features, settings, "target_raw")
+    (table,) = training_tables(Inputs(spark, input_dir), matrix.compact_model_matrix, [settings])
+    features, output = matrix.numeric_features(table), Store(spark, output_dir)
+    labelled_twice = table.withColumn("target_raw", raw_target())
+    runs = {TARGET: ModelRun(output, "compact"), "target_raw": ModelRun(output, "compact_raw")}
+    scores, ratios = in_parallel(
+        spark, lambda label: train(runs[label], labelled_twice, features, settings, label), runs
+    )
     return scores.join(ratios.drop(FOLD).withColumnRenamed(PREDICTION, "prediction_raw"), CARD)
 
 
@@ -124,7 +127,7 @@ def feature_importance_report(
     inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
     settings = STANDARD.changed(max_trees=max_trees)
     features = manifest_features(inputs, output, manifest)
-    table = training_table(matrix.training_matrix(inputs, FeatureStore(output), features), settings)
+    (table,) = training_tables(inputs, matrix_of(output, features), [settings])
     run = ModelRun(output, "importance")
     save_models(run.results, _MODELS, cross_validate(table, features, settings))
     return _report_importance(run, measure, settings.folds, top, threshold)
@@ -162,17 +165,29 @@ def raw_to_predictions(
     )
 
 
-def training_table(wide: DataFrame, settings: Boosting, stratified: bool = False) -> DataFrame:
-    """Compute a matrix once and deal its labelled cards into folds."""
-    with wide_aggregates(wide.sparkSession):
-        table = materialize(wide.withColumn("outliers", outlier_flag()))
-    return with_folds(table, settings.folds, settings.seed, ["outliers"] if stratified else [])
+def matrix_of(output: Store, features: Sequence[str]) -> Callable[[Inputs], DataFrame]:
+    """A builder of the training matrix with just these features."""
+    return partial(matrix.training_matrix, store=FeatureStore(output), features=features)
+
+
+def training_tables(
+    inputs: Inputs,
+    build: Callable[[Inputs], DataFrame],
+    splits: Sequence[Boosting],
+    stratified: bool = False,
+) -> list[DataFrame]:
+    """Compute a matrix once, and give it the ``fold`` column of each of the ``splits`` in turn."""
+    cards = inputs.read("cards")
+    steps = [partial(card_folds, cards, each.folds, each.seed, stratified) for each in splits]
+    with wide_aggregates(inputs.spark):
+        table, *folds = in_parallel(inputs.spark, call, [lambda: materialize(build(inputs)), *steps])
+    return [table.join(each.select(CARD, FOLD), CARD, "left") for each in folds]
 
 
 def train(
     run: ModelRun, table: DataFrame, features: Sequence[str], settings: Boosting, label: str = TARGET
 ) -> DataFrame:
-    """Cross-validate on a `training_table`, keep the run's outputs and return its predictions."""
+    """Cross-validate on one of `training_tables`, keep the run's outputs and return its predictions."""
     fitted = cross_validate(table, features, settings, label)
     save_models(run.results, _MODELS, fitted)
     return run.record(fitted.predict(table), label)
@@ -182,7 +197,7 @@ def _train_on_manifest(
     inputs: Inputs, output: Store, name: str, manifest: str, settings: Boosting
 ) -> DataFrame:
     features = manifest_features(inputs, output, manifest)
-    table = training_table(matrix.training_matrix(inputs, FeatureStore(output), features), settings)
+    (table,) = training_tables(inputs, matrix_of(output, features), [settings])
     return train(ModelRun(output, name), table, features, settings)
 
 

@@ -8,7 +8,7 @@ from spendprint.domain import CARD, CARD_CODES, FOLD, TARGET
 from spendprint.features.cards import OUTLIER_ENCODINGS
 from spendprint.functions.codes import outlier_flag
 from spendprint.models.baseline import level_mean_predictions
-from spendprint.models.folds import hashed_fold, with_folds
+from spendprint.models.folds import card_folds, hashed_fold
 from spendprint.models.runs import ModelRun, StackingStore
 from spendprint.models.scoring import fold_scores
 from spendprint.operators.aggregate import with_group_stats
@@ -24,7 +24,7 @@ def assign_folds(
     spark: SparkSession, input_dir: str, *, folds: int = _FOLDS, seed: int = _SEED
 ) -> DataFrame:
     """Shuffle the labelled cards into folds of equal size."""
-    assigned = with_folds(_labelled(spark, input_dir), folds, seed)
+    assigned = card_folds(Inputs(spark, input_dir).read("cards"), folds, seed)
     return with_group_stats(assigned, [FOLD], {FOLD: ["size"]}).select(CARD, FOLD, "fold_size")
 
 
@@ -32,8 +32,7 @@ def stratified_folds(
     spark: SparkSession, input_dir: str, *, folds: int = 11, seed: int = 326
 ) -> DataFrame:
     """Shuffle the labelled cards into folds that each get the same number of outliers."""
-    flagged = _labelled(spark, input_dir).withColumn("outliers", outlier_flag())
-    return with_folds(flagged, folds, seed, strata=["outliers"]).select(CARD, "outliers", FOLD)
+    return card_folds(Inputs(spark, input_dir).read("cards"), folds, seed, stratified=True)
 
 
 def out_of_fold_outlier_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,9 +77,5 @@ def stacking_store(
     return store.read()
 
 
-def _labelled(spark: SparkSession, input_dir: str) -> DataFrame:
-    return Inputs(spark, input_dir).read("cards").select(CARD, TARGET).dropna(subset=[TARGET])
-
-
 def _cards_in_hashed_folds(spark: SparkSession, input_dir: str) -> DataFrame:
     return Inputs(spark, input_dir).read("cards").withColumn(FOLD, hashed_fold(_FOLDS, _SEED))

@@ -18,9 +18,17 @@ BROADCAST_BYTES = "spark.spendprint.broadcastBytes"
 GROUP_ROWS = "spark.spendprint.groupRows"
 CONCURRENT_JOBS = "spark.spendprint.concurrentJobs"
 
-_LIMITS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 100_000, CONCURRENT_JOBS: 8}
+_LIMITS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 100_000, CONCURRENT_JOBS: 12}
+
+_WIDE_SETTINGS = {
+    # A profile keeps over 100 numbers per card, at which whole-stage code generation would stop.
+    "spark.sql.codegen.maxFields": "250",
+    # The JVM never compiles a longer method, so such a stage is quicker without code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _SESSION_SETTINGS = {
+    **_WIDE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site per expression dominates the time to build a wide plan.
@@ -62,15 +70,18 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 
 
 def wide_aggregates(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep whole-stage code generation on for profiles, which exceed its default of 100 fields."""
-    return scoped_settings(spark, {"spark.sql.codegen.maxFields": 250})
+    """Tune code generation for wide feature tables, also in a session that was made elsewhere."""
+    return scoped_settings(spark, _WIDE_SETTINGS)
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's tail leaves no executor idle."""
-    with ThreadPoolExecutor(limit(spark, CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(at_once or limit(spark, CONCURRENT_JOBS)) as pool:
         # Each task gets its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

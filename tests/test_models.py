@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendprint.models import boosting, factorization, importance, search
-from spendprint.models.folds import with_folds
+from spendprint.models.folds import card_folds
 from spendprint.models.pca import with_principal_components
 from spendprint.models.scoring import fold_scores
 from spendprint.plans import validation
@@ -29,7 +29,8 @@ def planted(spark):
         target = (signal if signal in (0, 1) else 3) + draw.gauss(0, 0.1)
         cards.append((f"C_{number}", target if number % 4 else None, draw.random(), signal, None))
     schema = "card_id string, target double, noise double, signal double, empty int"
-    return with_folds(small_table(spark, cards, schema), SMALL_MODEL.folds, seed=1)
+    table = small_table(spark, cards, schema)
+    return table.join(card_folds(table, SMALL_MODEL.folds, seed=1), "card_id", "left")
 
 
 @pytest.fixture(scope="module")
