@@ -22,7 +22,7 @@ def with_age_and_outliers(cards: DataFrame, as_of: date = SCORING_DAY) -> DataFr
 
 
 def prepare_cards(cards: DataFrame, as_of: date = SCORING_DAY) -> DataFrame:
-    """`with_age_and_outliers`, plus the share and number of outliers at each of the card's codes."""
+    """`with_age_and_outliers`, plus the share and number of outliers at each card code."""
     return target_encode(with_age_and_outliers(cards, as_of), CARD_CODES, "outliers")
 
 

@@ -150,7 +150,9 @@ BLOCKS = {
                 partial(layouts.amount_by_installments, stats=["sum"]),
                 [f"sum_purchase_amount_inst_{count}" for count in INSTALLMENT_COUNTS],
             ),
-            Part(NEW, "new_", partial(layouts.amount_by_installments, stats=["min", "max", "mean"])),
+            Part(
+                NEW, "new_", partial(layouts.amount_by_installments, stats=["min", "max", "mean"])
+            ),
         ],
         stacked=False,
     ),

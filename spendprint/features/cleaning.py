@@ -11,7 +11,6 @@ from spendprint.domain import (
     AMOUNT_CAP,
     HIST,
     PAYMENT_KINDS,
-    PERIODS,
     PURCHASE_DEFAULTS,
     ROW,
     SIZE_GRADES,
@@ -19,7 +18,6 @@ from spendprint.domain import (
 )
 from spendprint.functions.codes import finite, map_values
 from spendprint.operators.columns import column_names
-from spendprint.sources.inputs import Inputs
 
 Letters = Mapping[str, Mapping[str, int]]
 
@@ -86,14 +84,6 @@ class CleanTables:
     purchases: Mapping[str, DataFrame]
     merchants: DataFrame | None = None
 
-    @classmethod
-    def from_inputs(cls, inputs: Inputs, with_merchants: bool = True) -> "CleanTables":
-        """Clean the raw tables on the fly, as part of whichever job reads them."""
-        return cls(
-            {period: clean_purchases(inputs.purchases(period), period) for period in PERIODS},
-            clean_merchants(inputs.read("merchants")) if with_merchants else None,
-        )
-
 
 def _mapped(letters: Letters) -> dict[str, Column]:
     return {name: map_values(name, mapping) for name, mapping in letters.items()}

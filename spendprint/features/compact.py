@@ -65,7 +65,8 @@ def compact_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
         values = _values(raw[period])
         spans = {**CALENDAR_SPANS, **measure_spans(values, [*_PLACES, "year"])}
         whole = values.withColumn("segment", F.lit(period))
-        segments += [aggregate(whole, [CARD, "segment"], spec, spans=spans), _by_lag(values, period)]
+        segments.append(aggregate(whole, [CARD, "segment"], spec, spans=spans))
+        segments.append(_by_lag(values, period))
         if period == HIST:
             segments.append(_by_authorization(values, spans))
     return stack(segments)

@@ -82,7 +82,7 @@ def variance_totals() -> dict[str, Column]:
 def variance_matrix(
     cards: DataFrame, profiles: Mapping[str, DataFrame], with_profiles: bool = False
 ) -> DataFrame:
-    """Gaps and `variance_totals` for every card id seen anywhere; ``listed`` if ``cards`` has it."""
+    """Gaps and `variance_totals` for every card id seen; ``listed`` if ``cards`` has it."""
     listed = cards.select(CARD, "first_active_month", TARGET, F.lit(True).alias("listed"))
     joined = beside_profiles(listed, profiles, "full")
     derived = {**activation_gaps(), **variance_totals()}

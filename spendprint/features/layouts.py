@@ -31,7 +31,7 @@ def purchases_by_lag(purchases: DataFrame, lags: Iterable[int] | None = None) ->
 def amount_by_installments(
     purchases: DataFrame, stats: Sequence[str], counts: Sequence[int] = INSTALLMENT_COUNTS
 ) -> DataFrame:
-    """Statistics of the money spent with each installment count, for cards that used any of them."""
+    """Statistics of the money spent with each installment count, for cards that used one."""
     spent = purchases.where(F.col("installments").isin(*counts)).withColumn("money", money())
     return pivot(
         spent,
@@ -49,8 +49,9 @@ def activity_by_age(purchases: DataFrame, buckets: range = AGE_BUCKETS) -> DataF
     # Counting per day first bounds the window by the calendar, however busy the card.
     daily = purchases.groupBy(CARD, F.col("purchase_date").cast("date").alias("day")).count()
     age = F.datediff("day", F.min("day").over(Window.partitionBy(CARD)))
+    bucketed = daily.withColumn("bucket", F.floor(age / buckets.step) * buckets.step)
     return pivot(
-        daily.withColumn("bucket", F.floor(age / buckets.step) * buckets.step),
+        bucketed.groupBy(CARD, "bucket").agg(F.sum("count").alias("count")),
         [CARD],
         "bucket",
         "count",

@@ -1,6 +1,8 @@
 """The wide tables that models learn from, with one row per card."""
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -9,12 +11,13 @@ from spendprint.domain import CARD, CARD_CODES, FOLD, PERIODS, TARGET
 from spendprint.features import cards as card_features
 from spendprint.features import compact, cross_period, profiles
 from spendprint.features.catalog import BLOCKS
-from spendprint.features.cleaning import CleanTables
+from spendprint.features.cleaning import clean_purchases
 from spendprint.features.store import FeatureStore
 from spendprint.functions.naming import quoted
 from spendprint.functions.rowwise import null_count
 from spendprint.models.pca import with_principal_components
-from spendprint.operators.columns import column_names, times_as_seconds
+from spendprint.operators.aggregate import output_names
+from spendprint.operators.columns import column_names, select_features, times_as_seconds
 from spendprint.operators.joins import assemble, require_unique_key
 from spendprint.session import in_parallel
 from spendprint.sources.inputs import Inputs
@@ -40,9 +43,7 @@ def feature_names() -> list[str]:
     ]
 
 
-def training_matrix(
-    inputs: Inputs, store: FeatureStore, features: Sequence[str] | None = None
-) -> DataFrame:
+def training_matrix(store: FeatureStore, features: Sequence[str] | None = None) -> DataFrame:
     """Every card with `NOT_FEATURES` and the chosen ``features``, by default all of them.
 
     Only the blocks that those features come from take part. They are loaded from the store where
@@ -57,14 +58,11 @@ def training_matrix(
 
     derived = {**cross_period.activation_gaps(), **cross_period.period_totals()}
     derived = {name: value for name, value in derived.items() if name in needed}
-    parts = [
-        (block, name)
-        for block in BLOCKS
-        for name, part in BLOCKS[block].parts.items()
-        if needed.intersection(part.features) or (derived and block == "card_profile")
-    ]
+    if derived:
+        needed.update(*(output_names(cross_period.TOTALS_SPEC, f"{each}_") for each in PERIODS))
 
-    matrix = assemble(_card_columns(inputs, needed), _block_parts(inputs, store, parts), CARD)
+    steps = [partial(_card_columns, store.inputs, needed), partial(_block_parts, store, needed)]
+    matrix = assemble(*in_parallel(store.spark, call, steps), CARD)
     matrix = times_as_seconds(matrix.withColumns(derived))
     if _NULL_COUNT in needed:
         matrix = matrix.withColumn(_NULL_COUNT, null_count([n for n in known if n != _NULL_COUNT]))
@@ -73,17 +71,19 @@ def training_matrix(
 
 def variance_model_matrix(inputs: Inputs) -> DataFrame:
     """Tenure features, both variance profiles and their totals, for every card id seen anywhere."""
-    cards = inputs.read("cards")
-    purchases = CleanTables.from_inputs(inputs, with_merchants=False).purchases
-    built = in_parallel(inputs.spark, profiles.variance_profile, purchases.values())
-    # The size of a group only repeats its count.
-    by_period = {p: profile.drop("card_id_size") for p, profile in zip(purchases, built, strict=True)}
+
+    def profile(period: str) -> tuple[str, DataFrame]:
+        purchases = clean_purchases(inputs.purchases(period), period)
+        # The size of a group only repeats its count.
+        return period, profiles.variance_profile(purchases).drop("card_id_size")
+
+    cards, by_period = inputs.read("cards"), dict(in_parallel(inputs.spark, profile, PERIODS))
     combined = cross_period.variance_matrix(cards, by_period, with_profiles=True)
     return assemble(combined, [card_features.tenure_features(cards)], CARD)
 
 
 def compact_model_matrix(inputs: Inputs) -> DataFrame:
-    """The prepared cards with the compact profile, activation gaps and a count of missing values."""
+    """The prepared cards with the compact profile, activation gaps and a count of nulls."""
     cards = _card_columns(inputs, {*card_features.OUTLIER_ENCODINGS, _COMPONENT})
     profile = compact.compact_profile({period: inputs.purchases(period) for period in PERIODS})
     matrix = assemble(cards, [compact.one_row_per_card(profile)], CARD)
@@ -105,17 +105,24 @@ def _card_columns(inputs: Inputs, needed: set[str]) -> DataFrame:
     return card_features.with_age_and_outliers(cards)
 
 
-def _block_parts(
-    inputs: Inputs, store: FeatureStore, parts: Sequence[tuple[str, str]]
-) -> list[DataFrame]:
-    complete = set(store.blocks.names())
-    stored = {f"{b}/{name}": store.blocks.read(b, name) for b, name in parts if b in complete}
-    if stored:
-        require_unique_key(stored, CARD)
+def _block_parts(store: FeatureStore, needed: set[str]) -> list[DataFrame]:
+    """The ``needed`` columns of every part that has any."""
+    parts = [
+        (name, part)
+        for name, block in BLOCKS.items()
+        for part in block.parts
+        if needed.intersection(block.parts[part].features)
+    ]
+    missing = store.missing(name for name, _ in parts)
+    tables = store.clean_tables(missing) if missing else None
 
-    absent = [(BLOCKS[block], name) for block, name in parts if block not in complete]
-    if not absent:
-        return list(stored.values())
-    tables = CleanTables.from_inputs(inputs, any(block.uses_merchants for block, _ in absent))
-    computed = in_parallel(inputs.spark, lambda part: part[0].build(part[1], tables), absent)
-    return [*stored.values(), *computed]
+    def load(name: str, part: str) -> DataFrame:
+        block = BLOCKS[name]
+        table = block.build(part, tables) if name in missing else store.blocks.read(name, part)
+        return select_features(table, [CARD], exclude=set(block.parts[part].features) - needed)
+
+    loaded = in_parallel(store.spark, lambda each: load(*each), parts)
+    named = zip(parts, loaded, strict=True)
+    if stored := {f"{name}/{part}": table for (name, part), table in named if name not in missing}:
+        require_unique_key(stored, CARD)
+    return loaded

@@ -85,7 +85,7 @@ def visit_stats(visits: DataFrame, stats: Sequence[str] = REPURCHASE_STATS) -> D
 
 
 def repurchase_stats(purchases: DataFrame, months: Sequence[date] = HISTORY_MONTHS) -> DataFrame:
-    """`visit_stats` in one row per card, as ``cnt_{statistic}_{month}_{year}``; 0 in idle months."""
+    """`visit_stats` in one row per card, as ``cnt_{statistic}_{month}_{year}``; 0 when idle."""
     cells = [
         f"max(if({MONTH} = {literal(month)}, cnt_{stat}, 0)) AS cnt_{stat}_{_month_name(month)}"
         for stat in REPURCHASE_STATS

@@ -172,7 +172,8 @@ def card_profile(
     purchases: DataFrame, as_of: date = SCORING_DAY, spec: Spec = CARD_PROFILE
 ) -> DataFrame:
     """The main profile of each card's cleaned purchases, in money."""
-    return with_recency(aggregate(money_values(purchases, as_of), [CARD], spec, spans=_SPANS), as_of)
+    values = money_values(purchases, as_of)
+    return with_recency(aggregate(values, [CARD], spec, spans=_SPANS), as_of)
 
 
 def authorization_profile(

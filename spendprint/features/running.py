@@ -56,10 +56,12 @@ class RunningProfile:
         with self._log.applying(label) as increment:
             pairs = purchases.select(CARD, MERCHANT).distinct()
             if not self.is_empty:
-                pairs = pairs.join(self._log.read(_KNOWN_MERCHANTS), [CARD, MERCHANT], "anti")
+                # Cut down to a small increment first, the stored pairs need no shuffle.
+                known = self._log.read(_KNOWN_MERCHANTS, matching=pairs)
+                pairs = pairs.join(known, [CARD, MERCHANT], "anti")
             totals = _profile_totals(purchases, increment.write(pairs, _KNOWN_MERCHANTS), label)
             if not self.is_empty:
-                totals = _merged(self._log.read(), totals, _PROFILE_RULES)
+                totals = _merged(self._log, totals, _PROFILE_RULES)
             increment.write(totals)
         return True
 
@@ -109,7 +111,7 @@ class RunningMerchantAttributes:
         )
         if self._log.applied:
             added = {name: f"a.{name} + b.{name}" for name in totals.columns if name != CARD}
-            totals = _merged(self._log.read(), totals, added)
+            totals = _merged(self._log, totals, added)
         with self._log.applying(label) as increment:
             increment.write(totals)
         return True
@@ -145,8 +147,10 @@ def _profile_totals(purchases: DataFrame, new_pairs: DataFrame, label: str) -> D
     )
 
 
-def _merged(stored: DataFrame, batch: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def _merged(log: ChangeLog, batch: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """The batch's cards, each merged with its stored row where it has one."""
+    batch = materialize(batch)
+    stored = log.read(matching=batch.select(CARD))
     pairs = batch.alias("b").join(stored.alias("a"), CARD, "left")
     return pairs.selectExpr(
         CARD,

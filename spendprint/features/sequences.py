@@ -1,12 +1,11 @@
 """Features of the order of a card's purchases, and a model for writing such functions."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, ROW
-from spendprint.operators.grouped import Summary, apply_per_group
+from spendprint.operators.grouped import Rows, Summary, apply_per_group
 
 # Besides the results, a summary holds what is needed to continue them into a neighbouring piece.
 _SUMMARY = """
@@ -34,10 +33,10 @@ def purchase_rhythm(purchases: DataFrame) -> DataFrame:
     )
 
 
-def summarise_rhythm(rows: pd.DataFrame) -> Summary:
+def summarise_rhythm(rows: Rows) -> Summary:
     """The summary of consecutive purchases."""
-    times = rows["purchase_date"].to_numpy("datetime64[us]").astype(np.int64)
-    breaks = np.flatnonzero(~rows["declined"].to_numpy())
+    times = rows["purchase_date"].astype("datetime64[us]", copy=False).view(np.int64)
+    breaks = np.flatnonzero(~rows["declined"])
     runs = np.diff(np.concatenate(([-1], breaks, [len(times)]))) - 1
     return {
         "purchases": len(times),

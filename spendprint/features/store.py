@@ -1,13 +1,15 @@
 """The feature store: cleaned tables and feature blocks, built once and loaded by name."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, PERIODS, ROW
 from spendprint.features.catalog import BLOCKS
-from spendprint.features.cleaning import CleanTables
+from spendprint.features.cleaning import CleanTables, clean_merchants, clean_purchases
+from spendprint.functions.dates import midnight
 from spendprint.operators.joins import stack_labelled
 from spendprint.session import in_parallel, small_table, wide_aggregates
 from spendprint.sources.inputs import Inputs
@@ -15,24 +17,67 @@ from spendprint.sources.store import Store
 
 
 class FeatureStore:
-    """The ``cleaned`` and ``blocks`` sections of an output folder."""
+    """The ``cleaned`` and ``blocks`` sections of an output folder, as made from some inputs.
 
-    def __init__(self, output: Store) -> None:
-        self.spark = output.spark
-        self.cleaned = output.section("cleaned")
-        self.blocks = output.section("blocks")
+    With ``before``, only purchases before that day are used. What was stored from other inputs, or
+    for another day, counts as missing.
+    """
 
-    def build(self, inputs: Inputs, names: Iterable[str] = tuple(BLOCKS)) -> list[str]:
-        """Build those of the named blocks that are not yet complete, and return their names."""
-        missing = [name for name in known_blocks(names) if not self.blocks.has(name)]
+    def __init__(self, inputs: Inputs, output: Store, before: date | None = None) -> None:
+        self.spark = output.spark
+        self.inputs = inputs
+        self._before = before
+        sources = inputs.signature("hist_transactions", "new_transactions", "merchants")
+        current = output.made_from(sources, before)
+        self.cleaned = current.section("cleaned")
+        self.blocks = current.section("blocks")
+
+    def build(self, names: Iterable[str] = tuple(BLOCKS)) -> list[str]:
+        """Build those of the named blocks that are missing, and return their names."""
+        missing = self.missing(names)
         if missing:
-            self.rebuild(self.store_cleaned(inputs), missing)
+            self._write_blocks(missing, self._store_cleaned())
         return missing
 
-    def rebuild(self, tables: CleanTables, names: Iterable[str]) -> None:
-        """Replace the named blocks, each one whole or not at all, and touch no other."""
+    def rebuild(self, names: Iterable[str]) -> None:
+        """Replace the named blocks straight from the raw tables, and touch nothing else."""
+        names = known_blocks(names)
+        self._write_blocks(names, self.clean_tables(names))
+
+    def missing(self, names: Iterable[str]) -> list[str]:
+        """Those of the named blocks that are not complete and current."""
+        return [name for name in known_blocks(names) if not self.blocks.has(name)]
+
+    def clean_tables(self, names: Iterable[str]) -> CleanTables:
+        """What the named blocks are built from, cleaned on the fly by whichever job reads it."""
+        purchases = {each: clean_purchases(self.inputs.purchases(each), each) for each in PERIODS}
+        if self._before:
+            is_early = F.col("purchase_date") < midnight(self._before)
+            purchases = {period: rows.where(is_early) for period, rows in purchases.items()}
+        if not any(BLOCKS[name].uses_merchants for name in names):
+            return CleanTables(purchases)
+        return CleanTables(purchases, clean_merchants(self.inputs.read("merchants")))
+
+    def load(self, name: str) -> DataFrame:
+        """A block with all its parts in one table."""
+        version = self.blocks.current(name)
+        block = BLOCKS[name]
+        return block.as_one_table({part: version.read(part) for part in block.parts})
 
-        def replace(name: str) -> None:
+    def summary(self, names: Iterable[str] = tuple(BLOCKS)) -> DataFrame:
+        """``row_count`` and ``card_count`` of each ``block``."""
+        names = known_blocks(names)
+        cards = in_parallel(self.spark, lambda name: self.load(name).select(CARD), names)
+        counts = (
+            stack_labelled(dict(zip(names, cards, strict=True)), "block")
+            .groupBy("block")
+            .agg(F.count("*").alias("row_count"), F.count_distinct(CARD).alias("card_count"))
+        )
+        listed = small_table(self.spark, zip(names), "block string")
+        return listed.join(counts, "block", "left").fillna(0)
+
+    def _write_blocks(self, names: Iterable[str], tables: CleanTables) -> None:
+        def write_block(name: str) -> None:
             block = BLOCKS[name]
             with self.blocks.replacing(name) as version:
                 in_parallel(
@@ -42,47 +87,29 @@ class FeatureStore:
                 )
 
         with wide_aggregates(self.spark):
-            in_parallel(self.spark, replace, known_blocks(names))
+            in_parallel(self.spark, write_block, names)
 
-    def store_cleaned(self, inputs: Inputs) -> CleanTables:
+    def _store_cleaned(self) -> CleanTables:
         """Write the cleaned tables, unless an earlier run has, and return them as stored.
 
         Purchases are stored in card order. After this one shuffle, every block finds a card's rows
         in one task and reduces them before its own shuffle. Ordering by row number as well spreads
         a very busy card over many files.
         """
-        fresh = CleanTables.from_inputs(inputs)
+        fresh = self.clean_tables(BLOCKS)
         tables = {"merchants": fresh.merchants}
         for period, purchases in fresh.purchases.items():
             by_card = purchases.repartitionByRange(CARD, ROW).sortWithinPartitions(CARD)
             tables[f"{period}_transactions"] = by_card
 
         missing = [name for name in tables if not self.cleaned.has(name)]
-        inputs.check(*missing)
+        self.inputs.check(*missing)
         in_parallel(self.spark, lambda name: self.cleaned.write(name, tables[name]), missing)
         return CleanTables(
             {period: self.cleaned.read(f"{period}_transactions") for period in PERIODS},
             self.cleaned.read("merchants"),
         )
 
-    def load(self, name: str) -> DataFrame:
-        """A block with all its parts in one table."""
-        version = self.blocks.current(name)
-        block = BLOCKS[name]
-        return block.as_one_table({part: version.read(part) for part in block.parts})
-
-    def summary(self, names: Iterable[str] = tuple(BLOCKS)) -> DataFrame:
-        """``row_count`` and ``card_count`` of each ``block``."""
-        names = known_blocks(names)
-        cards = in_parallel(self.spark, lambda name: self.load(name).select(CARD), names)
-        counts = (
-            stack_labelled(dict(zip(names, cards, strict=True)), "block")
-            .groupBy("block")
-            .agg(F.count("*").alias("row_count"), F.count_distinct(CARD).alias("card_count"))
-        )
-        listed = small_table(self.spark, zip(names), "block string")
-        return listed.join(counts, "block", "left").fillna(0)
-
 
 def known_blocks(names: Iterable[str]) -> list[str]:
     """The names without repeats. One that the catalog lacks is an error."""

@@ -41,13 +41,11 @@ def trailing_stats(
     Purchases after ``as_of`` are in every window, and those without a real installment count in
     none. All windows come from one pass, each seeing the older purchases as nulls.
     """
-    windowed = (
-        purchases.where(F.col("installments").between(INSTALLMENT_COUNTS[0], INSTALLMENT_COUNTS[-1]))
-        .withColumn("_age", elapsed_days("purchase_date", as_of))
-        .selectExpr(
-            CARD,
-            *(f"if(_age <= {n}, {name}, NULL) AS last_{n}_{name}" for n in windows for name in spec),
-        )
+    is_counted = F.col("installments").between(INSTALLMENT_COUNTS[0], INSTALLMENT_COUNTS[-1])
+    aged = purchases.where(is_counted).withColumn("_age", elapsed_days("purchase_date", as_of))
+    windowed = aged.selectExpr(
+        CARD,
+        *(f"if(_age <= {n}, {name}, NULL) AS last_{n}_{name}" for n in windows for name in spec),
     )
     wanted = {f"last_{n}_{name}": stats for n in windows for name, stats in spec.items()}
     return aggregate(windowed, [CARD], wanted, flat_below=flat_below, bias=bias)

@@ -29,7 +29,7 @@ def literal(value: object) -> str:
 
 
 def level_name(level: object) -> str:
-    """A level as part of a column name: ``-3`` gives ``m3``, ``2.0`` gives ``2``, ``A`` gives ``a``."""
+    """A level as part of a column name: -3 gives ``m3``, 2.0 gives ``2`` and A gives ``a``."""
     if level is None:
         return "null"
     if isinstance(level, float) and level.is_integer():

@@ -9,11 +9,12 @@ NOISE = 1e-9
 
 _PLAIN = {
     "size": "count(*)",
-    "count": "count({})",
-    "sum": "coalesce(sum({}), 0)",
-    "min": "min({})",
-    "max": "max({})",
-    "mean": "avg({})",
+    "count": "count({0})",
+    "sum": "coalesce(sum({0}), 0)",
+    "min": "min({0})",
+    "max": "max({0})",
+    # Unlike avg, this shares its two numbers with the other statistics of the same value.
+    "mean": "try_divide(sum(double({0})), count({0}))",
 }
 MERGEABLE = (*_PLAIN, "var", "std", "skew", "kurt")
 

@@ -1,15 +1,17 @@
 """Grouped statistics from a ``{column: [statistic, ...]}`` specification."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NumericType
 
 from spendprint.functions.naming import quoted
 from spendprint.functions.statistics import MERGEABLE, NOISE, distinct_in_span, statistic
+from spendprint.operators.columns import column_names
 from spendprint.operators.joins import lookup
 from spendprint.operators.quantiles import group_quantiles
+from spendprint.operators.skew import by_group_size
 from spendprint.sources.scratch import materialize
 
 Spec = Mapping[str, Sequence[str]]
@@ -21,6 +23,8 @@ _FROM_QUARTILES = {"median": "{0}[1]", "iqr": "{0}[2] - {0}[0]"}
 STATISTICS = (*MERGEABLE, "nunique", *_FROM_QUARTILES)
 
 _MAX_BITMAP_SPAN = 512
+# count(DISTINCT) shuffles a copy of each row per column. Beyond this, gathering groups is cheaper.
+_MAX_COPIES = 2
 
 
 def output_names(spec: Spec, prefix: str = "") -> list[str]:
@@ -56,7 +60,7 @@ def aggregate(
     spans.update(measure_spans(rows, [column for column in counted if column not in spans]))
     narrow = [column for column in counted if 0 < (spans[column] or 0) <= _MAX_BITMAP_SPAN]
 
-    merged, shuffled, outputs = ["count(*) AS _rows"], [], []
+    merged, shuffled, outputs = ["count(*) AS _rows"], {}, []
     for column, names in spec.items():
         value = quoted(column)
         for name in names:
@@ -70,12 +74,12 @@ def aggregate(
             elif column in narrow:
                 merged.append(f"{distinct_in_span(value, spans[column])} AS {output}")
             else:
-                shuffled.append(f"count(DISTINCT {value}) AS {output}")
+                shuffled[output] = column
 
     result = rows.groupBy(*keys).agg(*map(F.expr, merged))
     if shuffled:
         # In one aggregate, the state of all other statistics would travel with each distinct value.
-        result = result.join(rows.groupBy(*keys).agg(*map(F.expr, shuffled)), list(keys), "left")
+        result = result.join(_distinct_counts(rows, keys, shuffled), list(keys), "left")
     if ranked := _columns_with(spec, _FROM_QUARTILES):
         result = result.join(group_quantiles(rows, keys, ranked, _QUARTILES), list(keys), "left")
     return result.selectExpr(*map(quoted, keys), *outputs)
@@ -141,5 +145,20 @@ def table_minimum(df: DataFrame, column: str) -> float | None:
     return df.agg(F.min(column)).first()[0]
 
 
+def _distinct_counts(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str]) -> DataFrame:
+    def counted(template: str) -> Callable[[DataFrame], DataFrame]:
+        counts = [f"{template.format(quoted(x))} AS {output}" for output, x in outputs.items()]
+        return lambda rows: rows.groupBy(*keys).agg(*map(F.expr, counts))
+
+    by_value = counted("count(DISTINCT {})")
+    if len(outputs) <= _MAX_COPIES:
+        return by_value(df)
+    values = df.select(*dict.fromkeys([*keys, *outputs.values()]))
+    # A set would tell -0.0 from 0.0, which adding zero prevents.
+    doubles = column_names(values, exclude=keys, kind=DoubleType)
+    values = values.withColumns({name: F.col(name) + 0.0 for name in doubles})
+    return by_group_size(values, keys, counted("bigint(size(collect_set({})))"), by_value)
+
+
 def _columns_with(spec: Spec, wanted: Collection[str]) -> list[str]:
     return [column for column, names in spec.items() if any(name in wanted for name in names)]

@@ -116,7 +116,8 @@ def cooccurrence_grid(df: DataFrame, columns: Sequence[str], count: str = "rows"
     )
     slots = with_position(seen.select(last).distinct(), [last], "_slot")
     every_slot = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slots.count() - 1)))
-    cells = lookup(seen.select(*leading).distinct().withColumn("_slot", every_slot), slots, ["_slot"])
+    prefixes = seen.select(*leading).distinct()
+    cells = lookup(prefixes.withColumn("_slot", every_slot), slots, ["_slot"])
     return (
         seen.unionByName(cells.select(*columns, F.lit(0).alias(count)))
         .groupBy(*columns)

@@ -1,4 +1,4 @@
-"""Running a user's own pandas function on the ordered rows of each group."""
+"""Running a user's own function on the ordered rows of each group."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
@@ -6,7 +6,6 @@ from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 import spendprint
 
+Rows = Mapping[str, np.ndarray]
 Summary = Mapping[str, object]
 
 _OUTPUT_BATCH_ROWS = 10_000
@@ -24,15 +24,15 @@ def apply_per_group(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    function: Callable[[pd.DataFrame], Summary],
+    function: Callable[[Rows], Summary],
     schema: str,
     merge: Callable[[Summary, Summary], Summary] | None = None,
     max_group_rows: int = 5_000_000,
 ) -> DataFrame:
     """One row per group: its keys, and the columns in ``schema`` as ``function`` returns them.
 
-    The function gets the group's rows as a pandas DataFrame sorted by ``order``. Rows with a null
-    key are dropped.
+    The function gets the group's rows, sorted by ``order``, as one NumPy array per column.
+    ``pandas.DataFrame(rows)`` makes a table of them. Rows with a null key are dropped.
 
     With ``merge``, groups may be of any size. A large one is cut into consecutive pieces that are
     summarised by different tasks, and ``merge(earlier, later)`` joins the summaries of neighbouring
@@ -52,7 +52,8 @@ def apply_per_group(
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = TaskContext.get().partitionId()
         groups = _groups(batches, keys, row_limit)
-        return _batched(({**function(g), **key, "_piece": piece} for key, g in groups), arrow_pieces)
+        summaries = ({**function(group), **key, "_piece": piece} for key, group in groups)
+        return _batched(summaries, arrow_pieces)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = (summary for batch in batches for summary in batch.to_pylist())
@@ -69,7 +70,7 @@ def apply_per_group(
 
 def _groups(
     batches: Iterator[pa.RecordBatch], keys: list[str], row_limit: int | None
-) -> Iterator[tuple[dict, pd.DataFrame]]:
+) -> Iterator[tuple[dict, Rows]]:
     """The groups in a sorted partition.
 
     Converting whole batches and slicing them costs far less than `applyInPandas`, which sends
@@ -77,29 +78,28 @@ def _groups(
     """
     runs = (run for batch in batches for run in _runs(batch, keys))
     for key, parts in groupby(runs, itemgetter(0)):
-        frames, size = [], 0
-        for _, frame in parts:
-            size += len(frame)
+        held, size = [], 0
+        for _, run in parts:
+            size += len(run[keys[0]])
             if row_limit is not None and size > row_limit:
                 raise ValueError(f"group {key} has over {row_limit} rows; supply a merge function")
-            frames.append(frame)
-        yield key, frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            held.append(run)
+        if len(held) > 1:
+            held = [{name: np.concatenate([run[name] for run in held]) for name in held[0]}]
+        yield key, held[0]
 
 
-def _runs(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[dict, pd.DataFrame]]:
+def _runs(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[dict, Rows]]:
+    columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
     begins = np.zeros(batch.num_rows, dtype=bool)
     begins[:1] = True
     for name in keys:
-        values = batch.column(name).to_numpy(zero_copy_only=False)
-        begins[1:] |= values[1:] != values[:-1]
+        begins[1:] |= columns[name][1:] != columns[name][:-1]
     starts = np.flatnonzero(begins)
 
-    frame = batch.to_pandas()
     bounds = pairwise([*starts.tolist(), batch.num_rows])
     for key, (start, end) in zip(batch.select(keys).take(starts).to_pylist(), bounds, strict=True):
-        run = frame.iloc[start:end]
-        run.index = pd.RangeIndex(end - start)
-        yield key, run
+        yield key, {name: values[start:end] for name, values in columns.items()}
 
 
 def _batched(records: Iterator[Summary], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return firsts.select(*keys, "_first.*")
 
 
-def assemble(base: DataFrame, blocks: Iterable[DataFrame], key: str, how: str = "left") -> DataFrame:
+def assemble(
+    base: DataFrame, blocks: Iterable[DataFrame], key: str, how: str = "left"
+) -> DataFrame:
     """Put tables with one row per key side by side. ``how="full"`` keeps the keys of all of them.
 
     A column name that occurs twice is an error.
@@ -63,13 +65,7 @@ def assemble(base: DataFrame, blocks: Iterable[DataFrame], key: str, how: str =
         return reduce(lambda left, right: left.join(right, key, how), tables)
 
     # Each join copies every column gathered so far. Packed into a struct, a block is one copy.
-    packed = [
-        table.selectExpr(
-            quoted(key),
-            f"struct({', '.join(quoted(name) for name in table.columns if name != key)}) AS _{index}",
-        )
-        for index, table in enumerate(tables)
-    ]
+    packed = [_packed(table, key, f"_{index}") for index, table in enumerate(tables)]
     # The base is narrow, so its files would give the wide rows far too few tasks.
     tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed[0] = packed[0].repartition(tasks, key)
@@ -96,6 +92,11 @@ def stack_labelled(tables: Mapping[object, DataFrame], column: str) -> DataFrame
     return stack(table.select(F.lit(label).alias(column), "*") for label, table in tables.items())
 
 
+def _packed(table: DataFrame, key: str, name: str) -> DataFrame:
+    others = ", ".join(quoted(column) for column in table.columns if column != key)
+    return table.selectExpr(quoted(key), f"struct({others}) AS {name}")
+
+
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     spark = facts.sparkSession
     crowded = crowded_groups(facts, keys)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from spendprint.functions.naming import quoted
 from spendprint.functions.rowwise import double_array
-from spendprint.operators import skew
 from spendprint.operators.joins import lookup
 from spendprint.operators.ordering import with_position
+from spendprint.operators.skew import by_group_size
 from spendprint.sources.scratch import materialize
 
 
@@ -24,17 +24,12 @@ def group_quantiles(
 
     Nulls are skipped, and keys must not be null. A group without any value may have no row.
     """
-    values = df.select(*keys, *columns)
-    crowded = skew.crowded_groups(values, keys)
-    if not crowded:
-        return _by_sorting(values, keys, columns, shares)
-    if len(crowded) == skew.MAX_LISTED:
-        return _by_ranking(values, keys, columns, shares)
-
-    marked = values.withColumn("_group", skew.fingerprint(keys))
-    is_crowded = F.expr(f"_group IN ({', '.join(f'{group}L' for group in crowded)})")
-    ordinary = _by_sorting(marked.where(~is_crowded), keys, columns, shares)
-    return ordinary.unionByName(_by_ranking(marked.where(is_crowded), keys, columns, shares))
+    return by_group_size(
+        df.select(*keys, *columns),
+        keys,
+        gathered=lambda values: _by_sorting(values, keys, columns, shares),
+        distributed=lambda values: _by_ranking(values, keys, columns, shares),
+    )
 
 
 def _by_sorting(
@@ -45,11 +40,8 @@ def _by_sorting(
         below, above = (f"get({ordered}, int({side}({rank})))" for side in ("floor", "ceil"))
         return _between(below, above, rank)
 
-    # Every value has to travel anyway, and plain rows travel more cheaply than partial lists.
-    lists = (
-        values.repartition(*keys)
-        .groupBy(*keys)
-        .agg(*(F.expr(f"sort_array(collect_list(double({quoted(c)})))").alias(c) for c in columns))
+    lists = values.groupBy(*keys).agg(
+        *(F.expr(f"sort_array(collect_list(double({x}))) AS {x}") for x in map(quoted, columns))
     )
     return lists.selectExpr(
         *map(quoted, keys),

@@ -10,6 +10,8 @@ from spendprint.functions.rowwise import double_array
 from spendprint.functions.statistics import statistic
 
 _MAX_LEVELS = 10_000
+# These would otherwise be 0 in an empty cell.
+_CELLS = {"sum": "sum({})", "count": "nullif(count({}), 0)"}
 
 
 def discover_levels(df: DataFrame, column: str) -> list:
@@ -34,25 +36,23 @@ def pivot(
     """One row per group and one column per statistic of ``value`` and level of ``column``.
 
     Columns are called ``name(statistic, level)``, by default ``{statistic}_{value}_{level}``. A
-    cell without rows, or whose statistic is undefined, holds ``fill``. A group whose rows are all
+    cell without values, or whose statistic is undefined, holds ``fill``. A group whose rows are all
     at other levels still gets its row. Giving ``levels`` fixes the schema and saves a scan.
 
     Conditional aggregates need one shuffle, where `GroupedData.pivot` needs two.
     """
+    if "size" in stats:
+        raise ValueError("a pivot counts values; use count in place of size")
     levels = discover_levels(df, column) if levels is None else list(levels)
     name = name or (lambda stat, level: f"{stat}_{value}_{level_name(level)}")
 
     def cell(stat: str, level: object) -> str:
-        inside = f"{quoted(column)} <=> {literal(level)}"
-        rows = f"count_if({inside})"
-        result = rows if stat == "size" else statistic(stat, f"if({inside}, {quoted(value)}, NULL)")
-        if stat in ("size", "count", "sum"):
-            result = f"if({rows} > 0, {result}, NULL)"
+        inside = f"if({quoted(column)} <=> {literal(level)}, {quoted(value)}, NULL)"
+        result = _CELLS[stat].format(inside) if stat in _CELLS else statistic(stat, inside)
         return result if fill is None else f"coalesce({result}, {literal(fill)})"
 
-    return df.groupBy(*keys).agg(
-        *(F.expr(f"{cell(s, level)} AS {quoted(name(s, level))}") for s in stats for level in levels)
-    )
+    cells = [f"{cell(stat, at)} AS {quoted(name(stat, at))}" for stat in stats for at in levels]
+    return df.groupBy(*keys).agg(*map(F.expr, cells))
 
 
 def unpivot_features(df: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:

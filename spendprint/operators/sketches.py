@@ -22,7 +22,8 @@ def approx_profile(df: DataFrame) -> DataFrame:
     sketches = [f"struct(count({x}) AS n, {_sketch(x)} AS sketch) AS {x}" for x in columns.values()]
     reports = [
         f"""struct({literal(name)} AS column_name, sum(_rows) AS row_count,
-                   sum(_rows - {x}.n) AS null_count, {_estimate(f"{x}.sketch")} AS approx_distinct)"""
+                   sum(_rows - {x}.n) AS null_count,
+                   {_estimate(f"{x}.sketch")} AS approx_distinct)"""
         for name, x in columns.items()
     ]
     return (
@@ -55,7 +56,7 @@ def approx_quartiles(
 ) -> DataFrame:
     """Per group: ``row_count`` and the column's ``_q1``, ``_median``, ``_q3`` and ``_iqr``.
 
-    Each quartile is one of the group's values, at most ``rank_error`` of its rows from the true one.
+    Each quartile is one of the group's values, at most ``rank_error`` of its rows out of place.
     """
     summary = df.groupBy(*keys).agg(
         F.count(column).alias("row_count"),
@@ -69,10 +70,10 @@ def approx_quartiles(
 
 
 def frequent_values(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The values on at least ``share`` of the non-null rows: ``place``, ``approx_count``, ``total``.
+    """The values on at least ``share`` of the ``total`` non-null rows, with ``approx_count``.
 
     No such value is missed, and none on fewer than ``share - error`` of the rows is reported.
-    Counts are off by at most ``error`` of the rows.
+    Counts are off by at most ``error`` of the rows, and ``place`` ranks the values by them.
     """
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")

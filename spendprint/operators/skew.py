@@ -1,6 +1,6 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and giving them a plan of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +23,26 @@ def crowded_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sizes = df.groupBy(fingerprint(keys).alias("fingerprint")).count()
     crowded = sizes.where(F.col("count") > limit(df.sparkSession, GROUP_ROWS))
     return dict(crowded.orderBy(F.desc("count"), "fingerprint").take(MAX_LISTED))
+
+
+def by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    gathered: Callable[[DataFrame], DataFrame],
+    distributed: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The union of two plans for the same per-group result.
+
+    ``gathered`` gets the groups within the session's row limit, already partitioned by key, and may
+    hold a whole group in memory. ``distributed`` gets the others and has to cope with any size.
+    """
+    crowded = crowded_groups(df, keys)
+    if not crowded:
+        return gathered(df.repartition(*keys))
+    if len(crowded) == MAX_LISTED:
+        return distributed(df)
+
+    marked = df.withColumn("_group", fingerprint(keys))
+    is_crowded = F.expr(f"_group IN ({', '.join(f'{group}L' for group in crowded)})")
+    small, large = (marked.where(side).drop("_group") for side in (~is_crowded, is_crowded))
+    return gathered(small.repartition(*keys)).unionByName(distributed(large))

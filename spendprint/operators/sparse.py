@@ -24,16 +24,15 @@ def sparse_rows(
     then by field. A null leaves its item out.
     """
     first_seen = level_table(df, categorical, F.min(order).alias("_first"))
-    codes = with_position(first_seen, ["_first", FIELD], "code").withColumn(
-        "code", F.col("code") + len(numeric) + 1
+    numbered = with_position(first_seen, ["_first", FIELD])
+    skipped = len(numeric)
+    dictionary = numbered.withColumn(
+        "item", F.format_string("%d:%d:1", F.col(FIELD) + skipped, F.col("position") + skipped + 1)
     )
     items = [F.concat(F.lit(f"{field}:{field}:"), name) for field, name in enumerate(numeric)]
-    items += [
-        F.concat(F.lit(f"{field}:"), f"{name}_code", F.lit(":1"))
-        for field, name in enumerate(categorical, start=len(numeric))
-    ]
+    items += [F.col(f"{name}_item") for name in categorical]
     whole_label = F.col(label).cast("int")
-    return attach_levels(df, codes, categorical, ["code"]).select(
+    return attach_levels(df, dictionary, categorical, ["item"]).select(
         order,
         whole_label.alias("label"),
         F.concat_ws(" ", whole_label, *items).alias("sparse_line"),

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD
-from spendprint.features.catalog import BLOCKS
-from spendprint.features.cleaning import CleanTables
 from spendprint.features.monthly import repurchase_by_month
 from spendprint.features.store import FeatureStore
 from spendprint.operators.aggregate import output_names
@@ -188,7 +186,6 @@ def merchant_activity(
 
 
 def _build(spark: SparkSession, input_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    store = FeatureStore(Store(spark, output_dir))
-    tables = CleanTables.from_inputs(Inputs(spark, input_dir), BLOCKS[name].uses_merchants)
-    store.rebuild(tables, [name])
+    store = FeatureStore(Inputs(spark, input_dir), Store(spark, output_dir))
+    store.rebuild([name])
     return store.load(name)

@@ -118,7 +118,7 @@ FREQUENCY_RANK_ENCODING = _summarised(
 
 _MONTHS = [(2017 + index // 12, index % 12 + 1) for index in range(14)]
 _RATE_UNTIL = """
-    coalesce(sum(rate) FILTER (month_start BETWEEN '2017-01-01' AND make_date({0[0]}, {0[1]}, 1)), 0)
+    sum(if(month_start BETWEEN '2017-01-01' AND make_date({0[0]}, {0[1]}, 1), rate, 0))
         AS hist_{0[1]}_{0[0]}_rate
 """
 CUMULATIVE_APPROVAL_RATE = f"""
@@ -178,11 +178,10 @@ _COMPARED = {
     "installments": "mean var skew kurt iqr",
     "purchase_amount": "sum max mean var skew kurt iqr",
 }
+_FRACTION = "CASE WHEN abs({1}) < 1e-9 THEN 0 ELSE if(abs({0}) < 1e-9, 0, {0}) / {1} END"
 _FRACTIONS = [
-    f"""CASE WHEN abs(hist_last_{long}_{name}_{stat}) < 1e-9 THEN 0
-             ELSE if(abs(hist_last_{short}_{name}_{stat}) < 1e-9, 0, hist_last_{short}_{name}_{stat})
-                  / hist_last_{long}_{name}_{stat}
-        END AS last_{short}by{long}_fraction_{name}_{stat}"""
+    _FRACTION.format(f"hist_last_{short}_{name}_{stat}", f"hist_last_{long}_{name}_{stat}")
+    + f" AS last_{short}by{long}_fraction_{name}_{stat}"
     for short, long in ((60, 180), (60, 360), (180, 540), (360, 540))
     for name, stats in _COMPARED.items()
     for stat in stats.split()
@@ -271,18 +270,21 @@ MERCHANT_ATTRIBUTES = _over_merchants(
     PURCHASES,
     "period, card_id",
     {
-        **{name: (_ZERO_IF_NEW.format(name), "sum mean") for name in ("numerical_1", "numerical_2")},
-        **{name: (_ZERO_IF_NEW.format(name), "intsum mean") for name in ("category_1", "category_4")},
+        "numerical_1": (_ZERO_IF_NEW.format("numerical_1"), "sum mean"),
+        "numerical_2": (_ZERO_IF_NEW.format("numerical_2"), "sum mean"),
+        "category_1": (_ZERO_IF_NEW.format("category_1"), "intsum mean"),
+        "category_4": (_ZERO_IF_NEW.format("category_4"), "intsum mean"),
     },
 )
 
+_TOTALS = {"avg_sales": "sum", "avg_purchases": "sum", "active_months": "intsum"}
 _ACTIVITY = {
     "most_recent_sales_range": "nunique",
     "most_recent_purchases_range": "nunique",
     **{
         f"{measure}_lag{months}": f"nunique {total} mean std"
         for months in (3, 6, 12)
-        for measure, total in (("avg_sales", "sum"), ("avg_purchases", "sum"), ("active_months", "intsum"))
+        for measure, total in _TOTALS.items()
     },
 }
 MERCHANT_ACTIVITY = _over_merchants(

@@ -79,7 +79,7 @@ def card_merchant_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def custom_card_function(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each card's longest run of declines and longest pause, from a pandas function on its rows."""
+    """Each card's longest run of declines and longest pause, from a Python function on its rows."""
     history = clean_purchases(Inputs(spark, input_dir).purchases(HIST), HIST)
     return sequences.purchase_rhythm(history)
 

@@ -165,7 +165,9 @@ COMPACT_PROFILE = f"""
     for name, condition, spec in _SEGMENTS
 )
 
-_VISITS = f"(SELECT card_id, month_start, merchant_id, count(*) AS cnt FROM {PURCHASES} GROUP BY ALL)"
+_VISITS = f"""(
+    SELECT card_id, month_start, merchant_id, count(*) AS cnt FROM {PURCHASES} GROUP BY ALL
+)"""
 COMBINED_REPURCHASE_STATS = rf"""
     SELECT card_id, month_start, coalesce(COLUMNS('cnt_.*'), 0) AS "\0"
     FROM {grouped(_VISITS, "card_id, month_start", cnt="count min max mean median std var skew")}

@@ -13,7 +13,8 @@ PURCHASES = f"""(
                coalesce(category_2, 1) AS category_2,
                coalesce(category_3, 'A') AS category_3),
            round_even((purchase_amount / 0.00150265118e0 + 497.06e0) * 100, 0) / 100 AS money,
-           ln(1 + (purchase_amount - min(purchase_amount) OVER (PARTITION BY period))) AS log_amount,
+           ln(1 + (purchase_amount - min(purchase_amount) OVER (PARTITION BY period)))
+               AS log_amount,
            date_trunc('month', purchase_date)::DATE AS month_start
     FROM {RAW_PURCHASES}
     WHERE period = 'new' OR purchase_amount < 6000000
@@ -71,7 +72,8 @@ def grouped(source: str, keys: str, flat: str = "stddev_samp({x}) < 1e-9", **spe
             value = _STATISTICS[name].format(x=x, flat=flat.format(x=x))
             outputs.append(f"{value} AS {x}_{name.removeprefix('int')}")
         if "skew" in names:
-            standardised.append(f"({x} - avg({x}) OVER g) / nullif(stddev_pop({x}) OVER g, 0) AS {x}_z")
+            deviation = f"nullif(stddev_pop({x}) OVER g, 0)"
+            standardised.append(f"({x} - avg({x}) OVER g) / {deviation} AS {x}_z")
     return f"""(
         SELECT {keys}, {", ".join(outputs)}
         FROM (SELECT {", ".join(standardised)} FROM {source} WINDOW g AS (PARTITION BY {keys}))

@@ -1,7 +1,6 @@
 """Jobs that trade a bounded error for a single scan without a large shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, HIST, MERCHANT
 from spendprint.features.cleaning import is_plausible
@@ -15,7 +14,7 @@ from spendprint.sources.schemas import FEATURE_TABLES
 
 
 def approx_table_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Exact rows and nulls, and an estimate of the distinct values, of every large table's columns."""
+    """Exact rows and nulls, and estimated distinct values, of every large table's columns."""
     inputs = Inputs(spark, input_dir)
     tables = {table: sketches.approx_profile(inputs.read(table)) for table in FEATURE_TABLES}
     return stack_labelled(tables, "table_name")
@@ -44,7 +43,8 @@ def approx_frequent_merchants(
     spark: SparkSession, input_dir: str, *, share: float = 0.005, error: float = 0.001
 ) -> DataFrame:
     """The merchants with at least ``share`` of the history, with counts good to ``error`` of it."""
-    frequent = sketches.frequent_values(_plausible_history(spark, input_dir), MERCHANT, share, error)
+    history = _plausible_history(spark, input_dir)
+    frequent = sketches.frequent_values(history, MERCHANT, share, error)
     return frequent.withColumnsRenamed(
         {"approx_count": "approx_purchases", "total": "total_purchases"}
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, CARD_CODES, HIST
-from spendprint.features.store import FeatureStore
 from spendprint.functions.codes import outlier_flag
 from spendprint.models import factorization
 from spendprint.models.folds import with_folds
@@ -39,7 +38,7 @@ def fm_card_embeddings(
     grid = encode.cooccurrence_grid(cards, CARD_CODES)
     cells = materialize(_embed(grid, CARD_CODES, output, "fm_card_embeddings"))
     block = lookup(cards.select(CARD, *CARD_CODES), cells, CARD_CODES).drop(*CARD_CODES)
-    return FeatureStore(output).blocks.write("fm_card_embeddings", block)
+    return output.section("blocks").write("fm_card_embeddings", block)
 
 
 def fm_purchase_embeddings(
@@ -70,12 +69,16 @@ def fm_outlier_score(
     saved = _save(factorization.fit_classifier(cards, CARD_CODES, "outliers"), output, name)
     scored = factorization.with_score(cards, PipelineModel.load(saved))
     scored = materialize(scored.select(CARD, "outliers", factorization.SCORE))
-    FeatureStore(output).blocks.write(name, scored.select(CARD, F.col(factorization.SCORE).alias(name)))
+    block = scored.select(CARD, F.col(factorization.SCORE).alias(name))
+    output.section("blocks").write(name, block)
 
     areas = {"auc": factorization.area_under_roc(scored, "outliers")}
     if cross_validate:
-        table = with_folds(cards.dropna(subset=["outliers"]), _AUC_FOLDS, _AUC_SEED, strata=["outliers"])
-        areas["cv_auc"] = factorization.cross_validated_auc(table, CARD_CODES, "outliers", _AUC_FOLDS)
+        labelled = cards.dropna(subset=["outliers"])
+        table = with_folds(labelled, _AUC_FOLDS, _AUC_SEED, strata=["outliers"])
+        areas["cv_auc"] = factorization.cross_validated_auc(
+            table, CARD_CODES, "outliers", _AUC_FOLDS
+        )
     return scored.withColumns({key: F.lit(area).cast("double") for key, area in areas.items()})
 
 

@@ -1,6 +1,7 @@
 """Jobs that bring data in, hand it out and shrink it."""
 
 from collections.abc import Mapping
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from spendprint.domain import HIST, TARGET
 from spendprint.operators.narrowing import measure_extremes, narrow_types
 from spendprint.session import in_parallel, small_table
 from spendprint.sources import landing
-from spendprint.sources.csv_files import publish_csv, read_csv
+from spendprint.sources.csv_files import publish_csv, read_csv, read_exports
+from spendprint.sources.filesystem import FileSystem
 from spendprint.sources.inputs import Inputs
-from spendprint.sources.schemas import PURCHASES, TYPED_TABLES
+from spendprint.sources.schemas import PURCHASES, TABLES, TYPED_TABLES
 from spendprint.sources.scratch import materialize
-from spendprint.sources.store import ROWS, Store
+from spendprint.sources.store import ROWS, Store, Version
 
 NARROWING_REPORT = (
     "column_name string, min_value bigint, max_value bigint, stored_type string, row_count bigint"
@@ -30,6 +32,32 @@ _RELOADED = (
 )
 
 
+def import_csv_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, multiline: bool = False
+) -> DataFrame:
+    """Turn a folder of well-formed CSV exports into the input folder that the other jobs read.
+
+    Every file or folder whose name starts with a table's name and holds ``.csv`` belongs to that
+    table, such as ``cards_labelled.csv`` and ``cards_unlabelled.csv.gz``. Columns are matched by
+    header, and ``row_no`` follows the order of the files and their lines. An existing table is
+    never overwritten. Returns the number of rows per table.
+    """
+    output = Store(spark, output_dir)
+    imported, names = Inputs(spark, output.root), FileSystem(spark, input_dir).names(input_dir)
+    exports = {
+        table: [f"{input_dir}/{name}" for name in names if fnmatchcase(name, f"{table}*.csv*")]
+        for table in TYPED_TABLES
+    }
+
+    def load(table: str) -> tuple[str, int]:
+        rows = read_exports(spark, exports[table], TABLES[table], multiline)
+        rows.write.parquet(imported.path(table))
+        return table, imported.read(table).count()
+
+    counts = in_parallel(spark, load, filter(exports.get, exports))
+    return small_table(spark, counts, "table_name string, row_count bigint")
+
+
 def ingest_transaction_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -75,31 +103,30 @@ def compact_input_tables(
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir).section("compact")
 
     def compact(table: str) -> list[tuple]:
-        return [(table, *row) for _, row in write_narrowed(store, table, {ROWS: inputs.read(table)})]
+        with store.replacing(table) as version:
+            report = write_narrowed(version, {ROWS: inputs.read(table)})
+        return [(table, *row) for _, row in report]
 
     rows = [row for report in in_parallel(spark, compact, TYPED_TABLES) for row in report]
     return small_table(spark, rows, f"table_name string, {NARROWING_REPORT}")
 
 
-def write_narrowed(
-    store: Store, name: str, parts: Mapping[str, DataFrame]
-) -> list[tuple[str, tuple]]:
-    """Replace a result by narrowed tables. Returns each part's rows of the `NARROWING_REPORT`."""
+def write_narrowed(version: Version, parts: Mapping[str, DataFrame]) -> list[tuple[str, tuple]]:
+    """Write tables with narrowed types. Returns each part's rows of the `NARROWING_REPORT`."""
 
     def rewrite(part: str) -> list[tuple[str, tuple]]:
         extremes = measure_extremes(parts[part])
         version.write(narrow_types(parts[part], extremes), part)
-        written = store.spark.read.parquet(version.path(part))
+        written = version.spark.read.parquet(version.path(part))
         kinds, rows = dict(written.dtypes), written.count()
         return [(part, (column, *pair, kinds[column], rows)) for column, pair in extremes.items()]
 
-    with store.replacing(name) as version:
-        return [row for report in in_parallel(store.spark, rewrite, parts) for row in report]
+    return [row for report in in_parallel(version.spark, rewrite, parts) for row in report]
 
 
 def _load(parsed: DataFrame, store: Store, name: str) -> DataFrame:
     # Both outputs come from one pass over the lines, and only bad lines keep their text.
-    judged = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    judged = materialize(judged)
-    parts = {ROWS: landing.accepted_rows(judged), "quarantine": landing.rejected_lines(judged)}
+    bad_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    lines = materialize(parsed.withColumn("line_text", bad_text))
+    parts = {ROWS: landing.accepted_rows(lines), "quarantine": landing.rejected_lines(lines)}
     return store.write_parts(name, parts)[ROWS]

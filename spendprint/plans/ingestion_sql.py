@@ -16,7 +16,7 @@ _LINES = r"""(
     FROM (SELECT DISTINCT * FROM {})
 )"""
 
-JUDGED_PURCHASE_LINES = f"""(
+CHECKED_PURCHASE_LINES = f"""(
     SELECT *,
            line = '' OR starts_with(line, 'authorized_flag,') AS skipped,
            regexp_full_match(line, '{_PURCHASE_LINE}')
@@ -25,7 +25,7 @@ JUDGED_PURCHASE_LINES = f"""(
 )"""
 
 VALID_PURCHASE_LINES = f"""
-    WITH valid AS MATERIALIZED (SELECT * FROM {JUDGED_PURCHASE_LINES} WHERE accepted)
+    WITH valid AS MATERIALIZED (SELECT * FROM {CHECKED_PURCHASE_LINES} WHERE accepted)
     SELECT file_name, line_no, f[1] AS authorized_flag, f[2] AS card_id, f[3]::BIGINT AS city_id,
            f[4] AS category_1, f[5]::INT AS installments, nullif(f[6], '') AS category_3,
            f[7]::BIGINT AS merchant_category_id, nullif(f[8], '') AS merchant_id,

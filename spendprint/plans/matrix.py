@@ -13,6 +13,7 @@ from spendprint.operators.columns import label_sides
 from spendprint.operators.duplicates import duplicate_columns
 from spendprint.operators.joins import stack
 from spendprint.operators.reshape import unpivot_features
+from spendprint.session import wide_aggregates
 from spendprint.sources.csv_files import publish_csv
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.manifests import load_manifest, save_manifest, unusable_lines, usable_names
@@ -44,11 +45,14 @@ def training_matrix(
 ) -> DataFrame:
     """Assemble all 588 features of every card from the feature store, building what it lacks.
 
-    Writes the wide ``matrix`` as a ``labelled`` and an ``unlabelled`` table, and returns it with one
-    row per card and feature.
+    Writes the wide ``matrix`` as a ``labelled`` and an ``unlabelled`` table, and returns it with
+    one row per card and feature.
     """
-    wide = _write_matrix(Inputs(spark, input_dir), Store(spark, output_dir))
-    cells = unpivot_features(stack(wide.values()), matrix.NOT_FEATURES, matrix.feature_names())
+    output = Store(spark, output_dir)
+    wide = _whole_matrix(Inputs(spark, input_dir), output)
+    with output.replacing("matrix") as version:
+        sides = version.write_split(wide, label_sides(TARGET))
+    cells = unpivot_features(stack(sides.values()), matrix.NOT_FEATURES, matrix.feature_names())
     return cells.drop("slot")
 
 
@@ -62,8 +66,9 @@ def select_manifest_features(
     """
     inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
     features = manifest_features(inputs, output, manifest)
-    selected = matrix.training_matrix(inputs, FeatureStore(output), features)
-    stored = output.section("selected").write(manifest, selected)
+    selected = matrix.training_matrix(FeatureStore(inputs, output), features)
+    with wide_aggregates(spark):
+        stored = output.section("selected").write(manifest, selected)
     marked = stored.withColumn("labelled", F.isnotnull(TARGET))
     return unpivot_features(marked, [CARD, "labelled"], features)
 
@@ -72,9 +77,8 @@ def duplicate_feature_columns(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find the features that, on the cards to be predicted, only repeat another feature."""
-    inputs, store = Inputs(spark, input_dir), FeatureStore(Store(spark, output_dir))
-    store.build(inputs, TRAINING_BLOCKS)
-    unlabelled = materialize(matrix.training_matrix(inputs, store).where(F.isnull(TARGET)))
+    wide = _whole_matrix(Inputs(spark, input_dir), Store(spark, output_dir))
+    unlabelled = materialize(wide.where(F.isnull(TARGET)))
     return duplicate_columns(unlabelled, CARD, matrix.feature_names())
 
 
@@ -91,9 +95,7 @@ def manifest_features(inputs: Inputs, output: Store, manifest: str) -> list[str]
     return load_manifest(saved, manifest)
 
 
-def _write_matrix(inputs: Inputs, output: Store) -> dict[str, DataFrame]:
-    store = FeatureStore(output)
-    store.build(inputs, TRAINING_BLOCKS)
-    wide = matrix.training_matrix(inputs, store)
-    with output.replacing("matrix") as version:
-        return version.write_split(wide, label_sides(TARGET))
+def _whole_matrix(inputs: Inputs, output: Store) -> DataFrame:
+    store = FeatureStore(inputs, output)
+    store.build(TRAINING_BLOCKS)
+    return matrix.training_matrix(store)

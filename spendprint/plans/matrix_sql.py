@@ -34,7 +34,11 @@ _PER_PERIOD = (
     blocks_sql.FREQUENCY_RANK_ENCODING,
     blocks_sql.UNKNOWN_ID_STATS,
 )
-_HIST_ONLY = (blocks_sql.AMOUNT_BY_LAG, blocks_sql.AMOUNT_BY_INSTALLMENTS, blocks_sql.ACTIVITY_BY_AGE)
+_HIST_ONLY = (
+    blocks_sql.AMOUNT_BY_LAG,
+    blocks_sql.AMOUNT_BY_INSTALLMENTS,
+    blocks_sql.ACTIVITY_BY_AGE,
+)
 
 # Each source is a prefix and a table of card_id and features.
 _SOURCES = [

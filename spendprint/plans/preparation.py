@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendprint.domain import PERIODS, TARGET
 from spendprint.features import cards, cleaning
+from spendprint.features.store import FeatureStore
 from spendprint.operators.columns import label_sides
 from spendprint.operators.joins import stack, stack_labelled
 from spendprint.session import in_parallel
@@ -17,8 +18,9 @@ def prepare_cards(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Writes ``cleaned/cards`` with a ``labelled`` and an ``unlabelled`` table.
     """
-    prepared = cards.prepare_cards(Inputs(spark, input_dir).read("cards"))
-    with _cleaned(spark, output_dir).replacing("cards") as version:
+    inputs = Inputs(spark, input_dir)
+    prepared = cards.prepare_cards(inputs.read("cards"))
+    with _cleaned(inputs, output_dir).replacing("cards") as version:
         return stack(version.write_split(prepared, label_sides(TARGET)).values())
 
 
@@ -30,7 +32,8 @@ def clean_transactions(
     Writes ``cleaned/<period>_transactions``, each with an ``issues`` table of dropped rows and
     unknown letters.
     """
-    inputs, store = Inputs(spark, input_dir), _cleaned(spark, output_dir)
+    inputs = Inputs(spark, input_dir)
+    store = _cleaned(inputs, output_dir)
     inputs.check(*(f"{period}_transactions" for period in PERIODS))
 
     def clean(period: str) -> tuple[str, DataFrame]:
@@ -52,10 +55,11 @@ def clean_merchants(
 
     Writes ``cleaned/merchants`` with an ``issues`` table of unknown letters.
     """
-    raw = Inputs(spark, input_dir).read("merchants")
+    inputs = Inputs(spark, input_dir)
+    raw = inputs.read("merchants")
     parts = {ROWS: cleaning.clean_merchants(raw), "issues": cleaning.merchant_issues(raw)}
-    return _cleaned(spark, output_dir).write_parts("merchants", parts)[ROWS]
+    return _cleaned(inputs, output_dir).write_parts("merchants", parts)[ROWS]
 
 
-def _cleaned(spark: SparkSession, output_dir: str | None) -> Store:
-    return Store(spark, output_dir).section("cleaned")
+def _cleaned(inputs: Inputs, output_dir: str | None) -> Store:
+    return FeatureStore(inputs, Store(inputs.spark, output_dir)).cleaned

@@ -51,7 +51,8 @@ def purchase_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The values behind the card profile, for each historical purchase."""
     history = cleaning.clean_purchases(Inputs(spark, input_dir).purchases(HIST), HIST)
     dated = profiles.with_days_since_first(history)
-    return profiles.money_values(dated.withColumn("log_amount", profiles.log_amount(history))).select(
+    values = profiles.money_values(dated.withColumn("log_amount", profiles.log_amount(history)))
+    return values.select(
         ROW,
         CARD,
         F.col("purchase_amount").alias("money"),
@@ -110,7 +111,7 @@ def label_encode_purchases(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def attach_group_stats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each historical purchase the amount statistics of its region, payment kind and merchant."""
+    """Give each past purchase the amount statistics of its region, payment kind and merchant."""
     columns, stats = ["category_2", "category_3", MERCHANT], ["mean", "min", "max", "sum"]
     attached = with_level_stats(_log_history(spark, input_dir), columns, "log_amount", stats)
     return attached.select(ROW, CARD, "log_amount", *output_names(dict.fromkeys(columns, stats)))

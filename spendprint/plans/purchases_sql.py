@@ -31,7 +31,8 @@ ONE_HOT_PURCHASES = f"""
            (category_2 IS NULL)::INT AS category_2_null,
            {each("coalesce(category_3 = upper('{0}'), false)::INT AS category_3_{0}", "abc")},
            (category_3 IS NULL)::INT AS category_3_null,
-           (authorized_flag = 'Y')::INT AS authorized_flag_y, (category_1 = 'Y')::INT AS category_1_y
+           (authorized_flag = 'Y')::INT AS authorized_flag_y,
+           (category_1 = 'Y')::INT AS category_1_y
     FROM hist_transactions
 """
 
@@ -66,7 +67,8 @@ SPARSE_ROWS = f"""
     seen AS (SELECT *, min(row_no) OVER (PARTITION BY field, level) AS first_row FROM items),
     numbered AS (SELECT *, dense_rank() OVER (ORDER BY first_row, field) AS code FROM seen)
     SELECT row_no, label,
-           label || ' ' || string_agg(field || ':' || code || ':1', ' ' ORDER BY field) AS sparse_line
+           label || ' ' || string_agg(field || ':' || code || ':1', ' ' ORDER BY field)
+               AS sparse_line
     FROM numbered
     GROUP BY row_no, label
 """

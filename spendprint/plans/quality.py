@@ -47,10 +47,8 @@ def compare_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
     A large difference warns that a model will meet values it has not learned from.
     """
     inputs = Inputs(spark, input_dir)
-    by_period = {
-        period: aggregate(fill_purchases(inputs.purchases(period), period), [CARD], _COMPARED_FEATURES)
-        for period in PERIODS
-    }
+    purchases = {period: fill_purchases(inputs.purchases(period), period) for period in PERIODS}
+    by_period = {p: aggregate(rows, [CARD], _COMPARED_FEATURES) for p, rows in purchases.items()}
     features = ["first_active_month", *CARD_CODES]
     features += [name for p in PERIODS for name in output_names(_COMPARED_FEATURES, f"{p}_")]
     table = materialize(beside_profiles(inputs.read("cards"), by_period).drop(CARD))
@@ -78,7 +76,7 @@ def early_purchase_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def activation_gap_histogram(spark: SparkSession, input_dir: str, *, bins: int = 50) -> DataFrame:
-    """How the days from activation to first purchase are distributed, for cards that bought early."""
+    """A histogram of the days from activation to first purchase, for cards that bought early."""
     early = _activation_gaps(Inputs(spark, input_dir)).where("hist_days < 0")
     by_period = early.select(*(F.col(f"{period}_days").alias(period) for period in PERIODS))
     return profiling.histogram(by_period, PERIODS, bins).withColumnsRenamed(
@@ -146,11 +144,9 @@ def segmented_purchases(inputs: Inputs) -> DataFrame:
 
 
 def _activation_gaps(inputs: Inputs) -> DataFrame:
-    """Per labelled card, the whole days from its activation to its first purchase in each period."""
-    firsts = {
-        period: inputs.purchases(period).groupBy(CARD).agg(F.min("purchase_date").alias("first_purchase"))
-        for period in PERIODS
-    }
+    """Per labelled card, the whole days from activation to each period's first purchase."""
+    earliest = F.min("purchase_date").alias("first_purchase")
+    firsts = {period: inputs.purchases(period).groupBy(CARD).agg(earliest) for period in PERIODS}
     gaps = (
         whole_days_between("first_active_month", f"{period}_first_purchase").alias(f"{period}_days")
         for period in PERIODS

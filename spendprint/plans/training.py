@@ -144,14 +144,17 @@ def raw_to_predictions(
     """Do everything from the raw tables to the filled prediction template, as the run ``final``.
 
     The stages share nothing but the output folder. Each starts from what is complete there and
-    skips its work if that is done, so the job can be stopped and restarted at any point. Returns
-    the prediction file, with the cross-validated error.
+    skips work already done for the same inputs and settings, so the job can be stopped and
+    restarted at any point. Returns the prediction file, with the cross-validated error.
     """
     inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    inputs.check(*TYPED_TABLES, "feature_manifests")
-    FeatureStore(output).build(inputs, TRAINING_BLOCKS)
+    tables = (*TYPED_TABLES, "feature_manifests")
+    inputs.check(*tables)
+    FeatureStore(inputs, output).build(TRAINING_BLOCKS)
 
-    run, settings = ModelRun(output, "final"), STANDARD.changed(max_trees=max_trees)
+    settings = STANDARD.changed(max_trees=max_trees)
+    output = output.made_from(inputs.signature(*tables), manifest, settings)
+    run = ModelRun(output, "final")
     if not run.is_recorded:
         _train_on_manifest(inputs, output, run.name, manifest, settings)
     if not run.results.has("top_features"):
@@ -167,7 +170,7 @@ def raw_to_predictions(
 
 def matrix_of(output: Store, features: Sequence[str]) -> Callable[[Inputs], DataFrame]:
     """A builder of the training matrix with just these features."""
-    return partial(matrix.training_matrix, store=FeatureStore(output), features=features)
+    return lambda inputs: matrix.training_matrix(FeatureStore(inputs, output), features)
 
 
 def training_tables(
@@ -178,16 +181,23 @@ def training_tables(
 ) -> list[DataFrame]:
     """Compute a matrix once, and give it the ``fold`` column of each of the ``splits`` in turn."""
     cards = inputs.read("cards")
-    steps = [partial(card_folds, cards, each.folds, each.seed, stratified) for each in splits]
+    steps = [
+        lambda: materialize(build(inputs)),
+        *(partial(card_folds, cards, each.folds, each.seed, stratified) for each in splits),
+    ]
     with wide_aggregates(inputs.spark):
-        table, *folds = in_parallel(inputs.spark, call, [lambda: materialize(build(inputs)), *steps])
+        table, *folds = in_parallel(inputs.spark, call, steps)
     return [table.join(each.select(CARD, FOLD), CARD, "left") for each in folds]
 
 
 def train(
-    run: ModelRun, table: DataFrame, features: Sequence[str], settings: Boosting, label: str = TARGET
+    run: ModelRun,
+    table: DataFrame,
+    features: Sequence[str],
+    settings: Boosting,
+    label: str = TARGET,
 ) -> DataFrame:
-    """Cross-validate on one of `training_tables`, keep the run's outputs and return its predictions."""
+    """Cross-validate on one of `training_tables`, keep the outputs and return the predictions."""
     fitted = cross_validate(table, features, settings, label)
     save_models(run.results, _MODELS, fitted)
     return run.record(fitted.predict(table), label)
@@ -206,6 +216,7 @@ def _report_importance(
 ) -> DataFrame:
     usage = feature_usage(run.results.current(_MODELS))
     ranked = materialize(rank_features(usage, measure, divisor))
-    for name, rows in (("importance", ranked), ("top_features", top_features(ranked, top, threshold))):
+    reports = {"importance": ranked, "top_features": top_features(ranked, top, threshold)}
+    for name, rows in reports.items():
         run.report(name, rows.select("feature", "importance", FOLD), F.desc("importance"))
     return ranked

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendprint.domain import CARD, CARD_CODES, FOLD, TARGET
+from spendprint.domain import CARD, CARD_CODES, FOLD
 from spendprint.features.cards import OUTLIER_ENCODINGS
 from spendprint.functions.codes import outlier_flag
 from spendprint.models.baseline import level_mean_predictions
@@ -36,9 +36,10 @@ def stratified_folds(
 
 
 def out_of_fold_outlier_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Encode the card codes by their outlier rate, keeping each card's own fold out of its values."""
+    """Encode the card codes by their outlier rate, leaving out each card's own fold."""
     cards = _cards_in_hashed_folds(spark, input_dir).withColumn("outliers", outlier_flag())
-    return target_encode(cards, CARD_CODES, "outliers", _FOLDS).select(CARD, FOLD, *OUTLIER_ENCODINGS)
+    encoded = target_encode(cards, CARD_CODES, "outliers", _FOLDS)
+    return encoded.select(CARD, FOLD, *OUTLIER_ENCODINGS)
 
 
 def cv_score_report(spark: SparkSession, input_dir: str, *, code: str = "feature_1") -> DataFrame:

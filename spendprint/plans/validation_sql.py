@@ -28,7 +28,9 @@ BASELINE_FOLD_SCORES = f"""
         FROM folded c WHERE fold IS NOT NULL)
     SELECT *, avg(rmse) OVER () AS rmse_mean, stddev_pop(rmse) OVER () AS rmse_std,
            max(rmse) OVER () AS rmse_max, min(rmse) OVER () AS rmse_min
-    FROM (SELECT fold, count(*) AS card_count, sqrt(avg(miss * miss)) AS rmse FROM errors GROUP BY 1)
+    FROM (
+        SELECT fold, count(*) AS card_count, sqrt(avg(miss * miss)) AS rmse
+        FROM errors GROUP BY fold)
 """
 
 _ALL_MODELS = " + ".join(_BASELINE.format(1, fold) for fold in range(1, 6))

@@ -20,12 +20,9 @@ CONCURRENT_JOBS = "spark.spendprint.concurrentJobs"
 
 _LIMITS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 100_000, CONCURRENT_JOBS: 12}
 
-_WIDE_SETTINGS = {
-    # A profile keeps over 100 numbers per card, at which whole-stage code generation would stop.
-    "spark.sql.codegen.maxFields": "250",
-    # The JVM never compiles a longer method, so such a stage is quicker without code generation.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
+# A profile keeps over 100 numbers per card, at which whole-stage code generation would stop and the
+# aggregate would take several times as long.
+_WIDE_SETTINGS = {"spark.sql.codegen.maxFields": "250"}
 
 _SESSION_SETTINGS = {
     **_WIDE_SETTINGS,

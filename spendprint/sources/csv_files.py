@@ -4,8 +4,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
+from spendprint.domain import ROW, TARGET
+from spendprint.operators.joins import stack
+from spendprint.operators.ordering import with_position
+from spendprint.sources.schemas import SchemaError
 from spendprint.sources.store import Store
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -58,3 +63,39 @@ def read_csv(
     if columns is not None:
         rows = rows.select(*columns)
     return rows if limit is None else rows.limit(limit)
+
+
+def read_exports(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, multiline: bool = False
+) -> DataFrame:
+    """Stack CSV exports of one table, matching the columns of each by its own header.
+
+    Only ``target`` may be absent. ``row_no``, if the schema has it, is each line's position among
+    the files. NaN becomes null, and a value that does not fit its type is an error. With
+    ``multiline``, quoted text may hold line breaks, but no file can be split among tasks.
+    """
+    fields = [field for field in schema if field.name != ROW]
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+
+    def typed(path: str) -> DataFrame:
+        texts = spark.read.csv(
+            path, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST"
+        )
+        if absent := {field.name for field in fields} - {*texts.columns, TARGET}:
+            raise SchemaError(f"{path} lacks {', '.join(sorted(absent))}")
+        values = dict(place)
+        for field in fields:
+            text = texts[field.name] if field.name in texts.columns else F.lit(None)
+            values[field.name] = text.cast(field.dataType)
+            if field.dataType == DoubleType():
+                values[field.name] = F.nanvl(values[field.name], F.lit(None))
+        return texts.select(*(value.alias(name) for name, value in values.items()))
+
+    rows = stack(map(typed, paths))
+    if ROW in schema.names:
+        rows = with_position(rows, list(place), ROW)
+    return rows.select(*schema.names)

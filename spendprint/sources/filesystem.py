@@ -25,6 +25,15 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def signature(self, path: str) -> tuple[int, int, int] | None:
+        """Bytes, files and time of change of a file or folder; ``None`` if it is missing."""
+        if not self.exists(path):
+            return None
+        content = self._fs.getContentSummary(self._path(path))
+        changed = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        # Object stores make up the times of folders.
+        return content.getLength(), content.getFileCount(), 0 if self.is_folder(path) else changed
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

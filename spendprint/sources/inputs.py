@@ -25,6 +25,11 @@ class Inputs:
         files = FileSystem(self.spark, self.folder)
         return [table for table in TABLES if files.exists(self.path(table))]
 
+    def signature(self, *tables: str) -> str:
+        """Text that changes when the tables are moved, added to or replaced. No data is read."""
+        files = FileSystem(self.spark, self.folder)
+        return repr({self.path(table): files.signature(self.path(table)) for table in tables})
+
     def read(self, table: str) -> DataFrame:
         """A raw table with its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))

@@ -4,11 +4,12 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from spendprint.sources.filesystem import FileSystem
 
 _SETTING = "spark.checkpoint.dir"
+_MAX_DICTIONARY_COLUMNS = 24
 _choosing = threading.Lock()
 
 
@@ -32,6 +33,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer without dictionaries for wide tables, where they double the time and save little."""
+    return df.write.option("parquet.enable.dictionary", len(df.columns) <= _MAX_DICTIONARY_COLUMNS)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and read it back, cutting its lineage.
 
@@ -41,5 +47,5 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_folder(spark, "intermediate")
     FileSystem(spark, folder).make_temporary(folder)
-    df.write.parquet(f"{folder}/rows")
+    parquet_writer(df).parquet(f"{folder}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")

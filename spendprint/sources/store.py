@@ -10,6 +10,7 @@ readable, a result may be rebuilt from itself, and no folder is ever renamed, wh
 cannot do atomically. Nothing is deleted; `Store.superseded` lists what retention may remove.
 """
 
+import hashlib
 import json
 import re
 import uuid
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from spendprint.session import in_parallel
 from spendprint.sources.filesystem import FileSystem
-from spendprint.sources.scratch import fresh_folder
+from spendprint.sources.scratch import fresh_folder, parquet_writer
 
 ROWS = "rows"
 # The note on a version that adds to the earlier ones instead of replacing them.
@@ -50,14 +51,14 @@ class Version:
 
     def write(self, df: DataFrame, part: str = ROWS) -> DataFrame:
         """Write a Parquet part and return it as read back."""
-        df.write.parquet(self.path(part))
+        parquet_writer(df).parquet(self.path(part))
         self.schemas[part] = df.schema.jsonValue()
         return self.read(part)
 
     def write_split(self, df: DataFrame, parts: Mapping[str, Column]) -> dict[str, DataFrame]:
         """Write each row to the first part whose condition it meets, computing the table once."""
         choice = F.coalesce(*(F.when(condition, part) for part, condition in parts.items()))
-        df.withColumn(_PART, choice).write.partitionBy(_PART).parquet(self.folder, mode="append")
+        parquet_writer(df.withColumn(_PART, choice)).parquet(self.folder, "append", _PART)
         files = FileSystem(self.spark, self.folder)
         for part in parts:
             files.make_folder(self.path(part))
@@ -74,25 +75,37 @@ class Version:
 
 
 class Store:
-    """Named results under ``root``, or under a new folder in the shared one if none is given."""
+    """Named results under ``root``, or under a new folder in the shared one if none is given.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    A store with an ``origin`` notes it on all it writes, and `has` only results of that origin.
+    That is how a restart tells finished work from work done on other inputs or settings.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, origin: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "output")
         self.files = FileSystem(spark, self.root)
+        self._origin = origin
 
     def section(self, name: str) -> "Store":
         """A store of its own in a subfolder."""
-        return Store(self.spark, f"{self.root}/{_checked(name)}")
+        return Store(self.spark, f"{self.root}/{_checked(name)}", self._origin)
+
+    def made_from(self, *sources: object) -> "Store":
+        """The same store, with an origin that stands for ``sources``."""
+        return Store(self.spark, self.root, hashlib.sha256(repr(sources).encode()).hexdigest())
 
     def names(self) -> list[str]:
-        """The names of all complete results."""
+        """The names of all results that the store `has`."""
         listed = self.files.names(self.root)
         return [name for name in listed if _NAME.fullmatch(name) and self.has(name)]
 
     def has(self, name: str) -> bool:
-        """Whether a complete result of that name exists."""
-        return any(map(self._is_complete, reversed(self._folders(name))))
+        """Whether a result of that name is complete and of this store's origin."""
+        version = next(self.history(name), None)
+        return version is not None and self._origin in (None, version.notes.get("origin"))
 
     def history(self, name: str) -> Iterator[Version]:
         """The complete versions of a result, newest first."""
@@ -117,6 +130,7 @@ class Store:
         earlier = self._folders(name)
         number = int(_VERSION.fullmatch(earlier[-1].rpartition("/")[2])[1]) + 1 if earlier else 1
         version = Version(self.spark, f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:8]}")
+        version.notes["origin"] = self._origin
         yield version
         marker = json.dumps({"schemas": version.schemas, "notes": version.notes})
         self.files.write_text(f"{version.folder}/{_MARKER}", marker)

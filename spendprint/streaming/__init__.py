@@ -1,5 +1,5 @@
 """Keeping tables up to date from streams of purchases.
 
 Purchases may arrive any length of time late, so there are no watermarks and no row is dropped.
-State lives in RocksDB, off the heap, and is checkpointed beside the table that it feeds.
+Streaming state lives in RocksDB, off the heap, and is checkpointed beside its table.
 """

@@ -1,63 +1,52 @@
 """Card features that follow a stream of cleaned purchases.
 
-Each function catches up with the stream, upserts what changed under ``name`` in the store, and
-returns the feature table as it then stands.
+Each function catches up with the stream, stores what changed under ``name``, and returns the
+feature table as it then stands. Every batch is reduced before it is shuffled, so a busy card or
+merchant burdens no single task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, MERCHANT
 from spendprint.features import monthly
-from spendprint.features.running import RunningMerchantAttributes
-from spendprint.functions.amounts import money
-from spendprint.functions.statistics import statistic
-from spendprint.operators.joins import stack
+from spendprint.features.running import RunningMerchantAttributes, RunningProfile
 from spendprint.sources.changelog import ChangeLog
 from spendprint.sources.store import ROWS, Store
-from spendprint.streaming.runner import catch_up, upserting
+from spendprint.streaming.runner import catch_up
 
 
 def track_card_profile(purchases: DataFrame, store: Store, name: str) -> DataFrame:
     """Counts, money statistics, first and last purchase and distinct merchants per card."""
-    # A set of merchants in a card's state would grow without bound. Each pair is a key of its own
-    # instead, and adds one to the card's count when it is first seen.
-    first_visits = purchases.select(CARD, MERCHANT).dropDuplicates()
-    amounts = purchases.select(CARD, "authorized_flag", "purchase_date", money().alias("money"))
-    profile = (
-        stack([amounts, first_visits])
-        .groupBy(CARD)
-        .agg(
-            F.count("purchase_date").alias("purchases"),
-            F.count_if(F.col("authorized_flag") == 1).alias("approved_purchases"),
-            *(
-                F.expr(statistic(stat, "money")).alias(f"money_{stat}")
-                for stat in ("sum", "mean", "std", "min", "max")
-            ),
-            F.min("purchase_date").alias("first_purchase"),
-            F.max("purchase_date").alias("last_purchase"),
-            F.count(MERCHANT).alias("merchant_count"),
-        )
-    )
-    return _maintain(profile, [CARD], store, name)
+    profile = RunningProfile(store, name)
+    used = purchases.select(CARD, MERCHANT, "authorized_flag", "purchase_amount", "purchase_date")
+    catch_up(used, store, name, profile.add)
+    return profile.read().drop("change")
 
 
 def track_monthly_approval(purchases: DataFrame, store: Store, name: str) -> DataFrame:
-    """The approval rate per card and month.
+    """The approval rate per card and month, from a streaming aggregate that emits changed months.
 
     The running sum is taken on reading, so a late purchase rewrites only its own month.
     """
-    months = _maintain(monthly.monthly_approval(purchases), [CARD, monthly.MONTH], store, name)
-    return monthly.with_cumulative_rate(months)
+    months = ChangeLog(store, name, {ROWS: [CARD, monthly.MONTH]})
+    catch_up(monthly.monthly_approval(purchases), store, name, months.apply)
+    return monthly.with_cumulative_rate(months.read())
 
 
 def track_repurchases(purchases: DataFrame, store: Store, name: str) -> DataFrame:
-    """Statistics of the visits per merchant, for each card and month."""
-    keys = [CARD, MERCHANT, monthly.MONTH]
-    visits = _maintain(monthly.merchant_visits(purchases), keys, store, name)
-    return monthly.visit_stats(visits, ["count", "min", "max", "mean", "std"])
+    """Statistics of the visits per merchant, for each card and month.
+
+    There are nearly as many counts as purchases, so they are kept only in the stored table and not
+    a second time as streaming state.
+    """
+    visits = ChangeLog(store, name, {ROWS: [CARD, MERCHANT, monthly.MONTH]}, additive=True)
+    catch_up(
+        purchases.select(CARD, MERCHANT, "purchase_date"),
+        store,
+        name,
+        lambda label, batch: visits.apply(label, monthly.merchant_visits(batch)),
+    )
+    return monthly.visit_stats(visits.read(), ["count", "min", "max", "mean", "std"])
 
 
 def track_merchant_attributes(
@@ -70,9 +59,3 @@ def track_merchant_attributes(
     totals = RunningMerchantAttributes(store, name, merchants)
     catch_up(purchases.select(CARD, MERCHANT), store, name, totals.add)
     return totals.read()
-
-
-def _maintain(totals: DataFrame, keys: Sequence[str], store: Store, name: str) -> DataFrame:
-    log = ChangeLog(store, name, {ROWS: keys})
-    catch_up(totals, store, name, upserting(log))
-    return log.read()

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from spendprint.session import scoped_settings
-from spendprint.sources.changelog import ChangeLog
 from spendprint.sources.filesystem import FileSystem
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.schemas import TABLES
@@ -26,7 +25,8 @@ _STATE_SETTINGS = {
 
 def read_stream(inputs: Inputs, table: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its Parquet files, with its declared schema."""
-    reader = inputs.spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = inputs.spark.readStream.schema(TABLES[table])
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if FileSystem(inputs.spark, inputs.folder).is_folder(inputs.path(table)):
         return reader.parquet(inputs.path(table))
     # A file stream has to watch a folder, so a table in a single file is picked out of its parent.
@@ -57,16 +57,3 @@ def catch_up(stream: DataFrame, store: Store, name: str, sink: Sink) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def upserting(log: ChangeLog) -> Sink:
-    """A sink for streaming aggregates, whose batches hold the new totals of the changed keys."""
-
-    def upsert(label: str, changed: DataFrame) -> bool:
-        if label in log.applied:
-            return False
-        with log.applying(label) as increment:
-            increment.write(changed)
-        return True
-
-    return upsert

@@ -6,6 +6,9 @@ import pytest
 from spendprint.session import BROADCAST_BYTES, GROUP_ROWS, build_session
 from tests.tables import awkward_tables, write_tables
 
+# On tables this small, the optimising JIT compiler costs more time than it saves.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            # On tables this small, the optimising JIT compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
         },
     )
 

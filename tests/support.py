@@ -34,7 +34,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     left, right = left.sort_by(order), right.sort_by(order)
     for name in left.column_names:
         if name in exact:
-            same = np.array(left[name].to_pylist(), object) == np.array(right[name].to_pylist(), object)
+            ours, theirs = (np.array(table[name].to_pylist(), object) for table in (left, right))
+            same = ours == theirs
         else:
             ours, theirs = (table[name].fill_null(0).to_numpy() for table in (left, right))
             same = np.isclose(ours, theirs, rtol=1e-8, atol=1e-9)

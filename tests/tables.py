@@ -80,18 +80,19 @@ def land_file(folder: Path, table: str, records: Iterable[Mapping]) -> None:
 def awkward_tables() -> dict[str, list[dict]]:
     """Tables that keep only to the schemas.
 
-    One card and one merchant each hold a third of the purchases. There are unknown letters, ids that
-    differ by case or spaces, codes and dates far out of range, times that a daylight-saving change
-    skips, runs of equal amounts, and purchases repeated many times.
+    One card and one merchant each hold a third of the purchases. There are unknown letters, ids
+    that differ by case or spaces, codes and dates far out of range, times that a daylight-saving
+    change skips, runs of equal amounts, and purchases repeated many times.
     """
     draw = random.Random(7)
     cards = [f"C_{number}" for number in range(60)] + ["c_1", "C_1 ", "", 'C,"é"\n\U0001f600', "￮"]
     merchants = [f"M_{number}" for number in range(25)] + ["m_1", " M_1", "", "\U0001f600", "￮"]
+    listed = [*merchants[:20], *merchants[23:], *merchants[:6]]
     return {
-        "cards": [_card(draw, card) for card in cards[3:]] + [_card(draw, "idle"), _card(draw, "late")],
+        "cards": [_card(draw, card) for card in [*cards[3:], "idle", "late"]],
         "hist_transactions": _purchases(draw, 1500, cards[:-1], merchants, range(-15, 2)),
         "new_transactions": _purchases(draw, 300, cards[2::2], merchants, range(0, 4)),
-        "merchants": [_merchant(draw, name) for name in [*merchants[:20], *merchants[23:], *merchants[:6]]][::-1],
+        "merchants": [_merchant(draw, name) for name in listed][::-1],
         "prediction_template": [{"card_id": card, "target": 0.0} for card in cards[::2]],
         "transaction_lines": _purchase_lines(),
         "card_lines": _card_lines(),
@@ -105,10 +106,11 @@ def _sometimes(draw: random.Random, usual: object, *odd: object) -> object:
 
 def _card(draw: random.Random, card: str) -> dict:
     activated = date(draw.randint(2015, 2017), draw.randint(1, 12), 1)
+    odd_months = [None, date(2018, 4, 30), date(2019, 1, 1)]
     score = draw.choice([None, draw.gauss(0, 2), _sometimes(draw, draw.gauss(0, 2), -30.0), -33.2])
     return {
         "card_id": card,
-        "first_active_month": _sometimes(draw, activated, None, date(2018, 4, 30), date(2019, 1, 1)),
+        "first_active_month": _sometimes(draw, activated, *odd_months),
         "feature_1": 9 if card == "late" else draw.randint(1, 5),
         "feature_2": draw.randint(1, 3),
         "feature_3": draw.randint(0, 1),
@@ -133,9 +135,11 @@ def _purchases(
         merchant = merchants[1] if draw.random() < 1 / 3 else draw.choice(merchants)
         amount = stored(9.9 if card.endswith("2") else round(draw.lognormvariate(4, 1.5), 2))
         time = datetime(2017, 1, 1) + timedelta(seconds=draw.randrange(484 * 86400))
+        outcome = "N" if card == "C_4" else draw.choice("YYYN")
+        amounts = [amount, 0.0, -0.0, 6e6, 5_999_999.0]
         made.append(
             purchase(
-                authorized_flag=_sometimes(draw, "N" if card == "C_4" else draw.choice("YYYN"), "y", ""),
+                authorized_flag=_sometimes(draw, outcome, "y", ""),
                 card_id=card,
                 city_id=_sometimes(draw, draw.randint(1, 9), -1, -2, 2**40),
                 category_1=_sometimes(draw, draw.choice("YN"), "N ", "?"),
@@ -144,7 +148,7 @@ def _purchases(
                 merchant_category_id=_sometimes(draw, draw.randint(1, 300), -1),
                 merchant_id=_sometimes(draw, merchant, None, "ONLINE"),
                 month_lag=draw.choice(lags),
-                purchase_amount=draw.choices([amount, 0.0, -0.0, 6e6, 5_999_999.0], [300, 2, 1, 2, 1])[0],
+                purchase_amount=draw.choices(amounts, [300, 2, 1, 2, 1])[0],
                 purchase_date=_sometimes(draw, time, *odd_times),
                 category_2=_sometimes(draw, float(draw.randint(1, 5)), None, 2.5, 0.0, 9.0),
                 state_id=_sometimes(draw, draw.randint(1, 3), -1),
@@ -166,8 +170,8 @@ def _merchant(draw: random.Random, merchant: str) -> dict:
     for name in ("sales", "purchases"):
         listing[f"most_recent_{name}_range"] = _sometimes(draw, draw.choice("ABCDE"), None, "F")
         for months in (3, 6, 12):
-            index = round(draw.uniform(0.5, 2), 1)
-            listing[f"avg_{name}_lag{months}"] = _sometimes(draw, index, None, 0.0, -1e-9, float("-inf"))
+            index, odd = round(draw.uniform(0.5, 2), 1), [None, 0.0, -1e-9, float("-inf")]
+            listing[f"avg_{name}_lag{months}"] = _sometimes(draw, index, *odd)
             listing[f"active_months_lag{months}"] = _sometimes(draw, draw.randint(1, months), None)
     return listing
 
@@ -199,8 +203,8 @@ def _purchase_lines() -> list[dict]:
         (",37", ",37\r\r"),
         (",37", ",37\n"),
     ]
-    texts = [PURCHASE_LINE.replace(old, new) for old, new in changes]
-    first = lines("a.csv", [PURCHASE_HEADER, PURCHASE_LINE, PURCHASE_LINE, "", "\r", *texts, "x" * 9000])
+    texts = [PURCHASE_LINE.replace(old, new) for old, new in changes] + ["x" * 9000]
+    first = lines("a.csv", [PURCHASE_HEADER, PURCHASE_LINE, PURCHASE_LINE, "", "\r", *texts])
     return [*first, *first[:9], *lines("b.csv", [PURCHASE_HEADER + "\r", ","])]
 
 

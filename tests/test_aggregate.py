@@ -59,7 +59,9 @@ def test_uncorrected_shape_on_request(spark):
 def test_quantiles_stay_exact_when_crowded_groups_are_too_many_to_list(strained, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED", 2)
     values = skewed_values()
-    result = group_quantiles(small_table(strained, values, "k string, x double"), ["k"], ["x"], [0, 0.3, 1])
+    result = group_quantiles(
+        small_table(strained, values, "k string, x double"), ["k"], ["x"], [0, 0.3, 1]
+    )
     assert "collect_list" not in plan(result)
     found = dict(result.collect())
     assert len(found) == 13

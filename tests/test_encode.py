@@ -35,9 +35,13 @@ def test_tied_frequencies_share_their_average_rank(spark):
 
 def test_a_folds_own_labels_stay_out_of_its_encoding(spark):
     def encoded(first_label):
-        cards = [(0, 1, 1, first_label), (1, 1, 1, 0), (2, 1, 2, 1), (3, 1, None, None), (4, 2, 2, 1)]
+        cards = [
+            (0, 1, 1, first_label), (1, 1, 1, 0), (2, 1, 2, 1), (3, 1, None, None), (4, 2, 2, 1)
+        ]
         table = small_table(spark, cards, "id int, x int, fold int, y int")
-        return rows(encode.target_encode(table, ["x"], "y", folds=2).select("id", "x_y_mean", "x_y_sum"))
+        return rows(
+            encode.target_encode(table, ["x"], "y", folds=2).select("id", "x_y_mean", "x_y_sum")
+        )
 
     assert encoded(1) == [(0, 1, 1), (1, 1, 1), (2, 0.5, 1), (3, 2 / 3, 2), (4, None, 0)]
     assert encoded(0)[:2] == [(0, 1, 1), (1, 1, 1)]

@@ -57,7 +57,9 @@ def test_segment_reach(strained, folder):
     expected = {}
     for purchases in (history(folder), table(folder, "new_transactions")):
         for row in purchases.query("purchase_amount != 0").itertuples():
-            segment = ("positive" if row.purchase_amount > 0 else "negative", row.authorized_flag == "Y")
+            segment = (
+                "positive" if row.purchase_amount > 0 else "negative", row.authorized_flag == "Y"
+            )
             for month in (f"{row.purchase_date:%Y-%m}", "all"):
                 expected.setdefault((*segment, month), []).append(row.card_id)
 
@@ -70,7 +72,9 @@ def test_segment_reach(strained, folder):
 def test_frequent_merchants(spark, folder):
     counts = history(folder).merchant_id.value_counts()
     total = counts.sum()
-    found = sorted(estimates.approx_frequent_merchants(spark, folder).collect(), key=lambda r: r.place)
+    found = sorted(
+        estimates.approx_frequent_merchants(spark, folder).collect(), key=lambda r: r.place
+    )
     reported = {row.merchant_id for row in found}
     assert set(counts[counts >= 0.005 * total].index) <= reported
     assert reported <= set(counts[counts >= 0.004 * total].index)

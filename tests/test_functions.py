@@ -28,7 +28,9 @@ def test_scales_round_half_to_even(spark):
 
 
 def test_zero_divisors_give_null(spark):
-    table = small_table(spark, [(6.0, -1, 0), (6.0, 2, 3)], "x double, installments int, month_diff int")
+    table = small_table(
+        spark, [(6.0, -1, 0), (6.0, 2, 3)], "x double, installments int, month_diff int"
+    )
     ratios = amounts.amount_ratios("x", price_offset=1, month_offset=0)
     assert table.select(*ratios.values()).collect() == [(None, 0.0, None), (2.0, 18.0, 2.0)]
 
@@ -61,7 +63,8 @@ def test_whole_days_round_down(spark):
         """SELECT DATE '2017-03-01' AS start, cast(time AS timestamp_ntz) AS finish
            FROM VALUES '2017-02-28 23:59:59', '2017-03-01 23:59:59', '2017-03-02' AS t(time)"""
     )
-    assert table.select(dates.whole_days_between("start", "finish")).collect() == [(-1,), (0,), (1,)]
+    days = table.select(dates.whole_days_between("start", "finish"))
+    assert days.collect() == [(-1,), (0,), (1,)]
 
 
 def test_month_starts_cross_the_year():

@@ -1,6 +1,6 @@
 from itertools import product
 
-import pandas as pd
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
@@ -21,7 +21,9 @@ def test_a_function_sees_its_whole_group_in_order(strained):
         return {"seen": group["n"].tolist(), "first": group["n"][0]}
 
     with scoped_settings(strained, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        found = rows(apply_per_group(events(strained), ["k"], ["n"], listed, "seen array<bigint>, first int"))
+        found = rows(
+            apply_per_group(events(strained), ["k"], ["n"], listed, "seen array<bigint>, first int")
+        )
     assert found == [(0, list(range(250)), 0), *((n, [n], n) for n in range(250, 299))]
 
 
@@ -40,15 +42,21 @@ def test_a_mergeable_function_shares_out_a_busy_group(strained):
 
 
 def test_an_oversized_group_without_merge_is_refused(spark):
-    result = apply_per_group(events(spark), ["k"], ["n"], lambda g: {"x": 1}, "x int", max_group_rows=99)
+    result = apply_per_group(
+        events(spark), ["k"], ["n"], lambda g: {"x": 1}, "x int", max_group_rows=99
+    )
     with pytest.raises(PythonException, match="supply a merge function"):
         result.collect()
 
 
 def test_rhythms_merge_to_the_whole_wherever_they_are_cut():
-    times = pd.to_datetime([0, 5, 5, 90, 100], unit="s")
-    for declined in product([False, True], repeat=len(times)):
-        whole = pd.DataFrame({"purchase_date": times, "declined": declined})
-        for cut in range(1, len(whole)):
-            halves = map(summarise_rhythm, (whole[:cut], whole[cut:]))
-            assert merge_rhythms(*halves) == summarise_rhythm(whole)
+    times = np.array([0, 5, 5, 90, 100], "datetime64[s]")
+
+    def summary(declined, part):
+        return summarise_rhythm(
+            {"purchase_date": times[part], "declined": np.array(declined)[part]}
+        )
+
+    for declined, cut in product(product([False, True], repeat=len(times)), range(1, len(times))):
+        halves = summary(declined, slice(cut)), summary(declined, slice(cut, None))
+        assert merge_rhythms(*halves) == summary(declined, slice(None))

@@ -35,10 +35,14 @@ def outcomes(request, spark, medium_dir, tmp_path_factory):
     """Each selected job, run once for all its tests, a few at a time."""
 
     def run(job, folder):
-        return Outcome(job(spark, medium_dir, str(folder)).toArrow().to_pandas(), Store(spark, folder))
+        return Outcome(
+            job(spark, medium_dir, str(folder)).toArrow().to_pandas(), Store(spark, folder)
+        )
 
     items = (item for item in request.session.items if item.module is request.module)
-    jobs = dict.fromkeys(item.callspec.params["job"] for item in items if "job" in item.fixturenames)
+    jobs = dict.fromkeys(
+        item.callspec.params["job"] for item in items if "job" in item.fixturenames
+    )
     pool = ThreadPoolExecutor(3)
     yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in jobs}
     pool.shutdown(cancel_futures=True)
@@ -113,16 +117,22 @@ def test_importance_ranks_every_feature_of_the_manifest(outcome):
     listed = load_manifest(outcome.output.section("manifests"), "main")
     assert sorted(report.feature) == sorted(listed * 5)
     np.testing.assert_allclose(report.importance, np.log1p(report.splits) / 5)
-    np.testing.assert_allclose(report.mean_importance, report.groupby("feature").importance.transform("mean"))
+    np.testing.assert_allclose(
+        report.mean_importance, report.groupby("feature").importance.transform("mean")
+    )
 
-    ranking = report[report.fold == 1].sort_values(["mean_importance", "feature"], ascending=[False, True])
+    ranking = report[report.fold == 1].sort_values(
+        ["mean_importance", "feature"], ascending=[False, True]
+    )
     assert ranking.feature_rank.tolist() == list(range(1, len(listed) + 1))
     assert ranking.set_index("feature").mean_importance["hist_month_lag_max"] > 0
     assert outcome.csv("importance", "importance").importance.is_monotonic_decreasing
 
 
 @of(training.raw_to_predictions)
-def test_the_whole_run_fills_the_template_and_a_restart_redoes_nothing(spark, medium_dir, outcome, cards):
+def test_the_whole_run_fills_the_template_and_a_restart_redoes_nothing(
+    spark, medium_dir, outcome, cards
+):
     result = outcome.result
     template = pd.read_parquet(f"{medium_dir}/prediction_template.parquet")
     assert sorted(result.card_id) == sorted(template.card_id)
@@ -132,7 +142,8 @@ def test_the_whole_run_fills_the_template_and_a_restart_redoes_nothing(spark, me
     assert set(outcome.csv("final", "unpredicted").card_id) == set(result.card_id[~result.known])
 
     before = outcome.files("")
-    assert training.raw_to_predictions(spark, medium_dir, outcome.output.root).count() == len(result)
+    again = training.raw_to_predictions(spark, medium_dir, outcome.output.root)
+    assert again.count() == len(result)
     assert outcome.files("") == before
 
 
@@ -142,12 +153,15 @@ def test_forward_selection_saves_what_it_keeps(outcome, cards):
     assert (steps.kept == (steps.cv_rmse < steps.cv_rmse.cummin().shift(fill_value=np.inf))).all()
     assert (steps.kept_count == steps.kept.cumsum()).all()
     assert steps.feature.is_unique and steps.cv_rmse.min() < cards.target.std(ddof=0)
-    assert load_manifest(outcome.output.section("manifests"), "selected") == list(steps.feature[steps.kept])
+    saved = load_manifest(outcome.output.section("manifests"), "selected")
+    assert saved == list(steps.feature[steps.kept])
     assert len(outcome.csv("selected", "predictions")) == cards.target.isna().sum()
 
 
 @of(search.short_subspace_bagging)
-def test_bags_differ_in_features_but_share_folds_and_survive_a_restart(spark, medium_dir, outcome, cards):
+def test_bags_differ_in_features_but_share_folds_and_survive_a_restart(
+    spark, medium_dir, outcome, cards
+):
     stacking = outcome.output.section("stacking")
     features = [stacking.current(name).notes["features"] for name in stacking.names()]
     assert len(features) == 2 and features[0] != features[1]

@@ -66,7 +66,9 @@ def test_principal_components_agree_with_numpy(spark):
     fit = points[points[:, 0] > 0]
     axes = np.linalg.svd(fit - fit.mean(axis=0))[2][:2]
     axes = np.array([axis * np.sign(max(axis, key=abs)) for axis in axes])
-    np.testing.assert_allclose(np.array(found.collect())[:, 3:], (points - fit.mean(axis=0)) @ axes.T)
+    np.testing.assert_allclose(
+        np.array(found.collect())[:, 3:], (points - fit.mean(axis=0)) @ axes.T
+    )
     assert with_principal_components(table, table.columns, table.limit(1)).first()[3] is None
 
 
@@ -128,7 +130,9 @@ def test_forward_selection_keeps_only_strict_improvements():
     worth = {"a": 0, "b": 2, "tie": 0, "harm": -1, "c": 1}
 
     def verdicts(**options):
-        steps = search.forward_select([*worth, "b"], lambda kept: 9 - sum(map(worth.get, kept)), **options)
+        steps = search.forward_select(
+            [*worth, "b"], lambda kept: 9 - sum(map(worth.get, kept)), **options
+        )
         return [(step.feature, step.kept_count) for step in steps if step.kept]
 
     assert verdicts() == [("a", 1), ("b", 2), ("c", 3)]

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendprint.operators.columns import label_sides
 from spendprint.plans import ingestion, preparation
-from spendprint.session import small_table
+from spendprint.session import scoped_settings, small_table
 from spendprint.sources.changelog import ChangeLog
 from spendprint.sources.csv_files import publish_csv, read_csv
 from spendprint.sources.inputs import Inputs
@@ -90,7 +90,8 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_csv_keeps_every_value(strained, tmp_path, compression):
     # Made-up texts that CSV readers tend to get wrong.
-    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#", "ç😀", "null"]
+    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r"]
+    texts += ["\\", '\\"', "#", "ç😀", "null"]
     time = datetime(2017, 10, 15, 0, 30, 0, 123456)
     table = small_table(
         strained,
@@ -102,6 +103,38 @@ def test_csv_keeps_every_value(strained, tmp_path, compression):
     assert rows(read_csv(strained, folder, table.schema, ["x"], limit=2)) == [(0.1 + 0.2,)] * 2
 
 
+def test_exports_are_imported_by_header_and_numbered_in_file_order(strained, tmp_path):
+    exports = {
+        "cards_labelled.csv": [
+            "first_active_month,card_id,feature_1,feature_2,feature_3,target",
+            "2017-06,C_1,5,2,1,-0.5",
+            "2017-07,C_2,5,2,1,NaN",
+        ],
+        "cards_unlabelled.csv": [
+            "card_id,feature_3,feature_2,feature_1,first_active_month", "C_3,0,1,2,"
+        ],
+        "hist_transactions.csv": [
+            PURCHASE_HEADER,
+            *(PURCHASE_LINE.replace("C_1", f"C_{number}") for number in range(300)),
+        ],
+    }
+    for name, texts in exports.items():
+        (tmp_path / name).write_text("\r\n".join(texts))
+    imported = Inputs(strained, str(tmp_path / "tables"))
+    with scoped_settings(strained, {"spark.sql.files.maxPartitionBytes": 4000}):
+        report = ingestion.import_csv_tables(strained, str(tmp_path), imported.folder)
+
+    assert rows(report) == [("cards", 3), ("hist_transactions", 300)]
+    imported.check("cards", "hist_transactions")
+    assert rows(imported.read("cards")) == [
+        ("C_1", date(2017, 6, 1), 5, 2, 1, -0.5),
+        ("C_2", date(2017, 7, 1), 5, 2, 1, None),
+        ("C_3", None, 2, 1, 0, None),
+    ]
+    numbered = rows(imported.purchases("hist").select("row_no", "card_id"))
+    assert numbered == [(number, f"C_{number}") for number in range(300)]
+
+
 def test_manifest_loads_back_in_order(spark, tmp_path):
     store, names = Store(spark, tmp_path), ["z", "a,b", " spaced ", "columns"]
     save_manifest(store, "main", names)
@@ -129,7 +162,9 @@ def test_cleaning_checks_its_inputs_before_writing(spark, tmp_path):
 def test_cleaning_reports_what_it_does_away_with(spark, tmp_path):
     odd = [purchase(purchase_amount=5_999_999.0), purchase(purchase_amount=6e6, category_3="a")]
     merchants = [{"merchant_id": "M_1", "most_recent_sales_range": "F"}]
-    folder = write_tables(tmp_path, hist_transactions=odd, new_transactions=odd, merchants=merchants)
+    folder = write_tables(
+        tmp_path, hist_transactions=odd, new_transactions=odd, merchants=merchants
+    )
     preparation.clean_transactions(spark, folder, folder)
     preparation.clean_merchants(spark, folder, folder)
 
@@ -157,7 +192,7 @@ def test_bad_lines_are_quarantined_with_a_reason_and_a_rerun_adds_nothing(spark,
     ]
 
 
-def test_card_lines_are_judged_by_their_own_files_header(spark, awkward_dir, tmp_path):
+def test_card_lines_are_checked_against_their_own_header(spark, awkward_dir, tmp_path):
     ingestion.ingest_card_files(spark, awkward_dir, str(tmp_path))
     quarantine = Store(spark, tmp_path).read("landed_cards", "quarantine")
     reasons = dict(quarantine.groupBy("file_name").agg(F.collect_set("reason")).collect())
