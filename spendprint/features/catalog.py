@@ -1,6 +1,6 @@
 """The feature blocks: named, separately stored groups of features with one row per card."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -10,8 +10,8 @@ from spendprint.domain import CARD, HIST, INSTALLMENT_COUNTS, LAGS, NEW, PERIODS
 from spendprint.features import encodings, layouts, merchants, monthly, profiles, shares, trailing
 from spendprint.features.cleaning import CleanTables
 from spendprint.functions.naming import level_name
-from spendprint.operators.aggregate import SUM_MEAN_STD, output_names
-from spendprint.operators.columns import add_prefix, remove_prefix
+from spendprint.operators.aggregate import SUM_MEAN_STD, Spec, output_names
+from spendprint.operators.columns import add_prefix, remove_prefix, select_features
 from spendprint.operators.joins import assemble, stack_labelled
 
 
@@ -21,13 +21,15 @@ class Part:
 
     ``build`` takes the cleaned purchases of ``period`` and, if the block uses them, the merchants.
     ``model_columns`` lists its columns if the part goes into the training matrix, so that a model
-    can tell which parts it needs without building any.
+    can tell which parts it needs without building any. A part with a ``profile`` specification is
+    built from that, or from as much of it as a model needs.
     """
 
     period: str
     prefix: str
     build: Callable[..., DataFrame]
     model_columns: Sequence[str] = ()
+    profile: Spec | None = None
 
     @property
     def features(self) -> list[str]:
@@ -47,11 +49,16 @@ class Block:
     stacked_by: str | None = None
     uses_merchants: bool = False
 
-    def build(self, name: str, tables: CleanTables) -> DataFrame:
-        """One part, with prefixed columns."""
-        part = self.parts[name]
-        others = [tables.merchants] if self.uses_merchants else []
-        return add_prefix(part.build(tables.purchases[part.period], *others), part.prefix, [CARD])
+    def build(self, name: str, tables: CleanTables, without: Collection[str] = ()) -> DataFrame:
+        """One part, with prefixed columns, less the features listed in ``without``."""
+        part, options = self.parts[name], {}
+        if self.uses_merchants:
+            options["merchants"] = tables.merchants
+        if part.profile:
+            kept = [column for column in part.model_columns if part.prefix + column not in without]
+            options["spec"] = profiles.restricted(part.profile, kept)
+        built = part.build(tables.purchases[part.period], **options)
+        return select_features(add_prefix(built, part.prefix, [CARD]), [CARD], exclude=without)
 
     def as_one_table(self, built: Mapping[str, DataFrame]) -> DataFrame:
         """All parts together."""
@@ -93,9 +100,13 @@ def _lag_block(build: Callable[..., DataFrame], hist_model_columns: Sequence[str
     return _by_period(parts, stacked=False)
 
 
+def _profile_part(period: str, prefix: str, build: Callable[..., DataFrame], spec: Spec) -> Part:
+    return Part(period, prefix, build, profiles.profile_columns(spec), spec)
+
+
 def _authorization_part(prefix: str, approved: bool) -> Part:
     build = partial(profiles.authorization_profile, approved=approved)
-    return Part(HIST, prefix, build, profiles.profile_columns(profiles.AUTHORIZATION_PROFILE))
+    return _profile_part(HIST, prefix, build, profiles.AUTHORIZATION_PROFILE)
 
 
 def _summaries(columns: Iterable[str]) -> list[str]:
@@ -103,8 +114,9 @@ def _summaries(columns: Iterable[str]) -> list[str]:
 
 
 BLOCKS = {
-    "card_profile": _both_periods(
-        profiles.card_profile, profiles.profile_columns(profiles.CARD_PROFILE)
+    "card_profile": _by_period(
+        _profile_part(period, f"{period}_", profiles.card_profile, profiles.CARD_PROFILE)
+        for period in PERIODS
     ),
     "profile_by_authorization": Block(
         {

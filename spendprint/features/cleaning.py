@@ -105,4 +105,5 @@ def _issue(issue: str, column: str) -> Column:
 
 
 def _issues(raw: DataFrame, checks: list[Column]) -> DataFrame:
-    return raw.select(ROW, F.inline(F.array(*checks))).where("issue IS NOT NULL")
+    faulty = raw.where(F.coalesce(*checks).isNotNull())
+    return faulty.select(ROW, F.inline(F.array(*checks))).where("issue IS NOT NULL")

@@ -1,8 +1,6 @@
 """The wide tables that models learn from, with one row per card."""
 
 from collections.abc import Sequence
-from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -19,7 +17,7 @@ from spendprint.models.pca import with_principal_components
 from spendprint.operators.aggregate import output_names
 from spendprint.operators.columns import column_names, select_features, times_as_seconds
 from spendprint.operators.joins import assemble, require_unique_key
-from spendprint.session import in_parallel
+from spendprint.session import in_parallel, side_by_side
 from spendprint.sources.inputs import Inputs
 
 # These identify or label a card. A model must never see them.
@@ -61,8 +59,12 @@ def training_matrix(store: FeatureStore, features: Sequence[str] | None = None)
     if derived:
         needed.update(*(output_names(cross_period.TOTALS_SPEC, f"{each}_") for each in PERIODS))
 
-    steps = [partial(_card_columns, store.inputs, needed), partial(_block_parts, store, needed)]
-    matrix = assemble(*in_parallel(store.spark, call, steps), CARD)
+    cards, blocks = side_by_side(
+        store.spark,
+        lambda: _card_columns(store.inputs, needed),
+        lambda: _block_parts(store, needed),
+    )
+    matrix = assemble(cards, blocks, CARD)
     matrix = times_as_seconds(matrix.withColumns(derived))
     if _NULL_COUNT in needed:
         matrix = matrix.withColumn(_NULL_COUNT, null_count([n for n in known if n != _NULL_COUNT]))
@@ -84,8 +86,11 @@ def variance_model_matrix(inputs: Inputs) -> DataFrame:
 
 def compact_model_matrix(inputs: Inputs) -> DataFrame:
     """The prepared cards with the compact profile, activation gaps and a count of nulls."""
-    cards = _card_columns(inputs, {*card_features.OUTLIER_ENCODINGS, _COMPONENT})
-    profile = compact.compact_profile({period: inputs.purchases(period) for period in PERIODS})
+    cards, profile = side_by_side(
+        inputs.spark,
+        lambda: _card_columns(inputs, {*card_features.OUTLIER_ENCODINGS, _COMPONENT}),
+        lambda: compact.compact_profile({period: inputs.purchases(period) for period in PERIODS}),
+    )
     matrix = assemble(cards, [compact.one_row_per_card(profile)], CARD)
     matrix = times_as_seconds(matrix.withColumns(cross_period.activation_gaps()))
     return matrix.withColumn(_NULL_COUNT, null_count(numeric_features(matrix)))
@@ -117,9 +122,10 @@ def _block_parts(store: FeatureStore, needed: set[str]) -> list[DataFrame]:
     tables = store.clean_tables(missing) if missing else None
 
     def load(name: str, part: str) -> DataFrame:
-        block = BLOCKS[name]
-        table = block.build(part, tables) if name in missing else store.blocks.read(name, part)
-        return select_features(table, [CARD], exclude=set(block.parts[part].features) - needed)
+        unused = set(BLOCKS[name].parts[part].features) - needed
+        if name in missing:
+            return BLOCKS[name].build(part, tables, without=unused)
+        return select_features(store.blocks.read(name, part), [CARD], exclude=unused)
 
     loaded = in_parallel(store.spark, lambda each: load(*each), parts)
     named = zip(parts, loaded, strict=True)

@@ -11,6 +11,7 @@ variance          logarithmic  null                installments      month_diff
 ================  ===========  ==================  ================  ================
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -109,6 +110,12 @@ def profile_columns(spec: Spec) -> list[str]:
     return [*output_names(spec), *RECENCY]
 
 
+def restricted(spec: Spec, columns: Collection[str]) -> Spec:
+    """The part of a specification that is needed for some of a profile's columns."""
+    wanted = {*columns, "purchase_date_min", "purchase_date_max", "card_id_count"}
+    return {name: [s for s in stats if f"{name}_{s}" in wanted] for name, stats in spec.items()}
+
+
 def purchase_values(
     purchases: DataFrame, amount: Column, as_of: date, price_offset: int, month_offset: int
 ) -> DataFrame:

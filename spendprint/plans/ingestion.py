@@ -14,7 +14,6 @@ from spendprint.sources.csv_files import publish_csv, read_csv, read_exports
 from spendprint.sources.filesystem import FileSystem
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.schemas import PURCHASES, TABLES, TYPED_TABLES
-from spendprint.sources.scratch import materialize
 from spendprint.sources.store import ROWS, Store, Version
 
 NARROWING_REPORT = (
@@ -125,8 +124,5 @@ def write_narrowed(version: Version, parts: Mapping[str, DataFrame]) -> list[tup
 
 
 def _load(parsed: DataFrame, store: Store, name: str) -> DataFrame:
-    # Both outputs come from one pass over the lines, and only bad lines keep their text.
-    bad_text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    lines = materialize(parsed.withColumn("line_text", bad_text))
-    parts = {ROWS: landing.accepted_rows(lines), "quarantine": landing.rejected_lines(lines)}
-    return store.write_parts(name, parts)[ROWS]
+    with store.replacing(name) as version:
+        return landing.write_parsed(parsed, version)[ROWS]

@@ -13,7 +13,7 @@ from spendprint.operators.columns import label_sides
 from spendprint.operators.duplicates import duplicate_columns
 from spendprint.operators.joins import stack
 from spendprint.operators.reshape import unpivot_features
-from spendprint.session import wide_aggregates
+from spendprint.session import side_by_side, wide_aggregates
 from spendprint.sources.csv_files import publish_csv
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.manifests import load_manifest, save_manifest, unusable_lines, usable_names
@@ -90,8 +90,11 @@ def manifest_features(inputs: Inputs, output: Store, manifest: str) -> list[str]
     """
     lines, known = inputs.read("feature_manifests"), matrix.feature_names()
     saved = output.section("manifests")
-    publish_csv(saved, f"{manifest}_unusable", unusable_lines(lines, manifest, known))
-    save_manifest(saved, manifest, usable_names(lines, manifest, known))
+    side_by_side(
+        inputs.spark,
+        lambda: publish_csv(saved, f"{manifest}_unusable", unusable_lines(lines, manifest, known)),
+        lambda: save_manifest(saved, manifest, usable_names(lines, manifest, known)),
+    )
     return load_manifest(saved, manifest)
 
 

@@ -10,7 +10,6 @@ early stopping.
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +21,10 @@ from spendprint.features.store import FeatureStore
 from spendprint.functions.codes import raw_target
 from spendprint.models.boosting import DEEP, STANDARD, Boosting, cross_validate
 from spendprint.models.folds import card_folds
-from spendprint.models.importance import feature_usage, rank_features, save_models, top_features
 from spendprint.models.runs import ModelRun
 from spendprint.models.scoring import PREDICTION, fold_scores
 from spendprint.plans.matrix import manifest_features
-from spendprint.session import in_parallel, wide_aggregates
+from spendprint.session import in_parallel, side_by_side, wide_aggregates
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.schemas import TYPED_TABLES
 from spendprint.sources.scratch import materialize
@@ -34,8 +32,6 @@ from spendprint.sources.store import Store
 
 QUICK_TREES = 5
 
-_MODELS = "models"
-
 
 def boosted_cv(
     spark: SparkSession,
@@ -81,8 +77,8 @@ def variance_model_cv(
     inputs = Inputs(spark, input_dir)
     (table,) = training_tables(inputs, matrix.variance_model_matrix, [settings], stratified)
     run = ModelRun(Store(spark, output_dir), "variance")
-    predictions = train(run, table, matrix.numeric_features(table), settings)
-    _report_importance(run, "gain", divisor=1, top=40)
+    predictions = run.record(cross_validate(table, matrix.numeric_features(table), settings), table)
+    run.report_importance("gain", divisor=1, top=40)
     return predictions
 
 
@@ -100,11 +96,13 @@ def compact_model_cv(
     settings = STANDARD.changed(folds=11, max_trees=max_trees)
     (table,) = training_tables(Inputs(spark, input_dir), matrix.compact_model_matrix, [settings])
     features, output = matrix.numeric_features(table), Store(spark, output_dir)
-    labelled_twice = table.withColumn("target_raw", raw_target())
+    table = table.withColumn("target_raw", raw_target())
     runs = {TARGET: ModelRun(output, "compact"), "target_raw": ModelRun(output, "compact_raw")}
-    scores, ratios = in_parallel(
-        spark, lambda label: train(runs[label], labelled_twice, features, settings, label), runs
-    )
+
+    def train(label: str) -> DataFrame:
+        return runs[label].record(cross_validate(table, features, settings, label), table)
+
+    scores, ratios = in_parallel(spark, train, runs)
     return scores.join(ratios.drop(FOLD).withColumnRenamed(PREDICTION, "prediction_raw"), CARD)
 
 
@@ -129,8 +127,8 @@ def feature_importance_report(
     features = manifest_features(inputs, output, manifest)
     (table,) = training_tables(inputs, matrix_of(output, features), [settings])
     run = ModelRun(output, "importance")
-    save_models(run.results, _MODELS, cross_validate(table, features, settings))
-    return _report_importance(run, measure, settings.folds, top, threshold)
+    run.save_models(cross_validate(table, features, settings))
+    return run.report_importance(measure, settings.folds, top, threshold)
 
 
 def raw_to_predictions(
@@ -143,25 +141,14 @@ def raw_to_predictions(
 ) -> DataFrame:
     """Do everything from the raw tables to the filled prediction template, as the run ``final``.
 
-    The stages share nothing but the output folder. Each starts from what is complete there and
-    skips work already done for the same inputs and settings, so the job can be stopped and
-    restarted at any point. Returns the prediction file, with the cross-validated error.
+    The work is done in two goes. The first stops once the feature blocks are stored. The second
+    starts again from the top, as after a failure, and skips every stage that it finds complete for
+    the same inputs and settings. Returns the filled template, with the cross-validated error.
     """
     inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    tables = (*TYPED_TABLES, "feature_manifests")
-    inputs.check(*tables)
-    FeatureStore(inputs, output).build(TRAINING_BLOCKS)
-
     settings = STANDARD.changed(max_trees=max_trees)
-    output = output.made_from(inputs.signature(*tables), manifest, settings)
-    run = ModelRun(output, "final")
-    if not run.is_recorded:
-        _train_on_manifest(inputs, output, run.name, manifest, settings)
-    if not run.results.has("top_features"):
-        _report_importance(run, "splits", settings.folds, top=100)
-    if not run.is_submitted:
-        run.fill_template(inputs.read("prediction_template"), run.predictions())
-
+    _run_stages(inputs, output, manifest, settings, stop_after_blocks=True)
+    run = _run_stages(inputs, output, manifest, settings)
     error = fold_scores(run.predictions()).first().rmse_mean
     return run.submission().select(
         CARD, F.isnotnull(TARGET).alias("known"), TARGET, F.lit(error).alias("cv_rmse")
@@ -181,26 +168,37 @@ def training_tables(
 ) -> list[DataFrame]:
     """Compute a matrix once, and give it the ``fold`` column of each of the ``splits`` in turn."""
     cards = inputs.read("cards")
-    steps = [
-        lambda: materialize(build(inputs)),
-        *(partial(card_folds, cards, each.folds, each.seed, stratified) for each in splits),
-    ]
     with wide_aggregates(inputs.spark):
-        table, *folds = in_parallel(inputs.spark, call, steps)
+        table, *folds = side_by_side(
+            inputs.spark,
+            lambda: materialize(build(inputs)),
+            *(partial(card_folds, cards, each.folds, each.seed, stratified) for each in splits),
+        )
     return [table.join(each.select(CARD, FOLD), CARD, "left") for each in folds]
 
 
-def train(
-    run: ModelRun,
-    table: DataFrame,
-    features: Sequence[str],
+def _run_stages(
+    inputs: Inputs,
+    output: Store,
+    manifest: str,
     settings: Boosting,
-    label: str = TARGET,
-) -> DataFrame:
-    """Cross-validate on one of `training_tables`, keep the outputs and return the predictions."""
-    fitted = cross_validate(table, features, settings, label)
-    save_models(run.results, _MODELS, fitted)
-    return run.record(fitted.predict(table), label)
+    stop_after_blocks: bool = False,
+) -> ModelRun:
+    tables = (*TYPED_TABLES, "feature_manifests")
+    inputs.check(*tables)
+    output = output.made_from(inputs.signature(*tables), manifest, settings)
+    run = ModelRun(output, "final")
+
+    FeatureStore(inputs, output).build(TRAINING_BLOCKS)
+    if stop_after_blocks:
+        return run
+    if not run.is_recorded:
+        _train_on_manifest(inputs, output, run.name, manifest, settings)
+    if not run.results.has("top_features"):
+        run.report_importance("splits", settings.folds, top=100)
+    if not run.is_submitted:
+        run.fill_template(inputs.read("prediction_template"), run.predictions())
+    return run
 
 
 def _train_on_manifest(
@@ -208,15 +206,4 @@ def _train_on_manifest(
 ) -> DataFrame:
     features = manifest_features(inputs, output, manifest)
     (table,) = training_tables(inputs, matrix_of(output, features), [settings])
-    return train(ModelRun(output, name), table, features, settings)
-
-
-def _report_importance(
-    run: ModelRun, measure: str, divisor: int, top: int, threshold: float | None = None
-) -> DataFrame:
-    usage = feature_usage(run.results.current(_MODELS))
-    ranked = materialize(rank_features(usage, measure, divisor))
-    reports = {"importance": ranked, "top_features": top_features(ranked, top, threshold)}
-    for name, rows in reports.items():
-        run.report(name, rows.select("feature", "importance", FOLD), F.desc("importance"))
-    return ranked
+    return ModelRun(output, name).record(cross_validate(table, features, settings), table)

@@ -1,5 +1,6 @@
 """Creating a Spark session, and the few things that every job needs from one."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -88,6 +89,11 @@ def in_parallel(
                 future.cancel()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """`in_parallel` for steps that each do something different."""
+    return in_parallel(spark, operator.call, steps)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python tuples, handed over as Arrow so that no Python task runs."""
     struct = StructType.fromDDL(schema)

@@ -14,7 +14,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -55,14 +55,23 @@ class Version:
         self.schemas[part] = df.schema.jsonValue()
         return self.read(part)
 
-    def write_split(self, df: DataFrame, parts: Mapping[str, Column]) -> dict[str, DataFrame]:
-        """Write each row to the first part whose condition it meets, computing the table once."""
+    def write_split(
+        self,
+        df: DataFrame,
+        parts: Mapping[str, Column],
+        columns: Mapping[str, Sequence[str]] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Write each row to the first part whose condition it meets, computing the table once.
+
+        ``columns`` may name, for some parts, the only columns that they are to be read with.
+        """
         choice = F.coalesce(*(F.when(condition, part) for part, condition in parts.items()))
         parquet_writer(df.withColumn(_PART, choice)).parquet(self.folder, "append", _PART)
         files = FileSystem(self.spark, self.folder)
         for part in parts:
             files.make_folder(self.path(part))
-            self.schemas[part] = df.schema.jsonValue()
+            shown = (columns or {}).get(part, df.columns)
+            self.schemas[part] = StructType([df.schema[name] for name in shown]).jsonValue()
         return {part: self.read(part) for part in parts}
 
     def read(self, part: str = ROWS) -> DataFrame:

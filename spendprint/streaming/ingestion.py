@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendprint.operators.joins import stack_labelled
 from spendprint.sources import landing
 from spendprint.sources.changelog import ChangeLog
 from spendprint.sources.store import Store
 from spendprint.streaming.runner import catch_up
 
-PURCHASES, QUARANTINE, FILES = "purchases", "quarantine", "files"
-
-_STATUSES = (landing.SKIPPED, landing.ACCEPTED, landing.REJECTED)
+_FILES = "files"
 
 
 def ingest_lines(lines: DataFrame, store: Store, name: str) -> ChangeLog:
-    """Append each new line, once, to the ``purchases`` or ``quarantine`` table of the returned log.
+    """Append each new line, once, to the tables of `write_parsed` in the returned log.
 
     A line delivered again is recognised by its file and number, however much later it comes.
     """
@@ -23,14 +22,8 @@ def ingest_lines(lines: DataFrame, store: Store, name: str) -> ChangeLog:
     def append(label: str, parsed: DataFrame) -> bool:
         if label in log.applied:
             return False
-        parsed.persist()
-        try:
-            with log.applying(label) as increment:
-                increment.write(landing.accepted_rows(parsed), PURCHASES)
-                increment.write(landing.rejected_lines(parsed), QUARANTINE)
-                increment.write(_tally(parsed), FILES)
-        finally:
-            parsed.unpersist()
+        with log.applying(label) as increment:
+            increment.write(_tally(landing.write_parsed(parsed, increment)), _FILES)
         return True
 
     catch_up(landing.parse_purchase_lines(lines), store, name, append)
@@ -39,14 +32,12 @@ def ingest_lines(lines: DataFrame, store: Store, name: str) -> ChangeLog:
 
 def file_report(log: ChangeLog) -> DataFrame:
     """Per file: its skipped, accepted and rejected lines, and its latest accepted purchase."""
-    counts = (F.sum(f"{status}_lines").alias(f"{status}_lines") for status in _STATUSES)
+    counts = (F.sum(f"{status}_lines").alias(f"{status}_lines") for status in landing.PARTS)
     latest = F.max("last_purchase").alias("last_purchase")
-    return log.read(FILES).groupBy("file_name").agg(*counts, latest)
+    return log.read(_FILES).groupBy("file_name").agg(*counts, latest)
 
 
-def _tally(parsed: DataFrame) -> DataFrame:
-    status = F.col("status")
-    return parsed.groupBy("file_name").agg(
-        *(F.count_if(status == each).alias(f"{each}_lines") for each in _STATUSES),
-        F.max(F.when(status == landing.ACCEPTED, F.col("purchase_date"))).alias("last_purchase"),
-    )
+def _tally(written: dict[str, DataFrame]) -> DataFrame:
+    lines = stack_labelled({of: written[part] for of, part in landing.PARTS.items()}, "status")
+    counts = (F.count_if(F.col("status") == of).alias(f"{of}_lines") for of in landing.PARTS)
+    return lines.groupBy("file_name").agg(*counts, F.max("purchase_date").alias("last_purchase"))
