@@ -14,6 +14,8 @@ from spendprint.sources.scratch import materialize
 from spendprint.sources.store import ROWS, Store
 
 _KNOWN_MERCHANTS = "known_merchants"
+# Stated up front, so that both joins on the pairs see the same plan and share its shuffle.
+_IS_COMPLETE_PAIR = f"{CARD} IS NOT NULL AND {MERCHANT} IS NOT NULL"
 
 # How a card's stored totals (a) merge with those of an increment (b). Squared deviations follow
 # Chan, Golub and LeVeque (1979), which stays accurate where a sum of squares would cancel.
@@ -42,32 +44,32 @@ class RunningProfile:
         self._log = ChangeLog(store, name, {ROWS: [CARD]})
 
     @property
-    def is_empty(self) -> bool:
-        """Whether nothing has been merged in yet."""
-        return not self._log.applied
+    def applied(self) -> list[str]:
+        """The labels of the increments merged in so far."""
+        return self._log.applied
 
     def add(self, label: str, purchases: DataFrame) -> bool:
         """Merge in cleaned purchases, unless an increment of that label was merged before.
 
         Returns whether anything was done. Only the cards in the increment are written.
         """
-        if label in self._log.applied:
+        if label in self.applied:
             return False
         with self._log.applying(label) as increment:
-            pairs = purchases.select(CARD, MERCHANT).distinct()
-            if not self.is_empty:
+            pairs = purchases.select(CARD, MERCHANT).where(_IS_COMPLETE_PAIR).distinct()
+            if self.applied:
                 # Cut down to a small increment first, the stored pairs need no shuffle.
                 known = self._log.read(_KNOWN_MERCHANTS, matching=pairs)
                 pairs = pairs.join(known, [CARD, MERCHANT], "anti")
             totals = _profile_totals(purchases, increment.write(pairs, _KNOWN_MERCHANTS), label)
-            if not self.is_empty:
+            if self.applied:
                 totals = _merged(self._log, totals, _PROFILE_RULES)
             increment.write(totals)
         return True
 
     def read(self) -> DataFrame:
         """The block. ``change`` tells what the latest increment did to each card."""
-        latest = self._log.applied[-1]
+        latest = self.applied[-1]
         change = (
             F.when(F.col("inserted_by") == latest, "inserted")
             .when(F.col("changed_by") == latest, "updated")
@@ -112,9 +114,7 @@ class RunningMerchantAttributes:
         if self._log.applied:
             added = {name: f"a.{name} + b.{name}" for name in totals.columns if name != CARD}
             totals = _merged(self._log, totals, added)
-        with self._log.applying(label) as increment:
-            increment.write(totals)
-        return True
+        return self._log.apply(label, totals)
 
     def read(self) -> DataFrame:
         """The block."""
@@ -149,6 +149,7 @@ def _profile_totals(purchases: DataFrame, new_pairs: DataFrame, label: str) -> D
 
 def _merged(log: ChangeLog, batch: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """The batch's cards, each merged with its stored row where it has one."""
+    # Once stored, the batch has a known size, and a small one spares the table a shuffle.
     batch = materialize(batch)
     stored = log.read(matching=batch.select(CARD))
     pairs = batch.alias("b").join(stored.alias("a"), CARD, "left")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from spendprint.functions.naming import quoted
 from spendprint.operators.skew import crowded_groups, fingerprint
-from spendprint.session import BROADCAST_BYTES, GROUP_ROWS, limit, small_table
+from spendprint.session import BROADCAST_BYTES, GROUP_ROWS, limit, shuffle_tasks, small_table
 
 _ROW_OVERHEAD_BYTES = 16
 _FEW_TABLES = 3
@@ -67,8 +67,7 @@ def assemble(
     # Each join copies every column gathered so far. Packed into a struct, a block is one copy.
     packed = [_packed(table, key, f"_{index}") for index, table in enumerate(tables)]
     # The base is narrow, so its files would give the wide rows far too few tasks.
-    tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed[0] = packed[0].repartition(tasks, key)
+    packed[0] = packed[0].repartition(shuffle_tasks(base.sparkSession), key)
     joined = reduce(lambda left, right: left.join(right, key, how), packed)
     return joined.select(key, *(f"_{index}.*" for index in range(len(tables))))
 
@@ -106,7 +105,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
         raise TypeError(f"{', '.join(keys)} must have the same types on both sides of a lookup")
 
     per_task = limit(spark, GROUP_ROWS)
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * shuffle_tasks(spark)
     pieces = small_table(
         spark,
         ((group, min(-(-rows // per_task), most)) for group, rows in crowded.items()),

@@ -6,7 +6,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendprint.domain import HIST, TARGET
+from spendprint.domain import HIST, ROW, TARGET
 from spendprint.operators.narrowing import measure_extremes, narrow_types
 from spendprint.session import in_parallel, small_table
 from spendprint.sources import landing
@@ -88,6 +88,10 @@ def csv_export_reload(
     Writes ``hist_transactions_csv``, which a rerun replaces.
     """
     history = Inputs(spark, input_dir).purchases(HIST)
+    # Compressing is slow and a gzip file cannot be split, so there should be one for every core.
+    cores = spark.sparkContext.defaultParallelism
+    if history.rdd.getNumPartitions() < cores:
+        history = history.repartition(cores, ROW)
     folder = publish_csv(Store(spark, output_dir), "hist_transactions_csv", history, "gzip")
     return read_csv(spark, folder, PURCHASES, _RELOADED)
 

@@ -22,7 +22,7 @@ from spendprint.functions.codes import raw_target
 from spendprint.models.boosting import DEEP, STANDARD, Boosting, cross_validate
 from spendprint.models.folds import card_folds
 from spendprint.models.runs import ModelRun
-from spendprint.models.scoring import PREDICTION, fold_scores
+from spendprint.models.scoring import PREDICTION
 from spendprint.plans.matrix import manifest_features
 from spendprint.session import in_parallel, side_by_side, wide_aggregates
 from spendprint.sources.inputs import Inputs
@@ -149,9 +149,8 @@ def raw_to_predictions(
     settings = STANDARD.changed(max_trees=max_trees)
     _run_stages(inputs, output, manifest, settings, stop_after_blocks=True)
     run = _run_stages(inputs, output, manifest, settings)
-    error = fold_scores(run.predictions()).first().rmse_mean
     return run.submission().select(
-        CARD, F.isnotnull(TARGET).alias("known"), TARGET, F.lit(error).alias("cv_rmse")
+        CARD, F.isnotnull(TARGET).alias("known"), TARGET, F.lit(run.rmse).alias("cv_rmse")
     )
 
 

@@ -19,6 +19,7 @@ BROADCAST_BYTES = "spark.spendprint.broadcastBytes"
 GROUP_ROWS = "spark.spendprint.groupRows"
 CONCURRENT_JOBS = "spark.spendprint.concurrentJobs"
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 _LIMITS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 100_000, CONCURRENT_JOBS: 12}
 
 # A profile keeps over 100 numbers per card, at which whole-stage code generation would stop and the
@@ -43,7 +44,16 @@ def build_session(
     builder = SparkSession.builder.appName("spendprint")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_TASKS, None) is None:
+        spark.conf.set(_SHUFFLE_TASKS, context.defaultParallelism)
+    return spark
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges small ones."""
+    return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
 def limit(spark: SparkSession, name: str) -> int:

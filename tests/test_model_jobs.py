@@ -199,3 +199,20 @@ def test_outlier_scores_cover_unseen_levels_and_can_be_cross_validated(spark, aw
     scored = factorization.fm_outlier_score(spark, awkward_dir, cross_validate=True)
     unseen = scored.where("card_id = 'late'").first()
     assert 0 <= unseen.score <= 1 and 0 <= unseen.cv_auc <= 1
+
+
+def test_selection_continues_from_features_already_kept(spark, small_dir, tmp_path):
+    start = ["hist_month_lag_max", "feature_2"]
+    steps = search.forward_feature_selection(
+        spark, small_dir, str(tmp_path), start=start, max_trees=1
+    ).collect()
+    assert all(step.feature not in start and step.kept_count >= 2 for step in steps)
+    assert load_manifest(Store(spark, tmp_path / "manifests"), "selected")[:2] == start
+
+
+def test_the_variance_model_copes_with_awkward_tables_and_can_stratify(strained, awkward_dir):
+    result = training.variance_model_cv(strained, awkward_dir, stratified=True, max_trees=1)
+    found = result.toArrow().to_pandas()
+    assert np.isfinite(found.prediction).all()
+    outliers = (found.target < -30).groupby(found.fold).sum()
+    assert len(outliers) == 11 and np.ptp(outliers) <= 1

@@ -70,10 +70,20 @@ def test_change_log_gives_the_newest_row_across_snapshots_and_restarts(spark, tm
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
     assert log.read("appended").count() == 4
     assert Store(spark, tmp_path).superseded("totals") == []
+    in_use = [*log.read().inputFiles(), *log.read("appended").inputFiles()]
+    assert len(log.superseded()) == 3
+    assert not any(folder in file for folder in log.superseded() for file in in_use)
     with pytest.raises(ValueError, match="already applied"), log.applying("step-0"):
         pass
 
 
+def test_an_additive_log_sums_across_snapshots(spark, tmp_path):
+    log = ChangeLog(Store(spark, tmp_path), "sums", {ROWS: ["k"]}, additive=True, snapshot_every=2)
+    one = small_table(spark, [("a", 1)], "k string, n bigint")
+    assert [log.apply(label, one) for label in "wxxyz"] == [True, True, False, True, True]
+    assert rows(log.read()) == [("a", 4)]
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in file for file in materialize(spark.range(3)).inputFiles())
