@@ -52,6 +52,7 @@ _OPTION_TYPES = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "*"},
 }
 

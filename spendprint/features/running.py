@@ -10,8 +10,8 @@ from spendprint.features.merchants import ATTRIBUTES, enrich, first_listings
 from spendprint.functions.amounts import money
 from spendprint.operators.joins import table_bytes
 from spendprint.sources.changelog import ChangeLog
-from spendprint.sources.scratch import materialize
-from spendprint.sources.store import ROWS, Store
+from spendprint.sources.scratch import materialize, materialized
+from spendprint.sources.store import ROWS, Store, Version
 
 _KNOWN_MERCHANTS = "known_merchants"
 # Stated up front, so that both joins on the pairs see the same plan and share its shuffle.
@@ -62,9 +62,7 @@ class RunningProfile:
                 known = self._log.read(_KNOWN_MERCHANTS, matching=pairs)
                 pairs = pairs.join(known, [CARD, MERCHANT], "anti")
             totals = _profile_totals(purchases, increment.write(pairs, _KNOWN_MERCHANTS), label)
-            if self.applied:
-                totals = _merged(self._log, totals, _PROFILE_RULES)
-            increment.write(totals)
+            _write_merged(increment, self._log, totals, _PROFILE_RULES)
         return True
 
     def read(self) -> DataFrame:
@@ -111,10 +109,10 @@ class RunningMerchantAttributes:
             F.count_if(F.isnull("listed")).alias("unmatched_purchases"),
             *(F.sum(name).alias(f"{name}_sum") for name in ATTRIBUTES),
         )
-        if self._log.applied:
-            added = {name: f"a.{name} + b.{name}" for name in totals.columns if name != CARD}
-            totals = _merged(self._log, totals, added)
-        return self._log.apply(label, totals)
+        added = {name: f"a.{name} + b.{name}" for name in totals.columns if name != CARD}
+        with self._log.applying(label) as increment:
+            _write_merged(increment, self._log, totals, added)
+        return True
 
     def read(self) -> DataFrame:
         """The block."""
@@ -147,13 +145,16 @@ def _profile_totals(purchases: DataFrame, new_pairs: DataFrame, label: str) -> D
     )
 
 
-def _merged(log: ChangeLog, batch: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """The batch's cards, each merged with its stored row where it has one."""
-    # Once stored, the batch has a known size, and a small one spares the table a shuffle.
-    batch = materialize(batch)
-    stored = log.read(matching=batch.select(CARD))
-    pairs = batch.alias("b").join(stored.alias("a"), CARD, "left")
-    return pairs.selectExpr(
-        CARD,
-        *(f"if(a.purchases IS NULL, b.{name}, {rule}) AS {name}" for name, rule in rules.items()),
-    )
+def _write_merged(
+    increment: Version, log: ChangeLog, totals: DataFrame, rules: Mapping[str, str]
+) -> None:
+    """Write an increment's cards, each merged with its stored row where it has one."""
+    if not log.applied:
+        increment.write(totals)
+        return
+    merged = [f"if(a.purchases IS NULL, b.{x}, {rule}) AS {x}" for x, rule in rules.items()]
+    # Once stored, the totals have a known size, and few of them spare the table a shuffle.
+    with materialized(totals) as batch:
+        stored = log.read(matching=batch.select(CARD))
+        pairs = batch.alias("b").join(stored.alias("a"), CARD, "left")
+        increment.write(pairs.selectExpr(CARD, *merged))

@@ -41,12 +41,12 @@ class FeatureStore:
 
     def rebuild(self, names: Iterable[str]) -> None:
         """Replace the named blocks straight from the raw tables, and touch nothing else."""
-        names = known_blocks(names)
+        names = _known(names)
         self._write_blocks(names, self.clean_tables(names))
 
     def missing(self, names: Iterable[str]) -> list[str]:
         """Those of the named blocks that are not complete and current."""
-        return [name for name in known_blocks(names) if not self.blocks.has(name)]
+        return [name for name in _known(names) if not self.blocks.has(name)]
 
     def clean_tables(self, names: Iterable[str]) -> CleanTables:
         """What the named blocks are built from, cleaned on the fly by whichever job reads it."""
@@ -66,7 +66,7 @@ class FeatureStore:
 
     def summary(self, names: Iterable[str] = tuple(BLOCKS)) -> DataFrame:
         """``row_count`` and ``card_count`` of each ``block``."""
-        names = known_blocks(names)
+        names = _known(names)
         cards = in_parallel(self.spark, lambda name: self.load(name).select(CARD), names)
         counts = (
             stack_labelled(dict(zip(names, cards, strict=True)), "block")
@@ -111,8 +111,7 @@ class FeatureStore:
         )
 
 
-def known_blocks(names: Iterable[str]) -> list[str]:
-    """The names without repeats. One that the catalog lacks is an error."""
+def _known(names: Iterable[str]) -> list[str]:
     names = list(dict.fromkeys(names))
     unknown = [name for name in names if name not in BLOCKS]
     if unknown:

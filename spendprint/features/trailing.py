@@ -71,11 +71,12 @@ def trailing_ratios(
     """Each statistic in a short window over the same in a long one. A zero divisor gives 0."""
 
     def ratio(short: int, long: int, name: str) -> str:
-        above, below = (denoised(f"last_{days}_{name}") for days in (short, long))
+        above, below = f"last_{short}_{name}", f"last_{long}_{name}"
         return f"if({below} = 0, 0D, {above} / {below}) AS last_{short}by{long}_fraction_{name}"
 
     windows = sorted({days for pair in pairs for days in pair})
     stats = trailing_stats(purchases, windows, spec, as_of, flat_below=0.0, bias=bias)
-    return stats.selectExpr(
+    clean = stats.selectExpr(CARD, *(f"{denoised(name)} AS {name}" for name in stats.columns[1:]))
+    return clean.selectExpr(
         CARD, *(ratio(short, long, name) for short, long in pairs for name in output_names(spec))
     )

@@ -41,16 +41,11 @@ BLOCK_SIZES = f"WITH purchases AS MATERIALIZED {PURCHASES} " + " UNION ALL ".joi
     for block, (row, condition) in _BLOCK_ROWS.items()
 )
 
-CARDS_AFTER_REBUILD = f"WITH purchases AS MATERIALIZED {PURCHASES} " + " UNION ALL ".join(
-    f"""SELECT '{block}' AS block, '{period}' AS period, {rebuilt} AS rebuilt,
+REBUILT_BLOCK_SIZES = f"WITH purchases AS MATERIALIZED {PURCHASES} " + " UNION ALL ".join(
+    f"""SELECT '{block}' AS block, '{period}' AS period, true AS rebuilt,
                count(DISTINCT card_id) AS card_count
-        FROM purchases p
-        WHERE p.period = '{period}' AND ({rebuilt} OR purchase_date < '2018-01-01')"""
-    for block, rebuilt in (
-        ("card_profile", "true"),
-        ("category_shares", "false"),
-        ("amount_mean_encoding", "true"),
-    )
+        FROM purchases p WHERE p.period = '{period}' """
+    for block in ("card_profile", "amount_mean_encoding")
     for period in ("hist", "new")
 )
 

@@ -23,6 +23,7 @@ from spendprint.operators.joins import stack_labelled, table_bytes
 from spendprint.operators.sparse import sparse_rows, write_sparse_rows
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.manifests import save_manifest
+from spendprint.sources.scratch import materialize
 from spendprint.sources.store import Store
 
 _MERCHANT_DETAILS = (
@@ -125,8 +126,9 @@ def export_sparse_rows(
     The label is the whole part of the logarithmic amount. Writes the text files ``sparse_rows``, in
     row order, and the list of fields ``sparse_fields``.
     """
-    rows = sparse_rows(_log_history(spark, input_dir), "log_amount", _SPARSE_FIELDS, ROW)
-    output = Store(spark, output_dir)
+    history, output = _log_history(spark, input_dir), Store(spark, output_dir)
+    # Sorting reads its input twice, once for a sample, so the lines are put together beforehand.
+    rows = materialize(sparse_rows(history, "log_amount", _SPARSE_FIELDS, ROW))
     with output.replacing("sparse_rows") as version:
         write_sparse_rows(rows, ROW, version.path())
     save_manifest(output, "sparse_fields", _SPARSE_FIELDS)

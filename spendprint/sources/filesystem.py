@@ -1,8 +1,19 @@
 """Small file operations on whichever file system Spark reads a path from."""
 
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this application made for itself, and the means to remove it early."""
+
+    path: str
+    discard: Callable[[], object]
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``: local disk, HDFS or an object store."""
 
@@ -62,9 +73,9 @@ class FileSystem:
         """Create a folder unless it is there."""
         self._fs.mkdirs(self._path(folder))
 
-    def make_temporary(self, folder: str) -> None:
-        """Create a new folder that lasts until the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary(self, parent: str) -> TemporaryFolder:
+        """Create a folder with a new name in ``parent``, to last until the application ends."""
+        folder = f"{parent.rstrip('/')}/intermediate-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+        return TemporaryFolder(folder, lambda: self._fs.delete(self._path(folder), True))

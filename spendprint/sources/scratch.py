@@ -3,10 +3,12 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from spendprint.sources.filesystem import FileSystem
+from spendprint.sources.filesystem import FileSystem, TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
 _MAX_DICTIONARY_COLUMNS = 24
@@ -28,9 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
         return configured or context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def new_output_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for results that were given no place of their own."""
+    return f"{shared_folder(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one that is removed when the application ends."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).make_temporary(parent)
 
 
 def parquet_writer(df: DataFrame) -> DataFrameWriter:
@@ -44,8 +52,19 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy lets each later reader prune columns and push filters.
     It is removed when the application ends.
     """
-    spark = df.sparkSession
-    folder = fresh_folder(spark, "intermediate")
-    FileSystem(spark, folder).make_temporary(folder)
-    parquet_writer(df).parquet(f"{folder}/rows")
-    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    return _store(df, temporary_folder(df.sparkSession))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block, for tables that are made in a loop."""
+    folder = temporary_folder(df.sparkSession)
+    try:
+        yield _store(df, folder)
+    finally:
+        folder.discard()
+
+
+def _store(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    parquet_writer(df).parquet(f"{folder.path}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")

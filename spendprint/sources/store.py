@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from spendprint.session import in_parallel
 from spendprint.sources.filesystem import FileSystem
-from spendprint.sources.scratch import fresh_folder, parquet_writer
+from spendprint.sources.scratch import new_output_folder, parquet_writer
 
 ROWS = "rows"
 # The note on a version that adds to the earlier ones instead of replacing them.
@@ -94,7 +94,7 @@ class Store:
         self, spark: SparkSession, root: str | None = None, origin: str | None = None
     ) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_folder(spark, "output")
+        self.root = str(root).rstrip("/") if root else new_output_folder(spark)
         self.files = FileSystem(spark, self.root)
         self._origin = origin
 

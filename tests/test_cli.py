@@ -8,9 +8,9 @@ from spendprint.sources.store import Store
 
 
 def test_options_come_from_the_jobs_signature():
-    arguments = "rebuild_chosen_blocks in out --chosen spend_trend --backfill-before 2017-06-01"
+    arguments = "rebuild_chosen_blocks in out --chosen spend_trend --before 2017-06-01"
     options = cli.build_parser().parse_args(arguments.split())
-    assert (options.chosen, options.backfill_before) == (["spend_trend"], date(2017, 6, 1))
+    assert (options.chosen, options.before) == (["spend_trend"], date(2017, 6, 1))
 
 
 def test_help_describes_every_job():

@@ -63,6 +63,16 @@ def test_positions_run_through_all_ranges(strained):
     assert rows(with_position(table.where("x < 0"), ["x"])) == []
 
 
+def test_salts_and_positions_survive_the_loss_of_shuffle_output(strained):
+    numbered = with_position(strained.range(0, 600, 1, 3).selectExpr("id AS k"), ["k"])
+    joined = lookup(facts_and_dimension(strained)[0], numbered, ["k"])
+    before = rows(joined)
+    environment = strained._jvm.org.apache.spark.SparkEnv.get()
+    host = environment.blockManager().blockManagerId().host()
+    environment.mapOutputTracker().removeOutputsOnHost(host)
+    assert rows(joined) == before
+
+
 def test_head_puts_nulls_last(spark):
     table = small_table(spark, [(None, 1), (5, 3), (5, 2), (4, 9)], "x int, n int")
     assert rows(sort_head(table, ["x", "n"], 2)) == [(1, 4, 9), (2, 5, 2)]

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from spendprint.sources.csv_files import publish_csv, read_csv
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.manifests import load_manifest, save_manifest
 from spendprint.sources.schemas import CARDS, TYPED_TABLES, SchemaError, require_schema
-from spendprint.sources.scratch import materialize, shared_folder
+from spendprint.sources.scratch import materialize, materialized, shared_folder
 from spendprint.sources.store import ROWS, Store
 from tests.support import assert_same_rows, rows
 from tests.tables import PURCHASE_HEADER, PURCHASE_LINE, lines, purchase, write_tables
@@ -89,6 +90,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(configured in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scoped_table_takes_only_itself_away(spark):
+    lasting = materialize(spark.range(3))
+    with materialized(lasting) as brief:
+        files = [Path(urlparse(file).path) for file in brief.inputFiles()]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
