@@ -6,8 +6,15 @@ import pytest
 from spendprint.session import BROADCAST_BYTES, GROUP_ROWS, build_session
 from tests.tables import awkward_tables, write_tables
 
-# On tables this small, the optimising JIT compiler costs more time than it saves.
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# On tables this small, the optimising compiler and large buffers only cost time.
+FOR_SMALL_TABLES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_JIT,
+            **FOR_SMALL_TABLES,
         },
     )
 
