@@ -47,7 +47,7 @@ CARD_PROFILE = f"""
 """
 
 _LOG_VALUES = profile_values(
-    "log_amount", "2018-04-30", "installments + 1", "month_diff", sentinels=True
+    "log_amount", "2018-04-30", "installments + 1e0", "month_diff", sentinels=True
 )
 _LOG_HISTORY = f"(SELECT * FROM {_LOG_VALUES} WHERE period = 'hist')"
 STORED_PROFILE_BY_AUTHORIZATION = f"""

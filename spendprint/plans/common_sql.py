@@ -132,7 +132,7 @@ def narrowing_report(source: str, label: str, columns: Iterable[str]) -> str:
     )
 
 
-MONEY_VALUES = profile_values("money", "2018-05-01", "installments + 1", "month_diff + 1")
+MONEY_VALUES = profile_values("money", "2018-05-01", "installments + 1e0", "month_diff + 1")
 
 ACTIVATION_GAPS = """
     (h.purchase_date_min::DATE - first_active_month)::INT AS hist_first_buy,
