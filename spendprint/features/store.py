@@ -11,6 +11,7 @@ from spendprint.features.catalog import BLOCKS
 from spendprint.features.cleaning import CleanTables, clean_merchants, clean_purchases
 from spendprint.functions.dates import midnight
 from spendprint.operators.joins import stack_labelled
+from spendprint.operators.skew import in_key_order
 from spendprint.session import in_parallel, small_table, wide_aggregates
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.store import Store
@@ -93,14 +94,12 @@ class FeatureStore:
         """Write the cleaned tables, unless an earlier run has, and return them as stored.
 
         Purchases are stored in card order. After this one shuffle, every block finds a card's rows
-        in one task and reduces them before its own shuffle. Ordering by row number as well spreads
-        a very busy card over many files.
+        in one task and reduces them before its own shuffle.
         """
         fresh = self.clean_tables(BLOCKS)
         tables = {"merchants": fresh.merchants}
         for period, purchases in fresh.purchases.items():
-            by_card = purchases.repartitionByRange(CARD, ROW).sortWithinPartitions(CARD)
-            tables[f"{period}_transactions"] = by_card
+            tables[f"{period}_transactions"] = in_key_order(purchases, CARD, ROW)
 
         missing = [name for name in tables if not self.cleaned.has(name)]
         self.inputs.check(*missing)

@@ -29,24 +29,24 @@ def statistic(name: str, value: str, flat_below: float = NOISE, bias: bool = Fal
     if name in _PLAIN:
         return _PLAIN[name].format(value)
 
-    n = f"double(count({value}))"
     # Merging partial moments leaves a trace of rounding error even where all values are equal.
-    variance = f"if(min({value}) = max({value}), 0D, var_samp({value}))"
+    variance = f"(var_samp({value}) * double(min({value}) < max({value})))"
     if name == "var":
-        return f"if({n} < 2, NULL, {variance})"
+        return variance
     if name == "std":
-        return f"if({n} < 2, NULL, sqrt({variance}))"
+        return f"sqrt{variance}"
 
+    n = f"double(count({value}))"
     if name == "skew":
         needed, shape = 3, f"skewness({value})"
-        corrected = f"{shape} * sqrt({n} * ({n} - 1)) / ({n} - 2)"
+        corrected = f"{shape} * sqrt({n} * ({n} - 1D)) / ({n} - 2D)"
     elif name == "kurt":
         needed, shape = 4, f"kurtosis({value})"
-        corrected = f"(({n} + 1) * {shape} + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
+        corrected = f"(({n} + 1D) * {shape} + 6D) * ({n} - 1D) / (({n} - 2D) * ({n} - 3D))"
     else:
         raise ValueError(f"unknown statistic {name!r}")
     return (
-        f"CASE WHEN {n} < {needed} THEN NULL WHEN {variance} <= {flat_below**2!r}D THEN 0D "
+        f"CASE WHEN {n} < {needed}D THEN NULL WHEN {variance} <= {flat_below**2!r}D THEN 0D "
         f"ELSE {denoised(shape if bias else corrected)} END"
     )
 

@@ -1,15 +1,17 @@
 """Grouped statistics from a ``{column: [statistic, ...]}`` specification."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import FractionalType, NumericType
 
 from spendprint.functions.naming import quoted
 from spendprint.functions.statistics import MERGEABLE, NOISE, distinct_in_span, statistic
 from spendprint.operators.joins import lookup
 from spendprint.operators.quantiles import group_quantiles
+from spendprint.operators.skew import Groups
 from spendprint.sources.scratch import materialize
 
 Spec = Mapping[str, Sequence[str]]
@@ -21,6 +23,9 @@ _FROM_QUARTILES = {"median": "{0}[1]", "iqr": "{0}[2] - {0}[0]"}
 STATISTICS = (*MERGEABLE, "nunique", *_FROM_QUARTILES)
 
 _MAX_BITMAP_SPAN = 512
+# In a large table a task meets most groups only once, so reducing before the shuffle would send a
+# group's whole state for nearly every row. From this many statistics on, rows are cheaper to move.
+_MANY_STATISTICS = 32
 
 
 def output_names(spec: Spec, prefix: str = "") -> list[str]:
@@ -56,7 +61,7 @@ def aggregate(
     spans.update(measure_spans(rows, [column for column in counted if column not in spans]))
     narrow = [column for column in counted if 0 < (spans[column] or 0) <= _MAX_BITMAP_SPAN]
 
-    merged, shuffled, outputs = ["count(*) AS _rows"], [], []
+    merged, shuffled, outputs = [], {}, []
     for column, names in spec.items():
         value = quoted(column)
         for name in names:
@@ -70,14 +75,15 @@ def aggregate(
             elif column in narrow:
                 merged.append(f"{distinct_in_span(value, spans[column])} AS {output}")
             else:
-                shuffled.append(f"count(DISTINCT {value}) AS {output}")
+                shuffled[output] = column
 
-    result = rows.groupBy(*keys).agg(*map(F.expr, merged))
+    groups = Groups(rows, keys)
+    arranged = groups.clustered() if len(merged) >= _MANY_STATISTICS else rows
+    result = arranged.groupBy(*keys).agg(F.count("*").alias("_rows"), *map(F.expr, merged))
     if shuffled:
-        # In one aggregate, the state of all other statistics would travel with each distinct value.
-        result = result.join(rows.groupBy(*keys).agg(*map(F.expr, shuffled)), list(keys), "left")
+        result = result.join(_distinct_counts(groups, shuffled), list(keys), "left")
     if ranked := _columns_with(spec, _FROM_QUARTILES):
-        result = result.join(group_quantiles(rows, keys, ranked, _QUARTILES), list(keys), "left")
+        result = result.join(group_quantiles(groups, ranked, _QUARTILES), list(keys), "left")
     return result.selectExpr(*map(quoted, keys), *outputs)
 
 
@@ -141,5 +147,24 @@ def table_minimum(df: DataFrame, column: str) -> float | None:
     return df.agg(F.min(column)).first()[0]
 
 
+def _distinct_counts(groups: Groups, columns: Mapping[str, str]) -> DataFrame:
+    """Per group, the number of distinct values of some columns, keyed by their output names."""
+
+    def value(column: str) -> str:
+        # Adding zero turns -0.0 into 0.0, which an array would otherwise tell apart.
+        has_signed_zero = isinstance(groups.rows.schema[column].dataType, FractionalType)
+        return f"{quoted(column)} + 0" if has_signed_zero else quoted(column)
+
+    def counted(rows: DataFrame, formula: str = "count(DISTINCT {})") -> DataFrame:
+        counts = (f"{formula.format(value(name))} AS {output}" for output, name in columns.items())
+        return rows.groupBy(*groups.keys).agg(*map(F.expr, counts))
+
+    if len(columns) == 1:
+        return counted(groups.rows)
+    # Spark would shuffle a copy of every row for each column, which small groups can do without.
+    in_memory = "bigint(size(array_distinct(collect_list({}))))"
+    return groups.by_size(gathered=partial(counted, formula=in_memory), distributed=counted)
+
+
 def _columns_with(spec: Spec, wanted: Collection[str]) -> list[str]:
     return [column for column, names in spec.items() if any(name in wanted for name in names)]

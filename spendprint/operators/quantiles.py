@@ -13,22 +13,18 @@ from spendprint.functions.naming import quoted
 from spendprint.functions.rowwise import double_array
 from spendprint.operators.joins import lookup
 from spendprint.operators.ordering import with_position
-from spendprint.operators.skew import by_group_size
+from spendprint.operators.skew import Groups
 from spendprint.sources.scratch import materialize
 
 
-def group_quantiles(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
-) -> DataFrame:
+def group_quantiles(groups: Groups, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """Per group, an array of each column's quantiles at ``shares``, linearly interpolated.
 
     Nulls are skipped, and keys must not be null. A group without any value may have no row.
     """
-    return by_group_size(
-        df.select(*keys, *columns),
-        keys,
-        gathered=lambda values: _by_sorting(values, keys, columns, shares),
-        distributed=lambda values: _by_ranking(values, keys, columns, shares),
+    return groups.by_size(
+        gathered=lambda values: _by_sorting(values, groups.keys, columns, shares),
+        distributed=lambda values: _by_ranking(values, groups.keys, columns, shares),
     )
 
 

@@ -1,48 +1,99 @@
 """Finding the groups that are too large for one task, and giving them a plan of their own."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendprint.functions.naming import quoted
 from spendprint.session import GROUP_ROWS, limit
 
 MAX_LISTED = 20_000
 
+# A group at the row limit is expected to be probed this often. One of twice that size then goes
+# unnoticed with a probability below 1e-14.
+_PROBES_AT_LIMIT = 100
+_IN_ORDER = "in_key_order"
+
+Plan = Callable[[DataFrame], DataFrame]
+
 
 def fingerprint(keys: Sequence[str]) -> Column:
     """A group's 64-bit hash. It only routes rows, so a collision cannot change a result."""
-    return F.xxhash64(*keys)
+    return F.expr(_fingerprint_sql(keys))
 
 
 def crowded_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Row counts, by fingerprint, of the groups above the session's limit of rows per group.
+    """Estimated sizes, by fingerprint, of the groups above the session's limit of rows per group.
 
+    The estimate only chooses a group's route: every row takes part in the result on either route.
+    Counting exactly would shuffle all keys, where probing shuffles one in a thousand by default.
     Only the `MAX_LISTED` largest are returned, so a list of that length may be incomplete.
     """
-    sizes = df.groupBy(fingerprint(keys).alias("fingerprint")).count()
-    crowded = sizes.where(F.col("count") > limit(df.sparkSession, GROUP_ROWS))
-    return dict(crowded.orderBy(F.desc("count"), "fingerprint").take(MAX_LISTED))
+    most = limit(df.sparkSession, GROUP_ROWS)
+    share = min(1.0, _PROBES_AT_LIMIT / most)
+    probes = df.select(fingerprint(keys).alias("fingerprint")).sample(fraction=share, seed=0)
+    sizes = probes.groupBy("fingerprint").agg(F.ceil(F.count("*") / share).alias("size"))
+    crowded = sizes.where(F.col("size") > most)
+    return dict(crowded.orderBy(F.desc("size"), "fingerprint").take(MAX_LISTED))
 
 
-def by_group_size(
-    df: DataFrame,
-    keys: Sequence[str],
-    gathered: Callable[[DataFrame], DataFrame],
-    distributed: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The union of two plans for the same per-group result.
+def in_key_order(df: DataFrame, key: str, unique: str) -> DataFrame:
+    """Arrange a table for storing, so that its readers find the rows of a key together.
 
-    ``gathered`` gets the groups within the session's row limit, already partitioned by key, and may
-    hold a whole group in memory. ``distributed`` gets the others and has to cope with any size.
+    Ranging by a ``unique`` column as well spreads a crowded key over many files. The order is noted
+    in the key's metadata, which is stored with the schema.
     """
-    crowded = crowded_groups(df, keys)
-    if not crowded:
-        return gathered(df.repartition(*keys))
-    if len(crowded) == MAX_LISTED:
-        return distributed(df)
-
-    marked = df.withColumn("_group", fingerprint(keys))
-    is_crowded = F.expr(f"_group IN ({', '.join(f'{group}L' for group in crowded)})")
-    small, large = (marked.where(side).drop("_group") for side in (~is_crowded, is_crowded))
-    return gathered(small.repartition(*keys)).unionByName(distributed(large))
+    ordered = df.repartitionByRange(key, unique).sortWithinPartitions(key)
+    return ordered.withMetadata(key, {**df.schema[key].metadata, _IN_ORDER: True})
+
+
+class Groups:
+    """The rows of a table by key. The crowded groups are looked for once, when first needed."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.rows = rows
+        self.keys = list(keys)
+
+    @cached_property
+    def crowded(self) -> dict[int, int]:
+        """The table's `crowded_groups`."""
+        return crowded_groups(self.rows, self.keys)
+
+    def clustered(self) -> DataFrame:
+        """The rows, with each small group in one task and each crowded one spread over many.
+
+        Rows that were stored `in_key_order` are not moved again.
+        """
+        if any(self.rows.schema[key].metadata.get(_IN_ORDER) for key in self.keys):
+            return self.rows
+        if not self.crowded:
+            return self.rows.repartition(*self.keys)
+        if len(self.crowded) == MAX_LISTED:
+            return self.rows
+        # Unlike a random salt, the partition number is the same when a lost task is run again.
+        salt = F.when(self._is_crowded(), F.spark_partition_id())
+        return self.rows.repartition(*self.keys, salt)
+
+    def by_size(self, gathered: Plan, distributed: Plan) -> DataFrame:
+        """The union of two plans for the same per-group result.
+
+        ``gathered`` gets the small groups, already partitioned by key, and may hold a whole group
+        in memory. ``distributed`` gets the others and has to cope with any size.
+        """
+        if not self.crowded:
+            return gathered(self.rows.repartition(*self.keys))
+        if len(self.crowded) == MAX_LISTED:
+            return distributed(self.rows)
+        small, large = (self.rows.where(side) for side in (~self._is_crowded(), self._is_crowded()))
+        return gathered(small.repartition(*self.keys)).unionByName(distributed(large))
+
+    def _is_crowded(self) -> Column:
+        # One SQL text reaches the JVM in a single call, where `Column.isin` makes one per value.
+        listed = ", ".join(f"{group}L" for group in self.crowded)
+        return F.expr(f"{_fingerprint_sql(self.keys)} IN ({listed})")
+
+
+def _fingerprint_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"

@@ -22,9 +22,13 @@ CONCURRENT_JOBS = "spark.spendprint.concurrentJobs"
 _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 _LIMITS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 100_000, CONCURRENT_JOBS: 12}
 
-# A profile keeps over 100 numbers per card, at which whole-stage code generation would stop and the
-# aggregate would take several times as long.
-_WIDE_SETTINGS = {"spark.sql.codegen.maxFields": "250"}
+_WIDE_SETTINGS = {
+    # A profile keeps over 100 numbers per card, at which whole-stage code generation would stop and
+    # the aggregate would take several times as long.
+    "spark.sql.codegen.maxFields": "250",
+    # Spark describes a plan anew after each of its stages, by default listing every column.
+    "spark.sql.ui.explainMode": "simple",
+}
 
 _SESSION_SETTINGS = {
     **_WIDE_SETTINGS,
@@ -34,6 +38,9 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A feature store build generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The method that finishes a profile is over 8,000 bytes long, so the JVM would only interpret
+    # it. This covers local sessions; on a cluster, give the executors the same option.
+    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
 

@@ -16,7 +16,7 @@ from spendprint.operators.aggregate import (
 from spendprint.operators.quantiles import group_quantiles
 from spendprint.operators.reshape import pivot, unpivot_features
 from spendprint.session import small_table
-from tests.support import plan, rows
+from tests.support import assert_same_rows, plan, rows
 
 
 def skewed_values():
@@ -50,6 +50,23 @@ def test_every_statistic_agrees_with_pandas(request, session):
         np.testing.assert_allclose(found[f"p_x_{name}"], expected, atol=1e-9, err_msg=name)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_many_statistics_at_once_equal_those_taken_column_by_column(request, session):
+    table = small_table(request.getfixturevalue(session), skewed_values(), "k string, x double")
+    wide = table.repartition(5).selectExpr("k", "x", "-x AS a", "x * x AS b", "rint(x) AS c")
+    together = aggregate(wide, ["k"], dict.fromkeys("xabc", STATISTICS)).toArrow()
+    for column in "xc":
+        alone = aggregate(wide, ["k"], {column: STATISTICS})
+        assert_same_rows(together.select(alone.columns), alone)
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_distinct_counts_of_odd_values_are_alike_in_small_and_crowded_groups(strained, copies):
+    odd = [(0.0, "a"), (-0.0, "A"), (np.nan, ""), (-np.nan, "a "), (np.inf, None), (None, "a")]
+    table = small_table(strained, [(1, *row) for row in odd] * copies, "k int, x double, t string")
+    assert rows(aggregate(table, ["k"], dict.fromkeys("xt", ["nunique"]))) == [(1, 3, 4)]
+
+
 def test_uncorrected_shape_on_request(spark):
     table = small_table(spark, [(1, x) for x in (1, 2, 4, 10)], "k int, x int")
     found = aggregate(table, ["k"], {"x": ["skew"]}, bias=True).first()
@@ -59,9 +76,8 @@ def test_uncorrected_shape_on_request(spark):
 def test_quantiles_stay_exact_when_crowded_groups_are_too_many_to_list(strained, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED", 2)
     values = skewed_values()
-    result = group_quantiles(
-        small_table(strained, values, "k string, x double"), ["k"], ["x"], [0, 0.3, 1]
-    )
+    groups = skew.Groups(small_table(strained, values, "k string, x double"), ["k"])
+    result = group_quantiles(groups, ["x"], [0, 0.3, 1])
     assert "collect_list" not in plan(result)
     found = dict(result.collect())
     assert len(found) == 13

@@ -35,8 +35,16 @@ def test_simple_blocks_shuffle_once_and_read_little(spark, small_dir, name):
     assert "merchant_id" not in text
 
 
-def test_the_card_profile_counts_distinct_values_without_copying_rows(spark, small_dir):
-    assert "Expand" not in block_plan(spark, small_dir, "card_profile")
+@pytest.mark.parametrize("name", ["card_profile", "merchant_activity"])
+def test_distinct_values_are_counted_without_copying_rows(spark, small_dir, name):
+    assert "Expand" not in block_plan(spark, small_dir, name)
+
+
+@pytest.mark.parametrize("name", ["card_profile", "trailing_ratios"])
+def test_wide_blocks_shuffle_purchases_instead_of_their_state(spark, small_dir, name):
+    lines = block_plan(spark, small_dir, name).splitlines()
+    (partial,) = (index for index, line in enumerate(lines) if "partial_sum" in line)
+    assert "Exchange" not in lines[partial - 1] and "REPARTITION_BY_COL" in lines[partial + 1]
 
 
 def test_the_variance_profile_fits_default_code_generation(spark, small_dir):
