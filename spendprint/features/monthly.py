@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendprint.domain import CARD, HISTORY_END, HISTORY_START, MERCHANT
+from spendprint.domain import CARD, HISTORY_END, HISTORY_START, LAST_PURCHASE_DAY, MERCHANT
 from spendprint.features.profiles import log_amount
 from spendprint.functions.dates import month_start, month_starts
 from spendprint.functions.naming import literal
@@ -19,6 +19,7 @@ from spendprint.operators.aggregate import aggregate
 
 MONTH = "month_start"
 HISTORY_MONTHS = tuple(month_starts(HISTORY_START, HISTORY_END))
+LATER_MONTHS = tuple(month_starts(HISTORY_END, LAST_PURCHASE_DAY)[1:])
 REPURCHASE_STATS = ("min", "max", "mean", "std", "count")
 
 

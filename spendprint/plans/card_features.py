@@ -7,6 +7,7 @@ from spendprint.features import cards, compact, cross_period, monthly, profiles,
 from spendprint.features.cleaning import clean_purchases
 from spendprint.models.pca import with_principal_components
 from spendprint.operators.aggregate import Spec, aggregate
+from spendprint.operators.columns import add_prefix
 from spendprint.operators.joins import stack, stack_labelled
 from spendprint.session import in_parallel
 from spendprint.sources.inputs import Inputs
@@ -60,12 +61,21 @@ def compact_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def combined_repurchase_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """The distribution of each card's visits per merchant in each month of both periods."""
-    inputs = Inputs(spark, input_dir)
-    purchases = stack(clean_purchases(inputs.purchases(period), period) for period in PERIODS)
+    purchases = _all_purchases(Inputs(spark, input_dir))
     stats = ["count", "min", "max", "mean", "median", "std", "var", "skew"]
     return monthly.visit_stats(monthly.merchant_visits(purchases), stats)
 
 
+def extended_approval_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The running sum of each card's monthly approval rates over both periods together.
+
+    The months after the history record no declines, so each of them adds 1 for every card.
+    """
+    purchases = _all_purchases(Inputs(spark, input_dir))
+    rates = monthly.cumulative_approval_rate(purchases, assume_approved=monthly.LATER_MONTHS)
+    return add_prefix(rates, "all_", [CARD])
+
+
 def card_distribution_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Moments and exact quartiles of each card's installments, lags and amounts, as stored."""
     history = Inputs(spark, input_dir).purchases(HIST)
@@ -84,6 +94,10 @@ def custom_card_function(spark: SparkSession, input_dir: str) -> DataFrame:
     return sequences.purchase_rhythm(history)
 
 
+def _all_purchases(inputs: Inputs) -> DataFrame:
+    return stack(clean_purchases(inputs.purchases(period), period) for period in PERIODS)
+
+
 def _variance_profiles(inputs: Inputs, spec: Spec) -> dict[str, DataFrame]:
     def profile(period: str) -> tuple[str, DataFrame]:
         purchases = clean_purchases(inputs.purchases(period), period)

@@ -210,3 +210,20 @@ PURCHASE_RHYTHM = f"""
         FROM ordered GROUP BY card_id, stretch)
     GROUP BY card_id
 """
+
+_MONTHS = [(2017 + index // 12, index % 12 + 1) for index in range(16)]
+_RATE_UNTIL = """
+    sum(if(month_start BETWEEN '2017-01-01' AND make_date({0[0]}, {0[1]}, 1), rate, 0))
+        AS all_{0[1]}_{0[0]}_rate
+"""
+EXTENDED_APPROVAL_RATE = f"""
+    WITH observed AS (
+        SELECT card_id, month_start, avg((authorized_flag = 'Y')::INT) AS rate
+        FROM {PURCHASES} GROUP BY ALL),
+    approved AS (SELECT DISTINCT card_id FROM observed WHERE rate > 0),
+    rates AS (
+        SELECT * FROM observed SEMI JOIN approved USING (card_id) WHERE month_start < '2018-03-01'
+        UNION ALL
+        SELECT card_id, unnest([DATE '2018-03-01', DATE '2018-04-01']), 1 FROM approved)
+    SELECT card_id, {each(_RATE_UNTIL, _MONTHS)} FROM rates GROUP BY card_id
+"""

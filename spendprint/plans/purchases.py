@@ -1,5 +1,7 @@
 """Jobs that derive, encode and export values of the individual purchases."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,7 @@ _SPARSE_FIELDS = (
     "state_id",
     "subsector_id",
 )
+_SPARSE_NUMBERS = ("installments", "month_lag")
 
 
 def purchase_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -126,12 +129,29 @@ def export_sparse_rows(
     The label is the whole part of the logarithmic amount. Writes the text files ``sparse_rows``, in
     row order, and the list of fields ``sparse_fields``.
     """
-    history, output = _log_history(spark, input_dir), Store(spark, output_dir)
+    return _export_sparse(_log_history(spark, input_dir), Store(spark, output_dir))
+
+
+def sparse_rows_with_numbers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """`export_sparse_rows` with the installment count and the month lag as numeric fields.
+
+    They come first, as ``field:field:value``, and a sentinel count is left out. The files go into
+    the folder ``with_numbers``.
+    """
+    history = profiles.without_sentinels(_log_history(spark, input_dir))
+    output = Store(spark, output_dir).section("with_numbers")
+    return _export_sparse(history, output, _SPARSE_NUMBERS)
+
+
+def _export_sparse(history: DataFrame, output: Store, numbers: Sequence[str] = ()) -> DataFrame:
+    categories = [name for name in _SPARSE_FIELDS if name not in numbers]
     # Sorting reads its input twice, once for a sample, so the lines are put together beforehand.
-    rows = materialize(sparse_rows(history, "log_amount", _SPARSE_FIELDS, ROW))
+    rows = materialize(sparse_rows(history, "log_amount", categories, ROW, numbers))
     with output.replacing("sparse_rows") as version:
         write_sparse_rows(rows, ROW, version.path())
-    save_manifest(output, "sparse_fields", _SPARSE_FIELDS)
+    save_manifest(output, "sparse_fields", [*numbers, *categories])
     return rows
 
 

@@ -59,16 +59,30 @@ _FIELDS = """
     state_id subsector_id
 """.split()
 
-SPARSE_ROWS = f"""
-    WITH items AS (
-        SELECT row_no, trunc(log_amount)::INT AS label, unnest(range(9)) AS field,
-               unnest([{each("{0}::VARCHAR", _FIELDS)}]) AS level
-        FROM {HISTORY}),
-    seen AS (SELECT *, min(row_no) OVER (PARTITION BY field, level) AS first_row FROM items),
-    numbered AS (SELECT *, dense_rank() OVER (ORDER BY first_row, field) AS code FROM seen)
-    SELECT row_no, label,
-           label || ' ' || string_agg(field || ':' || code || ':1', ' ' ORDER BY field)
-               AS sparse_line
-    FROM numbered
-    GROUP BY row_no, label
-"""
+
+def _sparse_rows(*numbers: str) -> str:
+    fields, skipped = [name for name in _FIELDS if name not in numbers], len(numbers)
+    start = ["label", *(f"'{field}:{field}:' || {name}" for field, name in enumerate(numbers))]
+    return f"""
+        WITH counted AS (
+            SELECT * REPLACE (nullif(nullif(installments, -1), 999) AS installments)
+            FROM {HISTORY}),
+        items AS (
+            SELECT row_no, trunc(log_amount)::INT AS label,
+                   concat_ws(' ', {", ".join(start)}) AS line_start,
+                   unnest(range({len(fields)})) + {skipped} AS field,
+                   unnest([{each("{0}::VARCHAR", fields)}]) AS level
+            FROM counted),
+        seen AS (SELECT *, min(row_no) OVER (PARTITION BY field, level) AS first_row FROM items),
+        numbered AS (
+            SELECT *, dense_rank() OVER (ORDER BY first_row, field) + {skipped} AS code FROM seen)
+        SELECT row_no, label,
+               line_start || ' ' || string_agg(field || ':' || code || ':1', ' ' ORDER BY field)
+                   AS sparse_line
+        FROM numbered
+        GROUP BY row_no, label, line_start
+    """
+
+
+SPARSE_ROWS = _sparse_rows()
+SPARSE_ROWS_WITH_NUMBERS = _sparse_rows("installments", "month_lag")

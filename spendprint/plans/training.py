@@ -131,6 +131,45 @@ def feature_importance_report(
     return run.report_importance(measure, settings.folds, top, threshold)
 
 
+def learning_curves(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    manifest: str = "main",
+    rate: float = STANDARD.rate,
+    max_trees: int = 2 * QUICK_TREES,
+) -> DataFrame:
+    """Follow each fold's held-out error tree by tree, to choose a rate and a number of trees.
+
+    ``chosen`` marks the size that early stopping keeps. Where that is the last one, more trees are
+    likely to help. The table is also written as ``runs/learning/learning_curves``.
+    """
+    inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
+    settings = STANDARD.changed(rate=rate, max_trees=max_trees)
+    features = manifest_features(inputs, output, manifest)
+    (table,) = training_tables(inputs, matrix_of(output, features), [settings])
+    return ModelRun(output, "learning").report_learning(cross_validate(table, features, settings))
+
+
+def saved_model_predictions(
+    spark: SparkSession, input_dir: str, output_dir: str, *, run: str = "boosted"
+) -> DataFrame:
+    """Predict the unlabelled cards with the saved models of an earlier ``run``, without fitting.
+
+    The features are computed from the present input, so cards and purchases that arrived after the
+    run count too. The input must still list the labelled cards, on which the outlier encodings and
+    the principal component are based. Stores and returns ``runs/<run>/rescored``.
+    """
+    output = Store(spark, output_dir)
+    saved = ModelRun(output, run)
+    fitted = saved.load_models()
+    table = matrix_of(output, fitted.features)(Inputs(spark, input_dir))
+    unlabelled = table.where(F.isnull(TARGET)).withColumn(FOLD, F.lit(None).cast("int"))
+    with wide_aggregates(spark):
+        return saved.results.write("rescored", fitted.predict(unlabelled).select(CARD, PREDICTION))
+
+
 def raw_to_predictions(
     spark: SparkSession,
     input_dir: str,

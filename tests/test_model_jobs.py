@@ -129,6 +129,28 @@ def test_importance_ranks_every_feature_of_the_manifest(outcome):
     assert outcome.csv("importance", "importance").importance.is_monotonic_decreasing
 
 
+@of(training.learning_curves)
+def test_learning_curves_mark_the_best_size_of_each_fold(outcome, cards):
+    curves = outcome.result.sort_values(["fold", "trees"], ignore_index=True)
+    assert curves.trees.tolist() == list(range(1, 11)) * 5
+    assert list(curves.index[curves.chosen]) == list(curves.groupby("fold").rmse.idxmin())
+    assert curves.rmse[curves.chosen].mean() < cards.target.std(ddof=0)
+    written = outcome.csv("learning", "learning_curves")
+    pd.testing.assert_frame_equal(written, curves, check_dtype=False)
+
+
+@of(training.boosted_cv)
+def test_saved_models_repeat_the_predictions_of_their_run(spark, medium_dir, outcome):
+    again = training.saved_model_predictions(spark, medium_dir, outcome.output.root)
+    unlabelled = outcome.result[outcome.result.target.isna()].set_index("card_id").prediction
+    assert dict(again.collect()) == pytest.approx(unlabelled.to_dict())
+
+
+def test_predicting_needs_a_saved_run(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="models"):
+        training.saved_model_predictions(spark, small_dir, str(tmp_path))
+
+
 @of(training.raw_to_predictions)
 def test_the_whole_run_fills_the_template_and_a_restart_redoes_nothing(
     spark, medium_dir, outcome, cards

@@ -102,6 +102,16 @@ def test_fitting_goes_on_while_it_helps_and_no_longer(planted):
     assert fold_scores(stopped.predict(planted)).first().rmse_mean == pytest.approx(stopped.rmse)
 
 
+def test_a_further_tree_takes_away_the_rate_times_the_residual(spark):
+    cells = [(a, b, fold) for a in (0, 1) for b in (0, 1) for fold in (1, 2, 3)] * 5
+    cards = [(f"C_{n}", 10.0 * a + 2 * b, a, b, fold) for n, (a, b, fold) in enumerate(cells)]
+    table = small_table(spark, cards, "card_id string, target double, a int, b int, fold int")
+    settings = SMALL_MODEL.changed(depth=1, rate=0.25, row_share=1.0)
+    # The first stump explains a, and leaves every card a residual of 1 or -1.
+    for each in boosting.cross_validate(table, ["a", "b"], settings).models:
+        assert each.curve == pytest.approx([1, 0.75, 0.75**2])
+
+
 def test_an_empty_fold_is_refused(planted):
     with pytest.raises(ValueError, match="at least one labelled row"):
         boosting.cross_validate(planted.where("fold <> 2"), FEATURES, SMALL_MODEL)
@@ -139,6 +149,24 @@ def test_forward_selection_keeps_only_strict_improvements():
     assert verdicts(start=["b"]) == [("c", 2)]
 
 
+def test_a_restarted_search_repeats_no_finished_trial(spark, tmp_path):
+    tried = []
+
+    def error_of(features):
+        tried.append("".join(features))
+        return 1 / len(features)
+
+    def steps(inputs):
+        trials = Store(spark, tmp_path).made_from(inputs)
+        return search.forward_select(["a", "b", "c"], search.remembered(error_of, trials))
+
+    first = next(steps("january"))
+    assert list(steps("january"))[0] == first
+    assert tried == ["a", "ab", "abc"]
+    next(steps("february"))
+    assert tried[3:] == ["a"]
+
+
 def test_subspaces_hold_the_base_and_vary_with_the_seed():
     known = [f"f{number}" for number in range(99)]
     first, again, other = (search.draw_subspace(["f7"], known, 20, seed) for seed in "aab")
