@@ -17,6 +17,7 @@ from spendprint.functions.dates import CALENDAR_SPANS, calendar_parts
 from spendprint.functions.naming import level_name
 from spendprint.operators.aggregate import Spec, aggregate, measure_spans, output_names
 from spendprint.operators.joins import stack
+from spendprint.operators.reshape import widen
 
 # Here a missing value is a level of its own instead of joining the most common one.
 _DEFAULTS = {MERCHANT: "ONLINE", "category_2": 0.0}
@@ -79,7 +80,7 @@ def one_row_per_card(profile: DataFrame) -> DataFrame:
         for segment, columns in SEGMENT_COLUMNS.items()
         for column in columns
     ]
-    return profile.groupBy(CARD).agg(*map(F.expr, cells))
+    return widen(profile, CARD, cells)
 
 
 def _values(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from spendprint.functions.dates import month_start, month_starts
 from spendprint.functions.naming import literal
 from spendprint.functions.statistics import denoised
 from spendprint.operators.aggregate import aggregate
+from spendprint.operators.reshape import widen
 
 MONTH = "month_start"
 HISTORY_MONTHS = tuple(month_starts(HISTORY_START, HISTORY_END))
@@ -62,16 +63,9 @@ def cumulative_approval_rate(
     sums = {month: total_until(month) for month in months}
     for added, month in enumerate(assume_approved, start=1):
         sums[month] = f"{total_until(months[-1])} + {added}"
-    return (
-        monthly_approval(purchases)
-        .groupBy(CARD)
-        .agg(
-            F.sum("approved_purchases").alias("_approved"),
-            *(F.expr(total).alias(f"{_month_name(month)}_rate") for month, total in sums.items()),
-        )
-        .where("_approved > 0")
-        .drop("_approved")
-    )
+    cells = [f"{total} AS `{_month_name(month)}_rate`" for month, total in sums.items()]
+    cells.append("sum(approved_purchases) AS _approved")
+    return widen(monthly_approval(purchases), CARD, cells).where("_approved > 0").drop("_approved")
 
 
 def merchant_visits(purchases: DataFrame) -> DataFrame:
@@ -92,7 +86,7 @@ def repurchase_stats(purchases: DataFrame, months: Sequence[date] = HISTORY_MONT
         for stat in REPURCHASE_STATS
         for month in months
     ]
-    return visit_stats(merchant_visits(purchases)).groupBy(CARD).agg(*map(F.expr, cells))
+    return widen(visit_stats(merchant_visits(purchases)), CARD, cells)
 
 
 def repurchase_by_month(block: DataFrame, months: Sequence[date] = HISTORY_MONTHS) -> DataFrame:

@@ -55,6 +55,14 @@ def pivot(
     return df.groupBy(*keys).agg(*map(F.expr, cells))
 
 
+def widen(df: DataFrame, key: str, cells: Iterable[str]) -> DataFrame:
+    """Lay a few rows per key, such as one per month, side by side as the SQL aggregates ``cells``.
+
+    The rows are moved first. Aggregated before the shuffle, each would carry a slot for every cell.
+    """
+    return df.repartition(key).groupBy(key).agg(*map(F.expr, cells))
+
+
 def unpivot_features(df: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per input row and feature: ``slot``, ``feature_name`` and ``feature_value``.
 

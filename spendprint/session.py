@@ -26,6 +26,8 @@ _WIDE_SETTINGS = {
     # A profile keeps over 100 numbers per card, at which whole-stage code generation would stop and
     # the aggregate would take several times as long.
     "spark.sql.codegen.maxFields": "250",
+    # Both periods generate the same code, which is compiled once if its class names agree too.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Spark describes a plan anew after each of its stages, by default listing every column.
     "spark.sql.ui.explainMode": "simple",
 }

@@ -37,8 +37,12 @@ def catch_up(stream: DataFrame, store: Store, name: str, sink: Sink) -> None:
     """Pass everything that has arrived since the last call to ``sink``, in batches, and stop.
 
     After a failure Spark repeats the unfinished batch under its old label, by which the sink knows
-    whether it already has those rows.
+    whether it already has those rows. Without the saved progress the labels would start over and
+    stand for other rows, so a table that has lost it is refused.
     """
+    progress = f"{store.root}/{name}/progress"
+    if store.has(name) and not store.files.exists(progress):
+        raise FileNotFoundError(f"{progress} is missing; restore it or use a new output folder")
 
     def deliver(batch: DataFrame, number: int) -> None:
         if not sink(f"batch-{number}", batch):
@@ -49,7 +53,7 @@ def catch_up(stream: DataFrame, store: Store, name: str, sink: Sink) -> None:
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(deliver)
-            .option("checkpointLocation", f"{store.root}/{name}/progress")
+            .option("checkpointLocation", progress)
             .trigger(availableNow=True)
             .start()
         )
