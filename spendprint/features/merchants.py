@@ -75,4 +75,5 @@ def _per_card(
     enriched = enrich(purchases.select(CARD, MERCHANT), first_listings(merchants, spec), zero_fill)
     # The merchant list holds every value that a purchase can get, and is far smaller to measure.
     counted = [name for name, stats in spec.items() if "nunique" in stats and name not in zero_fill]
-    return aggregate(enriched, [CARD], spec, spans=measure_spans(merchants, counted))
+    spans = measure_spans(merchants, counted)
+    return aggregate(enriched, [CARD], spec, spans=spans, source=purchases)

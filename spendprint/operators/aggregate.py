@@ -40,6 +40,7 @@ def aggregate(
     prefix: str = "",
     *,
     spans: Mapping[str, int | None] | None = None,
+    source: DataFrame | None = None,
     flat_below: float = NOISE,
     bias: bool = False,
 ) -> DataFrame:
@@ -50,6 +51,7 @@ def aggregate(
 
     Distinct codes of a narrow range are counted in a bitmap, which saves their shuffle. ``spans``
     can state the result of `measure_spans` for columns where it is known, to save measuring them.
+    Likewise, ``source`` can give the same rows before any lookups, to find crowded groups in.
     """
     unknown = {name for names in spec.values() for name in names} - set(STATISTICS)
     if unknown:
@@ -77,7 +79,7 @@ def aggregate(
             else:
                 shuffled[output] = column
 
-    groups = Groups(rows, keys)
+    groups = Groups(rows, keys, source)
     arranged = groups.clustered() if len(merged) >= _MANY_STATISTICS else rows
     result = arranged.groupBy(*keys).agg(F.count("*").alias("_rows"), *map(F.expr, merged))
     if shuffled:

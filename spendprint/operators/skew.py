@@ -50,16 +50,22 @@ def in_key_order(df: DataFrame, key: str, unique: str) -> DataFrame:
 
 
 class Groups:
-    """The rows of a table by key. The crowded groups are looked for once, when first needed."""
+    """The rows of a table by key. The crowded groups are looked for once, when first needed.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    ``source`` may give the same rows before any lookups, where that search costs no join.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+    ) -> None:
         self.rows = rows
         self.keys = list(keys)
+        self._source = rows if source is None else source
 
     @cached_property
     def crowded(self) -> dict[int, int]:
         """The table's `crowded_groups`."""
-        return crowded_groups(self.rows, self.keys)
+        return crowded_groups(self._source, self.keys)
 
     def clustered(self) -> DataFrame:
         """The rows, with each small group in one task and each crowded one spread over many.

@@ -157,9 +157,10 @@ def saved_model_predictions(
 ) -> DataFrame:
     """Predict the unlabelled cards with the saved models of an earlier ``run``, without fitting.
 
-    The features are computed from the present input, so cards and purchases that arrived after the
-    run count too. The input must still list the labelled cards, on which the outlier encodings and
-    the principal component are based. Stores and returns ``runs/<run>/rescored``.
+    The run has to be one on features of the training matrix. They are computed from the present
+    input, so cards and purchases that arrived after the run count too. The input must still list
+    the labelled cards, on which the outlier encodings and the principal component are based.
+    Stores and returns ``runs/<run>/rescored``.
     """
     output = Store(spark, output_dir)
     saved = ModelRun(output, run)
