@@ -7,12 +7,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-import spendprint
+from spendprint.sources.shipping import ship_library
 
 Rows = Mapping[str, np.ndarray]
 Summary = Mapping[str, object]
@@ -39,9 +39,7 @@ def apply_per_group(
     pieces. Without it a group has to be held by one task, so one of more than ``max_group_rows``
     rows is an error.
     """
-    # The library's functions travel with the job, so executors need not have it installed.
-    cloudpickle.register_pickle_by_value(spendprint)
-
+    ship_library(df.sparkSession)
     keys = list(keys)
     rows = df.dropna(subset=keys)
     result = StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(schema)])

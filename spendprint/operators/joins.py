@@ -31,6 +31,17 @@ def lookup(
     return _salted_join(facts, dimension, keys)
 
 
+def matched(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lookup`, keeping only the facts whose key is in the dimension."""
+    found = lookup(facts, dimension.withColumn("_found", F.lit(True)), keys)
+    return found.where("_found").drop("_found")
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table is measured to be within the session's limit for broadcasts."""
+    return table_bytes(df) <= limit(df.sparkSession, BROADCAST_BYTES)
+
+
 def table_bytes(df: DataFrame) -> int:
     """About how much memory a table takes, measured from its rows."""
     return df.agg(F.sum(row_bytes(df))).first()[0] or 0

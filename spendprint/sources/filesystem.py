@@ -55,10 +55,14 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         unfinished = f"{path}.unfinished"
         stream = self._fs.create(self._path(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, path)
