@@ -24,7 +24,7 @@ from spendprint.llm.batches import (
     raw_bytes,
     unpack_ids,
 )
-from spendprint.llm.columns import whole_text
+from spendprint.llm.columns import whole_text, with_fields
 from spendprint.llm.merge_tree import NO_SYMBOL, Merges
 from spendprint.llm.tokenizer_files import TokenizerFile, economical
 
@@ -72,6 +72,18 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return encoded.withColumn("decoded", text)
 
 
+def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task where those two would need two."""
+    _require_supported(json.loads(tokenizer.content))
+
+    def bpe_both_ways(texts: pa.Array) -> pa.Array:
+        ids = _vocabulary(tokenizer).encode(texts)
+        return pa.StructArray.from_arrays([ids, _vocabulary(tokenizer).decode(ids)], names)
+
+    names, kinds = ["ids", "decoded"], "struct<ids: binary, decoded: string>"
+    return with_fields(docs, by_slices(docs.sparkSession, bpe_both_ways, whole_text(), kinds), names)
+
+
 class Vocabulary:
     """The tokens and merges of a file, ready for encoding and decoding batches."""
 

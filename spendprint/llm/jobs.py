@@ -83,8 +83,7 @@ def bpe_round_trip(
     spark: SparkSession, input_dir: str, *, tokenizer: str = WORD_TOKENIZER
 ) -> DataFrame:
     """Encode and decode every document, and report its token count and the digests of both."""
-    file = TokenizerFile.read(tokenizer)
-    decoded = bpe.decode(bpe.encode(read_table(spark, input_dir, "documents"), file), file)
+    decoded = bpe.round_trip(read_table(spark, input_dir, "documents"), TokenizerFile.read(tokenizer))
     return decoded.select(
         "doc_id",
         id_count(F.col("ids")).alias("n_tokens"),

@@ -19,7 +19,8 @@ from spendprint.llm.batches import binaries, coded_words, offsets_of, pack_ids,
 # From strings to their packed token ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 48 << 20
+_MEMO_CHUNK_WORDS = 1 << 16
 # The tokenizers library holds some hundred bytes per byte of text.
 _LIBRARY_SLICE_BYTES = 128 << 10
 
@@ -93,7 +94,7 @@ class WordMemo:
 
     def __init__(self, encode: Encoder, capacity: int = _MEMO_BYTES) -> None:
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         distinct, codes, offsets = coded_words(texts.cast(pa.string()))
@@ -107,15 +108,21 @@ class WordMemo:
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
         new_ids = self._encode(new_words)
-        ids = pa.concat_arrays([self._ids.filter(found.is_valid()), new_ids])
+        ids = pa.concat_arrays([*self._ids.filter(found.is_valid()).chunks, new_ids])
         if self._words.nbytes + self._ids.nbytes < self._capacity:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+            self._words, self._ids = _appended(self._words, new_words), _appended(self._ids, new_ids)
         places = np.empty(len(words), np.int64)
         places[np.concatenate([known, unknown])] = np.arange(len(words))
         return ids.take(places)
 
 
+def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Extend an array without copying more than its last chunk, which would fragment the heap."""
+    *chunks, last = values.chunks or [more[:0]]
+    tail = [pa.concat_arrays([last, more])] if len(last) < _MEMO_CHUNK_WORDS else [last, more]
+    return pa.chunked_array([*chunks, *tail])
+
+
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether a text's ids are known to be those of its words, one after the other."""
 
