@@ -2,89 +2,91 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from spendprint.sources.scratch import materialize
 from spendprint.sources.shipping import ship_library
 
 Rows = Mapping[str, np.ndarray]
 Summary = Mapping[str, object]
 
 _OUTPUT_BATCH_ROWS = 10_000
+_RANGE = "_range"
 
 
 def apply_per_group(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    function: Callable[[Rows], Summary],
+    function: Callable[[Rows], Summary] | Callable[[Iterator[Rows]], Summary],
     schema: str,
     merge: Callable[[Summary, Summary], Summary] | None = None,
-    max_group_rows: int = 5_000_000,
 ) -> DataFrame:
     """One row per group: its keys, and the columns in ``schema`` as ``function`` returns them.
 
-    The function gets the group's rows, sorted by ``order``, as one NumPy array per column.
-    ``pandas.DataFrame(rows)`` makes a table of them. Rows with a null key are dropped.
+    A group's rows, sorted by ``order``, come in pieces of bounded size, each as one NumPy array per
+    column; ``pandas.DataFrame(piece)`` makes a table of one. Rows with a null key are dropped.
 
-    With ``merge``, groups may be of any size. A large one is cut into consecutive pieces that are
-    summarised by different tasks, and ``merge(earlier, later)`` joins the summaries of neighbouring
-    pieces. Without it a group has to be held by one task, so one of more than ``max_group_rows``
-    rows is an error.
+    Without ``merge``, the function gets an iterator over all pieces of a group, so that a group of any
+    size streams through one task. With it, the function gets a single piece, and
+    ``merge(earlier, later)`` joins the summaries of neighbouring ones, so that many tasks can share
+    a large group.
     """
     ship_library(df.sparkSession)
     keys = list(keys)
     rows = df.dropna(subset=keys)
     result = StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(schema)])
-    pieces = StructType([*result, StructField("_piece", IntegerType())])
-    arrow_result, arrow_pieces = to_arrow_schema(result), to_arrow_schema(pieces)
-    row_limit = None if merge else max_group_rows
+    marked = StructType([*result, StructField(_RANGE, IntegerType())])
+    arrow_result, arrow_marked = to_arrow_schema(result), to_arrow_schema(marked)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = TaskContext.get().partitionId()
-        groups = _groups(batches, keys, row_limit)
-        summaries = ({**function(group), **key, "_piece": piece} for key, group in groups)
-        return _batched(summaries, arrow_pieces)
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = ({**function(pieces), **key} for key, pieces in _groups(batches, keys))
+        return _batched(summaries, arrow_result)
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def range_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = _groups(batches, keys)
+        summaries = ({**reduce(merge, map(function, pieces)), **key} for key, pieces in groups)
+        return _batched(_with_ends_marked(summaries, TaskContext.get().partitionId()), arrow_marked)
+
+    def cut_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = (summary for batch in batches for summary in batch.to_pylist())
         groups = groupby(summaries, lambda summary: {name: summary[name] for name in keys})
         return _batched(({**reduce(merge, parts), **key} for key, parts in groups), arrow_result)
 
     spread = rows.repartitionByRange(*keys, *order) if merge else rows.repartition(*keys)
-    summaries = spread.sortWithinPartitions(*keys, *order).mapInArrow(summarise, pieces)
+    ordered = spread.sortWithinPartitions(*keys, *order)
     if not merge:
-        return summaries.drop("_piece")
-    neighbours = summaries.repartition(*keys).sortWithinPartitions(*keys, "_piece")
-    return neighbours.mapInArrow(combine, result)
+        return ordered.mapInArrow(whole_groups, result)
+    summaries = materialize(ordered.mapInArrow(range_of_groups, marked))
+    ends = summaries.dropna(subset=_RANGE).repartition(*keys).sortWithinPartitions(*keys, _RANGE)
+    return summaries.where(F.isnull(_RANGE)).drop(_RANGE).union(ends.mapInArrow(cut_groups, result))
 
 
 def _groups(
-    batches: Iterator[pa.RecordBatch], keys: list[str], row_limit: int | None
-) -> Iterator[tuple[dict, Rows]]:
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[dict, Iterator[Rows]]]:
     """The groups in a sorted partition.
 
     Converting whole batches and slicing them costs far less than `applyInPandas`, which sends
     every group, however small, to Python as a stream of its own.
     """
     runs = (run for batch in batches for run in _runs(batch, keys))
-    for key, parts in groupby(runs, itemgetter(0)):
-        held, size = [], 0
-        for _, run in parts:
-            size += len(run[keys[0]])
-            if row_limit is not None and size > row_limit:
-                raise ValueError(f"group {key} has over {row_limit} rows; supply a merge function")
-            held.append(run)
-        if len(held) > 1:
-            held = [{name: np.concatenate([run[name] for run in held]) for name in held[0]}]
-        yield key, held[0]
+    return ((key, map(itemgetter(1), pieces)) for key, pieces in groupby(runs, itemgetter(0)))
+
+
+def _with_ends_marked(summaries: Iterator[Summary], number: int) -> Iterator[Summary]:
+    """Give a range's number to its first and last group, the only ones that it can have cut."""
+    for place, (summary, following) in enumerate(pairwise(chain(summaries, [None]))):
+        yield {**summary, _RANGE: number if place == 0 or following is None else None}
 
 
 def _runs(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[dict, Rows]]:

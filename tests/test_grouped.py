@@ -1,8 +1,6 @@
 from itertools import product
 
 import numpy as np
-import pytest
-from pyspark.errors import PythonException
 
 from spendprint.features.sequences import merge_rhythms, summarise_rhythm
 from spendprint.operators.grouped import apply_per_group
@@ -16,15 +14,16 @@ def events(session):
     )
 
 
-def test_a_function_sees_its_whole_group_in_order(strained):
-    def listed(group):
-        return {"seen": group["n"].tolist(), "first": group["n"][0]}
+def test_a_function_sees_its_whole_group_in_order_and_in_small_pieces(strained):
+    def listed(pieces):
+        seen = [piece["n"].tolist() for piece in pieces]
+        return {"seen": sum(seen, []), "held": max(map(len, seen))}
 
     with scoped_settings(strained, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         found = rows(
-            apply_per_group(events(strained), ["k"], ["n"], listed, "seen array<bigint>, first int")
+            apply_per_group(events(strained), ["k"], ["n"], listed, "seen array<bigint>, held int")
         )
-    assert found == [(0, list(range(250)), 0), *((n, [n], n) for n in range(250, 299))]
+    assert found == [(0, list(range(250)), 7), *((n, [n], 1) for n in range(250, 299))]
 
 
 def test_a_mergeable_function_shares_out_a_busy_group(strained):
@@ -41,14 +40,6 @@ def test_a_mergeable_function_shares_out_a_busy_group(strained):
     assert len(others) == 49
 
 
-def test_an_oversized_group_without_merge_is_refused(spark):
-    result = apply_per_group(
-        events(spark), ["k"], ["n"], lambda g: {"x": 1}, "x int", max_group_rows=99
-    )
-    with pytest.raises(PythonException, match="supply a merge function"):
-        result.collect()
-
-
 def test_rhythms_merge_to_the_whole_wherever_they_are_cut():
     times = np.array([0, 5, 5, 90, 100], "datetime64[s]")
 
