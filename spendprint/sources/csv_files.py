@@ -3,23 +3,26 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from spendprint.domain import ROW, TARGET
-from spendprint.operators.joins import stack
+from spendprint.operators.joins import lookup, stack
 from spendprint.operators.ordering import with_position
 from spendprint.sources.schemas import SchemaError
+from spendprint.sources.scratch import materialize
 from spendprint.sources.store import Store
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"'}
+_LINE_END = "\n"
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write a new folder of CSV files with headers."""
     df.write.options(
         **_DIALECT,
+        lineSep=_LINE_END,
         compression=compression,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -47,19 +50,7 @@ def read_csv(
     Only the chosen ``columns`` are converted. Turn ``multiline`` off where no text holds a line
     break, so that Spark can split a large plain file among tasks.
     """
-    rows = (
-        spark.read.schema(schema)
-        .options(
-            **_DIALECT,
-            multiLine=multiline,
-            enforceSchema=False,
-            mode="FAILFAST",
-            # By default Spark reads quoted empty text as null too. With a marker that occurs in no
-            # file, only fields with nothing in them are null.
-            nullValue=uuid.uuid4().hex,
-        )
-        .csv(path)
-    )
+    rows = _reader(spark, multiline).schema(schema).csv(path, lineSep=_LINE_END)
     if columns is not None:
         rows = rows.select(*columns)
     return rows if limit is None else rows.limit(limit)
@@ -82,9 +73,7 @@ def read_exports(
     }
 
     def typed(path: str) -> DataFrame:
-        texts = spark.read.csv(
-            path, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST"
-        )
+        texts = _reader(spark, multiline).csv(path)
         if absent := {field.name for field in fields} - {*texts.columns, TARGET}:
             raise SchemaError(f"{path} lacks {', '.join(sorted(absent))}")
         values = dict(place)
@@ -96,6 +85,24 @@ def read_exports(
         return texts.select(*(value.alias(name) for name, value in values.items()))
 
     rows = stack(map(typed, paths))
-    if ROW in schema.names:
-        rows = with_position(rows, list(place), ROW)
-    return rows.select(*schema.names)
+    return (_numbered(rows) if ROW in schema.names else rows).select(*schema.names)
+
+
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return spark.read.options(
+        **_DIALECT,
+        multiLine=multiline,
+        enforceSchema=False,
+        mode="FAILFAST",
+        # By default Spark reads quoted empty text as null too. With a marker that occurs in no
+        # file, only fields with nothing in them are null.
+        nullValue=uuid.uuid4().hex,
+    )
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``row_no``. The lines of a split are in order already, so only their counts are moved."""
+    split = ["_file", "_split"]
+    sizes = rows.groupBy(*split).agg(F.count("*").alias("_lines"), F.min("_line").alias("_first"))
+    starts = materialize(with_position(materialize(sizes), split, "_start", weight="_lines"))
+    return lookup(rows, starts, split).withColumn(ROW, F.expr("_start + (_line - _first)"))
