@@ -85,15 +85,19 @@ def csv_export_reload(
 ) -> DataFrame:
     """Export the purchase history as gzip CSV files and read its main columns back from them.
 
-    Writes ``hist_transactions_csv``, which a rerun replaces.
+    Writes ``hist_transactions_csv``. A rerun replaces it if the history has changed, and otherwise
+    leaves the one copy that is there.
     """
-    history = Inputs(spark, input_dir).purchases(HIST)
-    # Compressing is slow and a gzip file cannot be split, so there should be one for every core.
-    cores = spark.sparkContext.defaultParallelism
-    if history.rdd.getNumPartitions() < cores:
-        history = history.repartition(cores, ROW)
-    folder = publish_csv(Store(spark, output_dir), "hist_transactions_csv", history, "gzip")
-    return read_csv(spark, folder, PURCHASES, _RELOADED)
+    inputs, name = Inputs(spark, input_dir), "hist_transactions_csv"
+    exports = Store(spark, output_dir).made_from(inputs.signature("hist_transactions"))
+    if not exports.has(name):
+        history = inputs.purchases(HIST)
+        # Compressing is slow and a gzip file cannot be split, so there should be one for every core.
+        cores = spark.sparkContext.defaultParallelism
+        if history.rdd.getNumPartitions() < cores:
+            history = history.repartition(cores, ROW)
+        publish_csv(exports, name, history, "gzip")
+    return read_csv(spark, exports.current(name).path(), PURCHASES, _RELOADED)
 
 
 def compact_input_tables(

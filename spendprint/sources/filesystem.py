@@ -1,7 +1,9 @@
 """Small file operations on whichever file system Spark reads a path from."""
 
+import hashlib
+import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,14 @@ class TemporaryFolder(NamedTuple):
     discard: Callable[[], object]
 
 
+class File(NamedTuple):
+    """A file's path, its length, and the millisecond at which it last changed."""
+
+    path: str
+    size: int
+    changed: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``: local disk, HDFS or an object store."""
 
@@ -36,14 +46,21 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def signature(self, path: str) -> tuple[int, int, int] | None:
-        """Bytes, files and time of change of a file or folder; ``None`` if it is missing."""
+    def files(self, path: str) -> Iterator[File]:
+        """The file at a path, or all files at any depth below it, without hidden ones."""
+        listing = self._fs.listFiles(self._path(path), True)
+        while listing.hasNext():
+            status = listing.next()
+            name = status.getPath().toString()
+            if not name.rpartition("/")[2].startswith(("_", ".")):
+                yield File(name, status.getLen(), status.getModificationTime())
+
+    def signature(self, path: str, changed_until: float = math.inf) -> str | None:
+        """A digest of the `files`, or of those not changed after a time; ``None`` without a path."""
         if not self.exists(path):
             return None
-        content = self._fs.getContentSummary(self._path(path))
-        changed = self._fs.getFileStatus(self._path(path)).getModificationTime()
-        # Object stores make up the times of folders.
-        return content.getLength(), content.getFileCount(), 0 if self.is_folder(path) else changed
+        listed = sorted(file for file in self.files(path) if file.changed <= changed_until)
+        return hashlib.sha256(repr(listed).encode()).hexdigest()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
