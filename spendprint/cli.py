@@ -1,9 +1,11 @@
 """The command line: one subcommand per job, with the job's keyword arguments as options."""
 
 import argparse
+import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -54,14 +56,16 @@ _OPTION_TYPES = {
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "*"},
+    Sequence[int]: {"nargs": "*", "type": int},
+    Sequence[float]: {"nargs": "*", "type": float},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and an input folder, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -69,39 +73,46 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(
         prog="spendprint", description="Run a job and store its result as OUTPUT/results/JOB."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("input_dir", metavar="INPUT", help="folder of input tables")
         command.add_argument("output_dir", metavar="OUTPUT", help="folder to write to")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    default=option.default,
-                    help="default: %(default)s",
-                    **_OPTION_TYPES[option.annotation],
-                )
+        for option, kind, default in _options(job):
+            shown = "default: the job's own" if default is argparse.SUPPRESS else "default: %(default)s"
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=default, help=shown, **_OPTION_TYPES[kind])
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Check the input tables, run one job, and store and show its result."""
-    options = vars(build_parser().parse_args(arguments))
-    name = options.pop("job")
-    job, spark = jobs()[name], build_session()
+    options = vars(build_parser(modules).parse_args(arguments))
+    name, output_dir = options.pop("job"), options["output_dir"]
+    job, spark = jobs(modules)[name], build_session()
 
     inputs = Inputs(spark, options["input_dir"])
     inputs.check(*inputs.present())
-    taken = inspect.signature(job).parameters
-    result = job(spark, **{key: value for key, value in options.items() if key in taken})
+    if "output_dir" not in inspect.signature(job).parameters:
+        del options["output_dir"]
+    result = job(spark, **options)
 
-    with Store(spark, options["output_dir"]).section("results").replacing(name) as version:
+    with Store(spark, output_dir).section("results").replacing(name) as version:
         version.write(result).show(10)
     print(version.path())
+
+
+def _options(job: Callable[..., DataFrame]) -> Iterator[tuple[str, object, object]]:
+    """A job's keyword arguments by name, type and default, with those behind its ``**settings``."""
+    for option in inspect.signature(job).parameters.values():
+        if option.kind is option.KEYWORD_ONLY:
+            yield option.name, option.annotation, option.default
+        elif option.kind is option.VAR_KEYWORD:
+            for described in option.annotation.__metadata__:
+                yield from ((x.name, x.type, argparse.SUPPRESS) for x in dataclasses.fields(described))

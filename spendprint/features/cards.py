@@ -9,7 +9,7 @@ from spendprint.domain import CARD, CARD_CODES, LAST_PURCHASE_DAY, SCORING_DAY
 from spendprint.functions.codes import outlier_flag
 from spendprint.functions.dates import elapsed_days
 from spendprint.functions.rowwise import row_stats
-from spendprint.operators.encode import target_encode
+from spendprint.operators.encode import label_totals, target_encode
 
 OUTLIER_ENCODINGS = [f"{code}_outliers_{stat}" for code in CARD_CODES for stat in ("mean", "sum")]
 
@@ -21,9 +21,19 @@ def with_age_and_outliers(cards: DataFrame, as_of: date = SCORING_DAY) -> DataFr
     )
 
 
-def prepare_cards(cards: DataFrame, as_of: date = SCORING_DAY) -> DataFrame:
-    """`with_age_and_outliers`, plus the share and number of outliers at each card code."""
-    return target_encode(with_age_and_outliers(cards, as_of), CARD_CODES, "outliers")
+def outlier_totals(cards: DataFrame) -> DataFrame:
+    """The labelled cards and the outliers among them at each level of each card code."""
+    return label_totals(with_age_and_outliers(cards), CARD_CODES, "outliers")
+
+
+def prepare_cards(
+    cards: DataFrame, as_of: date = SCORING_DAY, totals: DataFrame | None = None
+) -> DataFrame:
+    """`with_age_and_outliers`, plus the share and number of outliers at each card code.
+
+    They are counted among these cards, unless stored `outlier_totals` are given.
+    """
+    return target_encode(with_age_and_outliers(cards, as_of), CARD_CODES, "outliers", totals=totals)
 
 
 def tenure_features(cards: DataFrame, as_of: date = LAST_PURCHASE_DAY) -> DataFrame:

@@ -1,45 +1,58 @@
 """The feature blocks: named, separately stored groups of features with one row per card."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spendprint.domain import CARD, HIST, INSTALLMENT_COUNTS, LAGS, NEW, PERIODS
+from spendprint.domain import CARD, HIST, INSTALLMENT_COUNTS, LAGS, NEW, PERIODS, SCORING_DAY
 from spendprint.features import encodings, layouts, merchants, monthly, profiles, shares, trailing
-from spendprint.features.cleaning import CleanTables
+from spendprint.features.shared import SharedPurchases
 from spendprint.functions.naming import level_name
 from spendprint.operators.aggregate import SUM_MEAN_STD, Spec, output_names
-from spendprint.operators.columns import add_prefix, remove_prefix, select_features
+from spendprint.operators.columns import remove_prefix
 from spendprint.operators.joins import assemble, stack_labelled
+from spendprint.operators.tally import Tally
+
+# From a period's purchases and the model columns that are needed to what has to be tallied.
+Declaration = Callable[[SharedPurchases, Collection[str]], Tally]
 
 
 @dataclass(frozen=True)
 class Part:
     """One table of a block.
 
-    ``build`` takes the cleaned purchases of ``period`` and, if the block uses them, the merchants.
+    ``build`` takes the cleaned purchases of ``period``, followed by their smallest amount if the part
+    is ``logarithmic``. A part can share work with others by asking for less: with a ``tally`` it is
+    built from that tally's result, and with a ``merchant_spec`` from the `Visits` behind that.
+
     ``model_columns`` lists its columns if the part goes into the training matrix, so that a model
-    can tell which parts it needs without building any. A part with a ``profile`` specification is
-    built from that, or from as much of it as a model needs.
+    can tell which parts it needs without building any.
     """
 
     period: str
     prefix: str
-    build: Callable[..., DataFrame]
+    build: Callable[..., DataFrame] = lambda tallied: tallied
     model_columns: Sequence[str] = ()
-    profile: Spec | None = None
+    tally: Declaration | None = None
+    merchant_spec: Spec | None = None
+    logarithmic: bool = False
 
     @property
     def features(self) -> list[str]:
         """The part's columns in the training matrix."""
         return [self.prefix + name for name in self.model_columns]
 
+    @property
+    def tables(self) -> list[str]:
+        """The input tables that the part depends on."""
+        return [f"{self.period}_transactions", *(["merchants"] if self.merchant_spec else [])]
+
 
 @dataclass(frozen=True)
 class Block:
-    """Parts that are built and replaced together.
+    """Parts that are replaced together.
 
     Parts with the same columns are shown one below the other, told apart by ``stacked_by``. Others
     are shown side by side.
@@ -47,18 +60,6 @@ class Block:
 
     parts: Mapping[str, Part]
     stacked_by: str | None = None
-    uses_merchants: bool = False
-
-    def build(self, name: str, tables: CleanTables, without: Collection[str] = ()) -> DataFrame:
-        """One part, with prefixed columns, less the features listed in ``without``."""
-        part, options = self.parts[name], {}
-        if self.uses_merchants:
-            options["merchants"] = tables.merchants
-        if part.profile:
-            kept = [column for column in part.model_columns if part.prefix + column not in without]
-            options["spec"] = profiles.restricted(part.profile, kept)
-        built = part.build(tables.purchases[part.period], **options)
-        return select_features(add_prefix(built, part.prefix, [CARD]), [CARD], exclude=without)
 
     def as_one_table(self, built: Mapping[str, DataFrame]) -> DataFrame:
         """All parts together."""
@@ -76,37 +77,40 @@ def _by_period(parts: Iterable[Part], stacked: bool = True) -> Block:
     return Block({part.period: part for part in parts}, "period" if stacked else None)
 
 
-def _both_periods(build: Callable[..., DataFrame], model_columns: Sequence[str] = ()) -> Block:
-    return _by_period(Part(period, f"{period}_", build, model_columns) for period in PERIODS)
+def _both_periods(**part: object) -> Block:
+    return _by_period(Part(period, f"{period}_", **part) for period in PERIODS)
 
 
 def _single(part: Part) -> Block:
     return _by_period([part], stacked=False)
 
 
-def _with_merchants(block: Block) -> Block:
-    return replace(block, uses_merchants=True)
+def _plain(tally: Callable[..., Tally], *arguments: object) -> Declaration:
+    """The declaration of a tally that is the same for any purchases."""
+    return lambda _, columns: tally(*arguments).only(columns) if columns else tally(*arguments)
 
 
 def _flag_block(flags: Mapping[str, str]) -> Block:
-    return _both_periods(partial(shares.flag_shares, flags=flags), _summaries(flags))
+    return _both_periods(tally=_plain(shares.flag_shares, flags), model_columns=_summaries(flags))
 
 
-def _lag_block(build: Callable[..., DataFrame], hist_model_columns: Sequence[str] = ()) -> Block:
+def _lag_block(tally: Callable[..., Tally], hist_model_columns: Sequence[str] = ()) -> Block:
     parts = [
-        Part(HIST, "hist_", partial(build, lags=LAGS[HIST]), hist_model_columns),
-        Part(NEW, "new_", partial(build, lags=LAGS[NEW])),
+        Part(HIST, "hist_", tally=_plain(tally, LAGS[HIST]), model_columns=hist_model_columns),
+        Part(NEW, "new_", tally=_plain(tally, LAGS[NEW])),
     ]
     return _by_period(parts, stacked=False)
 
 
-def _profile_part(period: str, prefix: str, build: Callable[..., DataFrame], spec: Spec) -> Part:
-    return Part(period, prefix, build, profiles.profile_columns(spec), spec)
+def _installments_part(period: str, stats: Sequence[str], columns: Sequence[str] = ()) -> Part:
+    tally = _plain(layouts.amount_by_installments, stats)
+    return Part(period, f"{period}_", layouts.cards_with_any_cell, columns, tally)
 
 
 def _authorization_part(prefix: str, approved: bool) -> Part:
-    build = partial(profiles.authorization_profile, approved=approved)
-    return _profile_part(HIST, prefix, build, profiles.AUTHORIZATION_PROFILE)
+    side = partial(profiles.authorization_side, approved=approved)
+    columns = profiles.profile_columns(profiles.AUTHORIZATION_PROFILE)
+    return Part(HIST, prefix, side, columns, profiles.authorization_tally)
 
 
 def _summaries(columns: Iterable[str]) -> list[str]:
@@ -114,9 +118,10 @@ def _summaries(columns: Iterable[str]) -> list[str]:
 
 
 BLOCKS = {
-    "card_profile": _by_period(
-        _profile_part(period, f"{period}_", profiles.card_profile, profiles.CARD_PROFILE)
-        for period in PERIODS
+    "card_profile": _both_periods(
+        tally=profiles.card_tally,
+        build=partial(profiles.with_recency, as_of=SCORING_DAY),
+        model_columns=profiles.profile_columns(profiles.CARD_PROFILE),
     ),
     "profile_by_authorization": Block(
         {
@@ -129,20 +134,20 @@ BLOCKS = {
         Part(
             period,
             f"{period}_",
-            partial(shares.holiday_shares, holidays=holidays),
-            [f"{name}_mean" for name in holidays],
+            tally=_plain(shares.holiday_shares, holidays),
+            model_columns=[f"{name}_mean" for name in holidays],
         )
         for period, holidays in shares.PERIOD_HOLIDAYS.items()
     ),
     "category_shares": _flag_block(shares.CATEGORY_FLAGS),
     "amount_mean_encoding": _both_periods(
-        encodings.amount_mean_encoding,
-        _summaries(f"{column}_mean" for column in encodings.MEAN_ENCODED),
+        tally=partial(encodings.level_tally, encodings.MEAN_ENCODED),
+        model_columns=_summaries(encodings.MEAN_ENCODED),
     ),
     "installment_exceptions": _flag_block(shares.INSTALLMENT_FLAGS),
     "frequency_rank_encoding": _both_periods(
-        encodings.frequency_rank_encoding,
-        _summaries(f"{column}_count" for column in encodings.RANK_ENCODED),
+        tally=partial(encodings.level_tally, encodings.RANK_ENCODED),
+        model_columns=_summaries(encodings.RANK_ENCODED),
     ),
     "unknown_id_stats": _flag_block(shares.UNKNOWN_ID_FLAGS),
     "cumulative_approval_rate": _single(Part(HIST, "hist_", monthly.cumulative_approval_rate)),
@@ -156,15 +161,10 @@ BLOCKS = {
     "installments_by_lag": _lag_block(layouts.installments_by_lag),
     "amount_by_installments": _by_period(
         [
-            Part(
-                HIST,
-                "hist_",
-                partial(layouts.amount_by_installments, stats=["sum"]),
-                [f"sum_purchase_amount_inst_{count}" for count in INSTALLMENT_COUNTS],
-            ),
-            Part(
-                NEW, "new_", partial(layouts.amount_by_installments, stats=["min", "max", "mean"])
+            _installments_part(
+                HIST, ["sum"], [f"sum_purchase_amount_inst_{n}" for n in INSTALLMENT_COUNTS]
             ),
+            _installments_part(NEW, ["min", "max", "mean"]),
         ],
         stacked=False,
     ),
@@ -172,22 +172,27 @@ BLOCKS = {
         Part(HIST, "hist_", layouts.activity_by_age, [f"agg_flag_{n}" for n in layouts.AGE_BUCKETS])
     ),
     "purchases_by_lag": _lag_block(layouts.purchases_by_lag),
-    "spend_trend": _both_periods(monthly.spend_trend),
-    "merchant_scores": _with_merchants(
-        _single(Part(HIST, "", merchants.merchant_scores, output_names(merchants.SCORES)))
+    "spend_trend": _both_periods(build=monthly.spend_trend, logarithmic=True),
+    "merchant_scores": _single(
+        Part(
+            HIST,
+            "",
+            merchants.merchant_scores,
+            output_names(merchants.SCORES),
+            merchant_spec=merchants.SCORES,
+        )
     ),
-    "merchant_attributes": _with_merchants(
-        _by_period(
-            Part(
-                period,
-                f"{period}_merchants_",
-                partial(merchants.merchant_attributes, missing_as_zero=period == NEW),
-            )
-            for period in PERIODS
+    "merchant_attributes": _by_period(
+        Part(
+            period,
+            f"{period}_merchants_",
+            partial(merchants.merchant_attributes, missing_as_zero=period == NEW),
+            merchant_spec=merchants.ATTRIBUTES,
         )
+        for period in PERIODS
     ),
-    "merchant_activity": _with_merchants(
-        _single(Part(HIST, "merchants_", merchants.merchant_activity))
+    "merchant_activity": _single(
+        Part(HIST, "merchants_", merchants.merchant_activity, merchant_spec=merchants.ACTIVITY)
     ),
 }
 

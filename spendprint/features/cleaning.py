@@ -1,7 +1,6 @@
 """Turning raw purchases and merchants into the tables that all features start from."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,14 +76,6 @@ def merchant_issues(raw: DataFrame) -> DataFrame:
     return _issues(raw, _unmapped(MERCHANT_LETTERS))
 
 
-@dataclass(frozen=True)
-class CleanTables:
-    """The cleaned purchases, by period, and the cleaned merchant list."""
-
-    purchases: Mapping[str, DataFrame]
-    merchants: DataFrame | None = None
-
-
 def _mapped(letters: Letters) -> dict[str, Column]:
     return {name: map_values(name, mapping) for name, mapping in letters.items()}
 

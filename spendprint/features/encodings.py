@@ -1,32 +1,34 @@
 """Describing a card by what is typical of the places where it buys."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendprint.domain import CARD
 from spendprint.features.cleaning import PAYMENT_KIND, REGION
-from spendprint.functions.amounts import money
-from spendprint.operators.aggregate import SUM_MEAN_STD, aggregate
-from spendprint.operators.encode import frequency_rank, with_level_stats
-
-MEAN_ENCODED = ("category_2", "category_3", "subsector_id", "merchant_id", "merchant_category_id")
-RANK_ENCODED = ("city_id", "merchant_category_id", "merchant_id", "state_id", "subsector_id")
-
-
-def amount_mean_encoding(purchases: DataFrame, columns: Sequence[str] = MEAN_ENCODED) -> DataFrame:
-    """Statistics, over a card's purchases, of what all cards spend on average at the same level."""
-    values = purchases.withColumns(
-        {"money": money(), "category_2": F.col(REGION), "category_3": F.col(PAYMENT_KIND)}
-    )
-    encoded = with_level_stats(values, columns, "money", ["mean"])
-    return aggregate(encoded, [CARD], {f"{column}_mean": SUM_MEAN_STD for column in columns})
-
-
-def frequency_rank_encoding(
-    purchases: DataFrame, columns: Sequence[str] = RANK_ENCODED
-) -> DataFrame:
-    """Statistics, over a card's purchases, of the popularity rank of each purchase's level."""
-    encoded = frequency_rank(purchases, columns, name="count")
-    return aggregate(encoded, [CARD], {f"{column}_count": SUM_MEAN_STD for column in columns})
+from spendprint.features.shared import SharedPurchases
+from spendprint.operators.aggregate import SUM_MEAN_STD
+from spendprint.operators.tally import Tally
+
+# Each encoded value, with the column whose level gives it and the figure of that level.
+Encoded = Mapping[str, tuple[str, str]]
+
+# What all cards spend on average at the same level.
+MEAN_ENCODED: Encoded = {
+    "category_2_mean": (REGION, "mean"),
+    "category_3_mean": (PAYMENT_KIND, "mean"),
+    **{f"{x}_mean": (x, "mean") for x in ("subsector_id", "merchant_id", "merchant_category_id")},
+}
+# How popular the level is.
+RANK_ENCODED: Encoded = {
+    f"{column}_count": (column, "rank")
+    for column in ("city_id", "merchant_category_id", "merchant_id", "state_id", "subsector_id")
+}
+
+
+def level_tally(encoded: Encoded, _: SharedPurchases, columns: Collection[str]) -> Tally:
+    """Statistics, over a card's purchases, of a figure of each purchase's levels."""
+    values = {name: F.col(f"{level}_{figure}") for name, (level, figure) in encoded.items()}
+    tally = Tally(values, dict.fromkeys(encoded, SUM_MEAN_STD)).only(columns)
+    used = [name for name, stats in tally.spec.items() if stats]
+    return replace(tally, values={x: values[x] for x in used}, needs=[encoded[x][0] for x in used])

@@ -2,46 +2,43 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, HISTORY_END, HISTORY_START, INSTALLMENT_COUNTS, MERCHANT
 from spendprint.functions.amounts import money
-from spendprint.operators.reshape import pivot
+from spendprint.functions.naming import level_name
+from spendprint.operators.reshape import pivot, pivot_cells
+from spendprint.operators.tally import Tally
 
 AGE_BUCKETS = range(0, (HISTORY_END - HISTORY_START).days + 1, 10)
 
 
-def amount_by_lag(purchases: DataFrame, lags: Iterable[int] | None = None) -> DataFrame:
+def amount_by_lag(lags: Iterable[int]) -> Tally:
     """The money spent at each month lag; null where there were no purchases."""
-    spent = purchases.withColumn("purchase_amount", money())
-    return pivot(spent, [CARD], "month_lag", "purchase_amount", ["sum"], lags)
+    return _by_lag(money(), "sum", "purchase_amount", lags)
 
 
-def installments_by_lag(purchases: DataFrame, lags: Iterable[int] | None = None) -> DataFrame:
+def installments_by_lag(lags: Iterable[int]) -> Tally:
     """The mean installment count, sentinels included, at each month lag; 0 without purchases."""
-    return pivot(purchases, [CARD], "month_lag", "installments", ["mean"], lags, fill=0)
+    return _by_lag(F.col("installments"), "mean", "installments", lags, fill=0)
 
 
-def purchases_by_lag(purchases: DataFrame, lags: Iterable[int] | None = None) -> DataFrame:
+def purchases_by_lag(lags: Iterable[int]) -> Tally:
     """The number of merchant visits at each month lag; null where there were none."""
-    return pivot(purchases, [CARD], "month_lag", MERCHANT, ["count"], lags)
+    return _by_lag(F.when(F.isnotnull(MERCHANT), True), "count", MERCHANT, lags)
 
 
-def amount_by_installments(
-    purchases: DataFrame, stats: Sequence[str], counts: Sequence[int] = INSTALLMENT_COUNTS
-) -> DataFrame:
-    """Statistics of the money spent with each installment count, for cards that used one."""
-    spent = purchases.where(F.col("installments").isin(*counts)).withColumn("money", money())
-    return pivot(
-        spent,
-        [CARD],
-        "installments",
-        "money",
-        stats,
-        counts,
-        name=lambda stat, count: f"{stat}_purchase_amount_inst_{count}",
-    )
+def amount_by_installments(stats: Sequence[str], counts: Sequence[int] = INSTALLMENT_COUNTS) -> Tally:
+    """Statistics of the money spent with each installment count; null for one not used."""
+    name = "{}_purchase_amount_inst_{}".format
+    cells = pivot_cells("{installments}", "{money}", stats, counts, name)
+    return Tally({"installments": F.col("installments"), "money": money()}, formulas=dict(cells))
+
+
+def cards_with_any_cell(layout: DataFrame) -> DataFrame:
+    """Leave out the cards whose purchases all fall outside a layout."""
+    return layout.dropna("all", subset=layout.drop(CARD).columns)
 
 
 def activity_by_age(purchases: DataFrame, buckets: range = AGE_BUCKETS) -> DataFrame:
@@ -59,3 +56,13 @@ def activity_by_age(purchases: DataFrame, buckets: range = AGE_BUCKETS) -> DataF
         buckets,
         name=lambda _, bucket: f"agg_flag_{bucket}",
     )
+
+
+def _by_lag(
+    value: Column, stat: str, called: str, lags: Iterable[int], fill: float | None = None
+) -> Tally:
+    def name(_: str, lag: object) -> str:
+        return f"{stat}_{called}_{level_name(lag)}"
+
+    cells = pivot_cells("{lag}", "{value}", [stat], lags, name, fill)
+    return Tally({"lag": F.col("month_lag"), "value": value}, formulas=dict(cells))

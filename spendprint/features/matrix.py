@@ -1,6 +1,7 @@
 """The wide tables that models learn from, with one row per card."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -8,22 +9,26 @@ from pyspark.sql.types import NumericType
 from spendprint.domain import CARD, CARD_CODES, FOLD, PERIODS, TARGET
 from spendprint.features import cards as card_features
 from spendprint.features import compact, cross_period, profiles
-from spendprint.features.catalog import BLOCKS
+from spendprint.features.catalog import BLOCKS, Part
 from spendprint.features.cleaning import clean_purchases
-from spendprint.features.store import FeatureStore
+from spendprint.features.learned import LEARNED_BLOCKS
+from spendprint.features.store import PART_SOURCES, FeatureStore
 from spendprint.functions.naming import quoted
 from spendprint.functions.rowwise import null_count
-from spendprint.models.pca import with_principal_components
+from spendprint.models.pca import principal_axes, with_projections
 from spendprint.operators.aggregate import output_names
 from spendprint.operators.columns import column_names, select_features, times_as_seconds
 from spendprint.operators.joins import assemble, require_unique_key
-from spendprint.session import in_parallel, side_by_side
+from spendprint.operators.narrowing import widen_integers
+from spendprint.session import in_parallel, side_by_side, wide_aggregates
 from spendprint.sources.inputs import Inputs
+from spendprint.sources.store import Store, Version
 
 # These identify or label a card. A model must never see them.
 NOT_FEATURES = (CARD, "first_active_month", TARGET, "outliers")
 
-_NULL_COUNT = "nans"
+NULL_COUNT = "nans"
+
 _COMPONENT = "pca_feature_0"
 
 
@@ -37,7 +42,7 @@ def feature_names() -> list[str]:
         *cross_period.activation_gaps(),
         *cross_period.period_totals(),
         _COMPONENT,
-        _NULL_COUNT,
+        NULL_COUNT,
     ]
 
 
@@ -52,7 +57,7 @@ def training_matrix(store: FeatureStore, features: Sequence[str] | None = None)
     features = known if features is None else list(features)
     if unknown := set(features) - set(known):
         raise ValueError(f"unknown features: {', '.join(sorted(unknown))}")
-    needed = set(known if _NULL_COUNT in features else features)
+    needed = set(known if NULL_COUNT in features else features)
 
     derived = {**cross_period.activation_gaps(), **cross_period.period_totals()}
     derived = {name: value for name, value in derived.items() if name in needed}
@@ -61,16 +66,40 @@ def training_matrix(store: FeatureStore, features: Sequence[str] | None = None)
 
     cards, blocks = side_by_side(
         store.spark,
-        lambda: _card_columns(store.inputs, needed),
+        lambda: _card_columns(store, needed),
         lambda: _block_parts(store, needed),
     )
     matrix = assemble(cards, blocks, CARD)
     matrix = times_as_seconds(matrix.withColumns(derived))
-    if _NULL_COUNT in needed:
-        matrix = matrix.withColumn(_NULL_COUNT, null_count([n for n in known if n != _NULL_COUNT]))
+    if NULL_COUNT in needed:
+        matrix = matrix.withColumn(NULL_COUNT, null_count([n for n in known if n != NULL_COUNT]))
     return matrix.selectExpr(*map(quoted, [*NOT_FEATURES, *features]))
 
 
+def block_matrix(store: FeatureStore, names: Sequence[str]) -> DataFrame:
+    """Every prepared card `with_blocks`."""
+    return with_blocks(_card_columns(store, {*card_features.OUTLIER_ENCODINGS}), store, names)
+
+
+def with_blocks(cards: DataFrame, store: FeatureStore, names: Sequence[str]) -> DataFrame:
+    """Add all columns of the named blocks, with times as seconds. Their order plays no part.
+
+    Blocks of the catalog and learned ones are built if the store lacks them. Any other name must be
+    that of a block with one row per card that was put into the store's ``blocks``.
+    """
+    names, stored = sorted(set(names)), Store(store.spark, store.blocks.root)
+    if unknown := [x for x in names if x not in BLOCKS | LEARNED_BLOCKS and not stored.has(x)]:
+        known = ", ".join(BLOCKS | LEARNED_BLOCKS)
+        raise ValueError(f"unknown blocks: {', '.join(unknown)}; choose from {known}")
+    side_by_side(
+        store.spark,
+        partial(store.build, filter(BLOCKS.get, names)),
+        *(partial(LEARNED_BLOCKS[x].build, store) for x in names if x in LEARNED_BLOCKS),
+    )
+    parts = _stored_parts({name: stored.current(name) for name in names})
+    return times_as_seconds(assemble(cards, parts.values(), CARD))
+
+
 def variance_model_matrix(inputs: Inputs) -> DataFrame:
     """Tenure features, both variance profiles and their totals, for every card id seen anywhere."""
 
@@ -84,16 +113,17 @@ def variance_model_matrix(inputs: Inputs) -> DataFrame:
     return assemble(combined, [card_features.tenure_features(cards)], CARD)
 
 
-def compact_model_matrix(inputs: Inputs) -> DataFrame:
+def compact_model_matrix(store: FeatureStore) -> DataFrame:
     """The prepared cards with the compact profile, activation gaps and a count of nulls."""
+    inputs = store.inputs
     cards, profile = side_by_side(
         inputs.spark,
-        lambda: _card_columns(inputs, {*card_features.OUTLIER_ENCODINGS, _COMPONENT}),
+        lambda: _card_columns(store, {*card_features.OUTLIER_ENCODINGS, _COMPONENT}),
         lambda: compact.compact_profile({period: inputs.purchases(period) for period in PERIODS}),
     )
     matrix = assemble(cards, [compact.one_row_per_card(profile)], CARD)
     matrix = times_as_seconds(matrix.withColumns(cross_period.activation_gaps()))
-    return matrix.withColumn(_NULL_COUNT, null_count(numeric_features(matrix)))
+    return matrix.withColumn(NULL_COUNT, null_count(numeric_features(matrix)))
 
 
 def numeric_features(matrix: DataFrame) -> list[str]:
@@ -101,34 +131,49 @@ def numeric_features(matrix: DataFrame) -> list[str]:
     return column_names(matrix, exclude=(*NOT_FEATURES, FOLD), kind=NumericType)
 
 
-def _card_columns(inputs: Inputs, needed: set[str]) -> DataFrame:
-    cards = inputs.read("cards")
+def _card_columns(store: FeatureStore, needed: set[str]) -> DataFrame:
+    listed, scales = store.inputs.read("cards"), store.scales("cards")
+    cards = listed
     if _COMPONENT in needed:
-        cards = with_principal_components(cards, CARD_CODES, fit_on=cards.dropna(subset=[TARGET]))
+        fit = partial(principal_axes, listed.dropna(subset=[TARGET]), CARD_CODES)
+        cards = with_projections(listed, CARD_CODES, scales.value("principal_axes", fit))
     if needed.intersection(card_features.OUTLIER_ENCODINGS):
-        return card_features.prepare_cards(cards)
+        totals = scales.table("outlier_totals", partial(card_features.outlier_totals, listed))
+        return card_features.prepare_cards(cards, totals=totals)
     return card_features.with_age_and_outliers(cards)
 
 
 def _block_parts(store: FeatureStore, needed: set[str]) -> list[DataFrame]:
     """The ``needed`` columns of every part that has any."""
-    parts = [
-        (name, part)
+    parts: dict[tuple[str, str], Part] = {
+        (name, label): part
         for name, block in BLOCKS.items()
-        for part in block.parts
-        if needed.intersection(block.parts[part].features)
-    ]
+        for label, part in block.parts.items()
+        if needed.intersection(part.features)
+    }
     missing = store.missing(name for name, _ in parts)
-    tables = store.clean_tables(missing) if missing else None
-
-    def load(name: str, part: str) -> DataFrame:
-        unused = set(BLOCKS[name].parts[part].features) - needed
-        if name in missing:
-            return BLOCKS[name].build(part, tables, without=unused)
-        return select_features(store.blocks.read(name, part), [CARD], exclude=unused)
-
-    loaded = in_parallel(store.spark, lambda each: load(*each), parts)
-    named = zip(parts, loaded, strict=True)
-    if stored := {f"{name}/{part}": table for (name, part), table in named if name not in missing}:
-        require_unique_key(stored, CARD)
-    return loaded
+    stored = _stored_parts({x: store.blocks.current(x) for x, _ in parts if x not in missing})
+    unused = set(feature_names()) - needed
+    build = store.builder([parts[place] for place in parts if place not in stored], unused)
+
+    def load(place: tuple[str, str]) -> DataFrame:
+        if place in stored:
+            return select_features(stored[place], [CARD], exclude=unused & {*parts[place].features})
+        return build(parts[place])
+
+    with wide_aggregates(store.spark):
+        return in_parallel(store.spark, load, parts)
+
+
+def _stored_parts(blocks: Mapping[str, Version]) -> dict[tuple[str, str], DataFrame]:
+    """The parts of stored blocks, with their integers as wide as before any compacting."""
+    parts = {
+        (name, label): widen_integers(version.read(label))
+        for name, version in blocks.items()
+        for label in sorted(version.schemas)
+    }
+    # What the store has built itself was grouped by card, and needs no second shuffle to prove it.
+    foreign = [(name, label) for name, label in parts if PART_SOURCES not in blocks[name].notes]
+    if foreign:
+        require_unique_key({"/".join(place): parts[place] for place in foreign}, CARD)
+    return parts

@@ -1,6 +1,7 @@
 """Describing a card by its merchants, each weighing once per purchase."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 from spendprint.domain import CARD, MERCHANT, MERCHANT_COUNT_SCALE, MERCHANT_WINDOWS, ROW
 from spendprint.functions.amounts import restore_scale
 from spendprint.operators.aggregate import Spec, aggregate, measure_spans
-from spendprint.operators.joins import first_per_key, lookup
+from spendprint.operators.joins import first_per_key, lookup, table_bytes
+from spendprint.operators.skew import Groups, out_of_key_order
+from spendprint.session import BROADCAST_BYTES, limit, side_by_side
+from spendprint.sources.scratch import materialize
 
 _COUNTS = ("numerical_1", "numerical_2")
 # Keeps the sales rate defined for a merchant without purchases.
 _RATE_SMOOTHING = 1e-9
+_PURCHASES = "purchases"
 
 SCORES: Spec = {
     **{name: ("nunique", "std", "min", "max") for name in _COUNTS},
@@ -47,33 +52,76 @@ def enrich(
     return enriched.fillna(0, list(zero_fill)) if zero_fill else enriched
 
 
-def merchant_scores(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The size, sales per purchase and active months of a card's merchants."""
-    derived = {name: restore_scale(name, MERCHANT_COUNT_SCALE) for name in _COUNTS}
-    for months in MERCHANT_WINDOWS:
-        derived[f"avg_rate_lag{months}"] = F.try_divide(
+class Visits(NamedTuple):
+    """Cards beside the listings of their merchants, looked up once for all merchant features.
+
+    With a ``weight`` column, each row stands for that many purchases.
+    """
+
+    rows: DataFrame
+    weight: str | None
+    cards: Groups
+    spans: Mapping[str, int | None]
+
+    def per_card(self, spec: Spec) -> DataFrame:
+        """Statistics of the listings over each card's purchases."""
+        known = {"spans": self.spans, "like": self.cards}
+        return aggregate(self.rows, [CARD], spec, weight=self.weight, **known)
+
+
+def look_up_visits(cards: Groups, merchants: DataFrame, specs: Sequence[Spec]) -> Visits:
+    """The `Visits` behind some specifications, given the purchases by card.
+
+    Where they take several passes, the purchases are first reduced to stored counts per card and
+    merchant, and a lookup that needs a shuffle is stored too.
+    """
+    spark = merchants.sparkSession
+    rates = {
+        f"avg_rate_lag{months}": F.try_divide(
             f"avg_sales_lag{months}", F.col(f"avg_purchases_lag{months}") + _RATE_SMOOTHING
         )
-    return _per_card(purchases, merchants.withColumns(derived), SCORES)
+        for months in MERCHANT_WINDOWS
+    }
+    columns = dict.fromkeys(name for spec in specs for name in spec)
+    listings = first_listings(merchants.withColumns(rates), columns)
+    counted = [name for spec in specs for name, stats in spec.items() if "nunique" in stats]
+    if len(specs) == 1 and not counted:
+        return Visits(enrich(cards.rows.select(CARD, MERCHANT), listings), None, cards, {})
+
+    def count_pairs() -> DataFrame:
+        pairs = cards.rows.select(CARD, MERCHANT, cards.salt().alias("_salt"))
+        counts = pairs.groupBy(*pairs.columns).agg(F.count("*").alias(_PURCHASES))
+        return materialize(out_of_key_order(counts.drop("_salt")))
 
+    # The merchant list holds every value that a purchase can get, and is far smaller to measure.
+    pairs, size, spans = side_by_side(
+        spark,
+        count_pairs,
+        lambda: table_bytes(listings),
+        lambda: measure_spans(_with_real_counts(merchants), counted),
+    )
+    visits = enrich(pairs, listings, size=size)
+    if size > limit(spark, BROADCAST_BYTES):
+        visits = materialize(visits)
+    return Visits(visits, _PURCHASES, cards, spans)
+
+
+def merchant_scores(visits: Visits) -> DataFrame:
+    """The size, sales per purchase and active months of a card's merchants."""
+    return visits._replace(rows=_with_real_counts(visits.rows)).per_card(SCORES)
 
-def merchant_attributes(
-    purchases: DataFrame, merchants: DataFrame, missing_as_zero: bool = False
-) -> DataFrame:
+
+def merchant_attributes(visits: Visits, missing_as_zero: bool = False) -> DataFrame:
     """Sums and means of the merchants' own attributes. Unknown ones are skipped or count as 0."""
-    return _per_card(purchases, merchants, ATTRIBUTES, ATTRIBUTES if missing_as_zero else ())
+    if missing_as_zero:
+        visits = visits._replace(rows=visits.rows.fillna(0, list(ATTRIBUTES)))
+    return visits.per_card(ATTRIBUTES)
 
 
-def merchant_activity(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+def merchant_activity(visits: Visits) -> DataFrame:
     """The variety and the recent sales, purchases and active months of a card's merchants."""
-    return _per_card(purchases, merchants, ACTIVITY)
+    return visits.per_card(ACTIVITY)
 
 
-def _per_card(
-    purchases: DataFrame, merchants: DataFrame, spec: Spec, zero_fill: Collection[str] = ()
-) -> DataFrame:
-    enriched = enrich(purchases.select(CARD, MERCHANT), first_listings(merchants, spec), zero_fill)
-    # The merchant list holds every value that a purchase can get, and is far smaller to measure.
-    counted = [name for name, stats in spec.items() if "nunique" in stats and name not in zero_fill]
-    spans = measure_spans(merchants, counted)
-    return aggregate(enriched, [CARD], spec, spans=spans, source=purchases)
+def _with_real_counts(listings: DataFrame) -> DataFrame:
+    return listings.withColumns({x: restore_scale(x, MERCHANT_COUNT_SCALE) for x in _COUNTS})

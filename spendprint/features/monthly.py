@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, HISTORY_END, HISTORY_START, LAST_PURCHASE_DAY, MERCHANT
 from spendprint.features.profiles import log_amount
+from spendprint.functions.amounts import log_above
 from spendprint.functions.dates import month_start, month_starts
 from spendprint.functions.naming import literal
 from spendprint.functions.statistics import denoised
@@ -100,14 +101,16 @@ def repurchase_by_month(block: DataFrame, months: Sequence[date] = HISTORY_MONTH
     return block.selectExpr(CARD, f"inline(array({', '.join(map(row, months))}))")
 
 
-def spend_trend(purchases: DataFrame) -> DataFrame:
+def spend_trend(purchases: DataFrame, floor: float | None = None) -> DataFrame:
     """Slope and intercept of the least-squares line through a card's monthly logarithmic spending.
 
-    The card's active months are numbered 0, 1, 2 and so on. A single one gives nulls.
+    The card's active months are numbered 0, 1, 2 and so on. A single one gives nulls. Logarithms
+    count from ``floor``, by default the smallest amount among the purchases.
     """
+    amount = log_amount(purchases) if floor is None else log_above("purchase_amount", floor)
     return (
         purchases.groupBy(CARD, "month_lag")
-        .agg(F.sum(log_amount(purchases)).alias("spent"))
+        .agg(F.sum(amount).alias("spent"))
         .withColumn("step", F.row_number().over(Window.partitionBy(CARD).orderBy("month_lag")) - 1)
         .groupBy(CARD)
         .agg(

@@ -11,7 +11,7 @@ variance          logarithmic  null                installments      month_diff
 ================  ===========  ==================  ================  ================
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, INSTALLMENT_SENTINELS, LAST_PURCHASE_DAY, SCORING_DAY
 from spendprint.features.cleaning import REGION
+from spendprint.features.shared import SharedPurchases
 from spendprint.functions.amounts import amount_ratios, log_above, money
 from spendprint.functions.codes import null_sentinels
 from spendprint.functions.dates import (
@@ -36,9 +37,11 @@ from spendprint.operators.aggregate import (
     with_group_stats,
 )
 from spendprint.operators.encode import with_level_stats
+from spendprint.operators.tally import Tally
 
 _SHAPE = ("sum", "max", "min", "mean", "std", "skew")
 _VARIETY = ("nunique", "mean", "min", "max")
+_APPROVED = "approved"
 _SPANS = {**CALENDAR_SPANS, "category_3": 3}
 
 CARD_PROFILE: Spec = {
@@ -117,32 +120,29 @@ def restricted(spec: Spec, columns: Collection[str]) -> Spec:
 
 
 def purchase_values(
-    purchases: DataFrame, amount: Column, as_of: date, price_offset: int, month_offset: int
-) -> DataFrame:
-    """Replace ``purchase_amount`` by ``amount``; add calendar fields, ages and amount ratios."""
+    amount: Column, installments: Column, as_of: date, price_offset: int, month_offset: int
+) -> dict[str, Column]:
+    """What a profile takes as amount and installments, with calendar fields, ages and ratios."""
     age = elapsed_days("purchase_date", as_of)
-    return purchases.withColumns(
-        {
-            "purchase_amount": amount,
-            "category_2": F.col(REGION),
-            **calendar_parts("purchase_date"),
-            "age_days": age,
-            "month_diff": month_diff(age),
-        }
-    ).withColumns(amount_ratios("purchase_amount", price_offset, month_offset))
+    values = {
+        "purchase_amount": amount,
+        "installments": installments,
+        "category_2": F.col(REGION),
+        **calendar_parts("purchase_date"),
+        "age_days": age,
+        "month_diff": month_diff(age),
+    }
+    return values | amount_ratios("purchase_amount", price_offset, month_offset, values.get)
 
 
 def without_sentinels(purchases: DataFrame) -> DataFrame:
     """Make the installment counts that are only placeholders null."""
-    counts = null_sentinels("installments", INSTALLMENT_SENTINELS)
-    return purchases.withColumn("installments", counts)
+    return purchases.withColumn("installments", _real_installments())
 
 
 def money_values(purchases: DataFrame, as_of: date = SCORING_DAY) -> DataFrame:
-    """The `purchase_values` behind `card_profile`."""
-    return purchase_values(
-        without_sentinels(purchases), money(), as_of, price_offset=1, month_offset=1
-    )
+    """The purchases with the `purchase_values` behind `card_profile`."""
+    return purchases.withColumns(_in_money(as_of))
 
 
 def log_amount(purchases: DataFrame) -> Column:
@@ -183,25 +183,51 @@ def card_profile(
     return with_recency(aggregate(values, [CARD], spec, spans=_SPANS), as_of)
 
 
-def authorization_profile(
-    purchases: DataFrame,
-    approved: bool,
-    as_of: date = LAST_PURCHASE_DAY,
-    spec: Spec = AUTHORIZATION_PROFILE,
-) -> DataFrame:
-    """The profile of the approved purchases or of all others. Both share one logarithmic scale."""
-    side = purchases.where(F.col("authorized_flag").eqNullSafe(1) == approved)
-    values = purchase_values(side, log_amount(purchases), as_of, price_offset=1, month_offset=0)
-    return with_recency(aggregate(values, [CARD], spec, spans=_SPANS), as_of)
+def card_tally(purchases: SharedPurchases, columns: Collection[str]) -> Tally:
+    """What `card_profile` needs of the purchases for some of its columns."""
+    return _tally(purchases, _in_money(SCORING_DAY), restricted(CARD_PROFILE, columns))
+
+
+def authorization_tally(purchases: SharedPurchases, columns: Collection[str]) -> Tally:
+    """A profile of the approved purchases and one of all others, on one logarithmic scale."""
+    amount = log_above("purchase_amount", purchases.floor())
+    values = purchase_values(
+        amount, F.col("installments"), LAST_PURCHASE_DAY, price_offset=1, month_offset=0
+    )
+    values[_APPROVED] = F.col("authorized_flag").eqNullSafe(1)
+    return _tally(purchases, values, restricted(AUTHORIZATION_PROFILE, columns), by=_APPROVED)
+
+
+def authorization_side(sides: DataFrame, approved: bool) -> DataFrame:
+    """One of the two profiles in the result of `authorization_tally`."""
+    side = sides.where(F.col(_APPROVED) == approved).drop(_APPROVED)
+    return with_recency(side, LAST_PURCHASE_DAY)
 
 
 def variance_profile(
     purchases: DataFrame, as_of: date = LAST_PURCHASE_DAY, spec: Spec = VARIANCE_PROFILE
 ) -> DataFrame:
     """A profile with variances, and with the typical amounts of the categories a card buys in."""
-    values = purchase_values(
-        without_sentinels(purchases), log_amount(purchases), as_of, price_offset=0, month_offset=0
+    derived = purchase_values(
+        log_amount(purchases), _real_installments(), as_of, price_offset=0, month_offset=0
     )
+    values = purchases.withColumns(derived)
     if encoded := [name for name in ("category_2", "category_3") if f"{name}_mean" in spec]:
         values = with_level_stats(values, encoded, "purchase_amount", ["mean"])
     return with_recency(aggregate(values, [CARD], spec, spans=_SPANS), as_of, whole_days=True)
+
+
+def _real_installments() -> Column:
+    return null_sentinels("installments", INSTALLMENT_SENTINELS)
+
+
+def _in_money(as_of: date) -> dict[str, Column]:
+    return purchase_values(money(), _real_installments(), as_of, price_offset=1, month_offset=1)
+
+
+def _tally(
+    purchases: SharedPurchases, values: Mapping[str, Column], spec: Spec, by: str | None = None
+) -> Tally:
+    counts_codes = any("nunique" in stats for name, stats in spec.items() if name not in _SPANS)
+    spans = _SPANS | (purchases.spans() if counts_codes else {})
+    return Tally({name: F.col(name) for name in spec} | dict(values), spec, spans=spans, by=by)

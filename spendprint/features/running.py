@@ -41,14 +41,20 @@ class RunningProfile:
     """A stored block of counts, money statistics, dates and distinct merchants per card."""
 
     def __init__(self, store: Store, name: str) -> None:
-        self._log = ChangeLog(store, name, {ROWS: [CARD]})
+        keys = {ROWS: [CARD], _KNOWN_MERCHANTS: [CARD, MERCHANT]}
+        self._log = ChangeLog(store, name, keys, bucket_by=CARD)
+
+    @property
+    def notes(self) -> Mapping[str, object]:
+        """What was noted with the latest increment."""
+        return self._log.notes
 
     @property
     def applied(self) -> list[str]:
         """The labels of the increments merged in so far."""
         return self._log.applied
 
-    def add(self, label: str, purchases: DataFrame) -> bool:
+    def add(self, label: str, purchases: DataFrame, notes: Mapping[str, object] | None = None) -> bool:
         """Merge in cleaned purchases, unless an increment of that label was merged before.
 
         Returns whether anything was done. Only the cards in the increment are written.
@@ -56,12 +62,14 @@ class RunningProfile:
         if label in self.applied:
             return False
         with self._log.applying(label) as increment:
+            increment.notes.update(notes or {})
             pairs = purchases.select(CARD, MERCHANT).where(_IS_COMPLETE_PAIR).distinct()
             if self.applied:
                 # Cut down to a small increment first, the stored pairs need no shuffle.
                 known = self._log.read(_KNOWN_MERCHANTS, matching=pairs)
                 pairs = pairs.join(known, [CARD, MERCHANT], "anti")
-            totals = _profile_totals(purchases, increment.write(pairs, _KNOWN_MERCHANTS), label)
+            new_pairs = self._log.write(increment, pairs, _KNOWN_MERCHANTS)
+            totals = _profile_totals(purchases, new_pairs, label)
             _write_merged(increment, self._log, totals, _PROFILE_RULES)
         return True
 
@@ -94,7 +102,7 @@ class RunningMerchantAttributes:
     """A stored block of sums and means of merchant attributes per card; unknown ones count as 0."""
 
     def __init__(self, store: Store, name: str, merchants: DataFrame) -> None:
-        self._log = ChangeLog(store, name, {ROWS: [CARD]})
+        self._log = ChangeLog(store, name, {ROWS: [CARD]}, bucket_by=CARD)
         listings = first_listings(merchants, ATTRIBUTES).withColumn("listed", F.lit(True))
         self._listings = materialize(listings)
         self._size = table_bytes(self._listings)
@@ -150,11 +158,11 @@ def _write_merged(
 ) -> None:
     """Write an increment's cards, each merged with its stored row where it has one."""
     if not log.applied:
-        increment.write(totals)
+        log.write(increment, totals)
         return
     merged = [f"if(a.purchases IS NULL, b.{x}, {rule}) AS {x}" for x, rule in rules.items()]
     # Once stored, the totals have a known size, and few of them spare the table a shuffle.
     with materialized(totals) as batch:
         stored = log.read(matching=batch.select(CARD))
         pairs = batch.alias("b").join(stored.alias("a"), CARD, "left")
-        increment.write(pairs.selectExpr(CARD, *merged))
+        log.write(increment, pairs.selectExpr(CARD, *merged))

@@ -1,9 +1,9 @@
 """Which part of a card's purchases meets some condition."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendprint.domain import (
@@ -19,7 +19,9 @@ from spendprint.domain import (
 from spendprint.features.cleaning import REGION
 from spendprint.functions.dates import in_run_up
 from spendprint.functions.naming import level_name
-from spendprint.operators.aggregate import flag_stats
+from spendprint.functions.statistics import flag_statistic
+from spendprint.operators.aggregate import SUM_MEAN_STD
+from spendprint.operators.tally import Tally
 
 # Too few new-merchant purchases come before the June holidays for those to be of use.
 PERIOD_HOLIDAYS = {
@@ -42,14 +44,17 @@ UNKNOWN_ID_FLAGS = {
 }
 
 
-def flag_shares(purchases: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+def flag_shares(flags: Mapping[str, str]) -> Tally:
     """Sum, mean and standard deviation of each flag over a card's purchases."""
-    return flag_stats(purchases, [CARD], {name: F.expr(test) for name, test in flags.items()})
+    return _flag_tally({name: F.expr(test) for name, test in flags.items()}, SUM_MEAN_STD)
 
 
-def holiday_shares(
-    purchases: DataFrame, holidays: Mapping[str, date] = HOLIDAYS, days: int = 30
-) -> DataFrame:
+def holiday_shares(holidays: Mapping[str, date] = HOLIDAYS, days: int = 30) -> Tally:
     """The share of a card's purchases made in the run-up to each holiday."""
     flags = {name: in_run_up("purchase_date", day, days) for name, day in holidays.items()}
-    return flag_stats(purchases, [CARD], flags, ["mean"])
+    return _flag_tally(flags, ["mean"])
+
+
+def _flag_tally(flags: Mapping[str, Column], stats: Sequence[str]) -> Tally:
+    formulas = {f"{x}_{stat}": flag_statistic(stat, f"{{{x}}}") for x in flags for stat in stats}
+    return Tally(flags, formulas=formulas)

@@ -1,63 +1,97 @@
 """The feature store: cleaned tables and feature blocks, built once and loaded by name."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendprint.domain import CARD, PERIODS, ROW
-from spendprint.features.catalog import BLOCKS
-from spendprint.features.cleaning import CleanTables, clean_merchants, clean_purchases
+from spendprint.domain import CARD, ROW
+from spendprint.features.building import PartBuilder
+from spendprint.features.catalog import BLOCKS, Part
+from spendprint.features.cleaning import clean_merchants, clean_purchases
+from spendprint.features.scales import Scales
+from spendprint.features.shared import SharedPurchases, surveyed
 from spendprint.functions.dates import midnight
 from spendprint.operators.joins import stack_labelled
-from spendprint.operators.skew import in_key_order
-from spendprint.session import in_parallel, small_table, wide_aggregates
+from spendprint.operators.skew import Groups, in_key_order
+from spendprint.session import in_parallel, once, small_table, wide_aggregates
 from spendprint.sources.inputs import Inputs
-from spendprint.sources.store import Store
+from spendprint.sources.schemas import FEATURE_TABLES
+from spendprint.sources.store import Store, Version
+
+# The note on a block that this store has built: what each of its parts was made from.
+PART_SOURCES = "part_sources"
 
 
 class FeatureStore:
-    """The ``cleaned`` and ``blocks`` sections of an output folder, as made from some inputs.
+    """The ``cleaned``, ``scales`` and ``blocks`` sections of an output folder, for some inputs.
 
     With ``before``, only purchases before that day are used. What was stored from other inputs, or
-    for another day, counts as missing.
+    for another day, counts as missing. With ``frozen``, features use the scales that `save_scales`
+    put there instead of fitting their own.
     """
 
-    def __init__(self, inputs: Inputs, output: Store, before: date | None = None) -> None:
+    def __init__(
+        self, inputs: Inputs, output: Store, before: date | None = None, frozen: Store | None = None
+    ) -> None:
         self.spark = output.spark
         self.inputs = inputs
-        self._before = before
-        sources = inputs.signature("hist_transactions", "new_transactions", "merchants")
-        current = output.made_from(sources, before)
-        self.cleaned = current.section("cleaned")
-        self.blocks = current.section("blocks")
+        self._output, self._before, self._frozen = output, before, frozen
+        self._signature = cache(inputs.signature)
+        self.blocks = self.section("blocks", "hist_transactions", "new_transactions", "merchants")
+
+    def section(self, name: str, *tables: str) -> Store:
+        """A section of the output, for results that depend on just these input tables."""
+        return self._output.made_from(self._sources(tables)).section(name)
+
+    def scales(self, table: str) -> Scales:
+        """What features have learned, or are to learn, from the whole of an input table."""
+        if self._frozen:
+            return Scales(self._frozen.section(table), frozen=True)
+        return Scales(self.section("scales", table).section(table))
+
+    def save_scales(self, target: Store) -> None:
+        """Copy the scales fitted so far to a place where later builds cannot change them."""
+        in_parallel(self.spark, lambda t: self.scales(t).copy_to(target.section(t)), FEATURE_TABLES)
 
     def build(self, names: Iterable[str] = tuple(BLOCKS)) -> list[str]:
-        """Build those of the named blocks that are missing, and return their names."""
+        """Build those of the named blocks that are missing, and return their names.
+
+        An outdated block keeps the files of any part whose own inputs have not changed.
+        """
         missing = self.missing(names)
-        if missing:
-            self._write_blocks(missing, self._store_cleaned())
+        earlier = {name: next(self.blocks.history(name), None) for name in missing}
+        self._write_blocks(earlier, from_copies=True)
         return missing
 
     def rebuild(self, names: Iterable[str]) -> None:
-        """Replace the named blocks straight from the raw tables, and touch nothing else."""
-        names = _known(names)
-        self._write_blocks(names, self.clean_tables(names))
+        """Replace the named blocks straight from the raw tables, and touch no other."""
+        self._write_blocks(dict.fromkeys(_known(names)), from_copies=False)
 
     def missing(self, names: Iterable[str]) -> list[str]:
         """Those of the named blocks that are not complete and current."""
         return [name for name in _known(names) if not self.blocks.has(name)]
 
-    def clean_tables(self, names: Iterable[str]) -> CleanTables:
-        """What the named blocks are built from, cleaned on the fly by whichever job reads it."""
-        purchases = {each: clean_purchases(self.inputs.purchases(each), each) for each in PERIODS}
-        if self._before:
-            is_early = F.col("purchase_date") < midnight(self._before)
-            purchases = {period: rows.where(is_early) for period, rows in purchases.items()}
-        if not any(BLOCKS[name].uses_merchants for name in names):
-            return CleanTables(purchases)
-        return CleanTables(purchases, clean_merchants(self.inputs.read("merchants")))
+    def builder(
+        self, parts: Sequence[Part], unused: Collection[str] = (), from_copies: bool = False
+    ) -> Callable[[Part], DataFrame]:
+        """A function that builds any of some parts, sharing work among them.
+
+        The raw tables are cleaned on the fly by whichever job reads them or, with ``from_copies``,
+        cleaned once and stored.
+        """
+
+        def for_period(period: str) -> PartBuilder:
+            cards = self._purchases(period, from_copies)
+            shared = SharedPurchases(cards, self.scales(f"{period}_transactions"))
+            own = [part for part in parts if part.period == period]
+            return PartBuilder(own, shared, merchants, unused)
+
+        merchants = once(partial(self._merchants, from_copies))
+        builders = {part.period: once(partial(for_period, part.period)) for part in parts}
+        return lambda part: builders[part.period]().build(part)
 
     def load(self, name: str) -> DataFrame:
         """A block with all its parts in one table."""
@@ -77,37 +111,57 @@ class FeatureStore:
         listed = small_table(self.spark, zip(names), "block string")
         return listed.join(counts, "block", "left").fillna(0)
 
-    def _write_blocks(self, names: Iterable[str], tables: CleanTables) -> None:
+    def _write_blocks(self, earlier: dict[str, Version | None], from_copies: bool) -> None:
+        """Replace the named blocks, adopting what is still good of their earlier versions."""
+
+        def is_good(name: str, label: str) -> bool:
+            noted = earlier[name].notes.get(PART_SOURCES, {}) if earlier[name] else {}
+            return noted.get(label) == self._sources(BLOCKS[name].parts[label].tables)
+
         def write_block(name: str) -> None:
-            block = BLOCKS[name]
-            with self.blocks.replacing(name) as version:
-                in_parallel(
-                    self.spark,
-                    lambda part: version.write(block.build(part, tables), part),
-                    block.parts,
-                )
+            def write_part(label: str) -> None:
+                if is_good(name, label):
+                    version.adopt(earlier[name], label)
+                else:
+                    version.write(build(parts[label]), label)
 
+            parts = BLOCKS[name].parts
+            with self.blocks.replacing(name) as version:
+                in_parallel(self.spark, write_part, parts)
+                version.notes[PART_SOURCES] = {x: self._sources(parts[x].tables) for x in parts}
+
+        labelled = ((name, *each) for name in earlier for each in BLOCKS[name].parts.items())
+        wanted = [part for name, label, part in labelled if not is_good(name, label)]
+        if from_copies:
+            self.inputs.check(*{table for part in wanted for table in part.tables})
+        build = self.builder(wanted, from_copies=from_copies)
         with wide_aggregates(self.spark):
-            in_parallel(self.spark, write_block, names)
+            in_parallel(self.spark, write_block, earlier)
 
-    def _store_cleaned(self) -> CleanTables:
-        """Write the cleaned tables, unless an earlier run has, and return them as stored.
+    def _purchases(self, period: str, from_copy: bool) -> Groups:
+        """A period's cleaned purchases by card.
 
-        Purchases are stored in card order. After this one shuffle, every block finds a card's rows
-        in one task and reduces them before its own shuffle.
+        A copy is stored in card order, so that a pass over it finds a card's rows in one task and
+        shuffles only what it has reduced them to.
         """
-        fresh = self.clean_tables(BLOCKS)
-        tables = {"merchants": fresh.merchants}
-        for period, purchases in fresh.purchases.items():
-            tables[f"{period}_transactions"] = in_key_order(purchases, CARD, ROW)
-
-        missing = [name for name in tables if not self.cleaned.has(name)]
-        self.inputs.check(*missing)
-        in_parallel(self.spark, lambda name: self.cleaned.write(name, tables[name]), missing)
-        return CleanTables(
-            {period: self.cleaned.read(f"{period}_transactions") for period in PERIODS},
-            self.cleaned.read("merchants"),
-        )
+        rows = clean_purchases(self.inputs.purchases(period), period)
+        if self._before:
+            rows = rows.where(F.col("purchase_date") < midnight(self._before))
+        cards = surveyed(rows)
+        if from_copy:
+            rows = self._copy(f"{period}_transactions", partial(in_key_order, rows, CARD, ROW, cards))
+        return Groups(rows, [CARD], cards)
+
+    def _merchants(self, from_copy: bool) -> DataFrame:
+        rows = clean_merchants(self.inputs.read("merchants"))
+        return self._copy("merchants", lambda: rows) if from_copy else rows
+
+    def _copy(self, table: str, cleaned: Callable[[], DataFrame]) -> DataFrame:
+        copies = self.section("cleaned", table)
+        return copies.read(table) if copies.has(table) else copies.write(table, cleaned())
+
+    def _sources(self, tables: Iterable[str]) -> str:
+        return repr([*map(self._signature, tables), self._before, self._frozen and self._frozen.root])
 
 
 def _known(names: Iterable[str]) -> list[str]:

@@ -1,5 +1,7 @@
 """Money and the ratios derived from it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,14 +24,20 @@ def log_above(column: str, floor: float | None) -> Column:
     return F.log1p(F.col(column) - F.lit(floor).cast("double"))
 
 
-def amount_ratios(amount: str, price_offset: float, month_offset: float) -> dict[str, Column]:
+def amount_ratios(
+    amount: str,
+    price_offset: float,
+    month_offset: float,
+    column: Callable[[str], Column] = F.col,
+) -> dict[str, Column]:
     """The amount per installment, and the amount weighted up and down by its age in months.
 
-    The offsets are added to the divisors. A divisor of zero gives null.
+    The offsets are added to the divisors. A divisor of zero gives null. ``column`` looks up the
+    amount, ``installments`` and ``month_diff``.
     """
-    value, months = F.col(amount), F.col("month_diff")
+    value, months = column(amount), column("month_diff")
     return {
-        "price": F.try_divide(value, F.col("installments") + float(price_offset)),
+        "price": F.try_divide(value, column("installments") + float(price_offset)),
         "duration": value * months,
         "amount_month_ratio": F.try_divide(value, months + float(month_offset)),
     }

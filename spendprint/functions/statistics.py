@@ -51,6 +51,19 @@ def statistic(name: str, value: str, flat_below: float = NOISE, bias: bool = Fal
     )
 
 
+def flag_statistic(name: str, condition: str) -> str:
+    """``sum``, ``mean`` or sample ``std`` of a condition taken as 1 where true and 0 elsewhere.
+
+    All three follow from two counts, so a single number per condition is shuffled.
+    """
+    hits = f"count_if({condition})"
+    return {
+        "sum": hits,
+        "mean": f"{hits} / count(*)",
+        "std": f"sqrt(try_divide({hits} / count(*) * (count(*) - {hits}), count(*) - 1))",
+    }[name]
+
+
 def denoised(value: str) -> str:
     """The value, or exactly 0 where it differs from 0 only by rounding error."""
     return f"if(abs({value}) < {NOISE!r}D, 0D, {value})"

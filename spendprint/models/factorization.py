@@ -1,12 +1,15 @@
 """Factorization machines on category columns: embeddings of their levels, and a risk score."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import FMClassifier
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import FMRegressor
@@ -21,32 +24,64 @@ from spendprint.session import in_parallel, small_table
 SCORE = "score"
 
 _MIN_ROWS_PER_TASK = 20_000
+_MAX_ROWS_PER_TASK = 1_000_000
+_FIRST_PASSES = 32
+
+
+@dataclass(frozen=True)
+class Factorization:
+    """How to fit embeddings.
+
+    ``penalty`` is the L2 penalty on factors and biases. A fit has converged once twice the passes
+    lower its error by less than ``tolerance`` times the deviation of what is fitted.
+    """
+
+    factors: int = 1
+    penalty: float = 0.0002
+    max_passes: int = 1000
+    tolerance: float = 0.01
+    rate: float = 0.1
+    seed: int = 18
 
 
 class Embeddings(NamedTuple):
-    """A factorization machine for how far ``num`` lies from its ``mean``."""
+    """A factorization machine for how far ``num`` lies from its ``mean``, and how its fit went."""
 
     model: PipelineModel
     mean: float
+    rmse: float
+    passes: int
+    converged: bool
 
 
-def fit_embeddings(
-    grid: DataFrame,
-    columns: Sequence[str],
-    factors: int = 1,
-    passes: int = 50,
-    rate: float = 0.1,
-    seed: int = 18,
-) -> Embeddings:
+def fit_embeddings(grid: DataFrame, columns: Sequence[str], settings: Factorization) -> Embeddings:
     """Fit ``num`` of a `cooccurrence_grid` with a bias and some factors for each level."""
     # Logarithmic counts rise with the size of the data. Left in, that offset is soaked up by the
     # factors, which then take hundreds of passes to let go of it.
-    mean, cells = grid.agg(F.avg("num"), F.count("*")).first()
+    mean, deviation, cells = grid.agg(F.avg("num"), F.stddev_pop("num"), F.count("*")).first()
     if not cells:
         raise ValueError("there are no cells to learn from")
-    learner = FMRegressor(factorSize=factors, maxIter=passes, stepSize=rate, seed=seed)
     centred = _spread(grid, cells).withColumn("label", F.col("num") - mean)
-    return Embeddings(_pipeline(columns, learner, unseen="error").fit(centred), mean)
+    encoding = Pipeline(stages=_encoders(columns, unseen="error")).fit(centred)
+    encoded = encoding.transform(centred)
+    learner = FMRegressor(
+        factorSize=settings.factors,
+        regParam=settings.penalty,
+        stepSize=settings.rate,
+        seed=settings.seed,
+        tol=0.0,
+    )
+
+    # Spark can neither continue a fit nor tell how one ended, so it is repeated with more passes.
+    passes, before = min(_FIRST_PASSES, settings.max_passes), math.inf
+    while True:
+        machine = learner.setMaxIter(passes).fit(encoded)
+        rmse = RegressionEvaluator().evaluate(machine.transform(encoded))
+        converged = abs(before - rmse) <= settings.tolerance * deviation
+        if converged or passes == settings.max_passes:
+            model = PipelineModel([*encoding.stages, machine])
+            return Embeddings(model, mean, rmse, passes, converged)
+        passes, before = min(2 * passes, settings.max_passes), rmse
 
 
 def with_embeddings(df: DataFrame, embeddings: Embeddings) -> DataFrame:
@@ -101,7 +136,8 @@ def fit_classifier(
     rows = labelled.count()
     if not rows:
         raise ValueError(f"no row has a value for {label}")
-    return _pipeline(columns, learner, unseen="keep").fit(_spread(labelled, rows))
+    pipeline = Pipeline(stages=[*_encoders(columns, unseen="keep"), learner])
+    return pipeline.fit(_spread(labelled, rows))
 
 
 def with_score(df: DataFrame, model: PipelineModel) -> DataFrame:
@@ -141,10 +177,11 @@ def cross_validated_auc(
 def _spread(df: DataFrame, rows: int) -> DataFrame:
     """Codes compress so well that their files would give the many passes far too few tasks."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(min(cores, rows // _MIN_ROWS_PER_TASK + 1))
+    worthwhile = min(cores, rows // _MIN_ROWS_PER_TASK + 1)
+    return df.repartition(max(worthwhile, rows // _MAX_ROWS_PER_TASK + 1))
 
 
-def _pipeline(columns: Sequence[str], learner: Estimator, unseen: str) -> Pipeline:
+def _encoders(columns: Sequence[str], unseen: str) -> list[Estimator | Transformer]:
     indexes, vectors = ([f"_{name}_{form}" for name in columns] for form in ("index", "vector"))
     indexer = StringIndexer(
         inputCols=list(columns),
@@ -154,4 +191,4 @@ def _pipeline(columns: Sequence[str], learner: Estimator, unseen: str) -> Pipeli
     )
     encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False)
     assembler = VectorAssembler(inputCols=vectors, outputCol="features")
-    return Pipeline(stages=[indexer, encoder, assembler, learner])
+    return [indexer, encoder, assembler]

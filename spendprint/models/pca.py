@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.functions.naming import quoted
@@ -11,20 +11,26 @@ from spendprint.functions.naming import quoted
 # Loadings that agree to this many decimals are tied.
 _TIE_DECIMALS = 12
 
+# Each column's mean and loading.
+Axis = Sequence[tuple[float, float]]
+
 
 def with_principal_components(
     df: DataFrame, columns: Sequence[str], fit_on: DataFrame, count: int = 1
 ) -> DataFrame:
-    """Add ``pca_feature_{i}``: the centred, unscaled columns projected on the axes of ``fit_on``.
+    """`with_projections` on the `principal_axes` of ``fit_on``."""
+    return with_projections(df, columns, principal_axes(fit_on, columns, count))
+
 
-    Each axis is signed so that its largest loading is positive. The features are null if there are
-    fewer than two complete rows to fit on. One aggregate yields the covariance matrix, and the
-    projection is plain arithmetic.
+def principal_axes(df: DataFrame, columns: Sequence[str], count: int = 1) -> list[Axis | None]:
+    """The first axes of the centred, unscaled columns, from one aggregate for their covariances.
+
+    Each is signed so that its largest loading is positive. With fewer than two complete rows, they
+    are all ``None``.
     """
-    names = [f"pca_feature_{index}" for index in range(count)]
     values = [quoted(name) for name in columns]
     rows, means, covariances = (
-        fit_on.dropna(subset=list(columns))
+        df.dropna(subset=list(columns))
         .selectExpr(
             "count(*)",
             f"array({', '.join(f'avg({x})' for x in values)})",
@@ -33,12 +39,19 @@ def with_principal_components(
         .first()
     )
     if rows < 2:
-        return df.withColumns({name: F.lit(None).cast("double") for name in names})
+        return [None] * count
 
     _, vectors = np.linalg.eigh(np.reshape(covariances, (len(columns), -1)))
-    centred = [F.col(name) - mean for name, mean in zip(columns, means, strict=True)]
-    components = {}
-    for name, axis in zip(names, vectors.T[::-1][:count], strict=True):
-        loadings = axis * np.sign(axis[np.abs(axis).round(_TIE_DECIMALS).argmax()])
-        components[name] = sum(x * w for x, w in zip(centred, loadings.tolist(), strict=True))
-    return df.withColumns(components)
+    signed = (x * np.sign(x[np.abs(x).round(_TIE_DECIMALS).argmax()]) for x in vectors.T[::-1])
+    return [list(zip(means, loadings.tolist(), strict=True)) for loadings in signed][:count]
+
+
+def with_projections(df: DataFrame, columns: Sequence[str], axes: Sequence[Axis | None]) -> DataFrame:
+    """Add ``pca_feature_{i}``, the columns' place along each axis; null for a missing axis."""
+
+    def projected(axis: Axis | None) -> Column:
+        if axis is None:
+            return F.lit(None).cast("double")
+        return sum((F.col(x) - mean) * load for x, (mean, load) in zip(columns, axis, strict=True))
+
+    return df.withColumns({f"pca_feature_{i}": projected(axis) for i, axis in enumerate(axes)})

@@ -3,14 +3,21 @@
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
 from spendprint.functions.naming import quoted
-from spendprint.functions.statistics import MERGEABLE, NOISE, distinct_in_span, statistic
+from spendprint.functions.statistics import (
+    MERGEABLE,
+    NOISE,
+    distinct_in_span,
+    flag_statistic,
+    statistic,
+)
 from spendprint.operators.joins import lookup
 from spendprint.operators.quantiles import group_quantiles
+from spendprint.operators.reshape import repeated
 from spendprint.operators.skew import Groups
 from spendprint.sources.scratch import materialize
 
@@ -40,7 +47,9 @@ def aggregate(
     prefix: str = "",
     *,
     spans: Mapping[str, int | None] | None = None,
-    source: DataFrame | None = None,
+    like: Groups | None = None,
+    formulas: Mapping[str, str] | None = None,
+    weight: str | None = None,
     flat_below: float = NOISE,
     bias: bool = False,
 ) -> DataFrame:
@@ -51,7 +60,10 @@ def aggregate(
 
     Distinct codes of a narrow range are counted in a bitmap, which saves their shuffle. ``spans``
     can state the result of `measure_spans` for columns where it is known, to save measuring them.
-    Likewise, ``source`` can give the same rows before any lookups, to find crowded groups in.
+    Likewise, ``like`` can give `Groups` of the same rows whose crowded ones are known.
+
+    ``formulas`` adds columns by name and SQL aggregate. With a ``weight``, a row counts as often as
+    that column says; it is moved only once.
     """
     unknown = {name for names in spec.values() for name in names} - set(STATISTICS)
     if unknown:
@@ -79,13 +91,21 @@ def aggregate(
             else:
                 shuffled[output] = column
 
-    groups = Groups(rows, keys, source)
-    arranged = groups.clustered() if len(merged) >= _MANY_STATISTICS else rows
+    for name, formula in (formulas or {}).items():
+        merged.append(f"{formula} AS {quoted(name)}")
+        outputs.append(quoted(name))
+
+    def weighted(each: DataFrame) -> DataFrame:
+        return repeated(each, weight) if weight else each
+
+    groups = Groups(rows, keys, like or Groups(weighted(rows), keys))
+    arranged = weighted(groups.clustered() if len(merged) >= _MANY_STATISTICS else rows)
     result = arranged.groupBy(*keys).agg(F.count("*").alias("_rows"), *map(F.expr, merged))
     if shuffled:
         result = result.join(_distinct_counts(groups, shuffled), list(keys), "left")
     if ranked := _columns_with(spec, _FROM_QUARTILES):
-        result = result.join(group_quantiles(groups, ranked, _QUARTILES), list(keys), "left")
+        quartiles = group_quantiles(Groups(weighted(rows), keys, groups), ranked, _QUARTILES)
+        result = result.join(quartiles, list(keys), "left")
     return result.selectExpr(*map(quoted, keys), *outputs)
 
 
@@ -94,46 +114,33 @@ def measure_spans(df: DataFrame, columns: Sequence[str]) -> dict[str, int | None
     spans = dict.fromkeys(columns)
     numeric = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
     if numeric:
-        extremes = df.selectExpr(
-            *(
-                f"struct(min({x}), max({x}), every({x} <=> try_cast({x} AS bigint)))"
-                for x in map(quoted, numeric)
-            )
-        ).first()
-        for name, (low, high, whole) in zip(numeric, extremes, strict=True):
-            if low is None:
-                spans[name] = 1
-            elif whole:
-                spans[name] = int(high) - int(low) + 1
+        extents = df.selectExpr(*(extent(quoted(name)) for name in numeric)).first()
+        spans.update(zip(numeric, map(span_of, extents), strict=True))
     return spans
 
 
+def extent(value: str) -> str:
+    """An SQL aggregate of a number, from which `span_of` tells its span."""
+    return f"struct(min({value}), max({value}), every({value} <=> try_cast({value} AS bigint)))"
+
+
+def span_of(measured: Row) -> int | None:
+    """The span in the sense of `measure_spans`, given the value of an `extent`."""
+    low, high, whole = measured
+    if low is None:
+        return 1
+    return int(high) - int(low) + 1 if whole else None
+
+
 def flag_stats(
     df: DataFrame,
     keys: Sequence[str],
     flags: Mapping[str, Column],
     stats: Sequence[str] = SUM_MEAN_STD,
 ) -> DataFrame:
-    """``sum``, ``mean`` and sample ``std`` of conditions taken as 1 where true and 0 elsewhere.
-
-    All three follow from two counts, so a single number per flag is shuffled.
-    """
-    formulas = {
-        "sum": "{0}",
-        "mean": "{0} / _rows",
-        "std": "sqrt(try_divide({0} / _rows * (_rows - {0}), _rows - 1))",
-    }
-    counts = df.groupBy(*keys).agg(
-        F.count("*").alias("_rows"), *(F.count_if(flag).alias(name) for name, flag in flags.items())
-    )
-    return counts.selectExpr(
-        *map(quoted, keys),
-        *(
-            f"{formulas[stat].format(quoted(name))} AS {quoted(f'{name}_{stat}')}"
-            for name in flags
-            for stat in stats
-        ),
-    )
+    """``sum``, ``mean`` and sample ``std`` of conditions taken as 1 where true and 0 elsewhere."""
+    formulas = {f"{x}_{stat}": flag_statistic(stat, quoted(x)) for x in flags for stat in stats}
+    return aggregate(df.withColumns(dict(flags)), keys, {}, formulas=formulas)
 
 
 def with_group_stats(df: DataFrame, keys: Sequence[str], spec: Spec, prefix: str = "") -> DataFrame:

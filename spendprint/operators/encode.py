@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendprint.domain import FOLD
@@ -10,11 +10,13 @@ from spendprint.functions.codes import indicator
 from spendprint.functions.naming import level_name, quoted
 from spendprint.functions.statistics import statistic
 from spendprint.operators.joins import lookup
-from spendprint.operators.levels import FIELD, attach_levels, level_table
+from spendprint.operators.levels import FIELD, attach_levels, attach_stored_levels, level_table
 from spendprint.operators.ordering import with_position
 from spendprint.operators.reshape import discover_levels
 from spendprint.sources.scratch import materialize
 
+_TOTALS = ("sums", "counts")
+
 
 def one_hot(
     df: DataFrame,
@@ -59,12 +61,17 @@ def frequency_rank(df: DataFrame, columns: Sequence[str], name: str = "rank") ->
 
     Ties share their average rank, so counts of 5, 3, 3 and 1 rank 1, 2.5, 2.5 and 4.
     """
-    counts = materialize(level_table(df, columns, F.count("*").alias("_rows")))
+    return attach_levels(df, ranked_levels(df, columns, name), columns, [name])
+
+
+def ranked_levels(df: DataFrame, columns: Sequence[str], name: str, *others: Column) -> DataFrame:
+    """A level table with each level's `frequency_rank` as ``name``, and any other aggregates."""
+    counts = materialize(level_table(df, columns, F.count("*").alias("_rows"), *others))
     # A rank depends only on the count, and n rows have fewer than sqrt(2n) different counts.
     ties = counts.groupBy(FIELD, "_rows").agg(F.count("*").alias("_ties"))
     last_place = F.sum("_ties").over(Window.partitionBy(FIELD).orderBy(F.desc("_rows")))
     ranks = ties.select(FIELD, "_rows", (last_place - (F.col("_ties") - 1) / 2).alias(name))
-    return attach_levels(df, lookup(counts, ranks, [FIELD, "_rows"]), columns, [name])
+    return lookup(counts, ranks, [FIELD, "_rows"])
 
 
 def with_level_stats(
@@ -75,8 +82,8 @@ def with_level_stats(
     return attach_levels(df, level_table(df, columns, *aggregates), columns, stats)
 
 
-def with_label_totals(df: DataFrame, columns: Sequence[str], label: str, folds: int) -> DataFrame:
-    """Add arrays ``{column}_sums`` and ``{column}_counts`` of the labels at the row's level.
+def label_totals(df: DataFrame, columns: Sequence[str], label: str, folds: int = 0) -> DataFrame:
+    """A level table with the arrays ``sums`` and ``counts`` of the labels at each level.
 
     Element 0 covers all labelled rows, and element ``f`` those outside fold ``f``.
     """
@@ -86,22 +93,36 @@ def with_label_totals(df: DataFrame, columns: Sequence[str], label: str, folds:
         F.expr(f"array({', '.join(statistic(name, scope) for scope in scopes)}) AS {name}s")
         for name in ("sum", "count")
     ]
-    return attach_levels(df, level_table(df, columns, *totals), columns, ["sums", "counts"])
+    return level_table(df, columns, *totals)
 
 
-def target_encode(df: DataFrame, columns: Sequence[str], label: str, folds: int = 0) -> DataFrame:
+def with_label_totals(df: DataFrame, columns: Sequence[str], label: str, folds: int) -> DataFrame:
+    """Add the `label_totals` at the row's levels as ``{column}_sums`` and ``{column}_counts``."""
+    return attach_levels(df, label_totals(df, columns, label, folds), columns, _TOTALS)
+
+
+def target_encode(
+    df: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    folds: int = 0,
+    totals: DataFrame | None = None,
+) -> DataFrame:
     """Add ``{column}_{label}_mean`` and ``_sum`` over the labelled rows of the same level.
 
     By default a row's own label counts. Given the number of ``folds`` in the ``fold`` column, a
-    row sees only the other folds, and a row without a fold sees them all.
+    row sees only the other folds, and a row without a fold sees them all. ``totals`` may give the
+    stored `label_totals` of other rows to use instead.
     """
+    if totals is None:
+        totals = materialize(label_totals(df, columns, label, folds))
     scope = F.coalesce(FOLD, F.lit(0)) if folds else F.lit(0)
     encoded = []
     for column in columns:
-        total, count = (F.col(f"{column}_{part}")[scope] for part in ("sums", "counts"))
+        total, count = (F.col(f"{column}_{part}")[scope] for part in _TOTALS)
         encoded.append(F.try_divide(total, count).alias(f"{column}_{label}_mean"))
         encoded.append(total.alias(f"{column}_{label}_sum"))
-    return with_label_totals(df, columns, label, folds).select(*df.columns, *encoded)
+    return attach_stored_levels(df, totals, columns, _TOTALS).select(*df.columns, *encoded)
 
 
 def cooccurrence_grid(df: DataFrame, columns: Sequence[str], count: str = "rows") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
 
 from spendprint.functions.naming import quoted
-from spendprint.operators.skew import crowded_groups, fingerprint
+from spendprint.operators.skew import crowded_groups, fingerprint, out_of_key_order, unlisted_size
 from spendprint.session import BROADCAST_BYTES, GROUP_ROWS, limit, shuffle_tasks, small_table
 
 _ROW_OVERHEAD_BYTES = 16
@@ -28,7 +28,7 @@ def lookup(
     size = table_bytes(dimension) if size is None else size
     if size <= limit(facts.sparkSession, BROADCAST_BYTES):
         return facts.join(F.broadcast(dimension), list(keys), "left")
-    return _salted_join(facts, dimension, keys)
+    return _salted_join(out_of_key_order(facts), dimension, keys)
 
 
 def matched(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,19 +115,19 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
     if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
         raise TypeError(f"{', '.join(keys)} must have the same types on both sides of a lookup")
 
-    per_task = limit(spark, GROUP_ROWS)
-    most = 4 * shuffle_tasks(spark)
-    pieces = small_table(
-        spark,
-        ((group, min(-(-rows // per_task), most)) for group, rows in crowded.items()),
-        "_group bigint, _pieces int",
-    )
+    per_task, most = limit(spark, GROUP_ROWS), 4 * shuffle_tasks(spark)
+
+    def pieces_for(rows: int) -> int:
+        return min(max(-(-rows // per_task), 1), most)
+
+    listed = ((group, pieces_for(rows)) for group, rows in crowded.items())
+    pieces = small_table(spark, listed, "_group bigint, _pieces int")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(pieces), fingerprint(keys) == F.col("_group"), "left")
         return marked.withColumn("_salt", salt).drop("_group", "_pieces")
 
-    count = F.coalesce("_pieces", F.lit(1))
+    count = F.coalesce("_pieces", F.lit(pieces_for(unlisted_size(crowded))))
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     spread = salted(facts, F.pmod(F.spark_partition_id(), count))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))

@@ -4,7 +4,7 @@ A level table has a row for each value of each column. ``_field`` is the column'
 list, that column holds the value in its own type, and the other category columns are null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,30 @@ def level_table(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> D
 
 def attach_levels(
     df: DataFrame, levels: DataFrame, columns: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """`attach_stored_levels`, for a level table that has yet to be computed."""
+    stored = materialize(levels.select(FIELD, *columns, *values))
+    return attach_stored_levels(df, stored, columns, values)
+
+
+def attach_stored_levels(
+    df: DataFrame,
+    levels: DataFrame,
+    columns: Sequence[str],
+    values: Sequence[str],
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """Give each row ``{column}_{value}`` from its level of each column; null for an unknown level.
 
     The size of each column's levels is measured, so that a handful of regions is broadcast even
-    where the merchants beside them are far too many.
+    where the merchants beside them are far too many. ``only`` may name some of the table's columns.
     """
-    levels = materialize(levels.select(FIELD, *columns, *values))
     sizes = dict(levels.groupBy(FIELD).agg(F.sum(row_bytes(levels))).collect())
     # The largest goes first, so that any shuffle moves the rows before they have grown.
     for index in sorted(range(len(columns)), key=lambda index: -sizes.get(index, 0)):
         column = columns[index]
+        if only is not None and column not in only:
+            continue
         dimension = levels.where(F.col(FIELD) == index).select(
             column, *(F.col(value).alias(f"{column}_{value}") for value in values)
         )

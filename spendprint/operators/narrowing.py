@@ -35,6 +35,13 @@ def narrowest_type(low: float, high: float) -> str:
     return "bigint"
 
 
+def widen_integers(df: DataFrame) -> DataFrame:
+    """Every integer column as a bigint, so that arithmetic on a narrowed table cannot overflow."""
+    narrow = {name for name, kind in df.dtypes if kind in _INTEGER_BITS}
+    columns = {name: quoted(name) for name in df.columns}
+    return df.selectExpr(*(f"bigint({x}) AS {x}" if n in narrow else x for n, x in columns.items()))
+
+
 def narrow_types(df: DataFrame, extremes: Extremes | None = None) -> DataFrame:
     """Cast columns to the narrowest type for their extremes. One without values keeps its type.
 

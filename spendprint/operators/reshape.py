@@ -1,6 +1,7 @@
 """Turning rows into columns and columns into rows."""
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +10,18 @@ from spendprint.functions.naming import level_name, literal, quoted
 from spendprint.functions.rowwise import double_array
 from spendprint.functions.statistics import statistic
 
-_MAX_LEVELS = 10_000
 # These would otherwise be 0 in an empty cell.
 _CELLS = {"sum": "sum({})", "count": "nullif(count({}), 0)"}
 
 
-def discover_levels(df: DataFrame, column: str) -> list:
-    """The sorted non-null values of a column that is to become one column per value."""
-    found = df.select(column).dropna().distinct().take(_MAX_LEVELS + 1)
-    if len(found) > _MAX_LEVELS:
-        raise ValueError(f"{column} has over {_MAX_LEVELS} values, too many to become columns")
+def discover_levels(df: DataFrame, column: str, most: int = 10_000) -> list:
+    """The sorted non-null values of a column that is to become one column per value.
+
+    More than ``most`` are an error, which guards against mistaking an id for a category.
+    """
+    found = df.select(column).dropna().distinct().take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"{column} has over {most} values, too many to become columns")
     return sorted(level for (level,) in found)
 
 
@@ -41,18 +44,30 @@ def pivot(
 
     Conditional aggregates need one shuffle, where `GroupedData.pivot` needs two.
     """
+    levels = discover_levels(df, column) if levels is None else levels
+    name = name or (lambda stat, level: f"{stat}_{value}_{level_name(level)}")
+    cells = pivot_cells(quoted(column), quoted(value), stats, levels, name, fill)
+    return df.groupBy(*keys).agg(*(F.expr(cell).alias(name) for name, cell in cells))
+
+
+def pivot_cells(
+    column: str,
+    value: str,
+    stats: Sequence[str],
+    levels: Iterable,
+    name: Callable[[str, object], str],
+    fill: float | None = None,
+) -> list[tuple[str, str]]:
+    """The name and SQL aggregate of each column of a `pivot`, given its two inputs as SQL."""
     if "size" in stats:
         raise ValueError("a pivot counts values; use count in place of size")
-    levels = discover_levels(df, column) if levels is None else list(levels)
-    name = name or (lambda stat, level: f"{stat}_{value}_{level_name(level)}")
 
     def cell(stat: str, level: object) -> str:
-        inside = f"if({quoted(column)} <=> {literal(level)}, {quoted(value)}, NULL)"
+        inside = f"if({column} <=> {literal(level)}, {value}, NULL)"
         result = _CELLS[stat].format(inside) if stat in _CELLS else statistic(stat, inside)
         return result if fill is None else f"coalesce({result}, {literal(fill)})"
 
-    cells = [f"{cell(stat, at)} AS {quoted(name(stat, at))}" for stat in stats for at in levels]
-    return df.groupBy(*keys).agg(*map(F.expr, cells))
+    return [(name(*each), cell(*each)) for each in product(stats, levels)]
 
 
 def widen(df: DataFrame, key: str, cells: Iterable[str]) -> DataFrame:
@@ -63,6 +78,13 @@ def widen(df: DataFrame, key: str, cells: Iterable[str]) -> DataFrame:
     return df.repartition(key).groupBy(key).agg(*map(F.expr, cells))
 
 
+def repeated(df: DataFrame, count: str, at_once: int = 10_000) -> DataFrame:
+    """Each row as often as a positive column says, without building an array of that length."""
+    chunks = df.withColumn("_left", F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-at_once))))
+    copies = F.array_repeat(F.lit(0), F.least("_left", F.lit(at_once)).cast("int"))
+    return chunks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
+
+
 def unpivot_features(df: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per input row and feature: ``slot``, ``feature_name`` and ``feature_value``.
 

@@ -1,13 +1,12 @@
 """Finding the groups that are too large for one task, and giving them a plan of their own."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendprint.functions.naming import quoted
-from spendprint.session import GROUP_ROWS, limit
+from spendprint.session import GROUP_ROWS, limit, once
 
 MAX_LISTED = 20_000
 
@@ -31,41 +30,64 @@ def crowded_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Counting exactly would shuffle all keys, where probing shuffles one in a thousand by default.
     Only the `MAX_LISTED` largest are returned, so a list of that length may be incomplete.
     """
-    most = limit(df.sparkSession, GROUP_ROWS)
-    share = min(1.0, _PROBES_AT_LIMIT / most)
-    probes = df.select(fingerprint(keys).alias("fingerprint")).sample(fraction=share, seed=0)
-    sizes = probes.groupBy("fingerprint").agg(F.ceil(F.count("*") / share).alias("size"))
-    crowded = sizes.where(F.col("size") > most)
-    return dict(crowded.orderBy(F.desc("size"), "fingerprint").take(MAX_LISTED))
+    return Groups(df, keys).crowded
 
 
-def in_key_order(df: DataFrame, key: str, unique: str) -> DataFrame:
+def in_key_order(df: DataFrame, key: str, unique: str, like: "Groups | None" = None) -> DataFrame:
     """Arrange a table for storing, so that its readers find the rows of a key together.
 
-    Ranging by a ``unique`` column as well spreads a crowded key over many files. The order is noted
-    in the key's metadata, which is stored with the schema.
+    A crowded key is spread over many files by a ``unique`` column. The order is noted in the key's
+    metadata, which is stored with the schema.
     """
-    ordered = df.repartitionByRange(key, unique).sortWithinPartitions(key)
+    salt = Groups(df, [key], like).salt(F.col(unique))
+    ordered = df.repartition(key, salt).sortWithinPartitions(key)
     return ordered.withMetadata(key, {**df.schema[key].metadata, _IN_ORDER: True})
 
 
+def out_of_key_order(df: DataFrame) -> DataFrame:
+    """Take back the note of `in_key_order`, for rows that are about to be shuffled."""
+    for column in df.schema:
+        if column.metadata.get(_IN_ORDER):
+            df = df.withMetadata(column.name, {**column.metadata, _IN_ORDER: False})
+    return df
+
+
 class Groups:
     """The rows of a table by key. The crowded groups are looked for once, when first needed.
 
-    ``source`` may give the same rows before any lookups, where that search costs no join.
+    ``like`` may give groups of the same rows by the same or fewer keys, whose search then serves
+    these too. ``totals`` are SQL aggregates over all rows, to be taken in the same scan.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        like: "Groups | None" = None,
+        totals: Sequence[str] = (),
     ) -> None:
         self.rows = rows
         self.keys = list(keys)
-        self._source = rows if source is None else source
+        self._probed_keys = like._probed_keys if like else self.keys
+        self._probed = like._probed if like else once(lambda: _probe(rows, keys, totals))
 
-    @cached_property
+    @property
     def crowded(self) -> dict[int, int]:
         """The table's `crowded_groups`."""
-        return crowded_groups(self._source, self.keys)
+        return self._probed()[0]
+
+    @property
+    def totals(self) -> Row | None:
+        """The values of the totals, or ``None`` without rows."""
+        return self._probed()[1]
+
+    def salt(self, spread: Column | None = None) -> Column:
+        """A further key that is null in small groups and cuts crowded ones into pieces."""
+        # Unlike a random salt, the partition number is the same when a lost task is run again.
+        spread = F.spark_partition_id() if spread is None else spread
+        if len(self.crowded) == MAX_LISTED:
+            return spread
+        return F.when(self._is_crowded() if self.crowded else F.lit(False), spread)
 
     def clustered(self) -> DataFrame:
         """The rows, with each small group in one task and each crowded one spread over many.
@@ -78,9 +100,7 @@ class Groups:
             return self.rows.repartition(*self.keys)
         if len(self.crowded) == MAX_LISTED:
             return self.rows
-        # Unlike a random salt, the partition number is the same when a lost task is run again.
-        salt = F.when(self._is_crowded(), F.spark_partition_id())
-        return self.rows.repartition(*self.keys, salt)
+        return self.rows.repartition(*self.keys, self.salt())
 
     def by_size(self, gathered: Plan, distributed: Plan) -> DataFrame:
         """The union of two plans for the same per-group result.
@@ -98,7 +118,32 @@ class Groups:
     def _is_crowded(self) -> Column:
         # One SQL text reaches the JVM in a single call, where `Column.isin` makes one per value.
         listed = ", ".join(f"{group}L" for group in self.crowded)
-        return F.expr(f"{_fingerprint_sql(self.keys)} IN ({listed})")
+        return F.expr(f"{_fingerprint_sql(self._probed_keys)} IN ({listed})")
+
+
+def unlisted_size(crowded: dict[int, int]) -> int:
+    """How large a group can be that is missing from a full list of crowded ones; otherwise 0."""
+    return min(crowded.values()) if len(crowded) == MAX_LISTED else 0
+
+
+def _probe(
+    df: DataFrame, keys: Sequence[str], totals: Sequence[str]
+) -> tuple[dict[int, int], Row | None]:
+    most = limit(df.sparkSession, GROUP_ROWS)
+    share = min(1.0, _PROBES_AT_LIMIT / most)
+    # For the totals, every row also counts towards one group without a fingerprint.
+    everything = [F.lit(None)] if totals else []
+    probed = F.when(F.rand(0) < share, F.array(fingerprint(keys), *everything))
+    marked = df.withColumn("_groups", probed.otherwise(F.array(*everything)))
+    sizes = (
+        marked.withColumn("_group", F.explode("_groups"))
+        .groupBy("_group")
+        .agg(F.ceil(F.count("*") / share).alias("size"), F.struct(*map(F.expr, totals)))
+    )
+    listed = sizes.where(F.isnull("_group") | (F.col("size") > most))
+    found = listed.orderBy(F.desc("size"), "_group").take(MAX_LISTED + len(everything))
+    crowded = {group: size for group, size, _ in found if group is not None}
+    return crowded, next((values for group, _, values in found if group is None), None)
 
 
 def _fingerprint_sql(keys: Sequence[str]) -> str:

@@ -1,22 +1,30 @@
-"""Jobs that learn from which category codes occur together."""
+"""Jobs that learn from which category codes occur together.
 
-from collections.abc import Sequence
+The embedding jobs take the fields of `Factorization` as settings. Each saves its model under
+``models``, and writes the passes made, the error and whether the fit converged under ``fits``.
+"""
+
+from dataclasses import replace
+from typing import Annotated
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendprint.domain import CARD, CARD_CODES, HIST
+from spendprint.features import learned
+from spendprint.features.store import FeatureStore
 from spendprint.functions.codes import outlier_flag
 from spendprint.models import factorization
 from spendprint.models.folds import with_folds
 from spendprint.operators import encode
 from spendprint.operators.joins import lookup
+from spendprint.session import small_table
+from spendprint.sources.csv_files import publish_csv
 from spendprint.sources.inputs import Inputs
-from spendprint.sources.scratch import materialize
 from spendprint.sources.store import Store
 
-_PURCHASE_CODES = ("city_id", "merchant_category_id", "state_id", "subsector_id")
+EmbeddingSetting = Annotated[object, factorization.Factorization]
+
 _AUC_FOLDS = 5
 _AUC_SEED = 18
 
@@ -24,32 +32,46 @@ _AUC_SEED = 18
 def cooccurrence_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """Purchase counts per place and category, completed with zeros along the subsector."""
     history = Inputs(spark, input_dir).purchases(HIST)
-    return encode.cooccurrence_grid(history, _PURCHASE_CODES, count="purchases")
+    return encode.cooccurrence_grid(history, learned.PURCHASE_CODES, count="purchases")
 
 
 def fm_card_embeddings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings: EmbeddingSetting
 ) -> DataFrame:
     """Replace each card's codes by factors and biases learned from how often they occur together.
 
     Writes the model and the block, both named ``fm_card_embeddings``.
     """
-    cards, output = Inputs(spark, input_dir).read("cards"), Store(spark, output_dir)
-    grid = encode.cooccurrence_grid(cards, CARD_CODES)
-    cells = materialize(_embed(grid, CARD_CODES, output, "fm_card_embeddings"))
-    block = lookup(cards.select(CARD, *CARD_CODES), cells, CARD_CODES).drop(*CARD_CODES)
-    return output.section("blocks").write("fm_card_embeddings", block)
+    store = FeatureStore(Inputs(spark, input_dir), Store(spark, output_dir))
+    _fit_and_report(learned.CARD_EMBEDDINGS, store, settings)
+    return learned.CARD_EMBEDDINGS.write(store)
 
 
 def fm_purchase_embeddings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings: EmbeddingSetting
 ) -> DataFrame:
     """Learn factors and biases for cities, merchant categories, states and subsectors.
 
     Writes the model ``fm_purchase_embeddings`` and returns the `cooccurrence_grid` with its fit.
     """
-    grid = cooccurrence_grid(spark, input_dir)
-    return _embed(grid, _PURCHASE_CODES, Store(spark, output_dir), "fm_purchase_embeddings")
+    store = FeatureStore(Inputs(spark, input_dir), Store(spark, output_dir))
+    alone = replace(learned.PURCHASE_EMBEDDINGS, name="fm_purchase_embeddings")
+    return _fit_and_report(alone, store, settings)
+
+
+def purchase_embedding_block(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings: EmbeddingSetting
+) -> DataFrame:
+    """Describe each card by the mean embeddings of the places and categories of its purchases.
+
+    Writes the model and the block, both named ``purchase_embedding_block``. The result also has each
+    card's number of ``purchases``, and the model's error over the whole grid as ``grid_rmse``.
+    """
+    store = FeatureStore(Inputs(spark, input_dir), Store(spark, output_dir))
+    _fit_and_report(learned.PURCHASE_EMBEDDINGS, store, settings)
+    counts = store.inputs.purchases(HIST).groupBy(CARD).agg(F.count("*").alias("purchases"))
+    error = F.lit(learned.PURCHASE_EMBEDDINGS.fit_notes(store)["rmse"])
+    return counts.join(learned.PURCHASE_EMBEDDINGS.write(store), CARD).withColumn("grid_rmse", error)
 
 
 def fm_outlier_score(
@@ -64,13 +86,11 @@ def fm_outlier_score(
     Writes the model and the block, both named ``fm_outlier_score``. The result has the ``auc`` on
     the labelled cards and, with ``cross_validate``, the five-fold held-out ``cv_auc``.
     """
-    output, name = Store(spark, output_dir), "fm_outlier_score"
-    cards = Inputs(spark, input_dir).read("cards").withColumn("outliers", outlier_flag())
-    saved = _save(factorization.fit_classifier(cards, CARD_CODES, "outliers"), output, name)
-    scored = factorization.with_score(cards, PipelineModel.load(saved))
-    scored = materialize(scored.select(CARD, "outliers", factorization.SCORE))
-    block = scored.select(CARD, F.col(factorization.SCORE).alias(name))
-    output.section("blocks").write(name, block)
+    store = FeatureStore(Inputs(spark, input_dir), Store(spark, output_dir))
+    scores = learned.OUTLIER_SCORE.fit(store).toDF(*CARD_CODES, factorization.SCORE)
+    learned.OUTLIER_SCORE.write(store)
+    cards = store.inputs.read("cards").withColumn("outliers", outlier_flag())
+    scored = lookup(cards, scores, CARD_CODES).select(CARD, "outliers", factorization.SCORE)
 
     areas = {"auc": factorization.area_under_roc(scored, "outliers")}
     if cross_validate:
@@ -82,15 +102,11 @@ def fm_outlier_score(
     return scored.withColumns({key: F.lit(area).cast("double") for key, area in areas.items()})
 
 
-def _embed(grid: DataFrame, columns: Sequence[str], output: Store, name: str) -> DataFrame:
-    cells = materialize(grid.select(*columns, "num"))
-    embeddings = factorization.fit_embeddings(cells, columns)
-    _save(embeddings.model, output, name, mean=embeddings.mean)
-    return factorization.with_embeddings(cells, embeddings)
-
-
-def _save(model: PipelineModel, output: Store, name: str, **notes: float) -> str:
-    with output.section("models").replacing(name) as version:
-        version.notes.update(notes)
-        model.save(version.path())
-    return version.path()
+def _fit_and_report(
+    block: learned.LearnedBlock, store: FeatureStore, settings: dict[str, object]
+) -> DataFrame:
+    cells = block.fit(store, **settings)
+    outcome = map(block.fit_notes(store).get, ("passes", "converged", "rmse"))
+    report = small_table(store.spark, [list(outcome)], "passes int, converged boolean, rmse double")
+    publish_csv(store.section("fits", block.table), block.name, report)
+    return cells

@@ -17,6 +17,7 @@ from spendprint.session import side_by_side, wide_aggregates
 from spendprint.sources.csv_files import publish_csv
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.manifests import load_manifest, save_manifest, unusable_lines, usable_names
+from spendprint.sources.schemas import FEATURE_TABLES
 from spendprint.sources.scratch import materialize
 from spendprint.sources.store import Store
 
@@ -48,12 +49,8 @@ def training_matrix(
     Writes the wide ``matrix`` as a ``labelled`` and an ``unlabelled`` table, and returns it with
     one row per card and feature.
     """
-    output = Store(spark, output_dir)
-    wide = _whole_matrix(Inputs(spark, input_dir), output)
-    with output.replacing("matrix") as version:
-        sides = version.write_split(wide, label_sides(TARGET))
-    cells = unpivot_features(stack(sides.values()), matrix.NOT_FEATURES, matrix.feature_names())
-    return cells.drop("slot")
+    wide = stored_matrix(Inputs(spark, input_dir), Store(spark, output_dir))
+    return unpivot_features(wide, matrix.NOT_FEATURES, matrix.feature_names()).drop("slot")
 
 
 def select_manifest_features(
@@ -98,6 +95,17 @@ def manifest_features(inputs: Inputs, output: Store, manifest: str) -> list[str]
     return load_manifest(saved, manifest)
 
 
+def stored_matrix(inputs: Inputs, output: Store) -> DataFrame:
+    """The stored ``matrix``, written anew unless it is of these very inputs."""
+    current = output.made_from(inputs.signature(*FEATURE_TABLES))
+    sides = label_sides(TARGET)
+    if not current.has("matrix"):
+        wide = _whole_matrix(inputs, output)
+        with current.replacing("matrix") as version:
+            version.write_split(wide, sides)
+    return stack(map(current.current("matrix").read, sides))
+
+
 def _whole_matrix(inputs: Inputs, output: Store) -> DataFrame:
     store = FeatureStore(inputs, output)
     store.build(TRAINING_BLOCKS)

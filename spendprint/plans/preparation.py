@@ -20,7 +20,7 @@ def prepare_cards(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     inputs = Inputs(spark, input_dir)
     prepared = cards.prepare_cards(inputs.read("cards"))
-    with _cleaned(inputs, output_dir).replacing("cards") as version:
+    with _cleaned(inputs, output_dir, "cards").replacing("cards") as version:
         return stack(version.write_split(prepared, label_sides(TARGET)).values())
 
 
@@ -33,7 +33,7 @@ def clean_transactions(
     unknown letters.
     """
     inputs = Inputs(spark, input_dir)
-    store = _cleaned(inputs, output_dir)
+    output_dir = Store(spark, output_dir).root
     inputs.check(*(f"{period}_transactions" for period in PERIODS))
 
     def clean(period: str) -> tuple[str, DataFrame]:
@@ -42,7 +42,8 @@ def clean_transactions(
             ROWS: cleaning.clean_purchases(raw, period),
             "issues": cleaning.purchase_issues(raw, period),
         }
-        return period, store.write_parts(f"{period}_transactions", parts)[ROWS]
+        table = f"{period}_transactions"
+        return period, _cleaned(inputs, output_dir, table).write_parts(table, parts)[ROWS]
 
     cleaned = stack_labelled(dict(in_parallel(spark, clean, PERIODS)), "period")
     return cleaned.select("period", *PURCHASES.names)
@@ -58,8 +59,8 @@ def clean_merchants(
     inputs = Inputs(spark, input_dir)
     raw = inputs.read("merchants")
     parts = {ROWS: cleaning.clean_merchants(raw), "issues": cleaning.merchant_issues(raw)}
-    return _cleaned(inputs, output_dir).write_parts("merchants", parts)[ROWS]
+    return _cleaned(inputs, output_dir, "merchants").write_parts("merchants", parts)[ROWS]
 
 
-def _cleaned(inputs: Inputs, output_dir: str | None) -> Store:
-    return FeatureStore(inputs, Store(inputs.spark, output_dir)).cleaned
+def _cleaned(inputs: Inputs, output_dir: str | None, table: str) -> Store:
+    return FeatureStore(inputs, Store(inputs.spark, output_dir)).section("cleaned", table)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendprint.domain import HIST, NEW, PERIODS
 from spendprint.features.cleaning import clean_merchants, clean_purchases
 from spendprint.operators.joins import stack
+from spendprint.sources.arrivals import file_report
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.store import Store
 from spendprint.streaming import features, ingestion
@@ -28,7 +29,7 @@ def stream_ingest_transactions(
     """Load or quarantine each landed purchase line exactly once, and account for every file."""
     lines = read_stream(Inputs(spark, input_dir), "transaction_lines", files_per_batch)
     log = ingestion.ingest_lines(lines, _streams(spark, output_dir), "landed_purchases")
-    return ingestion.file_report(log)
+    return file_report(log)
 
 
 def stream_card_profile(

@@ -4,33 +4,43 @@ A labelled card gets the prediction of the model fitted without its fold, any ot
 of all fold models. Each job keeps its predictions in the stacking store, and its models, fold
 scores and prediction file under ``runs/<run name>``.
 
-``max_trees`` defaults to a quick fit. A final model takes the 20,000 of `Boosting` and ends by
-early stopping.
+Every job takes the fields of `Choices` and `Boosting` as settings. Unless told otherwise, a fold
+stops once 200 trees bring no progress, or at 20,000.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendprint.domain import CARD, FOLD, TARGET
+from spendprint.domain import CARD, CARD_CODES, FOLD, TARGET
 from spendprint.features import matrix
 from spendprint.features.catalog import TRAINING_BLOCKS
 from spendprint.features.store import FeatureStore
 from spendprint.functions.codes import raw_target
+from spendprint.functions.rowwise import null_count
 from spendprint.models.boosting import DEEP, STANDARD, Boosting, cross_validate
-from spendprint.models.folds import card_folds
 from spendprint.models.runs import ModelRun
 from spendprint.models.scoring import PREDICTION
-from spendprint.plans.matrix import manifest_features
-from spendprint.session import in_parallel, side_by_side, wide_aggregates
+from spendprint.plans.workbench import ModelSetting, Workbench
+from spendprint.session import in_parallel, wide_aggregates
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.schemas import TYPED_TABLES
-from spendprint.sources.scratch import materialize
+from spendprint.sources.scratch import temporary_folder
 from spendprint.sources.store import Store
 
-QUICK_TREES = 5
+# How a card's behaviour develops, which the training matrix leaves out.
+_BEHAVIOUR_BLOCKS = (
+    "card_profile",
+    "hist_trailing_stats",
+    "cumulative_approval_rate",
+    "repurchase_stats",
+    "spend_trend",
+    "merchant_attributes",
+    "merchant_activity",
+    "fm_card_embeddings",
+)
 
 
 def boosted_cv(
@@ -39,12 +49,11 @@ def boosted_cv(
     output_dir: str | None = None,
     *,
     manifest: str = "main",
-    max_trees: int = QUICK_TREES,
+    **settings: ModelSetting,
 ) -> DataFrame:
     """Fit the standard five-fold model on a manifest's features, as the run ``boosted``."""
-    inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    settings = STANDARD.changed(max_trees=max_trees)
-    return _train_on_manifest(inputs, output, "boosted", manifest, settings)
+    bench = Workbench(spark, input_dir, output_dir, **settings)
+    return bench.train("boosted", manifest, bench.settings(STANDARD)).predictions()
 
 
 def deep_boosted_cv(
@@ -53,12 +62,38 @@ def deep_boosted_cv(
     output_dir: str | None = None,
     *,
     manifest: str = "main",
-    max_trees: int = QUICK_TREES,
+    **settings: ModelSetting,
 ) -> DataFrame:
-    """Fit deeper, more slowly learning trees on eleven folds, as the run ``deep_boosted``."""
-    inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    settings = DEEP.changed(max_trees=max_trees)
-    return _train_on_manifest(inputs, output, "deep_boosted", manifest, settings)
+    """Fit deeper, more slowly learning trees on eleven folds, as the run ``deep``."""
+    bench = Workbench(spark, input_dir, output_dir, **settings)
+    return bench.train("deep", manifest, bench.settings(DEEP)).predictions()
+
+
+def train_on_chosen_blocks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    run: str = "chosen_blocks",
+    **settings: ModelSetting,
+) -> DataFrame:
+    """Learn from all columns of any feature ``blocks``, building those that the store lacks.
+
+    By default these are the profile and the blocks on trends, merchants and card embeddings, and the
+    card codes are categories. Returns the predictions, each card's number of null features, and the
+    number of trees that its fold's model kept.
+    """
+    bench = Workbench(spark, input_dir, output_dir, **{"blocks": _BEHAVIOUR_BLOCKS, **settings})
+    boosting = bench.settings(STANDARD.changed(min_gain=9.82, categories=CARD_CODES))
+    features = bench.available()
+    (table,) = bench.tables(features, boosting)
+    fitted = cross_validate(table, features, boosting)
+    predictions = bench.record(ModelRun(bench.results(boosting), run), fitted, table)
+
+    sizes = F.lit(len(features)).alias("feature_count"), null_count(features).alias("nans")
+    kept = F.element_at(F.lit([each.tree_count for each in fitted.models]), F.col(FOLD))
+    outcomes = predictions.select(CARD, FOLD, kept.alias("tree_count"), PREDICTION)
+    return table.select(CARD, TARGET, *sizes).join(outcomes, CARD)
 
 
 def variance_model_cv(
@@ -67,40 +102,40 @@ def variance_model_cv(
     output_dir: str | None = None,
     *,
     stratified: bool = False,
-    max_trees: int = QUICK_TREES,
+    **settings: ModelSetting,
 ) -> DataFrame:
     """Go from the raw tables to predictions on the variance features, as the run ``variance``.
 
-    ``stratified`` gives every fold the same number of outliers. Importance is reported by gain.
+    ``stratified`` gives every fold the same number of outliers. Any ``blocks`` add to the features.
+    Importance is reported by gain.
     """
-    settings = STANDARD.changed(folds=11, seed=326, max_trees=max_trees)
-    inputs = Inputs(spark, input_dir)
-    (table,) = training_tables(inputs, matrix.variance_model_matrix, [settings], stratified)
-    run = ModelRun(Store(spark, output_dir), "variance")
-    predictions = run.record(cross_validate(table, matrix.numeric_features(table), settings), table)
+    bench = Workbench(spark, input_dir, output_dir, **settings)
+    boosting = bench.settings(STANDARD.changed(folds=11, seed=326))
+    build = partial(matrix.variance_model_matrix, bench.inputs)
+    table = _own_table(bench, build, boosting, stratified)
+    run = ModelRun(bench.output, "variance")
+    predictions = run.record(cross_validate(table, matrix.numeric_features(table), boosting), table)
     run.report_importance("gain", divisor=1, top=40)
     return predictions
 
 
 def compact_model_cv(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    max_trees: int = QUICK_TREES,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings: ModelSetting
 ) -> DataFrame:
     """Go from the raw tables to predictions of the score and of its raw ratio, on compact features.
 
-    The runs are ``compact`` and ``compact_raw``.
+    The runs are ``compact`` and ``compact_raw``. Any ``blocks`` add to the features.
     """
-    settings = STANDARD.changed(folds=11, max_trees=max_trees)
-    (table,) = training_tables(Inputs(spark, input_dir), matrix.compact_model_matrix, [settings])
-    features, output = matrix.numeric_features(table), Store(spark, output_dir)
+    bench = Workbench(spark, input_dir, output_dir, **settings)
+    boosting = bench.settings(STANDARD.changed(folds=11))
+    table = _own_table(bench, partial(matrix.compact_model_matrix, bench.store), boosting)
+    features = matrix.numeric_features(table)
     table = table.withColumn("target_raw", raw_target())
-    runs = {TARGET: ModelRun(output, "compact"), "target_raw": ModelRun(output, "compact_raw")}
+    runs = {TARGET: "compact", "target_raw": "compact_raw"}
 
     def train(label: str) -> DataFrame:
-        return runs[label].record(cross_validate(table, features, settings, label), table)
+        fitted = cross_validate(table, features, boosting, label)
+        return ModelRun(bench.output, runs[label]).record(fitted, table)
 
     scores, ratios = in_parallel(spark, train, runs)
     return scores.join(ratios.drop(FOLD).withColumnRenamed(PREDICTION, "prediction_raw"), CARD)
@@ -115,20 +150,18 @@ def feature_importance_report(
     measure: str = "splits",
     top: int = 100,
     threshold: float | None = None,
-    max_trees: int = QUICK_TREES,
+    **settings: ModelSetting,
 ) -> DataFrame:
     """Rank a manifest's features by the ``splits`` or ``gain`` that the fold models get from them.
 
     Writes ``importance`` and ``top_features`` under ``runs/importance``. The latter holds the
     ``top`` features, less any whose mean importance is not above ``threshold``.
     """
-    inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    settings = STANDARD.changed(max_trees=max_trees)
-    features = manifest_features(inputs, output, manifest)
-    (table,) = training_tables(inputs, matrix_of(output, features), [settings])
-    run = ModelRun(output, "importance")
-    run.save_models(cross_validate(table, features, settings))
-    return run.report_importance(measure, settings.folds, top, threshold)
+    bench = Workbench(spark, input_dir, output_dir, **settings)
+    boosting, features = bench.settings(STANDARD), bench.features(manifest)
+    run = ModelRun(bench.output, "importance")
+    run.save_models(cross_validate(*bench.tables(features, boosting), features, boosting))
+    return run.report_importance(measure, boosting.folds, top, threshold)
 
 
 def learning_curves(
@@ -137,19 +170,17 @@ def learning_curves(
     output_dir: str | None = None,
     *,
     manifest: str = "main",
-    rate: float = STANDARD.rate,
-    max_trees: int = 2 * QUICK_TREES,
+    **settings: ModelSetting,
 ) -> DataFrame:
-    """Follow each fold's held-out error tree by tree, to choose a rate and a number of trees.
+    """Follow each fold's held-out error as trees are added, to choose a rate and a patience.
 
     ``chosen`` marks the size that early stopping keeps. Where that is the last one, more trees are
     likely to help. The table is also written as ``runs/learning/learning_curves``.
     """
-    inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    settings = STANDARD.changed(rate=rate, max_trees=max_trees)
-    features = manifest_features(inputs, output, manifest)
-    (table,) = training_tables(inputs, matrix_of(output, features), [settings])
-    return ModelRun(output, "learning").report_learning(cross_validate(table, features, settings))
+    bench = Workbench(spark, input_dir, output_dir, **settings)
+    boosting, features = bench.settings(STANDARD), bench.features(manifest)
+    fitted = cross_validate(*bench.tables(features, boosting), features, boosting)
+    return ModelRun(bench.output, "learning").report_learning(fitted)
 
 
 def saved_model_predictions(
@@ -157,15 +188,20 @@ def saved_model_predictions(
 ) -> DataFrame:
     """Predict the unlabelled cards with the saved models of an earlier ``run``, without fitting.
 
-    The run has to be one on features of the training matrix. They are computed from the present
-    input, so cards and purchases that arrived after the run count too. The input must still list
-    the labelled cards, on which the outlier encodings and the principal component are based.
-    Stores and returns ``runs/<run>/rescored``.
+    The run has to be one on the training matrix or on chosen blocks. Its features are computed from
+    the present input, on the scales saved with the run. So purchases that arrived since then count,
+    and a card's prediction does not depend on which other cards are there. Stores and returns
+    ``runs/<run>/rescored``.
     """
-    output = Store(spark, output_dir)
-    saved = ModelRun(output, run)
-    fitted = saved.load_models()
-    table = matrix_of(output, fitted.features)(Inputs(spark, input_dir))
+    saved = ModelRun(Store(spark, output_dir), run)
+    fitted, blocks = saved.load_models(), saved.summary.get("blocks")
+    scales = Store(spark, saved.results.current("scales").path())
+    scratch = Store(spark, temporary_folder(spark).path)
+    store = FeatureStore(Inputs(spark, input_dir), scratch, frozen=scales)
+    if blocks:
+        table = matrix.block_matrix(store, blocks)
+    else:
+        table = matrix.training_matrix(store, fitted.features)
     unlabelled = table.where(F.isnull(TARGET)).withColumn(FOLD, F.lit(None).cast("int"))
     with wide_aggregates(spark):
         return saved.results.write("rescored", fitted.predict(unlabelled).select(CARD, PREDICTION))
@@ -177,7 +213,7 @@ def raw_to_predictions(
     output_dir: str | None = None,
     *,
     manifest: str = "main",
-    max_trees: int = QUICK_TREES,
+    **settings: ModelSetting,
 ) -> DataFrame:
     """Do everything from the raw tables to the filled prediction template, as the run ``final``.
 
@@ -185,64 +221,31 @@ def raw_to_predictions(
     starts again from the top, as after a failure, and skips every stage that it finds complete for
     the same inputs and settings. Returns the filled template, with the cross-validated error.
     """
-    inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    settings = STANDARD.changed(max_trees=max_trees)
-    _run_stages(inputs, output, manifest, settings, stop_after_blocks=True)
-    run = _run_stages(inputs, output, manifest, settings)
-    return run.submission().select(
-        CARD, F.isnotnull(TARGET).alias("known"), TARGET, F.lit(run.rmse).alias("cv_rmse")
-    )
+    start = partial(Workbench, spark, input_dir, Store(spark, output_dir).root, **settings)
+    _run_stages(start(), manifest, stop_after_blocks=True)
+    run = _run_stages(start(), manifest)
+    error = F.lit(run.summary["rmse"]).alias("cv_rmse")
+    return run.submission().select(CARD, F.isnotnull(TARGET).alias("known"), TARGET, error)
+
 
+def _own_table(
+    bench: Workbench, build: Callable[[], DataFrame], split: Boosting, stratified: bool = False
+) -> DataFrame:
+    def extended() -> DataFrame:
+        return matrix.with_blocks(build(), bench.store, bench.blocks)
 
-def matrix_of(output: Store, features: Sequence[str]) -> Callable[[Inputs], DataFrame]:
-    """A builder of the training matrix with just these features."""
-    return lambda inputs: matrix.training_matrix(FeatureStore(inputs, output), features)
+    return bench.with_folds(extended if bench.blocks else build, [split], stratified)[0]
 
 
-def training_tables(
-    inputs: Inputs,
-    build: Callable[[Inputs], DataFrame],
-    splits: Sequence[Boosting],
-    stratified: bool = False,
-) -> list[DataFrame]:
-    """Compute a matrix once, and give it the ``fold`` column of each of the ``splits`` in turn."""
-    cards = inputs.read("cards")
-    with wide_aggregates(inputs.spark):
-        table, *folds = side_by_side(
-            inputs.spark,
-            lambda: materialize(build(inputs)),
-            *(partial(card_folds, cards, each.folds, each.seed, stratified) for each in splits),
-        )
-    return [table.join(each.select(CARD, FOLD), CARD, "left") for each in folds]
-
-
-def _run_stages(
-    inputs: Inputs,
-    output: Store,
-    manifest: str,
-    settings: Boosting,
-    stop_after_blocks: bool = False,
-) -> ModelRun:
-    tables = (*TYPED_TABLES, "feature_manifests")
-    inputs.check(*tables)
-    output = output.made_from(inputs.signature(*tables), manifest, settings)
-    run = ModelRun(output, "final")
-
-    FeatureStore(inputs, output).build(TRAINING_BLOCKS)
+def _run_stages(bench: Workbench, manifest: str, stop_after_blocks: bool = False) -> ModelRun | None:
+    bench.inputs.check(*TYPED_TABLES, "feature_manifests")
+    bench.store.build(TRAINING_BLOCKS)
     if stop_after_blocks:
-        return run
-    if not run.is_recorded:
-        _train_on_manifest(inputs, output, run.name, manifest, settings)
+        return None
+    boosting = bench.settings(STANDARD)
+    run = bench.train("final", manifest, boosting, again=False)
     if not run.results.has("top_features"):
-        run.report_importance("splits", settings.folds, top=100)
+        run.report_importance("splits", boosting.folds, top=100)
     if not run.is_submitted:
-        run.fill_template(inputs.read("prediction_template"), run.predictions())
+        run.fill_template(bench.inputs.read("prediction_template"), run.predictions())
     return run
-
-
-def _train_on_manifest(
-    inputs: Inputs, output: Store, name: str, manifest: str, settings: Boosting
-) -> DataFrame:
-    features = manifest_features(inputs, output, manifest)
-    (table,) = training_tables(inputs, matrix_of(output, features), [settings])
-    return ModelRun(output, name).record(cross_validate(table, features, settings), table)

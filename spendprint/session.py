@@ -1,6 +1,8 @@
 """Creating a Spark session, and the few things that every job needs from one."""
 
+import functools
 import operator
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -113,6 +115,17 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return in_parallel(spark, operator.call, steps)
 
 
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that runs when first called. Jobs that ask side by side wait for that one result."""
+    remembered, running = functools.cache(step), threading.Lock()
+
+    def result() -> Result:
+        with running:
+            return remembered()
+
+    return result
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python tuples, handed over as Arrow so that no Python task runs."""
     struct = StructType.fromDDL(schema)

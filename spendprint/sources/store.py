@@ -44,10 +44,17 @@ class Version:
     folder: str
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    adopted: dict[str, str] = field(default_factory=dict)
 
     def path(self, part: str = ROWS) -> str:
         """Where a part lies. Parts in other formats than Parquet are written straight there."""
-        return f"{self.folder}/{_PART}={_checked(part)}"
+        result, _, own = self.folder.rpartition("/")
+        return f"{result}/{self.adopted.get(part, own)}/{_PART}={_checked(part)}"
+
+    def adopt(self, earlier: "Version", part: str) -> None:
+        """Take over a Parquet part of an earlier version of the same result, where it lies."""
+        self.adopted[part] = earlier.path(part).split("/")[-2]
+        self.schemas[part] = earlier.schemas[part]
 
     def write(self, df: DataFrame, part: str = ROWS) -> DataFrame:
         """Write a Parquet part and return it as read back."""
@@ -120,7 +127,12 @@ class Store:
         """The complete versions of a result, newest first."""
         for folder in filter(self._is_complete, reversed(self._folders(name))):
             marker = json.loads(self.files.read_text(f"{folder}/{_MARKER}"))
-            yield Version(self.spark, folder, marker["schemas"], marker["notes"])
+            yield Version(self.spark, folder, **marker)
+
+    def find(self, name: str) -> Version | None:
+        """The newest complete version of this store's origin, even if another has followed it."""
+        versions = self.history(name)
+        return next((v for v in versions if self._origin in (None, v.notes.get("origin"))), None)
 
     def current(self, name: str) -> Version:
         """The newest complete version of a result."""
@@ -141,8 +153,8 @@ class Store:
         version = Version(self.spark, f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:8]}")
         version.notes["origin"] = self._origin
         yield version
-        marker = json.dumps({"schemas": version.schemas, "notes": version.notes})
-        self.files.write_text(f"{version.folder}/{_MARKER}", marker)
+        marker = {"schemas": version.schemas, "notes": version.notes, "adopted": version.adopted}
+        self.files.write_text(f"{version.folder}/{_MARKER}", json.dumps(marker))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a result by one table and return that as read back."""
@@ -160,7 +172,8 @@ class Store:
         current = self.current(name)
         if current.notes.get(BUILDS_ON_EARLIER):
             return []
-        return [folder for folder in self._folders(name) if folder < current.folder]
+        in_use = {current.path(part).rpartition("/")[0] for part in current.adopted}
+        return [each for each in self._folders(name) if each < current.folder and each not in in_use]
 
     def _folders(self, name: str) -> list[str]:
         parent = f"{self.root}/{_checked(name)}"

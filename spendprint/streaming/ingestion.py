@@ -1,59 +1,17 @@
 """Validating purchase files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spendprint.operators.joins import stack, stack_labelled
-from spendprint.sources import landing
+from spendprint.sources.arrivals import append_lines
 from spendprint.sources.changelog import ChangeLog
 from spendprint.sources.store import Store
 from spendprint.streaming.runner import catch_up
 
-_FILES = "files"
-
 
 def ingest_lines(lines: DataFrame, store: Store, name: str) -> ChangeLog:
-    """Append each new line, once, to the tables of `write_parsed` in the returned log.
-
-    A line delivered again is recognised by its file and number, however much later it comes. No
-    state per line is kept for this: the log knows which batches held a file, and only those are
-    looked at when the file turns up again.
-    """
+    """`append_lines` for each batch of a stream. Returns the log."""
     log = ChangeLog(store, name, keys={})
-
-    def append(label: str, batch: DataFrame) -> bool:
-        if label in log.applied:
-            return False
-        parsed = landing.parse_purchase_lines(batch, _loaded_from_same_files(log, batch))
-        with log.applying(label) as increment:
-            counts = _tally(landing.write_parsed(parsed, increment))
-            increment.write(counts.withColumn("increment", F.lit(label)), _FILES)
-        return True
-
-    catch_up(lines, store, name, append)
+    catch_up(lines, store, name, partial(append_lines, log))
     return log
-
-
-def file_report(log: ChangeLog) -> DataFrame:
-    """Per file: its skipped, accepted and rejected lines, and its latest accepted purchase."""
-    counts = (F.sum(f"{status}_lines").alias(f"{status}_lines") for status in landing.PARTS)
-    latest = F.max("last_purchase").alias("last_purchase")
-    return log.read(_FILES).groupBy("file_name").agg(*counts, latest)
-
-
-def _loaded_from_same_files(log: ChangeLog, batch: DataFrame) -> DataFrame | None:
-    if not log.applied:
-        return None
-    sightings = log.read(_FILES, matching=batch.select("file_name").distinct())
-    places = [
-        log.increment(label).read(part).select(*landing.LINE_KEY)
-        for (label,) in sightings.select("increment").distinct().collect()
-        for part in landing.PARTS.values()
-    ]
-    return stack(places) if places else None
-
-
-def _tally(written: dict[str, DataFrame]) -> DataFrame:
-    lines = stack_labelled({of: written[part] for of, part in landing.PARTS.items()}, "status")
-    counts = (F.count_if(F.col("status") == of).alias(f"{of}_lines") for of in landing.PARTS)
-    return lines.groupBy("file_name").agg(*counts, F.max("purchase_date").alias("last_purchase"))

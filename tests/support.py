@@ -2,12 +2,14 @@
 
 import contextlib
 import io
+import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spendprint.sources.schemas import TABLES
 
@@ -60,5 +62,21 @@ def plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def rows_read_by_stages(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds how many rows each stage of a ``with`` block read from files."""
+    context, group, read = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield read
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    read.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]

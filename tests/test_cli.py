@@ -13,6 +13,13 @@ def test_options_come_from_the_jobs_signature():
     assert (options.chosen, options.before) == (["spend_trend"], date(2017, 6, 1))
 
 
+def test_model_settings_are_passed_on_only_where_given():
+    arguments = "boosted_cv in out --rate 0.1 --blocks spend_trend fm_card_embeddings --tuned"
+    options = vars(cli.build_parser().parse_args(arguments.split()))
+    assert (options["rate"], options["tuned"], len(options["blocks"])) == (0.1, True, 2)
+    assert "max_trees" not in options
+
+
 def test_help_describes_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text and job.__doc__ for name, job in cli.jobs().items())

@@ -1,13 +1,15 @@
 """Features of a few purchases, worked out by hand."""
 
 import math
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from spendprint.features import layouts, merchants, monthly, profiles, trailing
 from spendprint.features.cleaning import clean_merchants, clean_purchases
-from tests.tables import frame, purchase, stored
+from spendprint.features.shared import surveyed
+from spendprint.plans import blocks, card_features, matrix
+from tests.tables import frame, purchase, stored, write_tables
 
 HISTORY_END = datetime(2018, 2, 28, 12)
 
@@ -42,11 +44,9 @@ def test_an_unknown_merchant_is_skipped_or_counts_as_zero(spark):
     listings = [{"merchant_id": "M_1", "numerical_1": size} for size in (4.0, 9.0)]
     listed = clean_merchants(frame(spark, "merchants", listings))
     bought = history(spark, purchase(), purchase(merchant_id="unlisted"))
-    means = [
-        merchants.merchant_attributes(bought, listed, as_zero).first().numerical_1_mean
-        for as_zero in (False, True)
-    ]
-    assert means == [4, 2]
+    visits = merchants.look_up_visits(surveyed(bought), listed, [merchants.ATTRIBUTES])
+    means = [merchants.merchant_attributes(visits, zero).first() for zero in (False, True)]
+    assert [row.numerical_1_mean for row in means] == [4, 2]
 
 
 def test_a_sentinel_gives_no_price_but_still_counts_as_a_purchase(spark):
@@ -59,3 +59,93 @@ def test_a_sentinel_gives_no_price_but_still_counts_as_a_purchase(spark):
     profile = profiles.card_profile(bought, spec=spec).first()
     assert (profile.price_mean, profile.purchase_amount_sum) == (10, 80)
     assert (profile.purchase_date_average, profile.purchase_date_uptonow) == (13.5, 62)
+
+
+def test_a_trailing_ratio_is_zero_for_a_zero_divisor_and_null_for_a_missing_side(spark):
+    def aged(card, age, amount):
+        when = HISTORY_END - timedelta(age)
+        return purchase(card_id=card, purchase_date=when, purchase_amount=amount, installments=0)
+
+    bought = aged("both", 10, 1.0), aged("both", 100, 3.0), aged("old", 100, 2.0), aged("gone", 600, 2.0)
+    found = trailing.trailing_ratios(history(spark, *bought)).toArrow().to_pandas()
+    ratios = found.set_index("card_id").filter(like="60by180").rename(columns=lambda x: x[22:])
+    shown = ratios[["purchase_amount_sum", "purchase_amount_mean", "installments_mean"]].fillna(-1)
+    assert shown.loc[["both", "old", "gone"]].values.tolist() == [[0.25, 0.5, 0], [0, -1, 0], [0, -1, -1]]
+    assert ratios.purchase_amount_var.isna().all()
+
+
+@pytest.fixture(scope="module")
+def two_periods(tmp_path_factory):
+    """Card A buys in both periods, B only in the history, and C is not on the card list.
+
+    Amounts are ``e**log - 1``. The history is two 30-day months old, and the new purchases none.
+    """
+
+    def bought(card, log, day, **fields):
+        return purchase(card_id=card, purchase_amount=math.expm1(log), purchase_date=day, **fields)
+
+    february, april = datetime(2018, 2, 10, 12), datetime(2018, 4, 20)
+    return write_tables(
+        tmp_path_factory.mktemp("two_periods"),
+        cards=[{"card_id": card, "first_active_month": date(2018, 2, 1)} for card in "AB"],
+        hist_transactions=[
+            bought("A", 0, february, installments=0),
+            bought("A", 2, february + timedelta(hours=36), installments=2),
+            bought("A", 4, february, installments=-1, authorized_flag="N"),
+            bought("B", 2, february, month_lag=-2),
+        ],
+        new_transactions=[bought("A", 3, april, month_lag=2), bought("C", 0, april, month_lag=1)],
+    )
+
+
+def test_approved_and_declined_purchases_share_one_logarithmic_scale(spark, two_periods):
+    sides = blocks.profile_by_authorization(spark, two_periods).collect()
+    found = {
+        (row.card_id, row.approved): (row.purchase_amount_sum, row.price_mean, row.purchase_date_diff)
+        for row in sides
+    }
+    assert found.keys() == {("A", True), ("A", False), ("B", True)}
+    assert found["A", True] == pytest.approx((2, (0 / 1 + 2 / 3) / 2, 2))
+    assert found["A", False] == pytest.approx((4, None, 0))
+
+
+def test_the_variance_profile_skips_zero_installments_and_counts_whole_days(spark, two_periods):
+    both = card_features.variance_profile(spark, two_periods)
+    card = both.where("card_id = 'A' AND period = 'hist'").first()
+    assert (card.purchase_amount_var, card.installments_var) == pytest.approx((4, 2))
+    assert (card.price_mean, card.price_var, card.purchase_date_diff) == pytest.approx((1, None, 1))
+    assert card.category_2_mean_mean == pytest.approx(2)
+
+
+def test_the_variance_matrix_has_every_card_and_nulls_for_a_missing_period(spark, two_periods):
+    a, b, c = sorted(card_features.variance_matrix(spark, two_periods).collect())
+    assert (a.card_id_cnt_total, a.card_id_cnt_ratio) == pytest.approx((4, 1 / 3))
+    assert (a.purchase_amount_total, a.purchase_amount_ratio) == pytest.approx((9, 0.5))
+    assert (a.hist_clv, a.new_clv, a.clv_ratio) == pytest.approx((3 * 6 / 2, 3 / 2, 1 / 6))
+    assert (b.listed, b.card_id_cnt_total, c.listed, c.new_first_buy) == (True, None, False, None)
+
+
+def test_lifetime_value_is_null_where_its_divisor_is_zero(spark, two_periods):
+    a, b = sorted(matrix.cross_period_features(spark, two_periods).collect())
+    spent = sum(round(math.expm1(log) / 0.00150265118 + 497.06, 2) for log in (0, 2, 4))
+    assert (a.hist_first_buy, a.hist_last_buy, a.new_first_buy) == (9, 11, 78)
+    assert (a.card_id_cnt_total, a.sum_hist_clv) == pytest.approx((4, 3 * spent / 2))
+    assert b.hist_first_buy == 9 and b.sum_hist_clv is b.sum_clv_ratio is b.card_id_cnt_total is None
+
+
+def test_a_merchant_weighs_once_per_purchase_but_counts_once_as_a_value(spark, tmp_path):
+    def listing(name, count, sales, purchases, grade):
+        indexes = {"avg_sales_lag3": sales, "avg_purchases_lag3": purchases}
+        size = {"numerical_1": (count - 5.79639) * 0.009914905, "most_recent_sales_range": grade}
+        return {"merchant_id": name, **size, **indexes}
+
+    folder = write_tables(
+        tmp_path,
+        merchants=[listing("M_1", 2, 6.0, 2.0, "A"), listing("M_2", 6, 2.0, math.inf, "?")],
+        hist_transactions=[purchase(merchant_id=name) for name in ["M_1"] * 3 + ["M_2", "M_9"]],
+    )
+    scores = blocks.merchant_scores(spark, folder).first()
+    assert scores[1:5] == pytest.approx((2, 2, 2, 6))
+    assert (scores.avg_rate_lag3_sum, scores.avg_rate_lag3_std) == pytest.approx((9, 0))
+    activity = blocks.merchant_activity(spark, folder).first()
+    assert activity[1:11] == pytest.approx((1, 0, 2, 20, 5, 2, 1, 6, 2, 0))

@@ -1,5 +1,6 @@
 import pytest
 
+from spendprint.operators import skew
 from spendprint.operators.joins import assemble, first_per_key, lookup, require_unique_key, stack
 from spendprint.operators.ordering import sort_head, with_position
 from spendprint.operators.skew import crowded_groups
@@ -27,6 +28,15 @@ def test_a_crowded_key_is_spread_over_tasks(strained):
     assert max(count for _, count in placed.groupBy("task").count().collect()) < 700
 
 
+def test_keys_beyond_a_full_list_of_crowded_ones_are_spread_too(strained, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED", 1)
+    facts = strained.range(0, 1200, 1, 12).selectExpr("id", "bigint(id % 5 < 2) AS k")
+    joined = lookup(facts, facts_and_dimension(strained)[1], ["k"])
+    placed = joined.selectExpr("k", "found", "spark_partition_id() AS task").collect()
+    assert len(placed) == 1200 and all(row.found == row.k + 1 for row in placed)
+    assert all(len({row.task for row in placed if row.k == key}) > 1 for key in (0, 1))
+
+
 def test_first_row_of_a_key_is_taken_whole(spark):
     table = small_table(spark, [("m", 9, 1), ("m", 2, None), ("n", 5, 3)], "k string, n int, x int")
     assert rows(first_per_key(table, ["k"], "n")) == [("m", 2, None), ("n", 5, 3)]

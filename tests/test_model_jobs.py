@@ -7,12 +7,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from spendprint.models.boosting import STANDARD
+from spendprint.models.runs import ModelRun
 from spendprint.plans import factorization, search, training
+from spendprint.plans.workbench import Workbench
 from spendprint.sources.manifests import load_manifest
+from spendprint.sources.schemas import FEATURE_TABLES
 from spendprint.sources.store import Store
 
+# One step of trees is enough to see that a job's parts fit together.
+QUICK = {"max_trees": 50}
+SETTINGS = {
+    training.learning_curves: {"max_trees": 10, "step_rate": 0},
+    training.train_on_chosen_blocks: {"max_trees": 100},
+    search.search_model_settings: {"max_trees": 20},
+}
+
 
 class Outcome(NamedTuple):
     result: pd.DataFrame
@@ -35,9 +48,9 @@ def outcomes(request, spark, medium_dir, tmp_path_factory):
     """Each selected job, run once for all its tests, a few at a time."""
 
     def run(job, folder):
-        return Outcome(
-            job(spark, medium_dir, str(folder)).toArrow().to_pandas(), Store(spark, folder)
-        )
+        settings = SETTINGS.get(job, {} if job.__module__ == factorization.__name__ else QUICK)
+        result = job(spark, medium_dir, str(folder), **settings)
+        return Outcome(result.toArrow().to_pandas(), Store(spark, folder))
 
     items = (item for item in request.session.items if item.module is request.module)
     jobs = dict.fromkeys(
@@ -139,11 +152,67 @@ def test_learning_curves_mark_the_best_size_of_each_fold(outcome, cards):
     pd.testing.assert_frame_equal(written, curves, check_dtype=False)
 
 
-@of(training.boosted_cv)
-def test_saved_models_repeat_the_predictions_of_their_run(spark, medium_dir, outcome):
-    again = training.saved_model_predictions(spark, medium_dir, outcome.output.root)
-    unlabelled = outcome.result[outcome.result.target.isna()].set_index("card_id").prediction
-    assert dict(again.collect()) == pytest.approx(unlabelled.to_dict())
+@of(training.boosted_cv, training.train_on_chosen_blocks)
+def test_saved_models_repeat_their_predictions_whichever_other_cards_are_there(
+    spark, medium_dir, outcome, tmp_path
+):
+    some = outcome.result[outcome.result.target.isna()].set_index("card_id").prediction[::2]
+    for table in FEATURE_TABLES:
+        chosen = None if table == "merchants" else [("card_id", "in", list(some.index))]
+        rows = pq.read_table(f"{medium_dir}/{table}.parquet", filters=chosen)
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+    (run,) = outcome.output.section("stacking").names()
+    again = training.saved_model_predictions(spark, str(tmp_path), outcome.output.root, run=run)
+    assert dict(again.collect()) == pytest.approx(some.to_dict())
+
+
+@of(training.train_on_chosen_blocks)
+def test_chosen_blocks_feed_a_model_with_all_their_columns(outcome, cards):
+    assert_cross_validated(outcome.result, cards, 5)
+    summary = ModelRun(outcome.output, "chosen_blocks").summary
+    assert set(outcome.result.feature_count) == {len(summary["features"])} == {354}
+    assert {"hist_last_30_installments_max", "feature_1_fm_bias"} < set(summary["features"])
+    assert summary["settings"]["categories"] == ["feature_1", "feature_2", "feature_3"]
+    assert outcome.result.groupby("fold").tree_count.max().tolist() == summary["tree_counts"]
+    assert outcome.result.nans.min() < 20 and outcome.result.nans.max() >= 354 - 10 - 8
+
+
+@of(search.search_model_settings)
+def test_the_best_settings_are_kept_for_later_jobs_and_a_restart(spark, medium_dir, outcome, cards):
+    trials = outcome.result.groupby("trial").agg(
+        {"rate": "max", "max_depth": "max", "rmse": "mean", "cv_rmse": "max", "best": "all"}
+    )
+    assert list(zip(trials.rate, trials.max_depth)) == [(0.01, 3), (0.01, 7), (0.1, 3), (0.1, 7)]
+    np.testing.assert_allclose(trials.rmse, trials.cv_rmse)
+    assert list(trials.index[trials.best]) == [trials.cv_rmse.idxmin()]
+    assert trials.cv_rmse.min() < 0.97 * cards.target.std(ddof=0)
+
+    tuned = Workbench(spark, medium_dir, outcome.output.root, tuned=True, seed=1).settings(STANDARD)
+    best = trials[trials.best].iloc[0]
+    assert tuned == STANDARD.changed(rate=best.rate, depth=best.max_depth, seed=1)
+
+    before = outcome.files("trials") | outcome.files("runs")
+    settings = SETTINGS[search.search_model_settings]
+    search.search_model_settings(spark, medium_dir, outcome.output.root, **settings)
+    assert outcome.files("trials") | outcome.files("runs") == before
+
+
+@of(search.blend_stored_runs)
+def test_each_fold_is_blended_with_weights_from_the_others(spark, medium_dir, outcome, cards):
+    result, runs = outcome.result, ["boosted", "deep", "bag_0", "bag_1"]
+    assert_cross_validated(result, cards, 5)
+    inputs, by_fold = np.column_stack([np.ones(len(result)), result[runs]]), []
+    for fold in range(1, 6):
+        others = result.fold.notna() & (result.fold != fold)
+        penalised = np.vstack([inputs[others], np.eye(5)[1:]]), [*result.target[others], *[0] * 4]
+        by_fold.append(inputs @ np.linalg.lstsq(*penalised)[0])
+    expected = np.select([result.fold == n for n in range(1, 6)], by_fold, np.mean(by_fold, axis=0))
+    np.testing.assert_allclose(result.prediction, expected, atol=1e-8)
+    assert set(outcome.csv("blend", "run_scores").run) == {*runs, "blend"}
+
+    before = [outcome.files(f"stacking/{run}") for run in runs]
+    search.blend_stored_runs(spark, medium_dir, outcome.output.root, runs=runs[::-1], **QUICK)
+    assert [outcome.files(f"stacking/{run}") for run in runs] == before
 
 
 def test_predicting_needs_a_saved_run(spark, small_dir, tmp_path):
@@ -164,7 +233,7 @@ def test_the_whole_run_fills_the_template_and_a_restart_redoes_nothing(
     assert set(outcome.csv("final", "unpredicted").card_id) == set(result.card_id[~result.known])
 
     before = outcome.files("")
-    again = training.raw_to_predictions(spark, medium_dir, outcome.output.root)
+    again = training.raw_to_predictions(spark, medium_dir, outcome.output.root, **QUICK)
     assert again.count() == len(result)
     assert outcome.files("") == before
 
@@ -193,7 +262,7 @@ def test_bags_differ_in_features_but_share_folds_and_survive_a_restart(
     assert outcome.result.groupby("card_id").fold.nunique().max() == 1
 
     before = outcome.files("stacking")
-    search.short_subspace_bagging(spark, medium_dir, outcome.output.root)
+    search.short_subspace_bagging(spark, medium_dir, outcome.output.root, **QUICK)
     assert outcome.files("stacking") == before
 
 
@@ -207,6 +276,28 @@ def test_embeddings_explain_the_counts(outcome):
     assert rmse(cells.fitted, cells.num) < cells.num.std(ddof=0)
 
 
+@of(factorization.purchase_embedding_block)
+def test_a_card_gets_the_mean_embeddings_of_its_purchases(outcome, medium_dir):
+    fit = outcome.output.section("scales").section("hist_transactions")
+    cells = fit.read("purchase_embedding_block").toArrow().to_pandas()
+    history = pd.read_parquet(f"{medium_dir}/hist_transactions.parquet")
+    by_card = history[["card_id", *cells.columns[:4]]].merge(cells).groupby("card_id")
+    expected = by_card[list(cells.columns[4:])].mean().add_suffix("_mean")
+    expected.insert(0, "purchases", by_card.size())
+    expected["grid_rmse"] = rmse(cells.fitted, cells.num)
+    pd.testing.assert_frame_equal(outcome.result.set_index("card_id").sort_index(), expected)
+    assert expected.grid_rmse.max() < cells.num.std(ddof=0)
+
+
+@pytest.mark.parametrize(("max_passes", "converged"), [(3, False), (1000, True)])
+def test_embeddings_report_whether_they_converged(spark, small_dir, tmp_path, max_passes, converged):
+    settings = {"factors": 2, "penalty": 0.01, "max_passes": max_passes, "tolerance": 0.2}
+    block = factorization.fm_card_embeddings(spark, small_dir, str(tmp_path), **settings)
+    assert "feature_3_fm_factor_1" in block.columns
+    report = pd.concat(map(pd.read_csv, tmp_path.glob("fits/**/*.csv"))).iloc[0]
+    assert report.converged == converged == (report.passes < max_passes)
+
+
 @of(factorization.fm_outlier_score)
 def test_outlier_scores_depend_on_the_codes_and_separate_the_classes(outcome, cards):
     scored = outcome.result.join(cards, on="card_id")

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendprint.models import boosting, factorization, importance, search
+from spendprint.models import blending, boosting, factorization, importance, search
+from spendprint.models.binning import BINNED, Bins
 from spendprint.models.folds import card_folds
 from spendprint.models.pca import with_principal_components
 from spendprint.models.scoring import fold_scores
@@ -16,7 +17,9 @@ from spendprint.sources.inputs import Inputs
 from spendprint.sources.store import Store
 from tests.support import rows
 
-SMALL_MODEL = boosting.Boosting(folds=3, depth=2, min_leaf_rows=5, column_share=1, max_trees=3)
+SMALL_MODEL = boosting.Boosting(
+    folds=3, rate=0.9, depth=2, min_leaf_rows=5, column_share=1, max_trees=3
+)
 FEATURES = ["noise", "signal", "empty"]
 
 
@@ -95,21 +98,81 @@ def test_best_size_waits_as_long_as_its_patience(errors, patience, size):
     assert boosting.best_size(errors, patience) == size
 
 
+def drawn_cards(spark, count, target):
+    """Cards in three folds, with a ``code`` from 0 to 5, four even draws, and that SQL as target."""
+    draws = (f"pmod(xxhash64({n}, id), 10007) / 10007 AS x{n}" for n in range(4))
+    keys = "concat('C_', id) AS card_id", "int(id % 3 + 1) AS fold", "id DIV 3 % 6 AS code"
+    return spark.range(count).selectExpr(*keys, *draws).withColumn("target", F.expr(target))
+
+
 def test_fitting_goes_on_while_it_helps_and_no_longer(planted):
-    settings = SMALL_MODEL.changed(depth=1, rate=0.4, max_trees=10_000, patience=1)
+    settings = SMALL_MODEL.changed(rate=0.25, max_trees=10_000, patience=4)
     stopped = boosting.cross_validate(planted, FEATURES, settings)
-    assert all(2 < each.model.getNumTrees < 40 for each in stopped.models)
+    for each in stopped.models:
+        assert 2 < each.tree_count < 40
+        assert each.tree_count == sum(step.trees.getNumTrees for step in each.steps)
+        assert each.rmse == min(error for _, error in each.curve)
+        assert each.curve[-1][0] == each.tree_count + settings.patience
     assert fold_scores(stopped.predict(planted)).first().rmse_mean == pytest.approx(stopped.rmse)
 
 
-def test_a_further_tree_takes_away_the_rate_times_the_residual(spark):
-    cells = [(a, b, fold) for a in (0, 1) for b in (0, 1) for fold in (1, 2, 3)] * 5
-    cards = [(f"C_{n}", 10.0 * a + 2 * b, a, b, fold) for n, (a, b, fold) in enumerate(cells)]
-    table = small_table(spark, cards, "card_id string, target double, a int, b int, fold int")
-    settings = SMALL_MODEL.changed(depth=1, rate=0.25, row_share=1.0)
-    # The first stump explains a, and leaves every card a residual of 1 or -1.
-    for each in boosting.cross_validate(table, ["a", "b"], settings).models:
-        assert each.curve == pytest.approx([1, 0.75, 0.75**2])
+@pytest.mark.parametrize(("step_rate", "sizes"), [(0, [1, 2, 3]), (0.5, [2, 3])])
+def test_a_further_tree_takes_away_the_rate_times_the_residual(spark, step_rate, sizes):
+    # The mean leaves every card a residual of 1 or -1.
+    table = drawn_cards(spark, 90, "if(code < 3, 7D, 9D)")
+    settings = SMALL_MODEL.changed(depth=1, rate=0.25, row_share=1.0, step_rate=step_rate)
+    for each in boosting.cross_validate(table, ["code"], settings).models:
+        assert dict(each.curve) == pytest.approx({trees: 0.75**trees for trees in sizes})
+
+
+def test_later_trees_fit_what_the_first_ones_cannot(spark):
+    table, features = drawn_cards(spark, 900, "x0 + x1 + x2 + x3"), ["x0", "x1", "x2", "x3"]
+    settings = boosting.STANDARD.changed(folds=3, depth=2, max_trees=400)
+    for each in boosting.cross_validate(table, features, settings).models:
+        assert each.tree_count == 400 and each.rmse < 0.5 * each.curve[0][1]
+
+
+def test_a_model_does_not_depend_on_row_order_or_partitions(spark, strained, monkeypatch):
+    def predictions(table):
+        settings = SMALL_MODEL.changed(rate=0.25, depth=4, row_share=0.7, column_share=0.5)
+        return rows(boosting.cross_validate(table, ["x0", "x1", "x2"], settings).predict(table))
+
+    # With this many rows, Spark itself looks at only a sample of them.
+    cards = 21_000, "sin(9 * x0) * x1 + x3"
+    in_one_task = predictions(drawn_cards(spark, *cards).coalesce(1))
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 3_000)
+    assert predictions(drawn_cards(strained, *cards).orderBy("x2")) == in_one_task
+
+
+def test_a_category_is_split_by_sets_of_levels_and_a_small_gain_not_at_all(spark):
+    def error(**settings):
+        stump = SMALL_MODEL.changed(rate=1.0, depth=1, max_trees=1, row_share=1.0, **settings)
+        return boosting.cross_validate(drawn_cards(spark, 180, "code % 2D"), ["code"], stump).rmse
+
+    # Telling odd from even codes lowers the squared errors of 120 cards by a quarter each.
+    assert error(categories=["code"], min_gain=29) == 0 and error() > 0.4
+    assert error(categories=["code"], min_gain=31) == 0.5
+
+
+def test_bins_are_even_but_keep_frequent_and_missing_values_apart(spark):
+    table = drawn_cards(spark, 1000, "0D").selectExpr(
+        "card_id", "x0", "CASE WHEN code < 3 THEN 0.5 WHEN code < 5 THEN x1 END AS lumpy", "7 AS flat"
+    )
+    bins = Bins.fit(table, 1000, ["x0", "lumpy", "flat"], most=10)
+    found = bins.apply(table, "lumpy").collect()
+    even, lumpy, flat = np.array([row[BINNED] for row in found]).T
+    assert np.ptp(np.bincount(even)) <= 4 and even.max() == 9 and not flat.any()
+    assert {row.lumpy for row, number in zip(found, lumpy) if number == 0} == {None}
+    assert 5 < lumpy.max() <= 9
+
+
+def test_a_blend_refuses_a_run_that_lacks_or_repeats_a_card(spark):
+    cards = drawn_cards(spark, 9, "x0")
+    run = cards.withColumn("prediction", F.col("x1"))
+    faults = {"lacks card_id 'C_0'": run.where("card_id > 'C_0'"), "repeats card_id": run.union(run)}
+    for complaint, faulty in faults.items():
+        with pytest.raises(ValueError, match=f"odd {complaint}"):
+            blending.side_by_side_predictions(cards, {"sound": run, "odd": faulty})
 
 
 def test_an_empty_fold_is_refused(planted):
@@ -126,7 +189,7 @@ def test_saved_models_predict_alike_and_reveal_their_features(spark, planted, fi
     usage = importance.feature_usage(saved)
     splits = {(row.feature, row.fold): row.splits for row in usage.collect()}
     assert splits == {
-        (name, each.fold): each.model.toDebugString.count(f"If (feature {slot} ")
+        (name, each.fold): sum(x.trees.toDebugString.count(f"If (feature {slot} ") for x in each.steps)
         for slot, name in enumerate(FEATURES)
         for each in fitted.models
     }
@@ -175,7 +238,7 @@ def test_subspaces_hold_the_base_and_vary_with_the_seed():
 
 
 def test_the_keep_threshold_falls_with_the_number_of_trees():
-    assert search.keep_threshold(2000) == pytest.approx(0.3)
+    assert search.keep_threshold(2000) == pytest.approx(0.3) == search.keep_threshold(20_000)
     assert 0 < search.keep_threshold(10) < search.keep_threshold(100) < 0.3
 
 

@@ -6,16 +6,16 @@ import pytest
 
 from spendprint.features.catalog import BLOCKS
 from spendprint.features.store import FeatureStore
-from spendprint.plans import card_features
+from spendprint.plans import blocks, card_features, matrix
 from spendprint.session import scoped_settings
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.store import Store
-from tests.support import plan
+from tests.support import plan, rows_read_by_stages
 
 
 def block_plan(session, input_dir, name):
-    tables = FeatureStore(Inputs(session, input_dir), Store(session)).clean_tables([name])
-    return plan(BLOCKS[name].build(next(iter(BLOCKS[name].parts)), tables))
+    part = next(iter(BLOCKS[name].parts.values()))
+    return plan(FeatureStore(Inputs(session, input_dir), Store(session)).builder([part])(part))
 
 
 @pytest.mark.parametrize("name", BLOCKS)
@@ -47,6 +47,25 @@ def test_wide_blocks_shuffle_purchases_instead_of_their_state(spark, small_dir,
     assert "Exchange" not in lines[partial - 1] and "REPARTITION_BY_COL" in lines[partial + 1]
 
 
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        (matrix.training_matrix, 10),
+        (matrix.select_manifest_features, 3),
+        (blocks.profile_by_authorization, 3),
+        (blocks.card_profile, 3),
+        (blocks.merchant_scores, 2),
+    ],
+    ids=lambda each: getattr(each, "__name__", each),
+)
+def test_jobs_go_over_the_history_only_a_few_times(spark, small_dir, job, most):
+    history = Inputs(spark, small_dir).purchases("hist")
+    whole = {history.count(), history.where("purchase_amount < 6000000").count()}
+    with rows_read_by_stages(spark) as read:
+        job(spark, small_dir)
+    assert 0 < sum(rows in whole for rows in read) <= most
+
+
 def test_the_variance_profile_fits_default_code_generation(spark, small_dir):
     defaults = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.maxFields": 100}
     with scoped_settings(spark, defaults):

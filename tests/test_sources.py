@@ -10,13 +10,13 @@ from spendprint.operators.columns import label_sides
 from spendprint.plans import ingestion, preparation
 from spendprint.session import scoped_settings, small_table
 from spendprint.sources.changelog import ChangeLog
-from spendprint.sources.csv_files import publish_csv, read_csv
+from spendprint.sources.csv_files import publish_csv, read_csv, read_exports, write_csv
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.manifests import load_manifest, save_manifest
 from spendprint.sources.schemas import CARDS, TYPED_TABLES, SchemaError, require_schema
 from spendprint.sources.scratch import materialize, materialized, shared_folder
 from spendprint.sources.store import ROWS, Store
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan, rows, rows_read_by_stages
 from tests.tables import PURCHASE_HEADER, PURCHASE_LINE, lines, purchase, write_tables
 
 
@@ -85,6 +85,14 @@ def test_an_additive_log_sums_across_snapshots(spark, tmp_path):
     assert rows(log.read()) == [("a", 4)]
 
 
+def test_a_bucketed_log_reads_little_for_a_few_keys(spark, tmp_path):
+    log = ChangeLog(Store(spark, tmp_path), "totals", {ROWS: ["id"]}, bucket_by="id")
+    log.apply("all", spark.range(0, 400_000, 1, 1))
+    with rows_read_by_stages(spark) as read:
+        assert rows(log.read(matching=spark.range(7, 9))) == [(7,), (8,)]
+    assert 2 < max(read) <= 40_000
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in file for file in materialize(spark.range(3)).inputFiles())
@@ -155,6 +163,22 @@ def test_exports_are_imported_by_header_and_numbered_in_file_order(strained, tmp
     assert numbered == [(number, f"C_{number}") for number in range(300)]
 
 
+@pytest.mark.parametrize("table", ["cards", "hist_transactions", "merchants"])
+def test_an_export_is_imported_value_by_value_and_without_a_shuffle(spark, awkward_dir, tmp_path, table):
+    original = Inputs(spark, awkward_dir).read(table)
+    write_csv(original.drop("row_no"), str(tmp_path / "export"))
+    imported = read_exports(spark, [str(tmp_path / "export")], original.schema, multiline=True)
+    assert "partitioning" not in plan(imported)
+    assert_same_rows(imported.drop("row_no"), original.drop("row_no"))
+
+
+def test_exporting_the_same_history_again_leaves_one_copy(spark, small_dir, tmp_path):
+    for _ in range(2):
+        exported = ingestion.csv_export_reload(spark, small_dir, str(tmp_path))
+    everything = spark.read.csv(list(map(str, tmp_path.rglob("*.csv.gz"))), header=True)
+    assert everything.count() == exported.count()
+
+
 def test_manifest_loads_back_in_order(spark, tmp_path):
     store, names = Store(spark, tmp_path), ["z", "a,b", " spaced ", "columns"]
     save_manifest(store, "main", names)
