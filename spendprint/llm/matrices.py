@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from spendprint.sources.shipping import ship_library
 
 _MATRIX_ROWS = "key bigint, place bigint, entries array<double>"
+_FEW_ROWS = 2_048
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -25,6 +26,11 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def few_rows_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that stay small even if each row grows to thousands of numbers."""
+    return (batch[at : at + _FEW_ROWS] for batch in batches for at in range(0, len(batch), _FEW_ROWS))
+
+
 def summed_products(
     df: DataFrame, matrices: Callable[[pa.RecordBatch], Mapping[int, np.ndarray]]
 ) -> dict[int, np.ndarray]:
@@ -37,7 +43,7 @@ def summed_products(
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(int)
-        for batch in batches:
+        for batch in few_rows_at_a_time(batches):
             for key, matrix in matrices(batch).items():
                 sums[key] += matrix.T @ matrix
         for key, total in sums.items():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendprint.llm.batches import by_slices
 from spendprint.llm.columns import document_id, whole_text
-from spendprint.llm.matrices import as_lists, as_matrix, summed_products
+from spendprint.llm.matrices import as_lists, as_matrix, few_rows_at_a_time, summed_products
 from spendprint.llm.text_statistics import STATISTICS, text_statistics
 from spendprint.operators.joins import fits_broadcast, matched
 from spendprint.sources.scratch import materialized
@@ -26,24 +26,32 @@ from spendprint.sources.scratch import materialized
 # Ridge scores aim at 0 and 1. They are calibrated in bins of this width, a little beyond both.
 _BIN_WIDTH = 1 / 512
 _SCORE_RANGE = (-0.5, 1.5)
+# A statistic that hardly varies among the examples must not make a rare digit look outlandish.
+_LEAST_DEVIATION = 0.03
 
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Random cosines whose inner product approximates a Gaussian kernel, and a constant."""
+    """Random cosines whose inner product approximates a Gaussian kernel, and a constant.
+
+    A kernel knows nothing far from its examples, so each statistic is first brought within its two
+    ``limits``: a text longer than any example is taken to be as long as the longest.
+    """
 
     frequencies: np.ndarray
     phases: np.ndarray
+    limits: np.ndarray
 
     @classmethod
-    def draw(cls, widths: np.ndarray, count: int, seed: int) -> "FourierFeatures":
+    def draw(cls, widths: np.ndarray, limits: np.ndarray, count: int, seed: int) -> "FourierFeatures":
         """Features for the kernel ``exp(-|(x - y) / widths|² / 2)``."""
         random = np.random.default_rng(seed)
         frequencies = random.standard_normal((len(widths), count)) / widths[:, None]
-        return cls(frequencies, random.uniform(0, 2 * np.pi, count))
+        return cls(frequencies, random.uniform(0, 2 * np.pi, count), limits)
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        waves = np.cos(statistics @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
+        angles = np.clip(statistics, *self.limits) @ self.frequencies + self.phases
+        waves = np.cos(angles) * np.sqrt(2 / len(self.phases))
         return np.column_stack([waves, np.ones(len(waves))])
 
 
@@ -103,10 +111,12 @@ def fit_quality_model(
     ignored. Without any labelled document there is no evidence against a text, and all score 1.
     """
     with materialized(_examples(docs, labels, label)) as examples:
-        spreads = (F.stddev_pop(F.col("statistics")[place]) for place in range(len(STATISTICS)))
-        count, *deviations = examples.agg(F.count("*"), *spreads).first()
-        widths = kernel_width * np.array([deviation or 1.0 for deviation in deviations])
-        expand = FourierFeatures.draw(widths, features, seed)
+        columns = (F.col("statistics")[place] for place in range(len(STATISTICS)))
+        spreads = (F.array(F.stddev_pop(each), F.min(each), F.max(each)) for each in columns)
+        count, *measured = examples.agg(F.count("*"), *spreads).first()
+        deviations, *limits = np.nan_to_num(np.array(measured, float)).T
+        widths = kernel_width * np.maximum(deviations, _LEAST_DEVIATION)
+        expand = FourierFeatures.draw(widths, np.array(limits), features, seed)
         if not count:
             return QualityModel(expand, np.zeros(features + 1), np.zeros(1), np.ones(1))
 
@@ -156,7 +166,7 @@ def _left_out_bins(
     """Bins of the score that each example would get from a fit to all the others."""
 
     def left_out_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows_at_a_time(batches):
             inputs, labels = expand(as_matrix(batch["statistics"])), batch["label"].to_numpy()
             leverage = np.einsum("ij,ij->i", inputs @ inverse, inputs)
             scores = labels - (labels - inputs @ weights) / np.maximum(1 - leverage, 1e-9)

@@ -19,6 +19,8 @@ _BYTE_KINDS = {
 }
 _KIND_MEMBERS = np.array([[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)])
 _SHORT_WORD = 3
+# Repeats count only within so many words, or any long text would look repetitive.
+_REPEAT_REACH = 100
 
 STATISTICS = (
     "log_words",
@@ -45,7 +47,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     for row in range(len(texts)):
         start, end = offsets[row : row + 2]
         own = codes[start:end]
-        repeats[row] = [_ties(np.sort(own)), _ties(np.sort(pairs[start + 1 : end])), _ties(own)]
+        repeats[row] = _repeats(own), _repeats(pairs[start + 1 : end]), np.sum(own[1:] == own[:-1])
         content = data[byte_offsets[row] : byte_offsets[row + 1]]
         kinds[row] = np.bincount(content, minlength=256) @ kind_members
 
@@ -63,5 +65,6 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _ties(values: np.ndarray) -> int:
-    return np.count_nonzero(values[1:] == values[:-1])
+def _repeats(values: np.ndarray) -> int:
+    places = np.argsort(values, kind="stable")
+    return np.count_nonzero((np.diff(values[places]) == 0) & (np.diff(places) <= _REPEAT_REACH))
