@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spendprint.llm.columns import bound
 from spendprint.operators.joins import lookup
+from spendprint.operators.reshape import repeated
 from spendprint.sources.scratch import materialize
 
 # Of entries for one pattern and day, the action that comes first here wins.
@@ -86,7 +87,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
     dated = lookup(tried, histories, ["pattern"]).withColumn("span", F.get(active, 0))
     hit = F.when(F.isnotnull("span"), F.struct("precision", "pattern", "span"))
     decided = dated.groupBy(*identity, "count").agg(F.max(hit).alias("hit"))
-    return _repeated(decided, "count").select(
+    return repeated(decided, "count").select(
         F.col("id").alias(key),
         "url",
         "fetched_at",
@@ -124,10 +125,3 @@ def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Col
         return F.when(address.isNotNull(), F.flatten(F.transform(suffixes, under)))
 
     return bound(_address(url), patterns)
-
-
-def _repeated(df: DataFrame, count: str, at_once: int = 10_000) -> DataFrame:
-    """Each row as often as a column says, without building an array of that length."""
-    chunks = df.withColumn("_left", F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-at_once))))
-    copies = F.array_repeat(F.lit(0), F.least("_left", F.lit(at_once)).cast("int"))
-    return chunks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
