@@ -18,6 +18,7 @@ from spendprint.plans import (
     ingestion,
     matrix,
     preparation,
+    previews,
     purchases,
     quality,
     search,
@@ -42,6 +43,7 @@ _MODULES = (
     validation,
     training,
     search,
+    previews,
     factorization,
     streams,
 )

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from spendprint.domain import FOLD
 from spendprint.operators.joins import lookup
 from spendprint.operators.ordering import with_position
-from spendprint.session import in_parallel, small_table
+from spendprint.session import in_parallel, small_table, tasks_for_passes
 
 SCORE = "score"
 
 _MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 1_000_000
 _FIRST_PASSES = 32
 
 
@@ -176,9 +175,7 @@ def cross_validated_auc(
 
 def _spread(df: DataFrame, rows: int) -> DataFrame:
     """Codes compress so well that their files would give the many passes far too few tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, rows // _MIN_ROWS_PER_TASK + 1)
-    return df.repartition(max(worthwhile, rows // _MAX_ROWS_PER_TASK + 1))
+    return df.repartition(tasks_for_passes(df.sparkSession, rows, _MIN_ROWS_PER_TASK))
 
 
 def _encoders(columns: Sequence[str], unseen: str) -> list[Estimator | Transformer]:

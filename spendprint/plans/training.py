@@ -64,9 +64,9 @@ def deep_boosted_cv(
     manifest: str = "main",
     **settings: ModelSetting,
 ) -> DataFrame:
-    """Fit deeper, more slowly learning trees on eleven folds, as the run ``deep``."""
+    """Fit deeper, more slowly learning trees on eleven folds, as the run ``deep_boosted``."""
     bench = Workbench(spark, input_dir, output_dir, **settings)
-    return bench.train("deep", manifest, bench.settings(DEEP)).predictions()
+    return bench.train("deep_boosted", manifest, bench.settings(DEEP)).predictions()
 
 
 def train_on_chosen_blocks(
@@ -84,7 +84,8 @@ def train_on_chosen_blocks(
     number of trees that its fold's model kept.
     """
     bench = Workbench(spark, input_dir, output_dir, **{"blocks": _BEHAVIOUR_BLOCKS, **settings})
-    boosting = bench.settings(STANDARD.changed(min_gain=9.82, categories=CARD_CODES))
+    # A tree costs features times bins, and whole blocks bring hundreds of features.
+    boosting = bench.settings(STANDARD.changed(min_gain=9.82, categories=CARD_CODES, bins=16))
     features = bench.available()
     (table,) = bench.tables(features, boosting)
     fitted = cross_validate(table, features, boosting)

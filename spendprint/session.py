@@ -67,6 +67,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
+def tasks_for_passes(spark: SparkSession, rows: int, least: int, most: int = 1_000_000) -> int:
+    """How many tasks should share many passes over some rows.
+
+    All cores get one if that leaves each the ``least`` rows that are worth it, and none gets more
+    than the ``most``.
+    """
+    return max(min(spark.sparkContext.defaultParallelism, rows // least + 1), rows // most + 1)
+
+
 def limit(spark: SparkSession, name: str) -> int:
     """One of the library's tuning limits. They choose between plans and never change a result."""
     return int(spark.conf.get(name, str(_LIMITS[name])))

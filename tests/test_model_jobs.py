@@ -18,12 +18,12 @@ from spendprint.sources.manifests import load_manifest
 from spendprint.sources.schemas import FEATURE_TABLES
 from spendprint.sources.store import Store
 
-# One step of trees is enough to see that a job's parts fit together.
-QUICK = {"max_trees": 50}
+# A few trees at a high rate are enough to see that a job's parts fit together.
+QUICK = {"max_trees": 10, "rate": 0.05}
 SETTINGS = {
     training.learning_curves: {"max_trees": 10, "step_rate": 0},
-    training.train_on_chosen_blocks: {"max_trees": 100},
-    search.search_model_settings: {"max_trees": 20},
+    search.search_model_settings: {"max_trees": 10},
+    search.subspace_bagging: {"rounds": 2, **QUICK},
 }
 
 
@@ -199,7 +199,8 @@ def test_the_best_settings_are_kept_for_later_jobs_and_a_restart(spark, medium_d
 
 @of(search.blend_stored_runs)
 def test_each_fold_is_blended_with_weights_from_the_others(spark, medium_dir, outcome, cards):
-    result, runs = outcome.result, ["boosted", "deep", "bag_0", "bag_1"]
+    result = outcome.result.rename(columns={"deep": "deep_boosted"})
+    runs = ["boosted", "deep_boosted", "bag_0", "bag_1"]
     assert_cross_validated(result, cards, 5)
     inputs, by_fold = np.column_stack([np.ones(len(result)), result[runs]]), []
     for fold in range(1, 6):
@@ -249,7 +250,7 @@ def test_forward_selection_saves_what_it_keeps(outcome, cards):
     assert len(outcome.csv("selected", "predictions")) == cards.target.isna().sum()
 
 
-@of(search.short_subspace_bagging)
+@of(search.subspace_bagging)
 def test_bags_differ_in_features_but_share_folds_and_survive_a_restart(
     spark, medium_dir, outcome, cards
 ):
@@ -262,7 +263,7 @@ def test_bags_differ_in_features_but_share_folds_and_survive_a_restart(
     assert outcome.result.groupby("card_id").fold.nunique().max() == 1
 
     before = outcome.files("stacking")
-    search.short_subspace_bagging(spark, medium_dir, outcome.output.root, **QUICK)
+    search.subspace_bagging(spark, medium_dir, outcome.output.root, rounds=2, **QUICK)
     assert outcome.files("stacking") == before
 
 

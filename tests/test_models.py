@@ -133,15 +133,15 @@ def test_later_trees_fit_what_the_first_ones_cannot(spark):
 
 
 def test_a_model_does_not_depend_on_row_order_or_partitions(spark, strained, monkeypatch):
-    def predictions(table):
+    def predictions(table, tasks):
+        monkeypatch.setattr(boosting, "tasks_for_passes", lambda *_: tasks)
         settings = SMALL_MODEL.changed(rate=0.25, depth=4, row_share=0.7, column_share=0.5)
         return rows(boosting.cross_validate(table, ["x0", "x1", "x2"], settings).predict(table))
 
     # With this many rows, Spark itself looks at only a sample of them.
     cards = 21_000, "sin(9 * x0) * x1 + x3"
-    in_one_task = predictions(drawn_cards(spark, *cards).coalesce(1))
-    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 3_000)
-    assert predictions(drawn_cards(strained, *cards).orderBy("x2")) == in_one_task
+    in_one_task = predictions(drawn_cards(spark, *cards).coalesce(1), tasks=1)
+    assert predictions(drawn_cards(strained, *cards).orderBy("x2"), tasks=7) == in_one_task
 
 
 def test_a_category_is_split_by_sets_of_levels_and_a_small_gain_not_at_all(spark):
