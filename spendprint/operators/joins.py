@@ -28,7 +28,35 @@ def lookup(
     size = table_bytes(dimension) if size is None else size
     if size <= limit(facts.sparkSession, BROADCAST_BYTES):
         return facts.join(F.broadcast(dimension), list(keys), "left")
-    return _salted_join(out_of_key_order(facts), dimension, keys)
+    return shuffled_lookup(facts, dimension, keys)
+
+
+def shuffled_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lookup` without a broadcast, as suits a dimension that is about as large as the facts."""
+    spark, facts = facts.sparkSession, out_of_key_order(facts)
+    crowded = crowded_groups(facts, keys)
+    if not crowded:
+        return facts.join(dimension, list(keys), "left")
+    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides of a lookup")
+
+    per_task, most = limit(spark, GROUP_ROWS), 4 * shuffle_tasks(spark)
+
+    def pieces_for(rows: int) -> int:
+        return min(max(-(-rows // per_task), 1), most)
+
+    listed = ((group, pieces_for(rows)) for group, rows in crowded.items())
+    pieces = small_table(spark, listed, "_group bigint, _pieces int")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(pieces), fingerprint(keys) == F.col("_group"), "left")
+        return marked.withColumn("_salt", salt).drop("_group", "_pieces")
+
+    count = F.coalesce("_pieces", F.lit(pieces_for(unlisted_size(crowded))))
+    # Unlike a random salt, the partition number is the same when a lost task is run again.
+    spread = salted(facts, F.pmod(F.spark_partition_id(), count))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 def matched(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,33 +135,6 @@ def _packed(table: DataFrame, key: str, name: str) -> DataFrame:
     return table.selectExpr(quoted(key), f"struct({others}) AS {name}")
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    spark = facts.sparkSession
-    crowded = crowded_groups(facts, keys)
-    if not crowded:
-        return facts.join(dimension, list(keys), "left")
-    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
-        raise TypeError(f"{', '.join(keys)} must have the same types on both sides of a lookup")
-
-    per_task, most = limit(spark, GROUP_ROWS), 4 * shuffle_tasks(spark)
-
-    def pieces_for(rows: int) -> int:
-        return min(max(-(-rows // per_task), 1), most)
-
-    listed = ((group, pieces_for(rows)) for group, rows in crowded.items())
-    pieces = small_table(spark, listed, "_group bigint, _pieces int")
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(pieces), fingerprint(keys) == F.col("_group"), "left")
-        return marked.withColumn("_salt", salt).drop("_group", "_pieces")
-
-    count = F.coalesce("_pieces", F.lit(pieces_for(unlisted_size(crowded))))
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    spread = salted(facts, F.pmod(F.spark_partition_id(), count))
-    copied = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
-
-
 def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"8 + coalesce(octet_length({value}), 0)"

@@ -48,11 +48,13 @@ class FileSystem:
 
     def files(self, path: str) -> Iterator[File]:
         """The file at a path, or all files at any depth below it, without hidden ones."""
-        listing = self._fs.listFiles(self._path(path), True)
-        while listing.hasNext():
-            status = listing.next()
+        for status in self._fs.listStatus(self._path(path)):
             name = status.getPath().toString()
-            if not name.rpartition("/")[2].startswith(("_", ".")):
+            if name.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from self.files(name)
+            else:
                 yield File(name, status.getLen(), status.getModificationTime())
 
     def signature(self, path: str, changed_until: float = math.inf) -> str | None:
