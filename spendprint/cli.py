@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from itertools import chain
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -87,7 +88,7 @@ def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentP
         command.add_argument("input_dir", metavar="INPUT", help="folder of input tables")
         command.add_argument("output_dir", metavar="OUTPUT", help="folder to write to")
         for option, kind, default in _options(job):
-            shown = "default: the job's own" if default is argparse.SUPPRESS else "default: %(default)s"
+            shown = None if default is argparse.SUPPRESS else "default: %(default)s"
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=default, help=shown, **_OPTION_TYPES[kind])
     return parser
@@ -116,5 +117,5 @@ def _options(job: Callable[..., DataFrame]) -> Iterator[tuple[str, object, objec
         if option.kind is option.KEYWORD_ONLY:
             yield option.name, option.annotation, option.default
         elif option.kind is option.VAR_KEYWORD:
-            for described in option.annotation.__metadata__:
-                yield from ((x.name, x.type, argparse.SUPPRESS) for x in dataclasses.fields(described))
+            settings = chain.from_iterable(map(dataclasses.fields, option.annotation.__metadata__))
+            yield from ((each.name, each.type, argparse.SUPPRESS) for each in settings)

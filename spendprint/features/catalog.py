@@ -23,9 +23,10 @@ Declaration = Callable[[SharedPurchases, Collection[str]], Tally]
 class Part:
     """One table of a block.
 
-    ``build`` takes the cleaned purchases of ``period``, followed by their smallest amount if the part
-    is ``logarithmic``. A part can share work with others by asking for less: with a ``tally`` it is
-    built from that tally's result, and with a ``merchant_spec`` from the `Visits` behind that.
+    ``build`` takes the cleaned purchases of ``period``, followed by their smallest amount if the
+    part is ``logarithmic``. A part can share work with others by asking for less: with a ``tally``
+    it is built from that tally's result, and with a ``merchant_spec`` from the `Visits` behind
+    that.
 
     ``model_columns`` lists its columns if the part goes into the training matrix, so that a model
     can tell which parts it needs without building any.

@@ -29,7 +29,9 @@ def purchases_by_lag(lags: Iterable[int]) -> Tally:
     return _by_lag(F.when(F.isnotnull(MERCHANT), True), "count", MERCHANT, lags)
 
 
-def amount_by_installments(stats: Sequence[str], counts: Sequence[int] = INSTALLMENT_COUNTS) -> Tally:
+def amount_by_installments(
+    stats: Sequence[str], counts: Sequence[int] = INSTALLMENT_COUNTS
+) -> Tally:
     """Statistics of the money spent with each installment count; null for one not used."""
     name = "{}_purchase_amount_inst_{}".format
     cells = pivot_cells("{installments}", "{money}", stats, counts, name)

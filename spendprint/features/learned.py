@@ -28,8 +28,8 @@ PURCHASE_CODES = ("city_id", "merchant_category_id", "state_id", "subsector_id")
 class LearnedBlock:
     """A block named ``name``, learned from the ``codes`` of an input table.
 
-    ``learn`` takes the table, the codes, a version to save its model in and any settings. It returns
-    the values for each combination of codes.
+    ``learn`` takes the table, the codes, a version to save its model in and any settings. It
+    returns the values for each combination of codes.
     """
 
     name: str
@@ -64,7 +64,9 @@ class LearnedBlock:
             return self.learn(store.inputs.read(self.table), self.codes, model, **settings)
 
 
-def _embeddings(rows: DataFrame, codes: Sequence[str], saved: Version, **settings: object) -> DataFrame:
+def _embeddings(
+    rows: DataFrame, codes: Sequence[str], saved: Version, **settings: object
+) -> DataFrame:
     cells = materialize(cooccurrence_grid(rows, codes).select(*codes, "num"))
     fitted = factorization.fit_embeddings(cells, codes, factorization.Factorization(**settings))
     fitted.model.save(saved.path())
@@ -75,7 +77,8 @@ def _embeddings(rows: DataFrame, codes: Sequence[str], saved: Version, **setting
 def _outlier_scores(cards: DataFrame, codes: Sequence[str], saved: Version) -> DataFrame:
     labelled = cards.withColumn("outliers", outlier_flag())
     factorization.fit_classifier(labelled, codes, "outliers").save(saved.path())
-    scored = factorization.with_score(cards.select(*codes).distinct(), PipelineModel.load(saved.path()))
+    reloaded = PipelineModel.load(saved.path())
+    scored = factorization.with_score(cards.select(*codes).distinct(), reloaded)
     return scored.select(*codes, F.col(factorization.SCORE).alias(OUTLIER_SCORE.name))
 
 

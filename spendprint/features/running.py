@@ -54,7 +54,7 @@ class RunningProfile:
         """The labels of the increments merged in so far."""
         return self._log.applied
 
-    def add(self, label: str, purchases: DataFrame, notes: Mapping[str, object] | None = None) -> bool:
+    def add(self, label: str, purchases: DataFrame, **notes: object) -> bool:
         """Merge in cleaned purchases, unless an increment of that label was merged before.
 
         Returns whether anything was done. Only the cards in the increment are written.
@@ -62,7 +62,7 @@ class RunningProfile:
         if label in self.applied:
             return False
         with self._log.applying(label) as increment:
-            increment.notes.update(notes or {})
+            increment.notes.update(notes)
             pairs = purchases.select(CARD, MERCHANT).where(_IS_COMPLETE_PAIR).distinct()
             if self.applied:
                 # Cut down to a small increment first, the stored pairs need no shuffle.

@@ -1,7 +1,7 @@
 """What features learn from a whole table, such as level means or the smallest amount.
 
-A model's splits only mean something on the scales that it was trained with. So these are stored, kept
-with each run, and applied unchanged when the run's models predict for other cards.
+A model's splits only mean something on the scales that it was trained with. So these are stored,
+kept with each run, and applied unchanged when the run's models predict for other cards.
 """
 
 from collections.abc import Callable

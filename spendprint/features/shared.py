@@ -34,7 +34,7 @@ _CODES = {
 
 
 def surveyed(purchases: DataFrame) -> Groups:
-    """Purchases by card. One scan finds the crowded cards, the least amount and the codes' spans."""
+    """Purchases by card. One scan finds crowded cards, the least amount and the codes' spans."""
     return Groups(purchases, [CARD], totals=["min(purchase_amount)", *map(extent, _CODES.values())])
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendprint.domain import (
-    CARD,
     HIST,
     HOLIDAYS,
     INSTALLMENT_SENTINELS,

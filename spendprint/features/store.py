@@ -149,7 +149,8 @@ class FeatureStore:
             rows = rows.where(F.col("purchase_date") < midnight(self._before))
         cards = surveyed(rows)
         if from_copy:
-            rows = self._copy(f"{period}_transactions", partial(in_key_order, rows, CARD, ROW, cards))
+            ordered = partial(in_key_order, rows, CARD, ROW, cards)
+            rows = self._copy(f"{period}_transactions", ordered)
         return Groups(rows, [CARD], cards)
 
     def _merchants(self, from_copy: bool) -> DataFrame:
@@ -161,7 +162,8 @@ class FeatureStore:
         return copies.read(table) if copies.has(table) else copies.write(table, cleaned())
 
     def _sources(self, tables: Iterable[str]) -> str:
-        return repr([*map(self._signature, tables), self._before, self._frozen and self._frozen.root])
+        scales = self._frozen and self._frozen.root
+        return repr([*map(self._signature, tables), self._before, scales])
 
 
 def _known(names: Iterable[str]) -> list[str]:

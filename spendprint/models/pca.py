@@ -46,7 +46,9 @@ def principal_axes(df: DataFrame, columns: Sequence[str], count: int = 1) -> lis
     return [list(zip(means, loadings.tolist(), strict=True)) for loadings in signed][:count]
 
 
-def with_projections(df: DataFrame, columns: Sequence[str], axes: Sequence[Axis | None]) -> DataFrame:
+def with_projections(
+    df: DataFrame, columns: Sequence[str], axes: Sequence[Axis | None]
+) -> DataFrame:
     """Add ``pca_feature_{i}``, the columns' place along each axis; null for a missing axis."""
 
     def projected(axis: Axis | None) -> Column:

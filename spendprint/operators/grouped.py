@@ -36,8 +36,8 @@ def apply_per_group(
     A group's rows, sorted by ``order``, come in pieces of bounded size, each as one NumPy array per
     column; ``pandas.DataFrame(piece)`` makes a table of one. Rows with a null key are dropped.
 
-    Without ``merge``, the function gets an iterator over all pieces of a group, so that a group of any
-    size streams through one task. With it, the function gets a single piece, and
+    Without ``merge``, the function gets an iterator over all pieces of a group, so that a group of
+    any size streams through one task. With it, the function gets a single piece, and
     ``merge(earlier, later)`` joins the summaries of neighbouring ones, so that many tasks can share
     a large group.
     """

@@ -22,9 +22,9 @@ _LARGE_TALLY = 64
 class Tally:
     """Statistics of some named ``values`` of each row.
 
-    ``spec``, ``formulas`` and ``spans`` are those of `aggregate`; a formula names a value in braces.
-    ``by`` may name a value that is true or false, and cuts each group in two. ``needs`` lists what
-    the caller has to look up for the rows first.
+    ``spec``, ``formulas`` and ``spans`` are those of `aggregate`; a formula names a value in
+    braces. ``by`` may name a value that is true or false, and cuts each group in two. ``needs``
+    lists what the caller has to look up for the rows first.
     """
 
     values: Mapping[str, Column]

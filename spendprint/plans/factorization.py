@@ -64,14 +64,15 @@ def purchase_embedding_block(
 ) -> DataFrame:
     """Describe each card by the mean embeddings of the places and categories of its purchases.
 
-    Writes the model and the block, both named ``purchase_embedding_block``. The result also has each
-    card's number of ``purchases``, and the model's error over the whole grid as ``grid_rmse``.
+    Writes the model and the block, both named ``purchase_embedding_block``. The result also has
+    each card's number of ``purchases``, and the model's error over the whole grid as ``grid_rmse``.
     """
     store = FeatureStore(Inputs(spark, input_dir), Store(spark, output_dir))
     _fit_and_report(learned.PURCHASE_EMBEDDINGS, store, settings)
     counts = store.inputs.purchases(HIST).groupBy(CARD).agg(F.count("*").alias("purchases"))
     error = F.lit(learned.PURCHASE_EMBEDDINGS.fit_notes(store)["rmse"])
-    return counts.join(learned.PURCHASE_EMBEDDINGS.write(store), CARD).withColumn("grid_rmse", error)
+    block = learned.PURCHASE_EMBEDDINGS.write(store)
+    return counts.join(block, CARD).withColumn("grid_rmse", error)
 
 
 def fm_outlier_score(

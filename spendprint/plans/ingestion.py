@@ -92,7 +92,7 @@ def csv_export_reload(
     exports = Store(spark, output_dir).made_from(inputs.signature("hist_transactions"))
     if not exports.has(name):
         history = inputs.purchases(HIST)
-        # Compressing is slow and a gzip file cannot be split, so there should be one for every core.
+        # Compressing is slow and a gzip file cannot be split, so every core should get one.
         cores = spark.sparkContext.defaultParallelism
         if history.rdd.getNumPartitions() < cores:
             history = history.repartition(cores, ROW)

@@ -79,9 +79,9 @@ def train_on_chosen_blocks(
 ) -> DataFrame:
     """Learn from all columns of any feature ``blocks``, building those that the store lacks.
 
-    By default these are the profile and the blocks on trends, merchants and card embeddings, and the
-    card codes are categories. Returns the predictions, each card's number of null features, and the
-    number of trees that its fold's model kept.
+    By default these are the profile and the blocks on trends, merchants and card embeddings, and
+    the card codes are categories. Returns the predictions, each card's number of null features, and
+    the number of trees that its fold's model kept.
     """
     bench = Workbench(spark, input_dir, output_dir, **{"blocks": _BEHAVIOUR_BLOCKS, **settings})
     # A tree costs features times bins, and whole blocks bring hundreds of features.
@@ -238,7 +238,9 @@ def _own_table(
     return bench.with_folds(extended if bench.blocks else build, [split], stratified)[0]
 
 
-def _run_stages(bench: Workbench, manifest: str, stop_after_blocks: bool = False) -> ModelRun | None:
+def _run_stages(
+    bench: Workbench, manifest: str, stop_after_blocks: bool = False
+) -> ModelRun | None:
     bench.inputs.check(*TYPED_TABLES, "feature_manifests")
     bench.store.build(TRAINING_BLOCKS)
     if stop_after_blocks:

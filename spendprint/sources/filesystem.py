@@ -58,7 +58,7 @@ class FileSystem:
                 yield File(name, status.getLen(), status.getModificationTime())
 
     def signature(self, path: str, changed_until: float = math.inf) -> str | None:
-        """A digest of the `files`, or of those not changed after a time; ``None`` without a path."""
+        """A digest of the `files`, or of those not changed after a time; ``None`` if missing."""
         if not self.exists(path):
             return None
         listed = sorted(file for file in self.files(path) if file.changed <= changed_until)

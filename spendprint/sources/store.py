@@ -173,7 +173,8 @@ class Store:
         if current.notes.get(BUILDS_ON_EARLIER):
             return []
         in_use = {current.path(part).rpartition("/")[0] for part in current.adopted}
-        return [each for each in self._folders(name) if each < current.folder and each not in in_use]
+        older = (folder for folder in self._folders(name) if folder < current.folder)
+        return [folder for folder in older if folder not in in_use]
 
     def _folders(self, name: str) -> list[str]:
         parent = f"{self.root}/{_checked(name)}"

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from operator import attrgetter
 
 import pytest
 
@@ -66,11 +67,13 @@ def test_a_trailing_ratio_is_zero_for_a_zero_divisor_and_null_for_a_missing_side
         when = HISTORY_END - timedelta(age)
         return purchase(card_id=card, purchase_date=when, purchase_amount=amount, installments=0)
 
-    bought = aged("both", 10, 1.0), aged("both", 100, 3.0), aged("old", 100, 2.0), aged("gone", 600, 2.0)
+    bought = [aged("both", 10, 1.0), aged("both", 100, 3.0)]
+    bought += [aged("old", 100, 2.0), aged("gone", 600, 2.0)]
     found = trailing.trailing_ratios(history(spark, *bought)).toArrow().to_pandas()
     ratios = found.set_index("card_id").filter(like="60by180").rename(columns=lambda x: x[22:])
     shown = ratios[["purchase_amount_sum", "purchase_amount_mean", "installments_mean"]].fillna(-1)
-    assert shown.loc[["both", "old", "gone"]].values.tolist() == [[0.25, 0.5, 0], [0, -1, 0], [0, -1, -1]]
+    expected = {"both": [0.25, 0.5, 0], "old": [0, -1, 0], "gone": [0, -1, -1]}
+    assert shown.T.to_dict("list") == expected
     assert ratios.purchase_amount_var.isna().all()
 
 
@@ -100,10 +103,8 @@ def two_periods(tmp_path_factory):
 
 def test_approved_and_declined_purchases_share_one_logarithmic_scale(spark, two_periods):
     sides = blocks.profile_by_authorization(spark, two_periods).collect()
-    found = {
-        (row.card_id, row.approved): (row.purchase_amount_sum, row.price_mean, row.purchase_date_diff)
-        for row in sides
-    }
+    shown = attrgetter("purchase_amount_sum", "price_mean", "purchase_date_diff")
+    found = {(row.card_id, row.approved): shown(row) for row in sides}
     assert found.keys() == {("A", True), ("A", False), ("B", True)}
     assert found["A", True] == pytest.approx((2, (0 / 1 + 2 / 3) / 2, 2))
     assert found["A", False] == pytest.approx((4, None, 0))
@@ -130,7 +131,8 @@ def test_lifetime_value_is_null_where_its_divisor_is_zero(spark, two_periods):
     spent = sum(round(math.expm1(log) / 0.00150265118 + 497.06, 2) for log in (0, 2, 4))
     assert (a.hist_first_buy, a.hist_last_buy, a.new_first_buy) == (9, 11, 78)
     assert (a.card_id_cnt_total, a.sum_hist_clv) == pytest.approx((4, 3 * spent / 2))
-    assert b.hist_first_buy == 9 and b.sum_hist_clv is b.sum_clv_ratio is b.card_id_cnt_total is None
+    assert b.hist_first_buy == 9
+    assert b.sum_hist_clv is b.sum_clv_ratio is b.card_id_cnt_total is None
 
 
 def test_a_merchant_weighs_once_per_purchase_but_counts_once_as_a_value(spark, tmp_path):

@@ -291,7 +291,7 @@ def test_a_card_gets_the_mean_embeddings_of_its_purchases(outcome, medium_dir):
 
 
 @pytest.mark.parametrize(("max_passes", "converged"), [(3, False), (1000, True)])
-def test_embeddings_report_whether_they_converged(spark, small_dir, tmp_path, max_passes, converged):
+def test_embeddings_report_their_convergence(spark, small_dir, tmp_path, max_passes, converged):
     settings = {"factors": 2, "penalty": 0.01, "max_passes": max_passes, "tolerance": 0.2}
     block = factorization.fm_card_embeddings(spark, small_dir, str(tmp_path), **settings)
     assert "feature_3_fm_factor_1" in block.columns

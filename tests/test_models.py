@@ -99,7 +99,7 @@ def test_best_size_waits_as_long_as_its_patience(errors, patience, size):
 
 
 def drawn_cards(spark, count, target):
-    """Cards in three folds, with a ``code`` from 0 to 5, four even draws, and that SQL as target."""
+    """Cards in three folds, with a ``code`` from 0 to 5, four even draws and an SQL target."""
     draws = (f"pmod(xxhash64({n}, id), 10007) / 10007 AS x{n}" for n in range(4))
     keys = "concat('C_', id) AS card_id", "int(id % 3 + 1) AS fold", "id DIV 3 % 6 AS code"
     return spark.range(count).selectExpr(*keys, *draws).withColumn("target", F.expr(target))
@@ -155,9 +155,8 @@ def test_a_category_is_split_by_sets_of_levels_and_a_small_gain_not_at_all(spark
 
 
 def test_bins_are_even_but_keep_frequent_and_missing_values_apart(spark):
-    table = drawn_cards(spark, 1000, "0D").selectExpr(
-        "card_id", "x0", "CASE WHEN code < 3 THEN 0.5 WHEN code < 5 THEN x1 END AS lumpy", "7 AS flat"
-    )
+    lumps = "CASE WHEN code < 3 THEN 0.5 WHEN code < 5 THEN x1 END AS lumpy"
+    table = drawn_cards(spark, 1000, "0D").selectExpr("card_id", "x0", lumps, "7 AS flat")
     bins = Bins.fit(table, 1000, ["x0", "lumpy", "flat"], most=10)
     found = bins.apply(table, "lumpy").collect()
     even, lumpy, flat = np.array([row[BINNED] for row in found]).T
@@ -169,7 +168,7 @@ def test_bins_are_even_but_keep_frequent_and_missing_values_apart(spark):
 def test_a_blend_refuses_a_run_that_lacks_or_repeats_a_card(spark):
     cards = drawn_cards(spark, 9, "x0")
     run = cards.withColumn("prediction", F.col("x1"))
-    faults = {"lacks card_id 'C_0'": run.where("card_id > 'C_0'"), "repeats card_id": run.union(run)}
+    faults = {"lacks card_id 'C_0'": run.where("card_id > 'C_0'"), "repeats": run.union(run)}
     for complaint, faulty in faults.items():
         with pytest.raises(ValueError, match=f"odd {complaint}"):
             blending.side_by_side_predictions(cards, {"sound": run, "odd": faulty})
@@ -189,7 +188,9 @@ def test_saved_models_predict_alike_and_reveal_their_features(spark, planted, fi
     usage = importance.feature_usage(saved)
     splits = {(row.feature, row.fold): row.splits for row in usage.collect()}
     assert splits == {
-        (name, each.fold): sum(x.trees.toDebugString.count(f"If (feature {slot} ") for x in each.steps)
+        (name, each.fold): sum(
+            step.trees.toDebugString.count(f"If (feature {slot} ") for step in each.steps
+        )
         for slot, name in enumerate(FEATURES)
         for each in fitted.models
     }

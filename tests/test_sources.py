@@ -164,7 +164,9 @@ def test_exports_are_imported_by_header_and_numbered_in_file_order(strained, tmp
 
 
 @pytest.mark.parametrize("table", ["cards", "hist_transactions", "merchants"])
-def test_an_export_is_imported_value_by_value_and_without_a_shuffle(spark, awkward_dir, tmp_path, table):
+def test_an_export_is_imported_value_by_value_and_without_a_shuffle(
+    spark, awkward_dir, tmp_path, table
+):
     original = Inputs(spark, awkward_dir).read(table)
     write_csv(original.drop("row_no"), str(tmp_path / "export"))
     imported = read_exports(spark, [str(tmp_path / "export")], original.schema, multiline=True)
