@@ -33,13 +33,13 @@ _CODES = {
 }
 
 
-def surveyed(purchases: DataFrame) -> Groups:
+def by_card(purchases: DataFrame) -> Groups:
     """Purchases by card. One scan finds crowded cards, the least amount and the codes' spans."""
     return Groups(purchases, [CARD], totals=["min(purchase_amount)", *map(extent, _CODES.values())])
 
 
 class SharedPurchases:
-    """`surveyed` purchases. Each fact about them is worked out once, when a block first asks."""
+    """Purchases `by_card`. Each fact about them is worked out once, when a block first asks."""
 
     def __init__(self, cards: Groups, scales: Scales) -> None:
         self.cards = cards

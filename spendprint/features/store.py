@@ -12,7 +12,7 @@ from spendprint.features.building import PartBuilder
 from spendprint.features.catalog import BLOCKS, Part
 from spendprint.features.cleaning import clean_merchants, clean_purchases
 from spendprint.features.scales import Scales
-from spendprint.features.shared import SharedPurchases, surveyed
+from spendprint.features.shared import SharedPurchases, by_card
 from spendprint.functions.dates import midnight
 from spendprint.operators.joins import stack_labelled
 from spendprint.operators.skew import Groups, in_key_order
@@ -147,7 +147,7 @@ class FeatureStore:
         rows = clean_purchases(self.inputs.purchases(period), period)
         if self._before:
             rows = rows.where(F.col("purchase_date") < midnight(self._before))
-        cards = surveyed(rows)
+        cards = by_card(rows)
         if from_copy:
             ordered = partial(in_key_order, rows, CARD, ROW, cards)
             rows = self._copy(f"{period}_transactions", ordered)

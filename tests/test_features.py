@@ -8,7 +8,7 @@ import pytest
 
 from spendprint.features import layouts, merchants, monthly, profiles, trailing
 from spendprint.features.cleaning import clean_merchants, clean_purchases
-from spendprint.features.shared import surveyed
+from spendprint.features.shared import by_card
 from spendprint.plans import blocks, card_features, matrix
 from tests.tables import frame, purchase, stored, write_tables
 
@@ -45,7 +45,7 @@ def test_an_unknown_merchant_is_skipped_or_counts_as_zero(spark):
     listings = [{"merchant_id": "M_1", "numerical_1": size} for size in (4.0, 9.0)]
     listed = clean_merchants(frame(spark, "merchants", listings))
     bought = history(spark, purchase(), purchase(merchant_id="unlisted"))
-    visits = merchants.look_up_visits(surveyed(bought), listed, [merchants.ATTRIBUTES])
+    visits = merchants.look_up_visits(by_card(bought), listed, [merchants.ATTRIBUTES])
     means = [merchants.merchant_attributes(visits, zero).first() for zero in (False, True)]
     assert [row.numerical_1_mean for row in means] == [4, 2]
 
