@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from spendprint.sources.shipping import ship_library
 
 # Splitting or encoding a text takes about twenty times its size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, send texts a slice at a time."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SLICE_BYTES)
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -27,10 +36,13 @@ def by_slices(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], values: Column, result_type: str
 ) -> Column:
     """A column computed by calling ``function`` on `slices` of a string or binary column."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(batch[part]) for batch in batches for part in slices(batch))
+        for batch in batches:
+            yield from (function(batch[part]) for part in slices(batch))
+            # Arrow would keep its peak for as long as the worker lives, also while it is idle.
+            pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)(values)
@@ -66,6 +78,12 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def joined(values: pa.Array, offsets: np.ndarray | list[int] | slice) -> pa.Array:
+    """The runs of a binary array, each concatenated into one value."""
+    data, value_offsets = raw_bytes(values)
+    return binaries(data, value_offsets[offsets])
+
+
 def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of token ids as binaries of little-endian unsigned 32-bit integers."""
     return binaries(np.ascontiguousarray(ids, "<u4"), offsets)

@@ -16,17 +16,12 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendprint.llm.batches import (
-    binaries,
-    by_slices,
-    offsets_of,
-    pack_ids,
-    raw_bytes,
-    unpack_ids,
-)
+from spendprint.llm.batches import by_slices, joined, offsets_of, pack_ids, unpack_ids
 from spendprint.llm.columns import whole_text, with_fields
 from spendprint.llm.merge_tree import NO_SYMBOL, Merges
-from spendprint.llm.tokenizer_files import TokenizerFile, economical
+from spendprint.llm.tokenizer_files import Encoder, TokenizerFile, economical, encodes_words_alone
+
+_MEMO_BYTES = 16 << 20
 
 _UNSUPPORTED_OPTIONS = (
     "dropout",
@@ -49,12 +44,8 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     empty text has no ids. Every row is encoded on its own, whatever its other columns hold, so
     repeated rows stay; a column named ``ids`` is replaced. Nothing is shuffled.
     """
-    _require_supported(json.loads(tokenizer.content))
-
-    def bpe_ids(texts: pa.Array) -> pa.Array:
-        return _vocabulary(tokenizer).encode(texts)
-
-    return docs.withColumn("ids", by_slices(docs.sparkSession, bpe_ids, whole_text(), "binary"))
+    ids = by_slices(docs.sparkSession, Vocabulary(tokenizer).encode, whole_text(), "binary")
+    return docs.withColumn("ids", ids)
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -63,32 +54,29 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     A file without a decoder gives its tokens with spaces between them, as the library does. Null or
     no ids give empty text, and ids outside the vocabulary are skipped.
     """
-    _require_supported(json.loads(tokenizer.content))
-
-    def bpe_text(ids: pa.Array) -> pa.Array:
-        return _vocabulary(tokenizer).decode(ids)
-
-    text = by_slices(encoded.sparkSession, bpe_text, F.col("ids"), "string")
+    text = by_slices(encoded.sparkSession, Vocabulary(tokenizer).decode, F.col("ids"), "string")
     return encoded.withColumn("decoded", text)
 
 
 def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """`encode` and then `decode`, with one Python worker per task where those two would need two."""
-    _require_supported(json.loads(tokenizer.content))
+    vocabulary, names = Vocabulary(tokenizer), ["ids", "decoded"]
 
-    def bpe_both_ways(texts: pa.Array) -> pa.Array:
-        ids = _vocabulary(tokenizer).encode(texts)
-        return pa.StructArray.from_arrays([ids, _vocabulary(tokenizer).decode(ids)], names)
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], names)
 
-    names, kinds = ["ids", "decoded"], "struct<ids: binary, decoded: string>"
-    return with_fields(docs, by_slices(docs.sparkSession, bpe_both_ways, whole_text(), kinds), names)
+    kinds = "struct<ids: binary, decoded: string>"
+    return with_fields(docs, by_slices(docs.sparkSession, both_ways, whole_text(), kinds), names)
 
 
 class Vocabulary:
-    """The tokens and merges of a file, ready for encoding and decoding batches."""
+    """The tokens and merges of a file as compact arrays, so that no worker has to parse it."""
 
     def __init__(self, file: TokenizerFile) -> None:
         definition = json.loads(file.content)
+        _require_supported(definition)
+        self._digest, self._by_word = file.digest, encodes_words_alone(definition)
         model = definition["model"]
         ids = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -104,13 +92,22 @@ class Vocabulary:
 
         steps = tokenizers.Tokenizer.from_buffer(file.content)
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self.encode = economical(self._encode, definition)
 
         self._byte_level = definition["decoder"] is not None
         spell = _bytes_of if self._byte_level else str.encode
         tokens = {number: spell(token) for token, number in (ids | special).items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Vocabulary) and self._digest == other._digest
+
+    def __hash__(self) -> int:
+        return hash(self._digest)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of texts."""
+        return _encoder(self)(texts)
+
     def decode(self, packed: pa.Array) -> pa.Array:
         """The texts of packed ids."""
         ids, offsets = unpack_ids(packed.fill_null(b""))
@@ -131,8 +128,7 @@ class Vocabulary:
             pieces.extend(self._pieces(text, places))
             ends.append(len(pieces))
         encoded = pa.concat_arrays([self._special_ids, self._merged(list(places))])
-        data, offsets = raw_bytes(encoded.take(np.array(pieces, np.int64)))
-        return binaries(data, offsets[ends])
+        return joined(encoded.take(np.array(pieces, np.int64)), ends)
 
     def _pieces(self, text: str, places: dict[str, int]) -> Iterator[int]:
         """Number a text's special tokens and words, entering new words in ``places``."""
@@ -154,8 +150,9 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(file: TokenizerFile) -> Vocabulary:
-    return Vocabulary(file)
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder per worker, whose memo thus serves all of its tasks."""
+    return economical(vocabulary._encode, vocabulary._by_word, _MEMO_BYTES)
 
 
 def _character_ids(ids: dict[str, int], suffix: str) -> np.ndarray:

@@ -19,10 +19,10 @@ from spendprint.llm.batches import binaries, coded_words, offsets_of, pack_ids,
 # From strings to their packed token ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
-_MEMO_BYTES = 48 << 20
+_LIBRARY_MEMO_BYTES = 48 << 20
 _MEMO_CHUNK_WORDS = 1 << 16
-# The tokenizers library holds some hundred bytes per byte of text.
-_LIBRARY_SLICE_BYTES = 128 << 10
+# An encoder holds some hundred bytes per byte of text.
+_LIBRARY_SLICE_BYTES = 32 << 10
 
 # Steps of a tokenizer file that treat the text on either side of white space on its own.
 _LOCAL_NORMALIZERS = [
@@ -73,17 +73,17 @@ def library_encoder(file: TokenizerFile) -> Encoder:
         ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
         return pack_ids(ids, offsets_of(list(map(len, encodings))))
 
-    return economical(encode, json.loads(file.content))
+    return economical(encode, encodes_words_alone(json.loads(file.content)), _LIBRARY_MEMO_BYTES)
 
 
-def economical(encode: Encoder, definition: dict) -> Encoder:
-    """The same encoder, called on little text at a time and, where that is exact, once per word."""
+def economical(encode: Encoder, by_word: bool, memo_bytes: int) -> Encoder:
+    """The same encoder, called on little text at a time and, if ``by_word``, once per word."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = [encode(texts[part]) for part in slices(texts, _LIBRARY_SLICE_BYTES)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
-    return WordMemo(in_slices) if _encodes_words_alone(definition) else in_slices
+    return WordMemo(in_slices, memo_bytes) if by_word else in_slices
 
 
 class WordMemo:
@@ -92,7 +92,7 @@ class WordMemo:
     Frequent words turn up early, so a full memo still answers for most of any text.
     """
 
-    def __init__(self, encode: Encoder, capacity: int = _MEMO_BYTES) -> None:
+    def __init__(self, encode: Encoder, capacity: int) -> None:
         self._encode, self._capacity = encode, capacity
         self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.binary())
 
@@ -123,7 +123,7 @@ def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
     return pa.chunked_array([*chunks, *tail])
 
 
-def _encodes_words_alone(definition: dict) -> bool:
+def encodes_words_alone(definition: dict) -> bool:
     """Whether a text's ids are known to be those of its words, one after the other."""
 
     def steps(part: str, members: str) -> list[dict]:
