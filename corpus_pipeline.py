@@ -5,8 +5,8 @@ tables. All but the last return the columns they were given. `run` stores every
 hands the next one what it reads back, so a lost executor never costs more than part of one stage.
 
 Null and empty texts do not get past the rules, and rows without an id not past the deduplication,
-which also reduces repeated rows to one. A null source is a source of its own. Texts of any length are
-processed whole, further columns are carried along, and an empty table stays empty.
+which also reduces repeated rows to one. A null source is a source of its own. Texts of any length
+are processed whole, further columns are carried along, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed ``ids``, their number, and a digest of what they decode to."""
-    file = TokenizerFile.read(jobs.WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, file), file)
+    """Replace each text by its packed ``ids``, their number and a digest of their decoding."""
+    decoded = bpe.round_trip(docs, TokenizerFile.read(jobs.WORD_TOKENIZER))
     summary = {"n_tokens": id_count(F.col("ids")), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(summary).drop("text", "decoded")
 
@@ -68,5 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     store = Store(spark, output_dir).section("corpus").made_from(inputs, tokenizer.digest)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store.read(name) if store.has(name) else store.write(name, stage(spark, docs, sf_dir))
+        if not store.has(name):
+            store.write(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
