@@ -33,28 +33,41 @@ def _repeats(values: Column) -> Column:
     return bound(values, lambda each: F.size(each) - F.size(F.array_distinct(each)))
 
 
-def _words_in_repeated_windows(text: Column) -> Column:
-    def windows(each: Column) -> Column:
-        def window(_: Column, start: Column) -> Column:
-            content = F.concat_ws(" ", *(each[start + step] for step in range(_WINDOW_WORDS)))
-            return F.struct(content.alias("content"), start.alias("start"))
+def _twinned(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """Each two values that are twins and lie side by side once sorted, in one flat array."""
 
-        count = F.greatest(F.size(each) - (_WINDOW_WORDS - 1), F.lit(0))
-        return F.transform(F.slice(each, 1, count), window)
+    def among(ordered: Column) -> Column:
+        def pair(one: Column, other: Column) -> Column:
+            return F.when(are_twins(one, other), F.array(one, other))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step).content for step in (-1, 1))
-            return (window.content == before) | (window.content == after)
+        following = F.slice(ordered, 2, F.size(ordered))
+        return F.flatten(F.array_compact(F.zip_with(ordered, following, pair)))
 
-        def places(window: Column) -> Column:
-            return F.array(*(window.start + step for step in range(_WINDOW_WORDS)))
+    # Sorting makes twins neighbours, where searching for each would take quadratic time.
+    return bound(F.sort_array(values), among)
 
-        repeated = F.filter(ordered, has_twin)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, places))))
 
-    # Sorting makes equal windows neighbours, where searching for each would take quadratic time.
-    return bound(F.sort_array(bound(words(text), windows)), covered)
+def _words_in_repeated_windows(each: Column) -> Column:
+    def window(start: Column) -> list[Column]:
+        return [each[start + step] for step in range(_WINDOW_WORDS)]
+
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(mark: Column) -> Column:
+        start = mark.bitwiseAND((1 << 32) - 1).cast("int")
+        content = F.concat_ws(" ", *window(start))
+        return F.struct(F.shiftright(mark, 32), content.alias("content"), start.alias("start"))
+
+    def places(repeat: Column) -> Column:
+        return F.array(*(repeat.start + step for step in range(_WINDOW_WORDS)))
+
+    # Numbers sort far faster than text, so only windows that share a hash are compared by content.
+    starts = F.slice(each, 1, F.greatest(F.size(each) - (_WINDOW_WORDS - 1), F.lit(0)))
+    suspects = _twinned(F.transform(starts, hashed), lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    spellings = F.transform(F.array_distinct(suspects), spelled)
+    repeats = _twinned(spellings, lambda a, b: a.content == b.content)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
 
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -68,7 +81,7 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_lines": lambda text: F.size(_lines(text)),
     "n_dup_lines": lambda text: _repeats(_lines(text)),
     # Words in any three-word window that occurs twice or more, its first occurrence included.
-    "n_repeat_words": _words_in_repeated_windows,
+    "n_repeat_words": lambda text: bound(words(text), _words_in_repeated_windows),
 }
 
 
