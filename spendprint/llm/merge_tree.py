@@ -56,8 +56,10 @@ class Merges:
             symbols[kept], symbols[absorbed] = self._results[best >> _LOW_BITS], NO_SYMBOL
             after[kept] = after[absorbed]
             before[after[kept]] = kept
-            changed = np.concatenate([before[kept], kept, absorbed])
-            trees.update(changed, self._leaves(symbols[changed], symbols[after[changed]], changed))
+            changed = np.array([before[kept], kept, absorbed])
+            leaves = self._leaves(symbols[changed], symbols[after[changed]], changed)
+            for one_per_word, values in zip(changed, leaves, strict=True):
+                trees.update(one_per_word, values)
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
         pairs = left << _LOW_BITS | right
@@ -77,20 +79,16 @@ class _MinimumTrees:
         for level in reversed(range(height)):
             children = rows[:, 2 << level : 4 << level]
             rows[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes = rows.ravel()
+        self._nodes, self._levels = rows.ravel(), np.arange(height + 1)[:, None]
 
     def roots(self, trees: np.ndarray) -> np.ndarray:
         """The least leaf of each of some trees."""
         return self._nodes[trees * 2 * self._width + 1]
 
     def update(self, leaves: np.ndarray, values: np.ndarray) -> None:
-        """Set leaves, numbered through all trees, and mend their paths to the root."""
+        """Set one leaf each in some trees, numbered through all, and mend its path to the root."""
         rows = (leaves >> self._height) * 2 * self._width
-        node = self._width + (leaves & (self._width - 1))
-        at = rows + node
-        self._nodes[at] = values
-        for _ in range(self._height):
-            least = np.minimum(self._nodes[at], self._nodes[at ^ 1])
-            node >>= 1
-            at = rows + node
-            self._nodes[at] = least
+        paths = rows + ((self._width + (leaves & (self._width - 1))) >> self._levels)
+        # Each ancestor is the least of the leaf and of the siblings that are passed on the way up.
+        passed = np.concatenate([values[None], self._nodes[paths[:-1] ^ 1]])
+        self._nodes[paths] = np.minimum.accumulate(passed)
