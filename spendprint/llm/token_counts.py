@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendprint.llm.batches import by_slices
 from spendprint.llm.columns import document_id, whole_text
 from spendprint.llm.tokenizer_files import TokenizerFile, library_encoder
-from spendprint.operators.joins import fits_broadcast, lookup
+from spendprint.operators.joins import fits_broadcast, shuffled_lookup
 from spendprint.sources.filesystem import FileSystem
 from spendprint.sources.scratch import materialize, materialized
 
@@ -60,13 +60,15 @@ def count_tokens(
 
     digests = rows.select(_DIGEST).distinct()
     with materialized(digests.join(stored(), _DIGEST, "left_anti")) as misses:
-        if not misses.isEmpty():
+        if missed := misses.count():
+            few = 2 * missed < rows.count() and fits_broadcast(misses)
             n_tokens = by_slices(spark, token_count, F.col("content"), "bigint").alias("n_tokens")
-            _one_text_each(texts, misses).select(_DIGEST, n_tokens).write.parquet(folder, "append")
+            counted = _one_text_each(texts, misses, few).select(_DIGEST, n_tokens)
+            counted.write.parquet(folder, "append")
 
     needed = stored().join(digests, _DIGEST, "left_semi")
     counts = materialize(needed.groupBy(_DIGEST).agg(F.max("n_tokens").alias("n_tokens")))
-    return lookup(rows, counts, [_DIGEST]).select("doc_id", "n_bytes", "n_tokens")
+    return shuffled_lookup(rows, counts, [_DIGEST]).select("doc_id", "n_bytes", "n_tokens")
 
 
 def unix_line_ends(text: Column) -> Column:
@@ -83,9 +85,12 @@ def version_digest(tokenizer: TokenizerFile) -> str:
     return hashlib.sha256(version.encode()).hexdigest()
 
 
-def _one_text_each(texts: DataFrame, digests: DataFrame) -> DataFrame:
-    """One row per listed digest. Each task drops its own copies before any text is shuffled."""
-    if fits_broadcast(digests):
+def _one_text_each(texts: DataFrame, digests: DataFrame, few: bool) -> DataFrame:
+    """One row per listed digest.
+
+    Before any text is shuffled, each task drops its own copies and, if ``few`` are listed, the rest.
+    """
+    if few:
         return texts.join(F.broadcast(digests), _DIGEST, "left_semi").dropDuplicates([_DIGEST])
     return texts.dropDuplicates([_DIGEST]).join(digests, _DIGEST, "left_semi")
 
