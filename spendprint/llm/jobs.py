@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendprint.llm import bpe
-from spendprint.llm.columns import document_id, id_count, whole_text
+from spendprint.llm.columns import document_id, id_count
 from spendprint.llm.mixing import Mixer, Source, capped_targets
 from spendprint.llm.near_duplicates import find_near_duplicates
 from spendprint.llm.quality_classifier import QualityModel, fit_quality_model
@@ -23,7 +23,6 @@ from spendprint.llm.token_counts import count_tokens
 from spendprint.llm.token_files import read_tokens, write_tokens
 from spendprint.llm.tokenizer_files import TokenizerFile
 from spendprint.llm.url_lists import judge_captures
-from spendprint.session import small_table
 from spendprint.sources.store import Store
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -35,8 +34,8 @@ GOOD_SCORE = 0.7
 _MIX_WEIGHTS = (3, 1, 2)
 _MIX_SIZE = 1.5
 _MIX_PASSES = 2
-_MIX_SHARD_WORDS = 1 << 23
-_MIX_LEAST_SHARDS = 16
+_MIX_SHARD_WORDS = 1 << 22
+_MIX_LEAST_SHARDS = 8
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -67,14 +66,7 @@ def token_stream(
 def source_mix(spark: SparkSession, input_dir: str, *, seed: int = 0) -> DataFrame:
     """Plan the standard mix: the words taken of each document, and the shards that they go to."""
     mixer = Mixer(read_table(spark, input_dir, "documents"), seed)
-    targets, shards = standard_mix(mixer)
-    sources = small_table(
-        spark,
-        ((source, size, targets[source]) for source, size in mixer.sizes.items()),
-        "name string, source_size bigint, target double",
-    )
-    of_source = F.col("source").eqNullSafe(F.col("name"))
-    planned = mixer.plan(targets, shards).join(F.broadcast(sources), of_source)
+    planned = mixer.plan(*standard_mix(mixer))
     taken = (F.col("size") * F.size("shards")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "shards")
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.llm.columns import document_id, whole_text, words
-from spendprint.operators.joins import lookup, matched
+from spendprint.operators.joins import lookup, matched, shuffled_lookup
 from spendprint.operators.ordering import with_position
 from spendprint.session import small_table
 from spendprint.sources.scratch import materialize
@@ -110,13 +110,15 @@ class Mixer:
     def plan(self, targets: Mapping[Source, float], shards: int) -> DataFrame:
         """Each row's ``doc_id``, ``source`` and ``size``, and the ``shards`` that get a copy of it.
 
+        The ``source_size`` and ``target`` of its source follow.
         A document is drawn in each pass in which its middle lies below the source's target. So a
         source misses its target by at most half a document, and its documents' numbers of copies
         differ by at most one.
         """
-        planned = lookup(self._rows, self._draws(targets, shards), ["unit"])
+        planned = shuffled_lookup(self._rows, self._draws(targets, shards), ["unit"])
+        planned = lookup(planned, self._sources(targets)[0], ["source_key"])
         drawn = F.coalesce("shards", F.array().cast("array<int>")).alias("shards")
-        return planned.select("doc_id", "source", "size", drawn)
+        return planned.select("doc_id", "source", "size", drawn, "source_size", "target")
 
     def mix(self, targets: Mapping[Source, float], shards: int) -> DataFrame:
         """The documents, unchanged, once for each copy in the `plan`.
@@ -132,24 +134,23 @@ class Mixer:
     def _unit(self) -> Column:
         """A seeded hash that is both a document's key and its place in the random order."""
         identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()))
-        return F.xxhash64(F.lit(self.seed), identity, _source(), _source().isNull())
+        return F.xxhash64(F.lit(self.seed), identity, _source_key())
 
     @cached_property
     def _rows(self) -> DataFrame:
         size = F.size(words(whole_text())).cast("bigint")
-        columns = {"source": _source(), "size": size, "unit": self._unit()}
-        named = (column.alias(name) for name, column in columns.items())
-        return materialize(self.docs.select(document_id(), *named))
+        source = F.col("source").cast("string"), _source_key().alias("source_key")
+        columns = document_id(), *source, size.alias("size"), self._unit().alias("unit")
+        return materialize(self.docs.select(*columns))
 
     def _draws(self, targets: Mapping[Source, float], shards: int) -> DataFrame:
         """Each drawn ``unit`` and the ``shards`` of its copies."""
         if shards < 1:
             raise ValueError("there must be at least one shard")
         sources, quotas = self._sources(targets)
-        units = self._rows.groupBy("source", "unit").agg(F.sum("size").alias("size"))
-        # One row per source, each of which the caller has given a target.
-        units = units.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-        laid_out = with_position(units.drop("source", "name"), ["number", "unit"], "start", "size")
+        units = self._rows.groupBy("source_key", "unit").agg(F.sum("size").alias("size"))
+        units = lookup(units, sources, ["source_key"]).where("source_size > 0").drop("source_key")
+        laid_out = with_position(units, ["number", "unit"], "start", "size")
 
         middle = F.col("start") - F.col("source_start") + F.col("size") / 2
         laid_out = laid_out.withColumn("middle", F.least(middle, F.col("source_size") - 0.5))
@@ -164,22 +165,22 @@ class Mixer:
         return materialize(placed.groupBy("unit").agg(gathered))
 
     def _sources(self, targets: Mapping[Source, float]) -> tuple[DataFrame, np.ndarray]:
-        """A table of the sources that have words, and their quotas of blocks."""
-        sizes = {source: size for source, size in self.sizes.items() if size}
-        starts = accumulate(sizes.values(), initial=0)
+        """A table of the sources, and their quotas of blocks."""
+        starts = accumulate(self.sizes.values(), initial=0)
         rows, quotas = [], []
-        for number, (source, size) in enumerate(sizes.items()):
+        for number, (source, size) in enumerate(self.sizes.items()):
             target, pass_blocks = float(targets.get(source, 0)), ceil(size / self.block_words)
-            passes, rest = divmod(target, size)
+            passes, rest = divmod(target, size) if size else (0, 0)
             quotas.append(int(passes) * pass_blocks + ceil(rest / self.block_words))
             rows.append((source, number, next(starts), size, pass_blocks, target))
         if sum(quotas) >= _MAX_BLOCKS:
             raise ValueError(f"a mix must have under {_MAX_BLOCKS:,} blocks; raise block_words")
         schema = (
-            "name string, number int, source_start bigint, source_size bigint, "
+            "source string, number int, source_start bigint, source_size bigint, "
             "pass_blocks bigint, target double"
         )
-        return small_table(self.docs.sparkSession, rows, schema), np.array(quotas, np.int64)
+        table = small_table(self.docs.sparkSession, rows, schema)
+        return table.withColumn("source_key", _source_key()).drop("source"), np.array(quotas, int)
 
     def _block_shards(self, quotas: np.ndarray, shards: int) -> DataFrame:
         """The ``shard`` of each ``block`` of each source ``number``."""
@@ -199,5 +200,6 @@ class Mixer:
         return materialize(leaves.mapInArrow(drawn_blocks, "block bigint, number int, shard int"))
 
 
-def _source() -> Column:
-    return F.col("source").cast("string")
+def _source_key() -> Column:
+    """The source in a form that is never null, so that rows without one can be joined too."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
