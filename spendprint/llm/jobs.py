@@ -144,7 +144,7 @@ def balanced_shards(spark: SparkSession, input_dir: str, *, shards: int = 16) ->
     size = (F.octet_length(content).cast("bigint") + 1).alias("size")
     keep = [document_id(), size, F.crc32(content).alias("text_crc32"), F.lit("bytes").alias("law")]
     docs = read_table(spark, input_dir, "documents")
-    placed = assign_shards(docs, shards, F.col("text"), size, keep=keep)
+    placed = assign_shards(docs, shards, content, size, keep=keep)
     # Balancing by size promises nothing about where a row would go if there were one more shard.
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendprint.operators.joins import lookup
+from spendprint.operators.joins import shuffled_lookup
 from spendprint.operators.ordering import with_position
 from spendprint.session import small_table
 from spendprint.sources.scratch import materialize
@@ -56,12 +56,12 @@ def assign_shards(
         )
     )
     groups = materialize(items.groupBy("group").agg(F.sum("size").alias("size")))
-    placed = lookup(items, materialize(_place_groups(groups, shards, lane_groups)), ["group"])
+    places = materialize(_place_groups(groups, shards, lane_groups))
+    numbered = with_position(shuffled_lookup(items, places, ["group"]), ["shard", "group", "order"])
 
-    counts = dict(placed.groupBy("shard").count().collect())
+    counts = dict(numbered.groupBy("shard").count().collect())
     firsts = [0, *accumulate(counts.get(shard, 0) for shard in range(shards - 1))]
     slot = F.col("position") - F.lit(firsts)[F.col("shard")]
-    numbered = with_position(placed, ["shard", "group", "order"])
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return numbered.select(row.alias("row")).select("row.*")
 
