@@ -14,18 +14,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendprint.llm.batches import offsets_of, pack_ids, slices, unpack_ids
+from spendprint.llm.batches import offsets_of, pack_ids, prepare_workers, unpack_ids
 from spendprint.llm.columns import document_id, whole_text
 from spendprint.llm.range_coder import decode_block, encode_block
 from spendprint.llm.tokenizer_files import TokenizerFile, library_encoder
 from spendprint.operators.joins import lookup
 from spendprint.operators.ordering import with_position
-from spendprint.sources.shipping import ship_library
 from spendprint.sources.store import Store
 
 _BLOCKS = "block bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 _DOCUMENTS = "doc_id bigint, start bigint, ids binary"
 
+# Each distinct word is looked up once per so much text.
+_TEXT_BYTES_AT_ONCE = 8 << 20
+
 # Rows are megabytes of compressed data, so the writer has to look at its size after each.
 _FRAMING = {
     "compression": "none",
@@ -51,18 +53,17 @@ def write_tokens(
     without an id come first, and rows of one id in the order of their texts' hashes. Other columns
     are ignored, and an empty table gives an empty stream.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
     def coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = library_encoder(tokenizer)
-        parts = (batch[part] for batch in batches for part in slices(batch["text"]))
         encoded = (
             part.set_column(1, "ids", pc.binary_join_element_wise(encode(part["text"]), end, b""))
-            for part in parts
+            for part in _regrouped(batches, "text", _TEXT_BYTES_AT_ONCE)
         )
         first_number = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(_regrouped(encoded, block_tokens), first_number):
+        for number, block in enumerate(_regrouped(encoded, "ids", 4 * block_tokens), first_number):
             ids, offsets = unpack_ids(block["ids"])
             lists = [_one_list(block["doc_id"]), _one_list(pa.array(np.diff(offsets)))]
             yield pa.record_batch(
@@ -86,25 +87,27 @@ def read_tokens(store: Store, name: str) -> DataFrame:
 
     A block that fails a checksum fails the job.
     """
-    ship_library(store.spark)
+    prepare_workers(store.spark)
     version = store.current(name)
     blocks = store.spark.read.schema(_BLOCKS).parquet(version.path("blocks"))
     placed = lookup(blocks, version.read("index").select("block", "start"), ["block"])
     return placed.mapInArrow(_documents, _DOCUMENTS)
 
 
-def _regrouped(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut after each one that brings a batch to that many tokens."""
-    held, missing = [], 4 * tokens
+def _regrouped(
+    batches: Iterator[pa.RecordBatch], column: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut after each one that brings a batch's column to that many bytes."""
+    held, missing = [], size
     for batch in batches:
         while len(batch):
-            through = np.cumsum(pc.binary_length(batch["ids"]).to_numpy(), dtype=np.int64)
+            through = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
             rows = min(int(through.searchsorted(missing)) + 1, len(batch))
             held.append(batch[:rows])
             batch, missing = batch[rows:], missing - through[rows - 1]
             if missing <= 0:
                 yield pa.concat_batches(held)
-                held, missing = [], 4 * tokens
+                held, missing = [], size
     if held:
         yield pa.concat_batches(held)
 

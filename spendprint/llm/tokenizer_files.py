@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -14,17 +16,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from spendprint.llm.batches import binaries, coded_words, offsets_of, pack_ids, raw_bytes, slices
+from spendprint.llm.batches import (
+    binaries,
+    coded_words,
+    joined,
+    offsets_of,
+    pack_ids,
+    raw_bytes,
+    slices,
+)
 
 # From strings to their packed token ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
-_LIBRARY_MEMO_BYTES = 48 << 20
+_LIBRARY_MEMO_BYTES = 64 << 20
 _MEMO_CHUNK_WORDS = 1 << 16
 # An encoder holds some hundred bytes per byte of text.
 _LIBRARY_SLICE_BYTES = 32 << 10
+# Punctuation, without the apostrophe of contractions and the marks that special tokens are made of.
+_STOPS = "".join(mark for mark in string.punctuation if mark not in "'_<|/>[]")
+_LETTERS = list(string.ascii_letters.encode())
+_BRACKETED = re.compile(r"[<\[][\w|/]+[>\]]")
 
-# Steps of a tokenizer file that treat the text on either side of white space on its own.
+# Steps of a tokenizer file that treat the text on either side of white space on its own, and
+# likewise a word and the punctuation after it.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "NFD"},
@@ -33,7 +48,6 @@ _LOCAL_NORMALIZERS = [
 ]
 _WHITE_SPACE_DROPPERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -67,13 +81,21 @@ def library_encoder(file: TokenizerFile) -> Encoder:
     tokenizer = tokenizers.Tokenizer.from_buffer(file.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    definition, model = json.loads(file.content), tokenizer.model
+    by_word = encodes_words_alone(definition)
+    lowers = {"type": "Lowercase"} in _steps(definition, "normalizer")
+
+    def ids_of(text: str) -> list[int]:
+        # The steps before the model take most of the time, and at most lower-case such a word.
+        if by_word and text.isascii() and text.isalpha():
+            return [token.id for token in model.tokenize(text.lower() if lowers else text)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(texts: pa.Array) -> pa.Array:
-        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
-        return pack_ids(ids, offsets_of(list(map(len, encodings))))
+        ids = list(map(ids_of, texts.to_pylist()))
+        return pack_ids(np.fromiter(chain(*ids), np.uint32), offsets_of(list(map(len, ids))))
 
-    return economical(encode, encodes_words_alone(json.loads(file.content)), _LIBRARY_MEMO_BYTES)
+    return economical(encode, by_word, _LIBRARY_MEMO_BYTES)
 
 
 def economical(encode: Encoder, by_word: bool, memo_bytes: int) -> Encoder:
@@ -98,8 +120,9 @@ class WordMemo:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         distinct, codes, offsets = coded_words(texts.cast(pa.string()))
-        data, word_offsets = raw_bytes(self._ids_of(distinct).take(codes))
-        return binaries(data, word_offsets[offsets])
+        halves = _stems_and_stops(distinct).dictionary_encode()
+        word_ids = joined(self._ids_of(halves.dictionary).take(halves.indices), np.s_[::2])
+        return joined(word_ids.take(codes), offsets)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         # Hashing the few words asked for is cheaper than hashing the memo.
@@ -116,6 +139,20 @@ class WordMemo:
         return ids.take(places)
 
 
+def _stems_and_stops(words: pa.Array) -> pa.Array:
+    """Each word as two strings, the second being the punctuation after its last letter, or empty.
+
+    A word then needs no entry of its own for each mark that it is seen with.
+    """
+    data, offsets = raw_bytes(words)
+    stems = pc.binary_length(pc.ascii_rtrim(words, _STOPS)).to_numpy()
+    cut = np.flatnonzero(stems)
+    cut = cut[np.isin(data[offsets[cut] + stems[cut] - 1], _LETTERS)]
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[2 * cut + 1] = offsets[cut] + stems[cut]
+    return binaries(data, cuts).view(pa.string())
+
+
 def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
     """Extend an array without copying more than its last chunk, which would fragment the heap."""
     *chunks, last = values.chunks or [more[:0]]
@@ -125,16 +162,16 @@ def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
 
 def encodes_words_alone(definition: dict) -> bool:
     """Whether a text's ids are known to be those of its words, one after the other."""
-
-    def steps(part: str, members: str) -> list[dict]:
-        step = definition.get(part)
-        return step.get(members, [step]) if step else []
-
-    first, *others = steps("pre_tokenizer", "pretokenizers") or [None]
+    first, *others = _steps(definition, "pre_tokenizer") or [None]
     return (
         first in _WHITE_SPACE_DROPPERS
-        and all(step["type"] == "ByteLevel" for step in others)
-        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all([token["content"]] == token["content"].split() for token in definition["added_tokens"])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in others)
+        and all(step in _LOCAL_NORMALIZERS for step in _steps(definition, "normalizer"))
+        and all(_BRACKETED.fullmatch(token["content"]) for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
+
+
+def _steps(definition: dict, part: str) -> list[dict]:
+    step = definition.get(part) or {}
+    return step.get("normalizers") or step.get("pretokenizers") or [step] * bool(step)
