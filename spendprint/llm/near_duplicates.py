@@ -51,11 +51,12 @@ def find_near_duplicates(
         sketches = search.hold(search.with_sketches(texts).drop("text"))
         filled = sketches.where("n_shingles > 0")
         content = (F.first(name).alias(name) for name in ("n_shingles", "registers"))
-        sets = search.hold(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *content))
+        first = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        sets = search.hold(filled.groupBy("digest").agg(*first, *content))
 
         clusters = connected_components(search.likely_links(sets))
-        firsts = sets.select("digest", F.col("doc_id").alias("root"))
-        copies = lookup(filled.select("doc_id", "digest"), firsts, ["digest"]).drop("digest")
+        firsts = sets.where("copies > 1").select("digest", F.col("doc_id").alias("root"))
+        copies = matched(filled.select("doc_id", "digest"), firsts, ["digest"]).drop("digest")
         roots = connected_components(search.confirmed_links(clusters).unionByName(copies))
 
         sizes = F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")
@@ -146,7 +147,7 @@ class _Search:
         ends = F.explode(F.array("node", "root")).alias("doc_id")
         listed = self.hold(clusters.select(ends, F.col("root").alias("cluster")).distinct())
         # Sketching these few texts again is cheaper than shuffling them to their sketches.
-        members = self.with_sketches(matched(self.texts, listed, ["doc_id"]))
+        members = self.with_sketches(matched(self.texts, listed, ["doc_id"]).distinct())
         members = self.hold(members.withColumn("places", _places()))
         pieces = self.hold(self._piece_counts(members, "pieces"))
         members = lookup(members, pieces, ["cluster"])
