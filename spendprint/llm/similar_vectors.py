@@ -1,17 +1,18 @@
 """Exact cosine near-duplicates among embeddings, by tiled comparison in principal-axis order.
 
-Rotated onto their principal axes, unit vectors carry most of their length in their first dimensions.
-After any number of dimensions, the rest can add at most the product of the two remaining norms to a
-cosine, so most pairs are ruled out after the first few. The same holds for whole tiles: vectors are
-sorted along the first axis, and tiles too far apart on it never meet.
+Rotated onto their principal axes, unit vectors carry most of their length in their first
+dimensions. After any number of dimensions, the rest can add at most the product of the two
+remaining norms to a cosine, so most pairs are ruled out after the first few. The same holds for
+whole tiles: vectors are sorted along the first axis, and tiles too far apart on it never meet.
 
-No link is missed and no list of pairs is made: a task returns only each vector's number of links and
-a spanning forest. Vectors that spread evenly in all directions leave every pair of tiles to be
+No link is missed and no list of pairs is made: a task returns only each vector's number of links
+and a spanning forest. Vectors that spread evenly in all directions leave every pair of tiles to be
 visited, so the work then grows with the square of the number of distinct vectors.
 """
 
+import math
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,15 @@ from spendprint.llm.components import connected_components, merge_roots, with_co
 from spendprint.llm.matrices import as_matrix, summed_products
 from spendprint.operators.joins import lookup
 from spendprint.operators.ordering import with_position
+from spendprint.session import shuffle_tasks
 from spendprint.sources.scratch import materialize
 
-# Bounds are computed in single precision. Pairs this close to the threshold stay for the exact test.
+# Bounds are computed in single precision. Pairs this close to the threshold are tested exactly.
 _SLACK = 1e-3
-_STRIP_ROWS = 128
+# Within a task, so many rows are compared with so many columns at a time.
+_BLOCK_ROWS = 128
+_BLOCK_COLUMNS = 4_096
+_LEAST_TILE_ROWS = 1_024
 # The bound is tested once the dimensions so far hold these shares of the vectors' squared length.
 _CHECKED_SHARES = (0.35, 0.7)
 
@@ -36,15 +41,17 @@ def link_similar_vectors(
     threshold: float = 0.95,
     key: str = "vec_id",
     column: str = "embedding",
-    tile_rows: int = 8_192,
+    tile_values: int = 1 << 23,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least the threshold.
 
-    One row per ``key``: ``n_links`` other vectors are linked to it directly, ``component_id`` is the
-    least key it reaches, and it is ``kept`` if that is its own. Exact copies are compared only once
-    but counted in full. Vectors that are null, empty or zero, or hold a null or non-finite number,
-    link with nothing, nor do vectors of different lengths. Rows without a key are left out, and of
-    rows with one key the least usable vector counts. Other columns are ignored.
+    One row per ``key``: ``n_links`` other vectors are linked to it directly, ``component_id`` is
+    the least key it reaches, and it is ``kept`` if that is its own. Exact copies are compared only
+    once but counted in full. Vectors that are null, empty or zero, or hold a null or non-finite
+    number, link with nothing, nor do vectors of different lengths. Rows without a key are left out,
+    and of rows with one key the least usable vector counts. Other columns are ignored.
+
+    A task holds two tiles of at most ``tile_values`` numbers each.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -58,8 +65,8 @@ def link_similar_vectors(
     def compare(pair: pa.Table) -> pa.Table:
         return _compare_tiles(pair, axes[len(pair["vector"][0])], threshold)
 
-    tiled = _in_tiles(vectors, axes, tile_rows)
-    met = tiled.join(_meetings(tiled, threshold), "tile").drop("lead", "tile")
+    tiled = _in_tiles(vectors, axes, tile_values)
+    met = tiled.join(_meetings(tiled, threshold), "tile").drop("tile")
     schema = "first bigint, links bigint, root bigint"
     found = materialize(met.groupBy("left", "right").applyInArrow(compare, schema))
 
@@ -88,44 +95,41 @@ class PrincipalAxes:
         self.stops = sorted({0, *(shares.searchsorted(_CHECKED_SHARES) + 1).tolist()})
 
     def stages(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """Per stage, the dimensions that it adds and, in a last column, the norm of all later ones."""
-        rotated = _unit_rows(vectors) @ self.rotation
-        stages = []
-        for start, stop in pairwise(self.stops):
-            rest = np.linalg.norm(rotated[:, stop:], axis=1)
-            stages.append(np.column_stack([rotated[:, start:stop], rest]).astype(np.float32))
+        """Per stage, the dimensions that it adds, and then the norm of all later ones."""
+        spans = list(pairwise(self.stops))
+        stages = [np.empty((len(vectors), stop - start + 1), np.float32) for start, stop in spans]
+        for rows in _blocks(0, len(vectors), _BLOCK_COLUMNS):
+            rotated = _unit_rows(vectors[rows]) @ self.rotation
+            for stage, (start, stop) in zip(stages, spans, strict=True):
+                stage[rows, :-1] = rotated[:, start:stop]
+                stage[rows, -1] = np.linalg.norm(rotated[:, stop:], axis=1)
         return stages
 
 
 def similar_pairs(
     vectors: np.ndarray, split: int | None, axes: PrincipalAxes, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of rows, a strip at a time: across ``split``, or among all if it is None."""
-    vectors = _rescaled(vectors)
-    norms = np.linalg.norm(vectors, axis=1)
-    first, *later = axes.stages(vectors)
-    end = len(vectors) if split is None else split
-    for start in range(0, end, _STRIP_ROWS):
-        rows = np.arange(start, min(start + _STRIP_ROWS, end))
-        columns = np.arange(start if split is None else split, len(vectors))
+    """The linked pairs of rows, a block at a time: across ``split``, or among all if it is None."""
+    stages = axes.stages(vectors)
+    lead, places = stages[0][:, 0].copy(), np.arange(len(vectors))
+    lefts = _blocks(0, split or len(vectors), _BLOCK_ROWS)
+    for left, right in product(lefts, _blocks(split or 0, len(vectors), _BLOCK_COLUMNS)):
+        if left.start >= right.stop or lead[right].min() - lead[left].max() > _reach(threshold):
+            continue
+        rows, columns = places[left], places[right]
         # With the norms of the rest as a last dimension, one product gives the upper bound.
-        bounds, before = first[rows] @ first[columns[0] :].T, first
-        for stage in (*later, None):
+        bounds = stages[0][left] @ stages[0][right].T
+        if left.stop > right.start:
+            bounds[rows[:, None] >= columns] = -np.inf
+        for done, stage in pairwise([*stages, None]):
             reachable = bounds >= threshold - _SLACK
-            if split is None and before is first:
-                reachable[np.tril_indices(len(rows))] = False
-            elif split is None:
-                reachable &= rows[:, None] < columns
-            live_rows, live_columns = reachable.any(axis=1), reachable.any(axis=0)
-            rows, columns = rows[live_rows], columns[live_columns]
-            if stage is None or not len(rows):
-                break
-            bounds = bounds[np.ix_(live_rows, live_columns)] + stage[rows] @ stage[columns].T
-            bounds -= np.outer(before[rows, -1], before[columns, -1])
-            before = stage
-        cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
-        left, right = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
-        yield rows[left], columns[right]
+            live = np.ix_(reachable.any(axis=1), reachable.any(axis=0))
+            rows, columns, bounds = rows[live[0].ravel()], columns[live[1].ravel()], bounds[live]
+            if stage is not None:
+                bounds -= np.outer(done[rows, -1], done[columns, -1])
+                bounds += stage[rows] @ stage[columns].T
+        linked = (_cosines(vectors[rows], vectors[columns]) >= threshold) & np.isfinite(bounds)
+        yield rows[linked.nonzero()[0]], columns[linked.nonzero()[1]]
 
 
 def _usable_vectors(embeddings: DataFrame, key: str, column: str) -> DataFrame:
@@ -139,7 +143,7 @@ def _usable_vectors(embeddings: DataFrame, key: str, column: str) -> DataFrame:
     return rows.dropna(subset="id").groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _in_tiles(vectors: DataFrame, axes: Mapping[int, PrincipalAxes], tile_rows: int) -> DataFrame:
+def _in_tiles(vectors: DataFrame, axes: Mapping[int, PrincipalAxes], values: int) -> DataFrame:
     """Add ``lead``, the place on the first axis, and the ``tile`` that a vector is in by that."""
 
     def with_lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,14 +153,17 @@ def _in_tiles(vectors: DataFrame, axes: Mapping[int, PrincipalAxes], tile_rows:
 
     led = vectors.mapInArrow(with_lead, vectors.withColumn("lead", F.lit(0.0)).schema)
     ordered = with_position(led.withColumn("length", F.size("vector")), ["length", "lead", "first"])
-    tile = F.struct("length", F.expr(f"position div {tile_rows}").alias("number"))
+    # A vector is shuffled once per tile, so there are only as many as give each task two pairs.
+    tiles = math.isqrt(4 * shuffle_tasks(vectors.sparkSession))
+    wanted = max(vectors.count() // tiles + 1, _LEAST_TILE_ROWS)
+    rows = f"greatest(least({wanted}, {values} div length), 1)"
+    tile = F.struct("length", F.expr(f"position div {rows}").alias("number"))
     return materialize(ordered.select("first", "copies", "vector", "lead", tile.alias("tile")))
 
 
 def _meetings(tiled: DataFrame, threshold: float) -> DataFrame:
     """For each ``tile``, the pairs (``left``, ``right``) it is part of that may hold a link."""
-    # Linked unit vectors are no further apart than this, along the first axis or any other.
-    reach = np.sqrt(2 - 2 * threshold).item() + _SLACK
+    reach = _reach(threshold)
     spans = tiled.groupBy("tile").agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
     cells = F.sequence(F.floor(F.col("low") / reach), F.floor(F.col("high") / reach) + 1)
     lefts = spans.select(F.col("tile").alias("left"), "high", F.explode(cells).alias("cell"))
@@ -172,7 +179,7 @@ def _meetings(tiled: DataFrame, threshold: float) -> DataFrame:
 
 def _compare_tiles(pair: pa.Table, axes: PrincipalAxes, threshold: float) -> pa.Table:
     """The linked vectors of a tile or two: how many links each has here, and its root here."""
-    pair = pair.sort_by([("side", "ascending"), ("first", "ascending")])
+    pair = pair.sort_by([("side", "ascending"), ("lead", "ascending")])
     ids, copies = pair["first"].to_numpy(), pair["copies"].to_numpy()
     on_right = np.count_nonzero(pair["side"].to_numpy())
     split = len(ids) - on_right if on_right else None
@@ -184,6 +191,20 @@ def _compare_tiles(pair: pa.Table, axes: PrincipalAxes, threshold: float) -> pa.
     return pa.table({"first": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
 
+def _reach(threshold: float) -> float:
+    """How far apart linked unit vectors can be, along the first axis or any other."""
+    return math.sqrt(2 - 2 * threshold) + _SLACK
+
+
+def _blocks(start: int, stop: int, size: int) -> list[slice]:
+    return [slice(at, min(at + size, stop)) for at in range(start, stop, size)]
+
+
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = _rescaled(left), _rescaled(right)
+    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+
+
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     lengths = batch["vector"].value_lengths().to_numpy()
     return ((length, batch.filter(lengths == length)) for length in np.unique(lengths).tolist())
