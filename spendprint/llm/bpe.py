@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a tokenizers JSON file.
 
-The merging, the special tokens and the decoding are done here. Normalising a text and cutting it into
-words is left to the file's own steps, so that both follow the Unicode tables it was trained with.
+The merging, the special tokens and the decoding are done here. Normalising a text and cutting it
+into words is left to the file's own steps, so that both follow the Unicode tables it was trained
+with.
 """
 
 import json
@@ -40,8 +41,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``ids``: each whole text's token ids, packed as little-endian unsigned 32-bit integers.
 
-    They equal the tokenizers library's without added special tokens, truncation or padding. A null or
-    empty text has no ids. Every row is encoded on its own, whatever its other columns hold, so
+    They equal the tokenizers library's without added special tokens, truncation or padding. A null
+    or empty text has no ids. Every row is encoded on its own, whatever its other columns hold, so
     repeated rows stay; a column named ``ids`` is replaced. Nothing is shuffled.
     """
     ids = by_slices(docs.sparkSession, Vocabulary(tokenizer).encode, whole_text(), "binary")
@@ -59,7 +60,7 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """`encode` and then `decode`, with one Python worker per task where those two would need two."""
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
     vocabulary, names = Vocabulary(tokenizer), ["ids", "decoded"]
 
     def both_ways(texts: pa.Array) -> pa.Array:

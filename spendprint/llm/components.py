@@ -15,9 +15,10 @@ _EDGE_BYTES = 32
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given edges as two integer columns, each ``node`` and its ``root``, the least one it reaches.
 
-    Nodes that are their own root are left out. In each round a node keeps only the edge to its least
-    neighbour and hands the others to that one, and all edges then skip ahead to their target's least
-    neighbour. Paths thus halve in length, and no node's neighbours are ever gathered in one task.
+    Nodes that are their own root are left out. In each pass a node keeps only the edge to its
+    least neighbour and hands the others to that one, and all edges then skip ahead to their
+    target's least neighbour. Paths thus halve in length, and no node's neighbours are ever gathered
+    in one task.
     """
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -38,7 +39,7 @@ def with_component(rows: DataFrame, roots: DataFrame, key: str, name: str) -> Da
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Add edges to a forest within one task, in which ``roots[i]`` is the least node joined to i."""
+    """Add edges to a forest in one task, where ``roots[i]`` is the least node joined to i."""
     while len(left):
         left, right = roots[left], roots[right]
         left, right = left[left != right], right[left != right]
@@ -48,7 +49,7 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _shortened(edges: DataFrame, count: int) -> DataFrame:
-    """One round on ``count`` edges that point to lesser nodes. New edges are marked as ``moved``."""
+    """One pass over ``count`` edges that point to lesser nodes. New ones are marked ``moved``."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     size = count * _EDGE_BYTES
     handed_on = F.col("root") != F.col("least")

@@ -1,8 +1,8 @@
 """Corpus jobs: each applies one operator, with production settings, to a folder of tables.
 
 The folder holds ``documents.parquet`` (doc_id, text, source), and for the jobs that need them
-``labels.parquet`` (doc_id, quality) and ``embeddings.parquet`` (vec_id, embedding). A job returns one
-row per document or vector, with digests in place of bulky outputs so that runs can be compared.
+``labels.parquet`` (doc_id, quality) and ``embeddings.parquet`` (vec_id, embedding). A job returns
+one row per document or vector, with digests in place of bulky outputs so that runs can be compared.
 """
 
 from itertools import cycle
@@ -38,9 +38,9 @@ _MIX_SHARD_WORDS = 1 << 22
 _MIX_LEAST_SHARDS = 8
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of the input folder."""
-    return spark.read.parquet(f"{input_dir}/{table}.parquet")
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def token_stream(
@@ -75,8 +75,8 @@ def bpe_round_trip(
     spark: SparkSession, input_dir: str, *, tokenizer: str = WORD_TOKENIZER
 ) -> DataFrame:
     """Encode and decode every document, and report its token count and the digests of both."""
-    decoded = bpe.round_trip(read_table(spark, input_dir, "documents"), TokenizerFile.read(tokenizer))
-    return decoded.select(
+    docs = read_table(spark, input_dir, "documents")
+    return bpe.round_trip(docs, TokenizerFile.read(tokenizer)).select(
         "doc_id",
         id_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

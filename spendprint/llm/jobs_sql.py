@@ -43,7 +43,8 @@ WITH RECURSIVE nodes AS (
     SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings
 ), usable AS MATERIALIZED (
     SELECT * FROM nodes
-    WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector) AND len([x FOR x IN vector IF x != 0]) > 0
+    WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector)
+        AND len([x FOR x IN vector IF x != 0]) > 0
 ), links AS (
     SELECT a.id AS one, b.id AS other FROM usable a JOIN usable b ON a.id != b.id
     WHERE CASE WHEN len(a.vector) = len(b.vector)
@@ -62,13 +63,15 @@ WITH texts AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER text || ' ' || lead(word, 2) OVER text AS three
+    SELECT doc_id, place,
+        word || ' ' || lead(word, 1) OVER text || ' ' || lead(word, 2) OVER text AS three
     FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE three IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) steps(step) GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -81,6 +84,7 @@ WITH texts AS (
 SELECT * EXCLUDE (n_capitals, n_lines),
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
     NOT base_failed AND 100 * n_symbols <= 10 * word_chars AND 100 * n_capitals <= 50 * word_chars
-        AND 100 * n_dup_lines <= 80 * n_lines AND word_chars BETWEEN 2 * n_words AND 20 * n_words AS kept
+        AND 100 * n_dup_lines <= 80 * n_lines
+        AND word_chars BETWEEN 2 * n_words AND 20 * n_words AS kept
 FROM measured
 """

@@ -28,7 +28,8 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 def few_rows_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that stay small even if each row grows to thousands of numbers."""
-    return (batch[at : at + _FEW_ROWS] for batch in batches for at in range(0, len(batch), _FEW_ROWS))
+    for batch in batches:
+        yield from (batch[at : at + _FEW_ROWS] for at in range(0, len(batch), _FEW_ROWS))
 
 
 def summed_products(

@@ -1,9 +1,9 @@
 """Byte-pair merges in the order given by a segment tree over the ranks of adjacent pairs.
 
-Leaf ``i`` of a word's tree holds the rank of the pair that starts at symbol ``i``, with ``i`` in its
-low bits, and every other node the minimum of its children. The root therefore names the leftmost
-pair of the lowest rank. A merge changes three leaves and their ancestors, so a word of ``n`` symbols
-takes ``n log n`` steps. Words whose trees have the same size are merged side by side.
+Leaf ``i`` of a word's tree holds the rank of the pair that starts at symbol ``i``, with ``i`` in
+its low bits, and every other node the minimum of its children. The root therefore names the
+leftmost pair of the lowest rank. A merge changes three leaves and their ancestors, so a word of
+``n`` symbols takes ``n log n`` steps. Words whose trees have the same size are merged side by side.
 """
 
 from collections.abc import Iterable
@@ -70,7 +70,7 @@ class Merges:
 
 
 class _MinimumTrees:
-    """Segment trees of one height, one per row. Node ``k`` has the children ``2k`` and ``2k + 1``."""
+    """Segment trees of one height, one per row. Node ``k`` has children ``2k`` and ``2k + 1``."""
 
     def __init__(self, leaves: np.ndarray, height: int) -> None:
         self._height, self._width = height, 1 << height

@@ -4,9 +4,10 @@
    Its target takes whole passes over those blocks and then the start of another: its exact quota.
 2. A binary tree over the shards splits the quotas. Each node draws its left half's blocks from a
    multivariate hypergeometric distribution and leaves the rest to its right half. The shards thus
-   hold what a global shuffle of all blocks would give them, and their counts add up exactly. A node's
-   draw is seeded by its place, so each shard finds its own counts by walking down alone.
-3. A shard's counts name a range of each source's permuted blocks, disjoint from every other shard's.
+   hold what a global shuffle of all blocks would give them, and their counts add up exactly. A
+   node's draw is seeded by its place, so each shard finds its own counts by walking down alone.
+3. A shard's counts name a range of each source's permuted blocks, disjoint from every other
+   shard's.
 4. Within a shard, documents are shuffled by a seeded key.
 """
 
@@ -93,8 +94,8 @@ class Mixer:
 
     Null is a source like any other. Rows of one source that share an id, or lack one and share a
     text, are drawn together. Null and empty texts have size 0 and are drawn where they happen to
-    lie. Other columns play no part, and an empty table gives an empty mix. A mix depends on the seed
-    and the rows, not on their layout.
+    lie. Other columns play no part, and an empty table gives an empty mix. A mix depends on the
+    seed and the rows, not on their layout.
     """
 
     docs: DataFrame

@@ -40,10 +40,10 @@ def find_near_duplicates(
     """Group documents that are linked, directly or through others, by similar whole texts.
 
     One row per ``doc_id``: ``n_shingles`` is the size of its set, ``component_id`` the least id it
-    reaches, ``kept`` whether that is its own, and ``n_rows`` how many rows have the id. Such rows are
-    one document, which links through any of their texts and reports the largest set. A pair exactly at
-    the threshold is linked. A null, empty or blank text links with nothing, rows without an id are
-    left out, and other columns are ignored. ``task_members`` bounds the memory of a task.
+    reaches, ``kept`` whether that is its own, and ``n_rows`` how many rows have the id. Such rows
+    are one document, which links through any of their texts and reports the largest set. A pair
+    exactly at the threshold is linked. A null, empty or blank text links with nothing, rows without
+    an id are left out, and other columns are ignored. ``task_members`` bounds the memory of a task.
     """
     texts = docs.select(document_id(), whole_text().alias("text")).dropna(subset="doc_id")
     with ExitStack() as tables:
@@ -84,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of one search. Links are rows of a ``doc_id`` and a ``root`` that it is joined to."""
+    """The steps of one search. A link is a ``doc_id`` and a ``root`` that it is joined to."""
 
     texts: DataFrame
     similarity: Similarity
@@ -119,8 +119,8 @@ class _Search:
             F.sequence(F.lit(0), F.lit(family.bands - 1)),
             lambda band: F.xxhash64(band, F.substring("registers", band * width + 1, width)),
         )
-        marked = sets.select("doc_id", F.xxhash64("digest").alias("mark"), bands.alias("bands"))
-        entries = marked.select("doc_id", "mark", F.explode("bands").alias("bucket"))
+        sets = sets.withColumns({"mark": F.xxhash64("digest"), "root": F.col("doc_id")})
+        entries = sets.select("doc_id", "mark", F.explode(bands).alias("bucket"))
 
         # Near copies share most of their buckets. Of buckets with the same members, one will do.
         contents = F.count("*").alias("size"), F.bit_xor("mark").alias("marks")
@@ -129,8 +129,7 @@ class _Search:
         members = self.hold(matched(entries, self.hold(buckets.drop("marks")), ["bucket"]))
 
         is_small = F.col("size") <= self.task_members
-        sketches = sets.select("*", F.xxhash64("digest").alias("mark"), F.col("doc_id").alias("root"))
-        small = members.where(is_small).join(sketches, ["doc_id", "mark"])
+        small = members.where(is_small).join(sets, ["doc_id", "mark"])
         links = _roots_within(small, ["bucket"], _MEMBER, self.similarity.likely_roots)
         crowded = members.where(~is_small).select("doc_id")
         if crowded.isEmpty():
@@ -141,8 +140,8 @@ class _Search:
         """Links that join exactly the similar sets of each cluster.
 
         A cluster too large for a task is cut into pieces that each get a copy of its first member,
-        which settles a large group of near copies in linear time. Only members that this leaves apart
-        from the first one then meet every piece.
+        which settles a large group of near copies in linear time. Only members that this leaves
+        apart from the first one then meet every piece.
         """
         ends = F.explode(F.array("node", "root")).alias("doc_id")
         listed = self.hold(clusters.select(ends, F.col("root").alias("cluster")).distinct())
@@ -170,14 +169,16 @@ class _Search:
         hosts = large.withColumns({"piece": _own("pieces"), "batch": F.explode(_every("batches"))})
         visits = {"piece": F.explode(_every("pieces")), "batch": _own("batches")}
         met = hosts.unionByName(large.where(is_apart).withColumns(visits))
-        return links.unionByName(_roots_within(met, ["cluster", "piece", "batch"], content, confirm))
+        across = _roots_within(met, ["cluster", "piece", "batch"], content, confirm)
+        return links.unionByName(across)
 
     def _rare_shingle_links(self, listed: DataFrame) -> DataFrame:
         """Links that join, among other things, all similar texts of the listed documents.
 
-        A text may lack only so many shingles of a similar one. With shingles ordered from the rarest,
-        two similar texts therefore share one within that many, plus one, from their starts. A passage
-        that many texts quote comes last in that order, and joins only those that hold little else.
+        A text may lack only so many shingles of a similar one. With shingles ordered from the
+        rarest, two similar texts therefore share one within that many, plus one, from their starts.
+        A passage that many texts quote comes last in that order, and joins only those that hold
+        little else.
         """
         width, fraction = self.similarity.shingle_words, self.similarity.fraction
 
@@ -194,7 +195,8 @@ class _Search:
         common = self.hold(uses.groupBy("shingle").count().where("count > 1"))
         # Shingles of one text alone can join nothing, so the others are counted from the end.
         from_end = Window.partitionBy("doc_id", "mark").orderBy(F.desc("count"), "shingle")
-        ranked = matched(uses, common, ["shingle"]).withColumn("rank", F.row_number().over(from_end))
+        shared = matched(uses, common, ["shingle"])
+        ranked = shared.withColumn("rank", F.row_number().over(from_end))
         early = f"rank * {fraction.denominator}L >= size * {fraction.numerator}L"
         rare = self.hold(ranked.where(early).select("doc_id", "shingle"))
         firsts = self.hold(rare.groupBy("shingle").agg(F.min("doc_id").alias("root")))

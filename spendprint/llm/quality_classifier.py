@@ -2,9 +2,9 @@
 
 Random Fourier features stand in for a Gaussian kernel, which turns the fit into a linear one whose
 normal equations every partition sums on its own. Isotonic regression then maps ridge scores to the
-share of good documents. It is fitted to leave-one-out scores, which ridge regression gives in closed
-form, so that every label serves both steps and the calibration is still out of sample.
-All labelled rows are used, and what leaves the executors does not grow with their number.
+share of good documents. It is fitted to leave-one-out scores, which ridge regression gives in
+closed form, so that every label serves both steps and the calibration is still out of sample. All
+labelled rows are used, and what leaves the executors does not grow with their number.
 """
 
 import json
@@ -43,7 +43,9 @@ class FourierFeatures:
     limits: np.ndarray
 
     @classmethod
-    def draw(cls, widths: np.ndarray, limits: np.ndarray, count: int, seed: int) -> "FourierFeatures":
+    def draw(
+        cls, widths: np.ndarray, limits: np.ndarray, count: int, seed: int
+    ) -> "FourierFeatures":
         """Features for the kernel ``exp(-|(x - y) / widths|² / 2)``."""
         random = np.random.default_rng(seed)
         frequencies = random.standard_normal((len(widths), count)) / widths[:, None]
@@ -67,8 +69,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``: from 0 to 1, how likely the whole text is to be labelled good.
 
-        Only the text counts. A null text scores as an empty one, whose statistics are all 0. Rows are
-        scored where they lie, so repeated rows stay and nothing is shuffled.
+        Only the text counts. A null text scores as an empty one, whose statistics are all 0. Rows
+        are scored where they lie, so repeated rows stay and nothing is shuffled.
         """
         return docs.withColumn("score", self._probability(docs))
 
@@ -106,9 +108,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn the 0 or 1 in the ``label`` column of ``labels``, matched to ``docs`` by ``doc_id``.
 
-    ``kernel_width`` is in standard deviations of each statistic. Null ids and labels are left out,
-    several labels of one id are averaged, and a repeated document counts each time. Other columns are
-    ignored. Without any labelled document there is no evidence against a text, and all score 1.
+    ``kernel_width`` is in standard deviations of each statistic. Null ids and other labels are left
+    out, several labels of one id are averaged, and a repeated document counts each time. Other
+    columns are ignored. Without any labelled document there is no evidence against a text, and all
+    score 1.
     """
     with materialized(_examples(docs, labels, label)) as examples:
         columns = (F.col("statistics")[place] for place in range(len(STATISTICS)))
@@ -150,8 +153,9 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     def statistics(texts: pa.Array) -> pa.Array:
         return as_lists(text_statistics(texts))
 
-    known = labels.select(document_id(), F.col(label).cast("double").alias("label")).dropna()
-    known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    known = labels.select(document_id(), F.col(label).cast("double").alias("label"))
+    known = known.where("doc_id IS NOT NULL AND label BETWEEN 0 AND 1")
+    known = known.groupBy("doc_id").agg(F.expr("avg(label) AS label"))
     texts = docs.select(document_id(), "text")
     measured = by_slices(docs.sparkSession, statistics, whole_text(), "array<double>")
     if fits_broadcast(known):

@@ -54,6 +54,9 @@ def _words_in_repeated_windows(each: Column) -> Column:
     def hashed(_: Column, start: Column) -> Column:
         return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), 32) == 0
+
     def spelled(mark: Column) -> Column:
         start = mark.bitwiseAND((1 << 32) - 1).cast("int")
         content = F.concat_ws(" ", *window(start))
@@ -64,7 +67,7 @@ def _words_in_repeated_windows(each: Column) -> Column:
 
     # Numbers sort far faster than text, so only windows that share a hash are compared by content.
     starts = F.slice(each, 1, F.greatest(F.size(each) - (_WINDOW_WORDS - 1), F.lit(0)))
-    suspects = _twinned(F.transform(starts, hashed), lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    suspects = _twinned(F.transform(starts, hashed), same_hash)
     spellings = F.transform(F.array_distinct(suspects), spelled)
     repeats = _twinned(spellings, lambda a, b: a.content == b.content)
     return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
@@ -127,7 +130,7 @@ PROSE_RULES = (
 def order_rules(
     docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, sample_rows: int = 1_000
 ) -> list[Rule]:
-    """The rules by rejections per cost, as measured on a uniform sample of about ``sample_rows``."""
+    """The rules by rejections per cost, measured on a uniform sample of about ``sample_rows``."""
     if len(rules) < 2:
         return list(rules)
     share = min(1.0, sample_rows / max(docs.count(), 1))
@@ -169,9 +172,9 @@ def by_rejections_per_cost(
 def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
     """Add ``failed_rule``: the name of the first of the rules that a text breaks, or null.
 
-    The `MEASURES` named in ``report`` are added too; they are computed for every row, and only once.
-    Columns of those names are replaced. All measures of a null or empty text are 0. Each row is judged
-    on its whole text alone, so repeated rows stay and nothing is shuffled.
+    The `MEASURES` named in ``report`` are added too; they are computed for every row, and only
+    once. Columns of those names are replaced. All measures of a null or empty text are 0. Each row
+    is judged on its whole text alone, so repeated rows stay and nothing is shuffled.
     """
 
     def judged(text: Column) -> Column:

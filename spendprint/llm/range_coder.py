@@ -168,8 +168,8 @@ class _Mixture:
         first.look_up(latest)
         second.look_up((self._last * _PAIR_SPREAD + latest) & (_PAIR_SLOTS - 1))
         self._last = latest
-        situations = (first.confidence * 4 + second.confidence) * 2 + (first.symbol == second.symbol)
-        self._situations = situations.astype(np.intp)
+        confidences = first.confidence * 4 + second.confidence
+        self._situations = (confidences * 2 + (first.symbol == second.symbol)).astype(np.intp)
         self._weight, self._first_mass, self._second_mass = self._weights.take(self._situations, 1)
 
     def _scale_counts(self) -> None:

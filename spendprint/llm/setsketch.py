@@ -54,8 +54,9 @@ class SetSketch:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest similarity of one set to each of some others, given sketches and set sizes.
 
-        It is estimated jointly from how many registers are greater, less and equal. Returned with it
-        is the log of how much likelier it makes those counts than the ``claimed`` similarity does.
+        It is estimated jointly from how many registers are greater, less and equal. Returned with
+        it is the log of how much likelier it makes those counts than the ``claimed`` similarity
+        does.
         """
         greater, less = ((side.sum(axis=1, keepdims=True)) for side in (one > others, one < others))
         own = (size / (size + sizes))[:, None]

@@ -40,9 +40,9 @@ def assign_shards(
 
     Rows with the same ``group``, null included, share a shard and neighbouring slots, in which they
     follow ``order``; repeated rows each get a slot. A null or negative ``size`` counts as 0, and
-    groups of equal size are taken in the order of their hashes, so the result does not depend on how
-    the rows are laid out. Kept columns named ``shard`` or ``slot`` are replaced. They are shuffled,
-    so leave out long texts that are not needed. An empty table gives no rows.
+    groups of equal size are taken in the order of their hashes, so the result does not depend on
+    how the rows are laid out. Kept columns named ``shard`` or ``slot`` are replaced. They are
+    shuffled, so leave out long texts that are not needed. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -1,7 +1,7 @@
 """The word shingles of a batch of texts, as hashes for sketching and as exact sets for verifying.
 
-Letters A to Z are lower-cased, and words are runs of anything but ASCII white space. A text with fewer
-words than a shingle has them all as its only one, and a text without words has none.
+Letters A to Z are lower-cased, and words are runs of anything but ASCII white space. A text with
+fewer words than a shingle has them all as its only one, and a text without words has none.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 class ShingleSets:
-    """The full shingle sets of some texts. Shingles are told apart by their words, not by a hash."""
+    """The full shingle sets of some texts. Shingles are compared by their words, not a hash."""
 
     def __init__(self, texts: pa.Array, width: int) -> None:
         _, columns, offsets = _shingle_words(texts, width)
@@ -53,7 +53,7 @@ class ShingleSets:
 
 
 def _shingle_words(texts: pa.Array, width: int) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
-    """The distinct words, the code of each shingle's first, second, ... word, and texts' offsets."""
+    """The distinct words, the codes of all shingles' first, second, ... words, and offsets."""
     words, codes, offsets = coded_words(pc.ascii_lower(texts))
     counts = np.diff(offsets)
     padding = np.where(counts > 0, np.maximum(width - counts, 0), 0)

@@ -82,7 +82,7 @@ class Similarity:
 
 
 def _least_roots(known: np.ndarray, partners: _Partners) -> np.ndarray:
-    """The least root in each member's component, where members of one known root are joined already.
+    """The least root in each member's component, where those of one known root are joined.
 
     A member is compared only with those that no search has reached yet, so a group of copies takes
     one comparison per member.

@@ -1,8 +1,8 @@
 """Token counts that are computed once per content and tokenizer, and remembered between runs.
 
 The cache is a folder with one subfolder per tokenizer version, holding Parquet files of
-``(content_digest, n_tokens)``. It is only appended to, and any part of an append is valid on its own,
-so stopped and simultaneous runs cost at most a repeated entry.
+``(content_digest, n_tokens)``. It is only appended to, and any part of an append is valid on its
+own, so stopped and simultaneous runs cost at most a repeated entry.
 """
 
 import hashlib
@@ -33,7 +33,7 @@ def count_tokens(
     cache_dir: str,
     normalise: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_bytes`` and ``n_tokens``, without begin, end or other added tokens.
+    """Each row's ``doc_id``, ``n_bytes`` and ``n_tokens``, without any added special tokens.
 
     Only the distinct contents that the cache lacks are encoded, and their counts are added to it.
     Content is the text with null as empty and malformed UTF-8 mended, and then whatever
@@ -88,7 +88,8 @@ def version_digest(tokenizer: TokenizerFile) -> str:
 def _one_text_each(texts: DataFrame, digests: DataFrame, few: bool) -> DataFrame:
     """One row per listed digest.
 
-    Before any text is shuffled, each task drops its own copies and, if ``few`` are listed, the rest.
+    Before any text is shuffled, each task drops its own copies and, if ``few`` are listed, the
+    rest.
     """
     if few:
         return texts.join(F.broadcast(digests), _DIGEST, "left_semi").dropDuplicates([_DIGEST])

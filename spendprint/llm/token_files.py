@@ -122,7 +122,6 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = offsets_of(block["lengths"].values.to_numpy())
         if offsets[-1] != len(ids):
             raise ValueError(f"the document lengths of block {block['block']} do not add up")
-        yield pa.record_batch(
-            [block["doc_ids"].values, block["start"].as_py() + offsets[:-1], pack_ids(ids, offsets)],
-            ["doc_id", "start", "ids"],
-        )
+        starts = block["start"].as_py() + offsets[:-1]
+        columns = [block["doc_ids"].values, starts, pack_ids(ids, offsets)]
+        yield pa.record_batch(columns, ["doc_id", "start", "ids"])

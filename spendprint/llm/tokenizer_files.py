@@ -67,7 +67,7 @@ class TokenizerFile:
 
     @classmethod
     def read(cls, path: str | Path) -> "TokenizerFile":
-        """Load a file. A relative path starts at the folder in ``TOKENIZER_DIR``, if that is set."""
+        """Load a file. A relative path starts at the folder in ``TOKENIZER_DIR``, if set."""
         path = Path(os.environ.get("TOKENIZER_DIR", ""), path)
         content = path.read_bytes()
         return cls(path.suffix, hashlib.sha256(content).hexdigest(), content)
@@ -116,7 +116,8 @@ class WordMemo:
 
     def __init__(self, encode: Encoder, capacity: int) -> None:
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.binary())
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         distinct, codes, offsets = coded_words(texts.cast(pa.string()))
@@ -133,7 +134,8 @@ class WordMemo:
         new_ids = self._encode(new_words)
         ids = pa.concat_arrays([*self._ids.filter(found.is_valid()).chunks, new_ids])
         if self._words.nbytes + self._ids.nbytes < self._capacity:
-            self._words, self._ids = _appended(self._words, new_words), _appended(self._ids, new_ids)
+            self._words = _appended(self._words, new_words)
+            self._ids = _appended(self._ids, new_ids)
         places = np.empty(len(words), np.int64)
         places[np.concatenate([known, unknown])] = np.arange(len(words))
         return ids.take(places)

@@ -33,10 +33,10 @@ _ADDRESS = (
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Each span ``[valid_from, valid_until)`` in which a ``pattern`` has one ``action``.
 
-    ``valid_until`` is null while the span lasts. Patterns are normalised like URLs. Entries without a
-    usable pattern, a day or a known action are ignored, and an entry that repeats the action in force
-    changes nothing. Entries are reduced to one per day first, so however often a pattern is listed,
-    its history is no longer than the calendar.
+    ``valid_until`` is null while the span lasts. Patterns are normalised like URLs. Entries without
+    a usable pattern, a day or a known action are ignored, and an entry that repeats the action in
+    force changes nothing. Entries are reduced to one per day first, so however often a pattern is
+    listed, its history is no longer than the calendar.
     """
     rank = F.array_position(F.lit(list(_ACTIONS)), F.lower(F.trim("action")))
     pattern = bound(_address(F.col("pattern")), lambda each: _joined(each.labels, each.segments))
@@ -60,10 +60,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id") -> DataFrame:
     """Each capture's ``key``, ``url`` and ``fetched_at``, with the entry that decides it.
 
-    Of the entries active on the day of the fetch, that with the longest domain decides, and then that
-    with the longest path. Its ``pattern``, ``action``, ``valid_from`` and ``valid_until`` are returned,
-    and ``kept`` is false if it blocks. Hosts match in any case, paths exactly and by whole segments;
-    scheme, user, port, query and fragment play no part. A zoned time is dated in the session's zone.
+    Of the entries active on the day of the fetch, that with the longest domain decides, and then
+    that with the longest path. Its ``pattern``, ``action``, ``valid_from`` and ``valid_until`` are
+    returned, and ``kept`` is false if it blocks. Hosts match in any case, paths exactly and by
+    whole segments; scheme, user, port, query and fragment play no part. A zoned time is dated in
+    the session's zone.
 
     A capture without a usable URL matches nothing and is kept. One without a time is judged by the
     entries that are still active. Repeated rows each get a verdict, and other columns are ignored.
