@@ -22,12 +22,15 @@ def with_position(
     step = (F.col(weight) if weight else F.lit(1)).cast("bigint")
 
     totals = dict(ranged.groupBy("_range").agg(F.sum(step)).collect())
-    starts = accumulate((totals.get(each, 0) for each in range(max(totals, default=0))), initial=0)
+    last = max(totals, default=0)
+    starts = accumulate((totals.get(each, 0) for each in range(last)), initial=0)
     start = F.expr(f"array({', '.join(f'{each}L' for each in starts)})[_range]")
 
     in_range = Window.partitionBy("_range").orderBy(*order)
     through = F.sum(step).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return ranged.withColumn(name, start + through - step).drop("_range")
+    # Hashing the number of a range would give some tasks several ranges and a third of them none.
+    apart = ranged.repartitionById(last + 1, "_range")
+    return apart.withColumn(name, start + through - step).drop("_range")
 
 
 def sort_head(df: DataFrame, order: Sequence[str], count: int, place: str = "place") -> DataFrame:

@@ -73,6 +73,13 @@ def test_positions_run_through_all_ranges(strained):
     assert rows(with_position(table.where("x < 0"), ["x"])) == []
 
 
+def test_every_range_is_numbered_by_a_task_of_its_own(strained):
+    numbered = with_position(strained.range(0, 400, 1, 3), ["id"])
+    assert plan(numbered).count("Exchange") == 1
+    tasks = [task for _, task in rows(numbered.selectExpr("position", "spark_partition_id()"))]
+    assert tasks == sorted(tasks) and set(tasks) == {0, 1, 2, 3}
+
+
 def test_salts_and_positions_survive_the_loss_of_shuffle_output(strained):
     numbered = with_position(strained.range(0, 600, 1, 3).selectExpr("id AS k"), ["k"])
     joined = lookup(facts_and_dimension(strained)[0], numbered, ["k"])
