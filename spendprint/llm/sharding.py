@@ -24,7 +24,7 @@ from spendprint.sources.shipping import ship_library
 
 # A group is heavy above this part of a shard, so there are fewer than this many per shard.
 _HEAVY_PARTS = 64
-_PLACED = "group bigint, shard int"
+_PLACED = "group bigint, members bigint, shard int"
 
 
 def assign_shards(
@@ -55,11 +55,13 @@ def assign_shards(
             F.struct(*keep).alias("row"),
         )
     )
-    groups = materialize(items.groupBy("group").agg(F.sum("size").alias("size")))
+    totals = F.sum("size").alias("size"), F.count("*").alias("members")
+    groups = materialize(items.groupBy("group").agg(*totals))
     places = materialize(_place_groups(groups, shards, lane_groups))
-    numbered = with_position(shuffled_lookup(items, places, ["group"]), ["shard", "group", "order"])
+    placed = shuffled_lookup(items, places.drop("members"), ["group"])
+    numbered = with_position(placed, ["shard", "group", "order"])
 
-    counts = dict(numbered.groupBy("shard").count().collect())
+    counts = dict(places.groupBy("shard").agg(F.sum("members")).collect())
     firsts = [0, *accumulate(counts.get(shard, 0) for shard in range(shards - 1))]
     slot = F.col("position") - F.lit(firsts)[F.col("shard")]
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
@@ -98,9 +100,9 @@ def _place_groups(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame
         sizes = lane["size"].to_pylist()
         share = sum(sizes) / light_total
         taken = least_loaded_first(sizes, [load * share for load in loads], lane["lane"][0].as_py())
-        return pa.table({"group": lane["group"], "shard": pa.array(taken, pa.int32())})
+        return lane.select(["group", "members"]).append_column("shard", pa.array(taken, pa.int32()))
 
     lane = F.pmod("group", F.lit(count // lane_groups + 1))
     light = groups.where(~is_heavy).withColumn("lane", lane).groupBy("lane")
-    placed = small_table(spark, zip((each.group for each in heavy), chosen, strict=True), _PLACED)
-    return light.applyInArrow(place_lane, _PLACED).unionByName(placed)
+    placed = ((each.group, each.members, shard) for each, shard in zip(heavy, chosen, strict=True))
+    return light.applyInArrow(place_lane, _PLACED).unionByName(small_table(spark, placed, _PLACED))
