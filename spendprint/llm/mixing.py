@@ -95,7 +95,8 @@ class Mixer:
     Null is a source like any other. Rows of one source that share an id, or lack one and share a
     text, are drawn together. Null and empty texts have size 0 and are drawn where they happen to
     lie. Other columns play no part, and an empty table gives an empty mix. A mix depends on the
-    seed and the rows, not on their layout.
+    seed and the rows, not on their layout. Blocks hold ``block_words`` words, or as many more as
+    keeps a mix below half a billion full blocks.
     """
 
     docs: DataFrame
@@ -159,23 +160,26 @@ class Mixer:
         copies = laid_out.where("middle < target").select(
             "*", F.explode(F.sequence(F.lit(0), passes - 1)).alias("pass")
         )
-        block = F.col("pass") * F.col("pass_blocks") + F.floor(F.col("middle") / self.block_words)
+        in_pass = F.floor(F.col("middle") / self._block_size(targets))
+        block = F.col("pass") * F.col("pass_blocks") + in_pass
         blocks = copies.select("unit", "number", block.alias("block"))
         placed = lookup(blocks, self._block_shards(quotas, shards), ["number", "block"])
         gathered = F.sort_array(F.collect_list("shard")).alias("shards")
         return materialize(placed.groupBy("unit").agg(gathered))
 
+    def _block_size(self, targets: Mapping[Source, float]) -> int:
+        # The other half of the population is left for the short last block of each pass.
+        return max(self.block_words, ceil(2 * sum(targets.values()) / _MAX_BLOCKS))
+
     def _sources(self, targets: Mapping[Source, float]) -> tuple[DataFrame, np.ndarray]:
         """A table of the sources, and their quotas of blocks."""
         starts = accumulate(self.sizes.values(), initial=0)
-        rows, quotas = [], []
+        rows, quotas, block_size = [], [], self._block_size(targets)
         for number, (source, size) in enumerate(self.sizes.items()):
-            target, pass_blocks = float(targets.get(source, 0)), ceil(size / self.block_words)
+            target, pass_blocks = float(targets.get(source, 0)), ceil(size / block_size)
             passes, rest = divmod(target, size) if size else (0, 0)
-            quotas.append(int(passes) * pass_blocks + ceil(rest / self.block_words))
+            quotas.append(int(passes) * pass_blocks + ceil(rest / block_size))
             rows.append((source, number, next(starts), size, pass_blocks, target))
-        if sum(quotas) >= _MAX_BLOCKS:
-            raise ValueError(f"a mix must have under {_MAX_BLOCKS:,} blocks; raise block_words")
         schema = (
             "source string, number int, source_start bigint, source_size bigint, "
             "pass_blocks bigint, target double"

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendprint.llm import mixing
 from spendprint.llm.mixing import Mixer, capped_targets, permuted, shard_quota
 from spendprint.session import small_table
 from tests.llm.corpora import with_clashes
@@ -92,6 +93,13 @@ def test_the_mix_holds_the_planned_copies_unchanged_and_shuffled(spark):
     assert len({row.source for row in found[:30]}) > 2
 
 
+def test_blocks_grow_where_there_would_be_too_many_to_draw_from(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_BLOCKS", 20)
+    mixer = Mixer(small_table(spark, [(n, "a", "w w") for n in range(100)], SCHEMA), block_words=1)
+    planned = mixer.plan({"a": 200}, shards=50).select(F.explode("shards"))
+    assert list(Counter(rows(planned)).values()) == [10] * 10
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixer = Mixer(small_table(spark, [], SCHEMA))
     assert mixer.sizes == {} and mixer.plan({}, 4).count() == mixer.mix({}, 4).count() == 0
