@@ -34,6 +34,16 @@ _WIDE_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# These cover local sessions; on a cluster, give the executors the same options.
+_JAVA_OPTIONS = (
+    # The method that finishes a profile is over 8,000 bytes long, and would only be interpreted.
+    "-XX:-DontCompileHugeMethods",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Batch jobs fill large short-lived buffers and do not mind pauses.
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 _SESSION_SETTINGS = {
     **_WIDE_SETTINGS,
     "spark.ui.enabled": "false",
@@ -42,9 +52,9 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A feature store build generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The method that finishes a profile is over 8,000 bytes long, so the JVM would only interpret
-    # it. This covers local sessions; on a cluster, give the executors the same option.
-    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
+    # Growing trees shuffles histograms, which Java's own serializer copies number by number.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.driver.defaultJavaOptions": " ".join(_JAVA_OPTIONS),
 }
 
 

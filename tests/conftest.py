@@ -8,9 +8,7 @@ from tests.tables import awkward_tables, write_tables
 
 # On tables this small, the optimising compiler and large buffers only cost time.
 FOR_SMALL_TABLES = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
     "spark.buffer.pageSize": "1m",
     "spark.broadcast.blockSize": "256k",
     "spark.sql.ui.explainMode": "simple",
