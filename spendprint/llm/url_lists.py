@@ -28,6 +28,8 @@ _ADDRESS = (
     r"^\s*+(?:[a-zA-Z][a-zA-Z0-9+.-]*+://|//)?+(?:[^/?#]*@)?+"
     r"(\[[0-9a-fA-F:.]++\]|[^/?#:\s\[\]]++)(?::\d*+)?+(?=[/?#]|\s*+$)([^?#]*+)"
 )
+# A percent sign that does not start the code of a letter, a digit or one of "-._~" (RFC 3986, 2.3).
+_KEPT_PERCENT = r"(?i)%(?!2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -63,8 +65,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
     Of the entries active on the day of the fetch, that with the longest domain decides, and then
     that with the longest path. Its ``pattern``, ``action``, ``valid_from`` and ``valid_until`` are
     returned, and ``kept`` is false if it blocks. Hosts match in any case, paths exactly and by
-    whole segments; scheme, user, port, query and fragment play no part. A zoned time is dated in
-    the session's zone.
+    whole segments, once ``.``, ``..`` and needless percent codes are resolved. Scheme, user, port,
+    query and fragment play no part. A zoned time is dated in the session's zone.
 
     A capture without a usable URL matches nothing and is kept. One without a time is judged by the
     entries that are still active. Repeated rows each get a verdict, and other columns are ignored.
@@ -72,8 +74,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
     """
     spans = F.collect_list(F.struct("action", "valid_from", "valid_until")).alias("spans")
     histories = materialize(validity_intervals(entries).groupBy("pattern").agg(spans))
-    listed = _address(F.col("pattern"))
-    depths = histories.agg(F.max(F.size(listed.labels)), F.max(F.size(listed.segments))).first()
+    listed = F.split("pattern", "/")
+    labels, segments = F.size(F.split(listed[0], r"\.")), F.size(listed) - 1
+    depths = histories.agg(F.max(labels), F.max(segments)).first()
 
     identity = ["id", "url", "fetched_at"]
     distinct = captures.select(key, "url", "fetched_at").toDF(*identity).groupBy(*identity).count()
@@ -98,15 +101,41 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
     )
 
 
-def _address(url: Column) -> Column:
-    """The ``labels`` of a URL's host and the ``segments`` of its path; null if it has no host."""
+def _address(url: Column, needed: int | None = None) -> Column:
+    """The ``labels`` of a URL's host and the ``segments`` of its path; null if it has no host.
+
+    Segments after the first ``needed`` may be left out.
+    """
     host, path = (F.regexp_extract(url.cast("string"), _ADDRESS, group) for group in (1, 2))
     labels = F.array_remove(F.split(F.lower(host), r"\."), "")
-    segments = F.array_remove(F.split(F.regexp_replace(path, r"(?<!\s)\s++$", ""), "/"), "")
+    steps = F.split(_unescaped(F.regexp_replace(path, r"(?<!\s)\s++$", "")), "/")
+    steps = F.array_remove(F.array_remove(steps, ""), ".")
+    segments = bound(steps, lambda each: _resolved(each, needed))
     parts = F.struct(labels.alias("labels"), segments.alias("segments"))
     return bound(parts, lambda each: F.when(F.size(each.labels) > 0, each))
 
 
+def _unescaped(path: Column) -> Column:
+    """The path with plain characters for those percent codes that do not change its meaning."""
+    guarded = F.replace(F.regexp_replace(path, _KEPT_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(guarded)
+
+
+def _resolved(steps: Column, needed: int | None) -> Column:
+    """The segments that are left when each ``..`` has taken back the one before it."""
+    # Only counting the segments beyond those needed keeps the time linear in a path's length.
+    most = F.size(steps) if needed is None else F.lit(needed)
+
+    def walked(place: Column, step: Column) -> Column:
+        depth = F.greatest(place.depth + F.when(step == "..", -1).otherwise(1), F.lit(0))
+        segments = F.slice(F.array_append(place.segments, step), 1, F.least(depth, most))
+        return F.struct(depth.alias("depth"), segments.alias("segments"))
+
+    root = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("segments"))
+    climbs = F.array_contains(steps, "..")
+    return F.when(climbs, F.aggregate(steps, root, walked).segments).otherwise(steps)
+
+
 def _joined(labels: Column, segments: Column) -> Column:
     host = F.array_join(labels, ".")
     return F.when(host.isNotNull(), F.concat_ws("/", host, segments))
@@ -125,4 +154,4 @@ def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Col
 
         return F.when(address.isNotNull(), F.flatten(F.transform(suffixes, under)))
 
-    return bound(_address(url), patterns)
+    return bound(_address(url, most_segments), patterns)

@@ -70,6 +70,17 @@ def test_the_most_precise_entry_active_at_the_fetch_decides(spark):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_another_spelling_of_a_path_gets_the_same_verdict(spark):
+    entries = [("news.test/ads/top", MARCH, "block"), ("news.test/x/../%7Eme/a+b", MARCH, "block")]
+    blocked = ["%61ds/t%6Fp", "./ads/./top", "x/../ads/top", "../../ads/top", "ads/x/%2e%2E/top"]
+    blocked += ["ads/top/%", "ads/top/x/..", "~me/a+b", "x/" * 20_000 + "../" * 20_000 + "ads/top"]
+    kept = ["ads/top/..", "ads%2Ftop", "%2561ds/top", "ads/.../top", "~me/a%20b", "%zz/%E9", ".."]
+    given = [(n, f"https://news.test/{path}", SPRING) for n, path in enumerate(blocked + kept)]
+    tables = small_table(spark, given, CAPTURES), small_table(spark, entries, ENTRIES)
+    found = rows(judge_captures(*tables).select("page_id", "kept"))
+    assert found == [(n, n >= len(blocked)) for n in range(len(given))]
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_verdicts_equal_those_of_replaying_the_list_for_each_capture(request, session):
     spark, draw = request.getfixturevalue(session), random.Random(9)
