@@ -1,15 +1,15 @@
 """Shards of nearly equal size that keep groups together, by longest processing time first.
 
 That rule takes the groups from the largest down and gives each to the shard with the least load.
-One heap cannot see every group of a large corpus, so it is applied in two tiers. The heavy groups,
-which decide the balance and whose number is bounded, go through one heap. The light ones are dealt
-into lanes by hash, and each lane continues from its share of the loads that the heavy ones left, so
-that together they fill the same gaps. Loads then differ by at most one light group per lane, and in
-practice by a few of the smallest, unless a heavy group alone is more than a shard's share.
+One task cannot hold every group of a large corpus, so that order is cut into lanes, which are
+placed side by side. The loads at the start of a lane depend only on how many groups of each size
+precede it, so they are worked out first, from one row per distinct size. There are at most
+sqrt(2 * total size) + 1 of those. Every group thus gets the shard that a single heap would give it,
+however many lanes there are.
 """
 
 import heapq
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 
 from spendprint.operators.joins import shuffled_lookup
 from spendprint.operators.ordering import with_position
-from spendprint.session import small_table
 from spendprint.sources.scratch import materialize
 from spendprint.sources.shipping import ship_library
 
-# A group is heavy above this part of a shard, so there are fewer than this many per shard.
-_HEAVY_PARTS = 64
+_STARTS = "lane bigint, loads array<bigint>"
 _PLACED = "group bigint, members bigint, shard int"
 
 
@@ -43,6 +41,7 @@ def assign_shards(
     groups of equal size are taken in the order of their hashes, so the result does not depend on
     how the rows are laid out. Kept columns named ``shard`` or ``slot`` are replaced. They are
     shuffled, so leave out long texts that are not needed. An empty table gives no rows.
+    ``lane_groups`` is how many groups a task holds at once, and never changes the result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -85,24 +84,52 @@ def least_loaded_first(sizes: Iterable[int], loads: list[float], first: int = 0)
 
 
 def _place_groups(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
-    spark = groups.sparkSession
-    ship_library(spark)
-    count, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    is_heavy = F.col("size") > total // (shards * _HEAVY_PARTS)
+    ship_library(groups.sparkSession)
 
-    heavy = sorted(groups.where(is_heavy).collect(), key=lambda each: (-each.size, each.group))
-    loads = [0] * shards
-    chosen = least_loaded_first((each.size for each in heavy), loads)
-    light_total = max(total - sum(loads), 1)
+    def start_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = ((run["size"], run["count"]) for batch in batches for run in batch.to_pylist())
+        for lane, loads in enumerate(_loads_before_lanes(runs, shards, lane_groups)):
+            yield pa.record_batch({"lane": [lane], "loads": [loads]})
 
-    def place_lane(lane: pa.Table) -> pa.Table:
+    def place_lane(lane: pa.Table, start: pa.Table) -> pa.Table:
         lane = lane.sort_by([("size", "descending"), ("group", "ascending")])
-        sizes = lane["size"].to_pylist()
-        share = sum(sizes) / light_total
-        taken = least_loaded_first(sizes, [load * share for load in loads], lane["lane"][0].as_py())
+        taken = least_loaded_first(lane["size"].to_pylist(), start["loads"][0].as_py())
         return lane.select(["group", "members"]).append_column("shard", pa.array(taken, pa.int32()))
 
-    lane = F.pmod("group", F.lit(count // lane_groups + 1))
-    light = groups.where(~is_heavy).withColumn("lane", lane).groupBy("lane")
-    placed = ((each.group, each.members, shard) for each, shard in zip(heavy, chosen, strict=True))
-    return light.applyInArrow(place_lane, _PLACED).unionByName(small_table(spark, placed, _PLACED))
+    sizes = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
+    starts = sizes.mapInArrow(start_lanes, _STARTS).groupBy("lane")
+    ranked = with_position(groups.withColumn("rank", -F.col("size")), ["rank", "group"])
+    lanes = ranked.selectExpr("group", "size", "members", f"position DIV {lane_groups} AS lane")
+    return lanes.groupBy("lane").cogroup(starts).applyInArrow(place_lane, _PLACED)
+
+
+def _loads_before_lanes(
+    runs: Iterable[tuple[int, int]], shards: int, lane_groups: int
+) -> Iterator[list[int]]:
+    """The shards' loads as each lane begins, from each size and its count, largest size first."""
+    heap, room = [(0, shard) for shard in range(shards)], 0
+    for size, count in runs:
+        while count:
+            if not room:
+                yield [load for load, _ in sorted(heap, key=lambda each: each[1])]
+                room = lane_groups
+            step = min(count, room)
+            _add_equal_sizes(heap, size, step)
+            count, room = count - step, room - step
+
+
+def _add_equal_sizes(heap: list[tuple[int, int]], size: int, count: int) -> None:
+    """Advance a heap of (load, shard) by ``count`` groups, in at most one step per shard."""
+    if not size:
+        return
+    if count > len(heap):
+        # Counted in whole sizes, the lowest loads all rise to one level before any passes it.
+        lowest = accumulate(sorted(load // size for load, _ in heap))
+        level = min((total + count) // number for number, total in enumerate(lowest, 1))
+        for place, (load, shard) in enumerate(heap):
+            taken = max(level - load // size, 0)
+            heap[place], count = (load + taken * size, shard), count - taken
+        heapq.heapify(heap)
+    for _ in range(count):
+        load, shard = heap[0]
+        heapq.heapreplace(heap, (load + size, shard))

@@ -48,6 +48,37 @@ def test_lanes_fill_the_gaps_that_heavy_groups_leave(spark, strained):
     assert rows(sharded(small_table(spark, given[::-1], SCHEMA), 6, lane_groups=500)) == rows(found)
 
 
+def assert_placed_as_by_one_heap(spark, sizes, shards, lane_groups):
+    table = small_table(spark, [(n, str(n), size) for n, size in enumerate(sizes)], SCHEMA)
+    table = table.withColumn("hash", F.xxhash64("text", F.isnull("text")))
+    found = sharded(table, shards, lane_groups=lane_groups).collect()
+    found.sort(key=lambda row: (-row.weight, row.hash))
+    assert len(found) == len(sizes)
+
+    loads, chosen = [0] * shards, []
+    for row in found:
+        chosen.append(loads.index(min(loads)))
+        loads[chosen[-1]] += row.weight
+    placed = [row.shard for row in found]
+    assert np.bincount(placed, [row.weight for row in found]).max() == max(loads)
+    assert placed == chosen
+
+
+def test_hundreds_of_lanes_place_large_groups_as_one_heap_does(spark):
+    draw = random.Random(3)
+    sizes = [20_000 + 1_500 * n for n in range(20)]
+    # Each of these is more than a shard's share of an average lane.
+    sizes += draw.choices(range(1_100, 1_300), k=600)
+    sizes += draw.choices(range(1, 10), k=5_000)
+    assert_placed_as_by_one_heap(spark, sizes, shards=16, lane_groups=25)
+
+
+@pytest.mark.parametrize(("shards", "lane_groups"), [(1, 100), (5, 37), (5, 50_000), (40, 7)])
+def test_runs_of_equal_sizes_carry_on_from_lane_to_lane(strained, shards, lane_groups):
+    sizes = [2_500, 900, 333, *random.Random(4).choices([0, 1, 6, 7, 50], k=600)]
+    assert_placed_as_by_one_heap(strained, sizes, shards, lane_groups)
+
+
 def test_odd_rows_each_get_a_slot_and_an_oversized_group_a_shard_of_its_own(spark):
     long = "x" * 1_000_000
     given = [(1, long, 999), (2, None, 5), (3, None, None), (None, "", 5), *[(4, "a", -3)] * 2]
