@@ -64,11 +64,10 @@ def token_stream(
 
 
 def source_mix(spark: SparkSession, input_dir: str, *, seed: int = 0) -> DataFrame:
-    """Plan the standard mix: the words taken of each document, and the shards that they go to."""
+    """Draw the standard mix, and report the words taken of each document and their shards."""
     mixer = Mixer(read_table(spark, input_dir, "documents"), seed)
-    planned = mixer.plan(*standard_mix(mixer))
-    taken = (F.col("size") * F.size("shards")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "shards")
+    found = mixer.tally(*standard_mix(mixer))
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def bpe_round_trip(

@@ -133,6 +133,22 @@ class Mixer:
         sharded = copies.repartitionById(shards, "shard")
         return sharded.sortWithinPartitions(F.xxhash64("unit", "copy")).select("row.*")
 
+    def tally(self, targets: Mapping[Source, float], shards: int) -> DataFrame:
+        """The columns of the `plan` and the words ``taken``, counted in what the `mix` emits."""
+        keys, shard = ["unit", "size"], F.spark_partition_id().alias("shard")
+        emitted = self.mix(targets, shards).select(self._unit().alias("unit"), _size(), shard)
+        # Repeated rows cannot be told apart in the mix, so they share their copies evenly.
+        repeats = self._rows.groupBy(*keys).agg(F.count("*").alias("repeats"))
+        counted = emitted.groupBy(*keys, "shard").count().join(repeats, keys)
+        copies = F.array_repeat("shard", F.expr("int(count DIV repeats)"))
+        gathered = F.sort_array(F.flatten(F.collect_list(copies))).alias("shards")
+
+        found = shuffled_lookup(self._rows, materialize(counted.groupBy(*keys).agg(gathered)), keys)
+        found = lookup(found, self._sources(targets)[0], ["source_key"])
+        found = found.withColumn("shards", F.coalesce("shards", F.array().cast("array<int>")))
+        taken = (F.col("size") * F.size("shards")).alias("taken")
+        return found.select("doc_id", "source", "size", "shards", "source_size", "target", taken)
+
     def _unit(self) -> Column:
         """A seeded hash that is both a document's key and its place in the random order."""
         identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()))
@@ -140,9 +156,8 @@ class Mixer:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        size = F.size(words(whole_text())).cast("bigint")
         source = F.col("source").cast("string"), _source_key().alias("source_key")
-        columns = document_id(), *source, size.alias("size"), self._unit().alias("unit")
+        columns = document_id(), *source, _size(), self._unit().alias("unit")
         return materialize(self.docs.select(*columns))
 
     def _draws(self, targets: Mapping[Source, float], shards: int) -> DataFrame:
@@ -205,6 +220,10 @@ class Mixer:
         return materialize(leaves.mapInArrow(drawn_blocks, "block bigint, number int, shard int"))
 
 
+def _size() -> Column:
+    return F.size(words(whole_text())).cast("bigint").alias("size")
+
+
 def _source_key() -> Column:
     """The source in a form that is never null, so that rows without one can be joined too."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from spendprint import cli
 from spendprint.llm import jobs, jobs_sql
+from spendprint.llm.mixing import Mixer
 from spendprint.llm.tokenizer_files import TokenizerFile
 from spendprint.session import small_table
 from spendprint.sources.store import Store
@@ -114,6 +115,14 @@ def test_the_standard_mix_takes_half_as_much_again_by_weight(result_of):
     np.testing.assert_allclose(sources.aim, np.minimum(level * weights, 2 * sources["size"]))
 
 
+def test_the_standard_mix_reports_only_the_rows_that_were_emitted(result_of, monkeypatch):
+    whole = Mixer.mix
+    monkeypatch.setattr(Mixer, "mix", lambda *given: whole(*given).where("doc_id % 2 = 0"))
+    result = result_of(jobs.source_mix)
+    even, odd = result.taken.groupby(result.index % 2).sum()
+    assert even > 0 and odd == 0
+
+
 def test_quality_scores_hold_on_labels_that_were_not_learned(result_of, labels):
     result = result_of(jobs.quality_scores)
     assert list(result.held_out) == [zlib.crc32(str(n).encode()) % 4 == 2 for n in result.index]

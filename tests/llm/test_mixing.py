@@ -93,6 +93,17 @@ def test_the_mix_holds_the_planned_copies_unchanged_and_shuffled(spark):
     assert len({row.source for row in found[:30]}) > 2
 
 
+def test_the_tally_of_the_mix_agrees_with_the_plan_on_repeated_and_odd_rows(strained):
+    shared_id = [(700, None, "one"), (700, None, "two"), (700, None, "one and two")]
+    given = [*corpus(), *corpus()[:40], *shared_id, *[(None, None, "no id")] * 3]
+    docs = with_clashes(small_table(strained, given, SCHEMA), "size", "shard", "count", "unit")
+    mixer = Mixer(docs, block_words=50)
+    found = mixer.tally(targets_of(mixer), shards=3)
+    assert rows(found.drop("taken")) == rows(mixer.plan(targets_of(mixer), shards=3))
+    assert rows(found.where("doc_id = 700").select("taken")) == [(2,), (2,), (6,)]
+    assert Mixer(docs.limit(0)).tally({}, shards=3).count() == 0
+
+
 def test_blocks_grow_where_there_would_be_too_many_to_draw_from(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_MAX_BLOCKS", 20)
     mixer = Mixer(small_table(spark, [(n, "a", "w w") for n in range(100)], SCHEMA), block_words=1)
