@@ -173,6 +173,7 @@ def test_chosen_blocks_feed_a_model_with_all_their_columns(outcome, cards):
     assert set(outcome.result.feature_count) == {len(summary["features"])} == {354}
     assert {"hist_last_30_installments_max", "feature_1_fm_bias"} < set(summary["features"])
     assert summary["settings"]["categories"] == ["feature_1", "feature_2", "feature_3"]
+    assert summary["settings"]["bins"] == STANDARD.bins
     assert outcome.result.groupby("fold").tree_count.max().tolist() == summary["tree_counts"]
     assert outcome.result.nans.min() < 20 and outcome.result.nans.max() >= 354 - 10 - 8
 

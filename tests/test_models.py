@@ -165,6 +165,23 @@ def test_bins_are_even_but_keep_frequent_and_missing_values_apart(spark):
     assert 5 < lumpy.max() <= 9
 
 
+def test_rare_levels_that_fill_a_leaf_are_split_on_in_a_large_table(spark):
+    # Each of three levels is on one card in 10,000, and on six of a fold's training cards.
+    table = drawn_cards(spark, 90_000, "if(int(substr(card_id, 3)) < 54 AND code < 4, code, 0D)")
+    settings = SMALL_MODEL.changed(rate=1.0, depth=3, max_trees=1, row_share=1.0)
+    fitted = boosting.cross_validate(table.withColumn("rare", F.col("target")), ["rare"], settings)
+    assert fitted.rmse < 1e-4
+    assert fitted.bins.marks == [[0, 1, 2]]
+
+
+def test_a_rare_level_keeps_its_bin_among_more_levels_than_bins(spark):
+    value = "CASE WHEN id < 5 THEN 2 WHEN id % 50 = 0 THEN id / 1e6 ELSE 1 END AS value"
+    table = spark.range(200_000).selectExpr("concat('C_', id) AS card_id", value)
+    bins = Bins.fit(table, 200_000, ["value"], most=32, leaf_rows=5)
+    last = bins.apply(table, "value").where(F.col(BINNED)[0] == len(bins.marks[0]))
+    assert rows(last.groupBy("value").count()) == [(2, 5)]
+
+
 def test_a_blend_refuses_a_run_that_lacks_or_repeats_a_card(spark):
     cards = drawn_cards(spark, 9, "x0")
     run = cards.withColumn("prediction", F.col("x1"))
