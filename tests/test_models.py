@@ -144,6 +144,33 @@ def test_a_model_does_not_depend_on_row_order_or_partitions(spark, strained, mon
     assert predictions(drawn_cards(strained, *cards).orderBy("x2"), tasks=7) == in_one_task
 
 
+def watch_steps(monkeypatch, watch):
+    """Show the rows of every step to ``watch`` before its trees are fitted."""
+
+    class Watched(boosting.RandomForestRegressor):
+        def fit(self, dataset):
+            watch(dataset)
+            return super().fit(dataset)
+
+    monkeypatch.setattr(boosting, "RandomForestRegressor", Watched)
+
+
+def test_folds_share_the_cores_and_start_with_like_rows_together(spark, monkeypatch):
+    seen = []
+
+    def note(dataset):
+        labels = dataset.select(dataset.columns[1]).toArrow().column(0).to_numpy()
+        seen.append((dataset.rdd.getNumPartitions(), np.count_nonzero(np.diff(labels))))
+
+    watch_steps(monkeypatch, note)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 1)
+    table = drawn_cards(spark, 900, "if(code < 3, 7D, 9D)")
+    boosting.cross_validate(table, ["code"], SMALL_MODEL.changed(max_trees=2))
+    assert len(seen) == 6
+    for tasks, changes in seen:
+        assert tasks <= spark.sparkContext.defaultParallelism // 3 + 1 and changes < 2 * tasks
+
+
 def test_a_category_is_split_by_sets_of_levels_and_a_small_gain_not_at_all(spark):
     def error(**settings):
         stump = SMALL_MODEL.changed(rate=1.0, depth=1, max_trees=1, row_share=1.0, **settings)
