@@ -78,5 +78,12 @@ def rows_read_by_stages(spark: SparkSession) -> Iterator[list[int]]:
     read.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle files that a local session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    listed = (names for folder in folders for _, _, names in Path(folder).walk())
+    return {name for names in listed for name in names if name.startswith("shuffle_")}
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]

@@ -1,6 +1,8 @@
 import math
 import random
+import time
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,10 +14,10 @@ from spendprint.models.folds import card_folds
 from spendprint.models.pca import with_principal_components
 from spendprint.models.scoring import fold_scores
 from spendprint.plans import validation
-from spendprint.session import small_table
+from spendprint.session import shuffles_released, small_table
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.store import Store
-from tests.support import rows
+from tests.support import rows, shuffle_files
 
 SMALL_MODEL = boosting.Boosting(
     folds=3, rate=0.9, depth=2, min_leaf_rows=5, column_share=1, max_trees=3
@@ -171,6 +173,24 @@ def test_folds_share_the_cores_and_start_with_like_rows_together(spark, monkeypa
         assert tasks <= spark.sparkContext.defaultParallelism // 3 + 1 and changes < 2 * tasks
 
 
+def test_finished_shuffles_leave_the_disk_while_a_fit_goes_on(spark, monkeypatch):
+    fit_fold, left = boosting._fit_fold, []
+
+    def fit_and_wait(*arguments):
+        before = shuffle_files(spark)
+        model = fit_fold(*arguments)
+        written, deadline = shuffle_files(spark) - before, time.monotonic() + 60
+        while written & shuffle_files(spark) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        left.append(written & shuffle_files(spark))
+        return model
+
+    monkeypatch.setattr(boosting, "_fit_fold", fit_and_wait)
+    monkeypatch.setattr(boosting, "shuffles_released", partial(shuffles_released, seconds=2))
+    boosting.cross_validate(drawn_cards(spark, 90, "x0"), ["x0"], SMALL_MODEL.changed(max_trees=1))
+    assert left == [set()] * 3
+
+
 def test_a_category_is_split_by_sets_of_levels_and_a_small_gain_not_at_all(spark):
     def error(**settings):
         stump = SMALL_MODEL.changed(rate=1.0, depth=1, max_trees=1, row_share=1.0, **settings)
