@@ -1,5 +1,6 @@
 import math
 import random
+import threading
 import time
 from collections import Counter
 from functools import partial
@@ -191,6 +192,15 @@ def test_finished_shuffles_leave_the_disk_while_a_fit_goes_on(spark, monkeypatch
     assert left == [set()] * 3
 
 
+def test_folds_that_each_fill_the_memory_take_turns(spark, monkeypatch):
+    threads, cores = set(), spark.sparkContext.defaultParallelism
+    watch_steps(monkeypatch, lambda _: threads.add(threading.get_ident()))
+    monkeypatch.setattr(boosting, "_rows_per_task", lambda *_: 30)
+    table = drawn_cards(spark, 30 * cores, "x0")
+    fitted = boosting.cross_validate(table, ["x0"], SMALL_MODEL.changed(max_trees=1))
+    assert len(fitted.models) == 3 and len(threads) == 1
+
+
 def test_a_category_is_split_by_sets_of_levels_and_a_small_gain_not_at_all(spark):
     def error(**settings):
         stump = SMALL_MODEL.changed(rate=1.0, depth=1, max_trees=1, row_share=1.0, **settings)
