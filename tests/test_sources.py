@@ -253,3 +253,10 @@ def test_compacted_tables_hold_the_same_values(spark, awkward_dir, tmp_path):
         original = Inputs(spark, awkward_dir).read(table)
         compact = Store(spark, tmp_path / "compact").read(table)
         assert_same_rows(compact.to(original.schema), original)
+
+
+def test_a_wide_table_of_small_counts_is_stored_in_little_space(spark, tmp_path):
+    counts = (f"pmod(xxhash64({n}, id), 8) AS count_{n}" for n in range(30))
+    table = spark.range(0, 20_000, 1, 1).selectExpr("id", *counts)
+    assert_same_rows(Store(spark, tmp_path).write("counts", table), table)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.2 * 30 * 20_000
