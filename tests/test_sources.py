@@ -5,10 +5,12 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendprint.operators.columns import label_sides
 from spendprint.plans import ingestion, preparation
 from spendprint.session import scoped_settings, small_table
+from spendprint.sources import csv_files
 from spendprint.sources.changelog import ChangeLog
 from spendprint.sources.csv_files import publish_csv, read_csv, read_exports, write_csv
 from spendprint.sources.inputs import Inputs
@@ -260,3 +262,22 @@ def test_a_wide_table_of_small_counts_is_stored_in_little_space(spark, tmp_path)
     table = spark.range(0, 20_000, 1, 1).selectExpr("id", *counts)
     assert_same_rows(Store(spark, tmp_path).write("counts", table), table)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.2 * 30 * 20_000
+
+
+@pytest.mark.parametrize(("text", "split"), [('a,"b"', True), ("", True), ('a"\n"b', False)])
+def test_an_export_is_split_among_tasks_unless_it_has_line_breaks(spark, tmp_path, text, split):
+    field, export = text.replace('"', '""'), tmp_path / "notes.csv"
+    export.write_text("id,note\n" + "".join(f'{n},"{field}"\n' for n in range(500)))
+    schema = StructType.fromDDL("row_no bigint, id int, note string")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        imported = read_exports(spark, [str(export)], schema, multiline=True)
+        assert (imported.rdd.getNumPartitions() > 1) == split
+        assert rows(imported) == [(n, n, text) for n in range(500)]
+
+
+def test_a_large_task_writes_several_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_ROWS_PER_FILE", 40)
+    table, folder = spark.range(0, 100, 1, 1), tmp_path / "export"
+    write_csv(table, str(folder))
+    assert len(list(folder.glob("*.csv"))) == 3
+    assert rows(read_csv(spark, str(folder), table.schema)) == rows(table)
