@@ -47,6 +47,13 @@ def test_wide_blocks_shuffle_purchases_instead_of_their_state(spark, small_dir,
     assert "Exchange" not in lines[partial - 1] and "REPARTITION_BY_COL" in lines[partial + 1]
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_purchases_reach_their_card_before_levels_widen_them(request, small_dir, session):
+    text = block_plan(request.getfixturevalue(session), small_dir, "amount_mean_encoding")
+    assert text.count("REPARTITION_BY_COL") == 1
+    assert text.index("partial_sum") < text.index("BroadcastHashJoin") < text.index("REPARTITION")
+
+
 @pytest.mark.parametrize(
     ("job", "most"),
     [
