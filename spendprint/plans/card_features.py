@@ -85,7 +85,7 @@ def card_distribution_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 def card_merchant_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """A summary of the history between each card and each of its merchants."""
     history = profiles.without_sentinels(Inputs(spark, input_dir).purchases(HIST))
-    return aggregate(history, [CARD, MERCHANT], _RELATIONSHIP)
+    return aggregate(history, [CARD, MERCHANT], _RELATIONSHIP, tiny_groups=True)
 
 
 def custom_card_function(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendprint.features.catalog import BLOCKS
 from spendprint.features.store import FeatureStore
+from spendprint.operators import aggregate
 from spendprint.plans import blocks, card_features, matrix
 from spendprint.session import scoped_settings
 from spendprint.sources.inputs import Inputs
@@ -79,3 +81,14 @@ def test_the_variance_profile_fits_default_code_generation(spark, small_dir):
         text = plan(card_features.variance_profile(spark, small_dir))
     partial = [line for line in text.splitlines() if "partial_" in line]
     assert partial and all(re.search(r"\*\(\d+\) HashAggregate", line) for line in partial)
+
+
+def test_pairs_of_card_and_merchant_are_summed_in_tasks_of_bounded_size(
+    spark, small_dir, monkeypatch
+):
+    monkeypatch.setattr(aggregate, "_MAX_TASK_ROWS", 200)
+    pairs = card_features.card_merchant_stats(spark, small_dir)
+    text = plan(pairs)
+    assert text.count("Exchange") == 1 and text.index("partial_") < text.index("Exchange")
+    per_task = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) <= 200
