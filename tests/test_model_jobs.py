@@ -17,6 +17,7 @@ from spendprint.plans.workbench import Workbench
 from spendprint.sources.manifests import load_manifest
 from spendprint.sources.schemas import FEATURE_TABLES
 from spendprint.sources.store import Store
+from tests.tables import write_tables
 
 # A few trees at a high rate are enough to see that a job's parts fit together.
 QUICK = {"max_trees": 10, "rate": 0.05}
@@ -217,6 +218,19 @@ def test_each_fold_is_blended_with_weights_from_the_others(spark, medium_dir, ou
     assert [outcome.files(f"stacking/{run}") for run in runs] == before
 
 
+def test_runs_on_the_same_features_share_one_matrix(spark, tmp_path):
+    cards = [{"card_id": f"C_{n}", "feature_1": n, "feature_2": 1, "target": 1.0} for n in range(6)]
+    bench = Workbench(spark, write_tables(tmp_path, cards=cards), None)
+
+    def table(feature, folds):
+        return bench.tables([feature], STANDARD.changed(folds=folds))[0]
+
+    first, refolded, other = table("feature_1", 2), table("feature_1", 3), table("feature_2", 2)
+    assert set(first.inputFiles()) & set(refolded.inputFiles())
+    assert not set(first.inputFiles()) & set(other.inputFiles())
+    assert {row.fold for row in refolded.collect()} == {1, 2, 3}
+
+
 def test_predicting_needs_a_saved_run(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="models"):
         training.saved_model_predictions(spark, small_dir, str(tmp_path))
