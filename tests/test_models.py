@@ -201,6 +201,18 @@ def test_folds_that_each_fill_the_memory_take_turns(spark, monkeypatch):
     assert len(fitted.models) == 3 and len(threads) == 1
 
 
+def test_the_last_step_scores_only_the_held_out_cards(spark, monkeypatch):
+    materialized, stored = boosting.materialized, []
+
+    def counted(table):
+        stored.append(table.count())
+        return materialized(table)
+
+    monkeypatch.setattr(boosting, "materialized", counted)
+    boosting.cross_validate(drawn_cards(spark, 90, "x0"), ["x0"], SMALL_MODEL.changed(max_trees=2))
+    assert sorted(stored) == [30] * 3 + [90] * 4
+
+
 def test_a_category_is_split_by_sets_of_levels_and_a_small_gain_not_at_all(spark):
     def error(**settings):
         stump = SMALL_MODEL.changed(rate=1.0, depth=1, max_trees=1, row_share=1.0, **settings)
