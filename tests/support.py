@@ -62,9 +62,18 @@ def plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextlib.contextmanager
-def rows_read_by_stages(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read_by_stages(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
     """A list that afterwards holds how many rows each stage of a ``with`` block read from files."""
+    return _by_stage(spark, "inputRecords")
+
+
+def rows_shuffled_by_stages(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
+    """Like `rows_read_by_stages`, for the rows that each stage wrote to a shuffle."""
+    return _by_stage(spark, "shuffleWriteRecords")
+
+
+@contextlib.contextmanager
+def _by_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, read = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -75,7 +84,7 @@ def rows_read_by_stages(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    read.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    read.extend(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
 
 
 def shuffle_files(spark: SparkSession) -> set[str]:
