@@ -3,6 +3,7 @@ import random
 import threading
 import time
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -86,6 +87,24 @@ def test_trees_learn_from_values_and_from_their_absence(planted, fitted):
     assert scores[0].rmse_mean == pytest.approx(fitted.rmse) and fitted.rmse < 0.15
 
 
+def test_a_labelled_card_is_put_through_the_trees_of_its_own_fold_alone(planted, fitted):
+    class Guarded:
+        def __init__(self, trees, fold):
+            self.trees, self.fold, self.getPredictionCol = trees, fold, trees.getPredictionCol
+
+        def transform(self, table):
+            name = self.getPredictionCol()
+            value = f"if(fold <> {self.fold}, raise_error('a card of another fold'), {name})"
+            return self.trees.transform(table).withColumn(name, F.expr(value))
+
+    def guarded(model):
+        steps = [step._replace(trees=Guarded(step.trees, model.fold)) for step in model.steps]
+        return replace(model, steps=steps)
+
+    watched = replace(fitted, models=list(map(guarded, fitted.models)))
+    assert rows(watched.predict(planted)) == rows(fitted.predict(planted))
+
+
 def test_a_fold_never_sees_its_own_targets(planted):
     shifted = planted.withColumn("target", F.expr("target + if(fold = 1, 1000, 0)"))
     predictions = boosting.cross_validate(shifted, FEATURES, SMALL_MODEL).predict(shifted)
