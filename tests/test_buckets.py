@@ -6,6 +6,7 @@ import pytest
 
 from spendprint.domain import CARD, CARD_CODES
 from spendprint.features import matrix, store
+from spendprint.plans import matrix as jobs
 from spendprint.session import GROUP_ROWS, wide_aggregates
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.store import Store
@@ -76,3 +77,20 @@ def test_the_matrix_moves_and_sorts_the_cards_but_no_block(built):
 def test_stored_blocks_equal_those_made_straight_from_the_purchases(inputs, built):
     stores = built[0], store.FeatureStore(inputs, Store(inputs.spark))
     assert_same_rows(*(matrix.training_matrix(each, FEATURES.values()) for each in stores))
+
+
+def test_the_search_for_duplicates_sorts_no_block_in_any_session(built, monkeypatch):
+    filled, plans = built[0], []
+    session = filled.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", False)
+    folders = filled.inputs.folder, filled.blocks.root.rpartition("/")[0]
+
+    def few_columns(inputs, output):
+        return matrix.training_matrix(store.FeatureStore(inputs, output), FEATURES.values())
+
+    monkeypatch.setattr(jobs, "_whole_matrix", few_columns)
+    monkeypatch.setattr(jobs, "materialize", lambda table: plans.append(plan(table)))
+    monkeypatch.setattr(jobs, "duplicate_columns", lambda *_: None)
+    jobs.duplicate_feature_columns(session, *folders)
+    assert [(text.count("Exchange"), text.count("Sort [")) for text in plans] == [(1, 1)]
