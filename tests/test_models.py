@@ -193,6 +193,27 @@ def test_folds_share_the_cores_and_start_with_like_rows_together(spark, monkeypa
         assert tasks <= spark.sparkContext.defaultParallelism // 3 + 1 and changes < 2 * tasks
 
 
+def test_cards_that_share_all_bins_are_condensed_without_changing_the_trees(
+    spark, tmp_path, monkeypatch
+):
+    # Cells hold from one card to thousands, and a few targets are far out.
+    table = drawn_cards(spark, 24_000, "code % 2 + 3 * x0 + x1 - if(x2 < 0.01, 33, 0)")
+    table = table.withColumn("visits", F.expr("floor(-log2(x0))"))
+    settings = SMALL_MODEL.changed(rate=0.25, depth=4, min_leaf_rows=42, categories=["code"])
+    sizes, store = [], Store(spark, tmp_path)
+
+    def outcome():
+        fitted = boosting.cross_validate(table, ["code", "visits"], settings)
+        usage = importance.feature_usage(importance.save_models(store, "models", fitted))
+        return [each.curve for each in fitted.models], rows(fitted.predict(table)), rows(usage)
+
+    watch_steps(monkeypatch, lambda dataset: sizes.append(dataset.count()))
+    condensed = outcome()
+    assert len(sizes) == 6 and max(sizes) < 3000
+    monkeypatch.setattr(boosting.Cells, "find", lambda *_: None)
+    assert outcome() == condensed and min(sizes[6:]) > 15_000
+
+
 def test_finished_shuffles_leave_the_disk_while_a_fit_goes_on(spark, monkeypatch):
     fit_fold, left = boosting._fit_fold, []
 
