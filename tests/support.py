@@ -87,6 +87,13 @@ def _by_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     read.extend(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
 
 
+def shuffle_written(spark: SparkSession) -> int:
+    """The bytes that all shuffles of a local session have written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def shuffle_files(spark: SparkSession) -> set[str]:
     """The names of the shuffle files that a local session has on disk."""
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()

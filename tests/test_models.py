@@ -19,7 +19,7 @@ from spendprint.plans import validation
 from spendprint.session import shuffles_released, small_table
 from spendprint.sources.inputs import Inputs
 from spendprint.sources.store import Store
-from tests.support import rows, shuffle_files
+from tests.support import rows, shuffle_files, shuffle_written
 
 SMALL_MODEL = boosting.Boosting(
     folds=3, rate=0.9, depth=2, min_leaf_rows=5, column_share=1, max_trees=3
@@ -166,6 +166,19 @@ def test_a_model_does_not_depend_on_row_order_or_partitions(spark, strained, mon
     assert predictions(drawn_cards(strained, *cards).orderBy("x2"), tasks=7) == in_one_task
 
 
+def test_trees_that_split_alike_share_their_histograms(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MAX_COPIED_ROWS", 0)
+    table = drawn_cards(spark, 3000, "sin(9 * x0) * x1 + x3")
+
+    def shuffled_bytes(trees):
+        settings = SMALL_MODEL.changed(rate=0.01, depth=5, max_trees=trees)
+        before = shuffle_written(spark)
+        boosting.cross_validate(table, ["x0", "x1", "x2"], settings)
+        return shuffle_written(spark) - before
+
+    assert shuffled_bytes(50) < 1.5 * shuffled_bytes(1)
+
+
 def watch_steps(monkeypatch, watch):
     """Show the rows of every step to ``watch`` before its trees are fitted."""
 
