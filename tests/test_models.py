@@ -206,6 +206,14 @@ def test_folds_share_the_cores_and_start_with_like_rows_together(spark, monkeypa
         assert tasks <= spark.sparkContext.defaultParallelism // 3 + 1 and changes < 2 * tasks
 
 
+def test_a_step_of_few_trees_is_not_cut_into_tasks_that_have_little_to_do(spark, monkeypatch):
+    tasks = []
+    watch_steps(monkeypatch, lambda dataset: tasks.append(dataset.rdd.getNumPartitions()))
+    settings = SMALL_MODEL.changed(rate=0.1, max_trees=5)
+    boosting.cross_validate(drawn_cards(spark, 12_000, "x0"), ["x0", "x1"], settings)
+    assert tasks == [1] * 3
+
+
 def test_cards_that_share_all_bins_are_condensed_without_changing_the_trees(
     spark, tmp_path, monkeypatch
 ):
