@@ -295,6 +295,21 @@ def test_bins_are_even_but_keep_frequent_and_missing_values_apart(spark):
     assert 5 < lumpy.max() <= 9
 
 
+def test_a_task_hands_over_each_level_once_however_many_batches_it_reads(spark, monkeypatch):
+    table, handed = drawn_cards(spark, 36_000, "0D").coalesce(1), []
+    map_in_arrow = type(table).mapInArrow
+
+    def noted(*arguments):
+        handed.append(map_in_arrow(*arguments))
+        return handed[-1]
+
+    monkeypatch.setattr(type(table), "mapInArrow", noted)
+    bins = Bins.fit(table, 36_000, ["code", "x0"], most=32)
+    assert rows(handed[0].where("place = 0")) == [(0, level, 6000) for level in range(6)]
+    monkeypatch.setattr("spendprint.models.binning._MAX_HELD_LEVELS", 1)
+    assert Bins.fit(table, 36_000, ["code", "x0"], most=32) == bins
+
+
 def test_rare_levels_that_fill_a_leaf_are_split_on_in_a_large_table(spark):
     # Each of three levels is on one card in 10,000, and on six of a fold's training cards.
     table = drawn_cards(spark, 90_000, "if(int(substr(card_id, 3)) < 54 AND code < 4, code, 0D)")
